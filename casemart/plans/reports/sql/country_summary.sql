@@ -1,0 +1,3 @@
+SELECT *, if(total_confirmed > 0, total_recovered / total_confirmed * 100, 0) AS recovery_rate
+FROM country_totals
+WHERE country_region = 'Val d''Ébrune'
