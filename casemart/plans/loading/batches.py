@@ -12,8 +12,9 @@ from casemart.plans.loading.loader import load_reports
 from casemart.schemas import REPORT
 from casemart.scratch import new_folder, split
 from casemart.sources.feeds import read_feed
-from casemart.sources.store import Batch, Change, Snapshot, apply_once
+from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import Source
+from casemart.sources.warehouse import Target, apply_once
 
 
 def monthly_batches(rows: DataFrame, feed_name: str) -> dict[Batch, DataFrame]:
@@ -31,14 +32,14 @@ def report_batches(spark: SparkSession, feed: Source, feed_name: str) -> dict[Ba
     return monthly_batches(reports.select("row_id", *REPORT, "suspected", "received_at"), feed_name)
 
 
-def apply_batches(
-    batches: Mapping[Batch, DataFrame], root: str, apply: Callable[[Change, DataFrame], object]
-) -> list[Batch]:
-    """Commit, one by one, the batches that the store does not hold yet, and return those."""
-    return [batch for batch, rows in batches.items() if apply_once(rows, root, batch, apply)]
+def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Callable) -> list[Batch]:
+    """Commit, one by one, the batches that the target does not hold yet, and return those."""
+    return [batch for batch, rows in batches.items() if apply_once(rows, target, batch, apply)]
 
 
-def load_in_batches(spark: SparkSession, feed: Source, feed_name: str, warehouse: str) -> list[Batch]:
+def load_in_batches(
+    spark: SparkSession, feed: Source, feed_name: str, warehouse: Target
+) -> list[Batch]:
     """Load a feed with one commit per month. After a stop, run it again and it carries on."""
     return apply_batches(report_batches(spark, feed, feed_name), warehouse, load_reports)
 

@@ -17,8 +17,9 @@ from casemart.schemas import PLACE, TOTALS
 from casemart.scratch import materialize, new_folder
 from casemart.sources.deliveries import Deliveries, open_deliveries
 from casemart.sources.feeds import FEED_HEADERS
-from casemart.sources.store import Batch, apply_once
+from casemart.sources.store import Batch
 from casemart.sources.tables import Source
+from casemart.sources.warehouse import Target, apply_once
 
 # From narrowest to widest: a column has the widest type that any of its values needs.
 COLUMN_TYPES = ["empty", "integer", "double", "text"]
@@ -72,7 +73,7 @@ def csv_infer_schema(spark: SparkSession, source: Source, delimiter: str = ",")
 def csv_load_or_reject(
     spark: SparkSession,
     source: Source,
-    warehouse: str | None = None,
+    warehouse: Target | None = None,
     rejected: str | None = None,
     delimiter: str = ",",
     batch: Batch | None = None,

@@ -24,9 +24,9 @@ from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
 from casemart.scratch import new_folder
 from casemart.session import map_concurrently
 from casemart.sources.feeds import read_staging
-from casemart.sources.store import Batch, Change, apply_once
+from casemart.sources.store import Batch, Change
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import copy_warehouse, open_star
+from casemart.sources.warehouse import Target, apply_once, copy_warehouse, open_star
 
 
 def extend_dimensions(
@@ -56,7 +56,7 @@ def load_reports(change: Change, reports: DataFrame) -> None:
 
 
 def load_staging(
-    spark: SparkSession, staging: Source, warehouse: str, batch: Batch | None = None
+    spark: SparkSession, staging: Source, warehouse: Target, batch: Batch | None = None
 ) -> bool:
     """Load staged rows into a new or populated warehouse, in one commit for all three tables.
 
@@ -69,7 +69,7 @@ def run_etl(
     spark: SparkSession,
     feed: Source,
     staging: str | None,
-    warehouse: str,
+    warehouse: Target,
     rules: CleaningRules = STANDARD_RULES,
     batch: Batch | None = None,
 ) -> Staging:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.operators.cleaning import kept_reports
+from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, kept_reports
 from casemart.operators.merging import replace_by
 from casemart.plans.loading.loader import prepare_facts
 from casemart.schemas import FACT_CASES, PLACE, TOTALS
@@ -16,13 +16,15 @@ from casemart.sources.warehouse import copy_warehouse, open_star
 _KEYS = ["location_id", "date_id"]
 
 
-def restate(spark: SparkSession, feed: Source, warehouse: str) -> DataFrame:
+def restate(
+    spark: SparkSession, feed: Source, warehouse: str, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
     """Merge ``feed`` into the warehouse in one commit, and return the facts that it gave.
 
     Unlike a plain load this can be repeated safely: a second run replaces the first one's facts.
     """
     change = Change(spark, warehouse)
-    facts = materialize(prepare_facts(change, kept_reports(read_feed(spark, feed))))
+    facts = materialize(prepare_facts(change, kept_reports(read_feed(spark, feed), rules)))
     change.merge(FACT_CASES, facts, replace_by(_KEYS))
     change.commit()
     return facts

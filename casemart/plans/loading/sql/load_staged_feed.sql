@@ -1,11 +1,7 @@
 WITH members AS (
   SELECT *, false AS is_new FROM dim_location
   UNION ALL
-  SELECT (SELECT coalesce(max(location_id), 0) FROM dim_location)
-      + row_number() OVER (ORDER BY province_state, country_region),
-    province_state, country_region, true
-  FROM staged_reports ANTI JOIN dim_location USING (province_state, country_region)
-  GROUP BY province_state, country_region
+  SELECT *, true FROM staged_locations
 ), facts AS (
   SELECT location_id, date_id::VARCHAR AS day, confirmed, deaths, recovered FROM fact_cases
   UNION ALL

@@ -9,8 +9,8 @@ from casemart.operators.star import totals
 from casemart.plans.loading.batches import apply_batches
 from casemart.schemas import TOTAL_TYPES, Table
 from casemart.scratch import checkpoint
-from casemart.sources.store import Batch, Change, Snapshot, apply_once
-from casemart.sources.warehouse import Warehouse, open_star
+from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.warehouse import Warehouse, apply_once, open_star
 
 _KEYS = ("country_region", "full_date")
 

@@ -7,6 +7,7 @@ from casemart.functions.display import count_texts, percent_text, thousands_text
 from casemart.functions.measures import fatality_rate, percent, recovery_rate
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import with_position
+from casemart.schemas import TOTALS
 from casemart.scratch import checkpoint, materialize
 from casemart.sources.warehouse import Warehouse, open_star
 
@@ -31,19 +32,23 @@ def country_summary(
     return summarise_country(open_star(spark, warehouse).country_totals(), country)
 
 
+def with_deaths_share(country_totals: DataFrame) -> DataFrame:
+    totals = checkpoint(country_totals)
+    all_deaths = totals.agg(F.sum("total_deaths")).scalar()
+    return totals.withColumn("deaths_share", percent(F.col("total_deaths"), all_deaths))
+
+
 def country_scorecards(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Every country's card at once, so that a front end can serve lookups without a query each."""
-    totals = checkpoint(open_star(spark, warehouse).country_totals())
-    deaths_share = percent(F.col("total_deaths"), totals.agg(F.sum("total_deaths")).scalar())
-    return totals.withColumns(
-        {
-            "fatality_rate": fatality_rate(),
-            "recovery_rate": recovery_rate(),
-            "title": title_text("country_region"),
-            "confirmed_text": thousands_text(F.col("total_confirmed")),
-            "recovery_rate_text": percent_text(recovery_rate(), decimals=2),
-            "deaths_share_text": percent_text(deaths_share, decimals=1),
-        }
+    return with_deaths_share(open_star(spark, warehouse).country_totals()).select(
+        "country_region",
+        *TOTALS,
+        fatality_rate().alias("fatality_rate"),
+        recovery_rate().alias("recovery_rate"),
+        title_text("country_region").alias("title"),
+        thousands_text(F.col("total_confirmed")).alias("confirmed_text"),
+        percent_text(recovery_rate(), decimals=2).alias("recovery_rate_text"),
+        percent_text(F.col("deaths_share"), decimals=1).alias("deaths_share_text"),
     )
 
 

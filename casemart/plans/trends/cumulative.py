@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day, week_end
 from casemart.functions.measures import sum_each, sum_or_zero
+from casemart.operators.cleaning import CleaningRules
 from casemart.operators.running_totals import RECENCY, dated_issues, newest_issue
 from casemart.plans.loading.batches import apply_batches, monthly_batches
-from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, Table
+from casemart.plans.loading.restatement import restate
+from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, TOTALS, Table
 from casemart.scratch import new_folder
 from casemart.sources.store import Change, Snapshot
 from casemart.sources.tables import Source, read_table
+from casemart.sources.warehouse import open_star
 
 _DAY = (*PLACE, "report_date")
 
@@ -64,6 +67,21 @@ def cumulative_to_daily(spark: SparkSession, feed: Source) -> DataFrame:
     return standing.select(*_DAY, *increments, pause.alias("days_since_previous"))
 
 
+def load_cumulative_feed(
+    spark: SparkSession, feed: Source, warehouse: str | None = None
+) -> DataFrame:
+    """Load a feed's whole history of running totals as daily counts, and total it by location.
+
+    Each location then adds up to its last known totals instead of to many times as much. The days
+    are restated, so the job can run again whenever the feed has grown or been revised.
+    """
+    warehouse = warehouse or new_folder(spark, "warehouse")
+    names = {"report_date": "observation_date", **{f"new_{count}": count for count in COUNTS}}
+    daily = cumulative_to_daily(spark, feed).withColumnsRenamed(names)
+    restate(spark, daily, warehouse, CleaningRules(missing_markers=()))
+    return open_star(spark, warehouse).location_totals().select(*PLACE, "fact_rows", *TOTALS)
+
+
 def cumulative_totals_as_of(spark: SparkSession, feed: Source) -> DataFrame:
     """Each country's totals as they were known on every Sunday, whatever was revised later.
 

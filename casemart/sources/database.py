@@ -2,104 +2,207 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from contextlib import closing
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 
 from casemart.errors import ConfigurationError, DatabaseError
 from casemart.schemas import Table
+from casemart.scratch import materialize
 from casemart.session import is_single_process
+from casemart.sources.store import Batch
 from casemart.sources.tables import failing_as, no_rows
 
 SETTINGS_PREFIX = "spark.casemart.jdbc."
 ROWS_PER_STATEMENT = 10_000
 FILL_ATTEMPTS = 3
 
+LOADED_BATCHES = Table("loaded_batches", {"batch_source": "string", "batch_sequence": "bigint"})
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. ``options`` are Spark JDBC options, such as ``user``."""
+    """How to reach a database.
+
+    ``options`` are Spark JDBC options, such as ``user``. ``table_names`` gives the database's name
+    for any warehouse table that is called differently there.
+    """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database | None":
-        """The database that ``spark.casemart.jdbc.url`` and its sibling settings name, if any."""
-        options = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        if "url" not in options:
+        """The database that the session's ``spark.casemart.jdbc.*`` settings describe, if any.
+
+        These are ``url``, ``connections``, ``table.NAME`` and any Spark JDBC option.
+        """
+        settings = _under(SETTINGS_PREFIX, spark.conf.getAll)
+        if "url" not in settings:
             return None
-        url, connections = options.pop("url"), options.pop("connections", cls.connections)
-        return cls(url, options, int(connections))
+        url, connections = settings.pop("url"), settings.pop("connections", cls.connections)
+        options = {key: value for key, value in settings.items() if not key.startswith("table.")}
+        return cls(url, options, int(connections), _under("table.", settings))
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database, for trying a publication out on one machine."""
+        """A new in-memory Derby database, for trying a job out on one machine."""
         if not is_single_process(spark):
             raise ConfigurationError(
                 f"Executors cannot see an embedded database. Set {SETTINGS_PREFIX}url."
             )
         return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
+    def name_of(self, table: Table) -> str:
+        return self.table_names.get(table.name, table.name)
+
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The table, read over several connections that each take a range of keys."""
-        # Facts are spread much more evenly over dates than over locations.
-        key = "date_id" if "date_id" in table.types else table.columns[0]
-        with failing_as(DatabaseError, f"Cannot read {table.name} from the database"):
-            reader = spark.read.format("jdbc").options(**self._options(), dbtable=table.name)
-            stored = next((name for name in reader.load().columns if name.lower() == key), key)
-            low, high = self._one_row(
-                spark, f'SELECT MIN("{stored}") AS low, MAX("{stored}") AS high FROM {table.name}'
+        """The table, read over several connections that each take a range of its last key.
+
+        For facts that is the date, over which they spread much more evenly than over locations.
+        """
+        key = [name for name, kind in table.types.items() if kind == "bigint"][-1]
+        with failing_as(DatabaseError, f"Cannot read {self.name_of(table)} from the database"):
+            column = self.quoted_columns(spark, table)[key]
+            low, high = self._one_row(spark, table, f"MIN({column}) AS low, MAX({column}) AS high")
+            # A database may ignore case or padding when it compares names, so Spark does that.
+            reader = self._reader(spark).options(
+                dbtable=self.name_of(table), pushDownPredicate="string" not in table.types.values()
             )
             if low is not None:
                 reader = reader.options(partitionColumn=key, lowerBound=low, upperBound=high + 1)
             return reader.load().selectExpr(*table.casts)
 
+    def quoted_columns(self, spark: SparkSession, table: Table) -> dict[str, str]:
+        """The table's columns as SQL identifiers, in the case in which the database keeps them."""
+        stored = self._reader(spark).load(dbtable=self.name_of(table)).columns
+        spellings = {name.lower(): name for name in stored}
+        return {name: f'"{spellings.get(name, name)}"' for name in table.columns}
+
     def create(self, spark: SparkSession, table: Table) -> None:
         """Create the table, unless it exists."""
         with failing_as(DatabaseError, "Cannot reach the database"):
             self._write(table, no_rows(spark, table), "ignore")
 
     def count(self, spark: SparkSession, table: Table) -> int:
-        with failing_as(DatabaseError, f"Cannot read {table.name} from the database"):
-            return self._one_row(spark, f"SELECT COUNT(*) AS row_count FROM {table.name}")[0]
+        with failing_as(DatabaseError, f"Cannot read {self.name_of(table)} from the database"):
+            return self._one_row(spark, table, "COUNT(*) AS row_total")[0]
+
+    def require_empty(self, spark: SparkSession, table: Table) -> None:
+        """Create the table if need be, and refuse one that holds rows."""
+        self.create(spark, table)
+        if self.count(spark, table):
+            raise DatabaseError(f"{self.name_of(table)} already holds rows.")
 
     def fill(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows`` to the empty table, each exactly once.
+        """Append ``rows`` to an empty or new table, each exactly once.
 
         Every task commits on its own, so an executor that is lost just after committing has its
         rows inserted a second time. That shows in the row count, and the table is then refilled.
         """
-        spark = rows.sparkSession
+        spark, name = rows.sparkSession, self.name_of(table)
         self.require_empty(spark, table)
         expected = rows.count()
         for attempt in range(FILL_ATTEMPTS):
-            with failing_as(DatabaseError, f"Cannot write {table.name} to the database"):
+            with failing_as(DatabaseError, f"Cannot write {name} to the database"):
                 self._write(table, rows, "overwrite" if attempt else "append")
             stored = self.count(spark, table)
             if stored == expected:
                 return
-            log.warning("%s holds %d rows instead of %d.", table.name, stored, expected)
-        raise DatabaseError(f"{table.name} still has a wrong number of rows after refilling it.")
-
-    def require_empty(self, spark: SparkSession, table: Table) -> None:
-        if self.count(spark, table):
-            raise DatabaseError(f"{table.name} already holds rows.")
+            log.warning("%s holds %d rows instead of %d.", name, stored, expected)
+        raise DatabaseError(f"{name} still has a wrong number of rows after refilling it.")
+
+    def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
+        """Run the statements as one transaction."""
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        with (
+            failing_as(DatabaseError, "The database refused the transaction"),
+            closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as link,
+        ):
+            link.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    link.createStatement().execute(statement)
+                link.commit()
+            except Py4JJavaError:
+                link.rollback()
+                raise
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.selectExpr(*table.casts).write.format("jdbc").options(**self._options())
-        writer.save(mode=mode, dbtable=table.name, batchsize=ROWS_PER_STATEMENT, truncate=True)
+        writer.mode(mode).save(
+            dbtable=self.name_of(table), batchsize=ROWS_PER_STATEMENT, truncate=True
+        )
+
+    def _one_row(self, spark: SparkSession, table: Table, aggregates: str) -> Row:
+        query = f"SELECT {aggregates} FROM {self.name_of(table)}"
+        return self._reader(spark).load(query=query).first()
 
-    def _one_row(self, spark: SparkSession, query: str) -> Row:
-        return spark.read.format("jdbc").options(**self._options(), query=query).load().first()
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(fetchsize=ROWS_PER_STATEMENT).options(**self._options())
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "numPartitions": str(self.connections), **self.options}
+
+
+class DatabaseChange:
+    """Appends to several tables of a database that show together or not at all.
+
+    Spark's tasks cannot share a transaction, so they fill work tables, and :meth:`commit` moves the
+    rows on inside the database. A job that stops early leaves only its ``work_*`` tables behind.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database):
+        self.spark = spark
+        self.database = database
+        self._pending: list[tuple[Table, Table, DataFrame]] = []
+        self._stored: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        """The table with this change's own appends. It is fetched from the database only once."""
+        if table not in self._stored:
+            self.database.create(self.spark, table)
+            self._stored[table] = materialize(self.database.read(self.spark, table))
+        rows = self._stored[table]
+        for target, _, appended in self._pending:
+            if target is table:
+                rows = rows.unionByName(appended)
+        return rows
+
+    def holds(self, batch: Batch) -> bool:
+        same_source = F.col("batch_source") == batch.source
+        as_far = F.col("batch_sequence") >= batch.sequence
+        return not self.read(LOADED_BATCHES).where(same_source & as_far).isEmpty()
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        work = replace(table, name=f"work_{uuid.uuid4().hex}")
+        rows = materialize(rows.selectExpr(*table.casts))
+        self.database.fill(work, rows)
+        self._pending.append((table, work, rows))
+
+    def commit(self, batch: Batch | None = None) -> None:
+        """Publish all appends, in the order in which they were made, along with ``batch``."""
+        if batch is not None:
+            self.append(LOADED_BATCHES, self.spark.createDataFrame([batch], LOADED_BATCHES.ddl))
+        moves, drops = [], []
+        for table, work, _ in self._pending:
+            self.database.create(self.spark, table)
+            columns = ", ".join(self.database.quoted_columns(self.spark, table).values())
+            target = self.database.name_of(table)
+            moves.append(f"INSERT INTO {target} ({columns}) SELECT * FROM {work.name}")
+            drops.append(f"DROP TABLE {work.name}")
+        self.database.execute(self.spark, [*moves, *drops])
+        self._pending, self._stored = [], {}
+
+
+def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key[len(prefix) :]: value for key, value in settings.items() if key.startswith(prefix)}

@@ -13,7 +13,6 @@ Nothing is changed in place or deleted, and a reader keeps a consistent view whi
 
 import json
 import uuid
-from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,20 +134,5 @@ class Change(Snapshot):
         return segment
 
 
-def apply_once(
-    rows: DataFrame, root: str, batch: Batch | None, apply: Callable[[Change, DataFrame], object]
-) -> bool:
-    """Run ``apply(change, rows)`` and commit, unless ``batch`` was applied before.
-
-    Returns whether it ran. Without a ``batch`` it always runs.
-    """
-    change = Change(rows.sparkSession, root)
-    if batch is not None and change.holds(batch):
-        return False
-    apply(change, rows)
-    change.commit(batch)
-    return True
-
-
 def _fresh_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"

@@ -1,23 +1,25 @@
-"""Opening and copying a warehouse.
+"""Opening, changing and copying a warehouse.
 
 A warehouse folder is either a :mod:`store <casemart.sources.store>`, which is what the loaders
 write, or a dataset folder with the three tables as plain Parquet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from casemart import files
 from casemart.errors import SourceError
 from casemart.operators.star import Star
 from casemart.schemas import STAR_TABLES, Table
 from casemart.scratch import new_folder
-from casemart.sources.database import Database
-from casemart.sources.store import Change, Snapshot
+from casemart.sources.database import Database, DatabaseChange
+from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import read_table, table_path
 
+# What can be reported on, and what can be loaded.
 Warehouse = Star | Database | str
+Target = Database | str
 
 
 def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
@@ -35,6 +37,20 @@ def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
     return Star(lambda table: read_table(spark, table_path(warehouse, table), table))
 
 
+def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Callable) -> bool:
+    """Run ``apply(change, rows)`` on a store or a database, and commit all that it wrote at once.
+
+    Returns False, and does nothing, if the target already holds ``batch``.
+    """
+    spark = rows.sparkSession
+    change = DatabaseChange(spark, target) if isinstance(target, Database) else Change(spark, target)
+    if batch is not None and change.holds(batch):
+        return False
+    apply(change, rows)
+    change.commit(batch)
+    return True
+
+
 def copy_warehouse(
     spark: SparkSession,
     source: str,

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import Table
-from casemart.sources.store import Batch, Change, Snapshot, apply_once
+from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.warehouse import apply_once
 
 # State that grows with the data belongs on disk rather than on the executors' heaps.
 LARGE_STATE_SETTINGS = {
