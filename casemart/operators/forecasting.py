@@ -1,8 +1,7 @@
 """Short-range forecasts for many daily series at once.
 
-A series' logarithm is split into a weekday pattern of its own and a level for each week. Levels are
-medians, so backlog dumps barely move them. How a level moves on from its recent changes is learnt
-by one regression over all series together: waves rise and turn alike everywhere, and a single
+Each series keeps its own level and weekday pattern. How a level moves on from its recent changes is
+learnt by one regression over all series together: waves rise and turn alike everywhere, and a single
 series is too short to show how.
 """
 
@@ -10,20 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.measures import linear_score
+from casemart.operators.weekly_levels import LOOKBACK_WEEKS, describe_weeks, in_week, weeks_of
 from casemart.scratch import materialize
 from casemart.session import map_concurrently
 
-# The weekly changes that the regression looks back on, and the largest that it takes at face value.
-LOOKBACK_WEEKS = 3
-MAX_LOG_CHANGE = 1.5
-# A week's last days, which show the newest turn of the curve.
-CLOSING_DAYS = 3
-# A weekday's effect is shrunk as if this many more weeks had shown none.
-WEEKDAY_PRIOR_WEEKS = 2
 RIDGE_PENALTY = 0.01
 # Further ahead than this from a series' last level, the forecast stays flat.
 MAX_WEEKS_AHEAD = 2.5
@@ -35,81 +28,41 @@ def forecast(
     """Add ``predicted`` to ``targets``: the typical value of a report on their ``full_date``.
 
     ``history`` has one ``value`` per series and ``full_date``; only days up to ``origin`` are used.
-    Negative values are corrections and are ignored. A series without usable history gets 0.
+    No forecast is negative, and a series without usable history gets 0.
     """
-    series = list(series)
-    weeks = materialize(_with_features(_weekly_levels(history, series, origin), series))
+    level = F.col("level")
+    weeks = materialize(
+        describe_weeks(history, series, origin)
+        .dropna(subset="level")
+        .withColumns(
+            {
+                "is_latest": F.lead(level).over(weeks_of(series)).isNull(),
+                "has_past": in_week("level", -LOOKBACK_WEEKS, series).isNotNull(),
+                "growth_1": in_week("level", 1, series) - level,
+                "growth_2": in_week("level", 2, series) - level,
+            }
+        )
+    )
     in_one, in_two = map_concurrently(
         weeks.sparkSession, lambda label: _fit(weeks, label), ["growth_1", "growth_2"]
     )
     latest = weeks.where("is_latest").select(
-        *series, "midweek", "level", "effects", in_one.alias("in_one"), in_two.alias("in_two")
+        *series, "last_day", "level", "effects", in_one.alias("in_one"), in_two.alias("in_two")
     )
 
-    # The parabola through no growth now and the growth expected in one and in two weeks.
-    ahead = F.least(F.datediff("full_date", "midweek") / 7, F.lit(MAX_WEEKS_AHEAD))
+    # A level holds for the middle of its week. From there, growth follows the parabola through
+    # what is expected in one and in two weeks.
+    days_on = F.datediff("full_date", "last_day")
+    ahead = F.least((days_on + 3) / 7, F.lit(MAX_WEEKS_AHEAD))
     growth = F.col("in_one") * ahead * (2 - ahead) + F.col("in_two") * ahead * (ahead - 1) / 2
-    effect = F.zeroifnull(F.col("effects")[F.weekday("full_date")])
-    predicted = F.greatest(F.expm1(F.col("level") + growth + effect), F.lit(0.0))
-    return targets.join(latest, series, "left").select(*targets.columns, predicted.alias("predicted"))
-
-
-def _weekly_levels(history: DataFrame, series: list[str], origin: Column) -> DataFrame:
-    """One row per series and seven days, counted back from ``origin`` (``week`` 0, -1 and so on)."""
-    age, log_value = F.col("age"), F.log1p("value")
-    same_week = Window.partitionBy(*series, "week")
-    same_weekday = Window.partitionBy(*series, "weekday")
-    effect = F.sum("residual").over(same_weekday) / (
-        F.count("*").over(same_weekday) + WEEKDAY_PRIOR_WEEKS
-    )
-    adjusted = log_value - F.col("effect")
-    return (
-        history.withColumn("age", F.datediff(origin, "full_date"))
-        .where((age >= 0) & (F.col("value") >= 0))
-        .withColumns({"week": -F.floor(age / 7), "weekday": F.weekday("full_date")})
-        # One shuffle by series serves every window and grouping that follows.
-        .repartition(*series)
-        .withColumn("residual", log_value - F.avg(log_value).over(same_week))
-        .withColumn("effect", effect)
-        .groupBy(*series, "week")
-        .agg(
-            F.max(F.date_add("full_date", age % 7 - 3)).alias("midweek"),
-            F.median(adjusted).alias("level"),
-            F.median(F.when(age % 7 < CLOSING_DAYS, adjusted)).alias("closing_level"),
-            *[
-                F.max(F.when(F.col("weekday") == day, F.col("effect"))).alias(f"effect_{day}")
-                for day in range(7)
-            ],
-        )
-    )
-
-
-def _with_features(levels: DataFrame, series: list[str]) -> DataFrame:
-    whole = Window.partitionBy(*series)
-
-    def level_in(weeks: int) -> Column:
-        return F.max("level").over(whole.orderBy("week").rangeBetween(weeks, weeks))
-
-    def bounded(change: Column) -> Column:
-        return F.greatest(F.least(F.zeroifnull(change), F.lit(MAX_LOG_CHANGE)), F.lit(-MAX_LOG_CHANGE))
-
-    level = F.col("level")
-    changes = [level_in(-back) - level_in(-back - 1) for back in range(LOOKBACK_WEEKS)]
-    return levels.select(
-        *series,
-        "midweek",
-        "level",
-        F.array(*[F.max(f"effect_{day}").over(whole) for day in range(7)]).alias("effects"),
-        (F.col("week") == F.max("week").over(whole)).alias("is_latest"),
-        level_in(-LOOKBACK_WEEKS).isNotNull().alias("has_past"),
-        F.array(*map(bounded, [F.col("closing_level") - level, *changes])).alias("changes"),
-        (level_in(1) - level).alias("growth_1"),
-        (level_in(2) - level).alias("growth_2"),
-    )
+    effect = F.col("effects")[F.pmod(-days_on, F.lit(7))]
+    predicted = F.greatest(F.expm1(level + growth + effect), F.lit(0.0))
+    forecasts = targets.join(latest, list(series), "left")
+    return forecasts.select(*targets.columns, predicted.alias("predicted"))
 
 
 def _fit(weeks: DataFrame, label: str) -> Column:
-    """The expected ``label`` as an expression over the features; 0 without anything to learn from.
+    """The expected ``label`` as an expression over ``changes``; 0 without anything to learn from.
 
     Examples are weighted by their level, since small counts are mostly noise.
     """

@@ -28,7 +28,7 @@ def monthly_batches(rows: DataFrame, feed_name: str) -> dict[Batch, DataFrame]:
 
 def report_batches(spark: SparkSession, feed: Source, feed_name: str) -> dict[Batch, DataFrame]:
     """The monthly batches of a raw feed, cleaned."""
-    reports = kept_reports(read_feed(spark, feed))
+    reports = kept_reports(read_feed(spark, feed, "row_id", "received_at"))
     return monthly_batches(reports.select("row_id", *REPORT, "suspected", "received_at"), feed_name)
 
 

@@ -13,7 +13,7 @@ from casemart.plans.reports.dashboards import write_reports
 from casemart.schemas import COUNTS, TOTALS
 from casemart.scratch import checkpoint, new_folder
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import open_star
+from casemart.sources.warehouse import new_warehouse, open_star
 
 
 def feed_to_reports(spark: SparkSession, feed: Source, output: str | None = None) -> DataFrame:
@@ -23,8 +23,9 @@ def feed_to_reports(spark: SparkSession, feed: Source, output: str | None = None
     every country's totals, its position by each of them, and its rates.
     """
     output = output or new_folder(spark, "run")
-    staged = run_etl(spark, feed, f"{output}/staging", f"{output}/warehouse")
-    star = open_star(spark, f"{output}/warehouse")
+    warehouse = new_warehouse(spark, f"{output}/warehouse")
+    staged = run_etl(spark, feed, f"{output}/staging", warehouse)
+    star = open_star(spark, warehouse)
 
     check = reconcile_totals(spark, star, staged.rows).first()
     if not check.is_match:

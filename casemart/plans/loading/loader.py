@@ -21,12 +21,11 @@ from casemart.operators.dimensions import (
 )
 from casemart.plans.loading.staging import Staging, stage_feed
 from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
-from casemart.scratch import new_folder
 from casemart.session import map_concurrently
 from casemart.sources.feeds import read_staging
 from casemart.sources.store import Batch, Change
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import Target, apply_once, copy_warehouse, open_star
+from casemart.sources.warehouse import Target, apply_once, copy_warehouse, new_warehouse, open_star
 
 
 def extend_dimensions(
@@ -83,7 +82,7 @@ def etl_initial_load(
     spark: SparkSession, feed: Source, staging: str | None = None, warehouse: str | None = None
 ) -> DataFrame:
     """Build a new warehouse from a raw feed, and return each stored fact with its members."""
-    warehouse = warehouse or new_folder(spark, "warehouse")
+    warehouse = new_warehouse(spark, warehouse)
     run_etl(spark, feed, staging, warehouse)
     calendar = ["full_date", "day", "month", "year", "quarter"]
     flat = open_star(spark, warehouse).flat_facts()

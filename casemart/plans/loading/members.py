@@ -7,17 +7,17 @@ from casemart.operators.cleaning import kept_reports
 from casemart.operators.dimensions import DATES, LOCATIONS, Dimension, with_is_new, with_key
 from casemart.operators.joins import lookup
 from casemart.plans.loading.loader import extend_dimensions
+from casemart.scratch import materialize
 from casemart.sources.feeds import read_feed
-from casemart.sources.store import Change
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import Warehouse, copy_warehouse, open_star
+from casemart.sources.warehouse import Warehouse, begin, copy_warehouse, open_star
 
 
 def upsert_dimension(
     spark: SparkSession, feed: Source, warehouse: str, dimension: Dimension
 ) -> DataFrame:
     """Store the feed's unseen members, and return all members with an ``is_new`` flag."""
-    change = Change(spark, warehouse)
+    change = begin(spark, warehouse)
     before = change.read(dimension.table)
     extend_dimensions(change, kept_reports(read_feed(spark, feed)), [dimension])
     change.commit()
@@ -44,9 +44,13 @@ def lookup_warehouse_keys(
     Nothing is written. Without ``feed``, the feed is sought in the warehouse's dataset folder.
     """
     star = open_star(spark, warehouse)
-    reports = kept_reports(read_feed(spark, warehouse if feed is None else feed))
+    reports = kept_reports(read_feed(spark, warehouse if feed is None else feed, "row_id"))
     keys = [LOCATIONS.key, DATES.key]
     keyed = with_key(with_key(reports, LOCATIONS, star.locations), DATES, star.dates)
+    keyed = materialize(keyed.select("row_id", *keys))
+
+    # Most of a new feed is for new days. Those rows cannot have facts, and skip the join.
+    has_both = F.isnotnull(LOCATIONS.key) & F.isnotnull(DATES.key)
     loaded = star.facts.select(*keys).distinct().withColumn("already_loaded", F.lit(True))
-    flagged = lookup(keyed.select("row_id", *keys), loaded, keys, "left")
-    return flagged.select("row_id", *keys, "already_loaded").fillna(False)
+    checked = lookup(keyed.where(has_both), loaded, keys, "left")
+    return keyed.where(~has_both).unionByName(checked, allowMissingColumns=True).fillna(False)

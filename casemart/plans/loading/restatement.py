@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.measures import sum_counts
 from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, kept_reports
 from casemart.operators.merging import replace_by
 from casemart.plans.loading.loader import prepare_facts
 from casemart.schemas import FACT_CASES, PLACE, TOTALS
 from casemart.scratch import materialize
 from casemart.sources.feeds import read_feed
-from casemart.sources.store import Change
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import copy_warehouse, open_star
+from casemart.sources.warehouse import begin, copy_warehouse, open_star
 
 _KEYS = ["location_id", "date_id"]
 
@@ -23,7 +23,7 @@ def restate(
 
     Unlike a plain load this can be repeated safely: a second run replaces the first one's facts.
     """
-    change = Change(spark, warehouse)
+    change = begin(spark, warehouse)
     facts = materialize(prepare_facts(change, kept_reports(read_feed(spark, feed), rules)))
     change.merge(FACT_CASES, facts, replace_by(_KEYS))
     change.commit()
@@ -40,19 +40,23 @@ def merge_restated_facts(spark: SparkSession, dataset: str, copy: str | None = N
     restated = restate(spark, dataset, copy)
     star = open_star(spark, copy)
 
-    days = (
-        star.totals_by(*_KEYS)
-        .join(_days_of(before, "was_loaded"), _KEYS, "left")
-        .join(_days_of(restated, "was_restated"), _KEYS, "left")
+    tagged = (
+        star.facts.withColumn("origin", F.lit("stored"))
+        .unionByName(_keys_of(before, "before"), allowMissingColumns=True)
+        .unionByName(_keys_of(restated, "feed"), allowMissingColumns=True)
     )
+    origin = F.col("origin")
     outcome = (
-        F.when(F.isnull("was_restated"), "kept")
-        .when(F.isnull("was_loaded"), "inserted")
-        .otherwise("replaced")
+        F.when(~F.bool_or(origin == "feed"), "kept")
+        .when(F.bool_or(origin == "before"), "replaced")
+        .otherwise("inserted")
+    )
+    days = tagged.groupBy(*_KEYS).agg(
+        outcome.alias("outcome"), F.count_if(origin == "stored").alias("fact_rows"), *sum_counts()
     )
     named = star.with_dates(days).join(star.locations, "location_id")
-    return named.select(*PLACE, "full_date", outcome.alias("outcome"), "fact_rows", *TOTALS)
+    return named.select(*PLACE, "full_date", "outcome", "fact_rows", *TOTALS)
 
 
-def _days_of(facts: DataFrame, flag: str) -> DataFrame:
-    return facts.select(*_KEYS).distinct().withColumn(flag, F.lit(True))
+def _keys_of(facts: DataFrame, origin: str) -> DataFrame:
+    return facts.select(*_KEYS, F.lit(origin).alias("origin"))

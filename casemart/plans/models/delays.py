@@ -65,7 +65,7 @@ def nowcast_recent_days(spark: SparkSession, feed: Source, max_delay: int = 14)
     ``completeness`` is the share of the settled days' reports that had arrived at the same age.
     """
     arrivals = checkpoint(
-        kept_reports(read_feed(spark, feed))
+        kept_reports(read_feed(spark, feed, "received_at"))
         .groupBy("country_region", "full_date", calendar_day("received_at").alias("received_date"))
         .agg(F.count("*").alias("reports"), F.sum("confirmed").alias("confirmed"))
     )

@@ -5,20 +5,19 @@ import logging
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.dates import week_start
+from casemart.functions.dates import week_end, week_start
 from casemart.functions.measures import linear_score
 from casemart.operators.star import Star
+from casemart.operators.weekly_levels import bounded_change, describe_weeks, in_week, weeks_of
 from casemart.plans.trends.locations import MIN_WEEKLY_CASES
 from casemart.scratch import materialize
 from casemart.sources.warehouse import Warehouse, open_star
 
 SURGE_FACTOR = 1.25
-RIDGE_PENALTY = 0.01
-# Spark numbers weekdays from 0 for Monday.
-FRIDAY = 4
+RIDGE_PENALTY = 0.002
 
 log = logging.getLogger(__name__)
 
@@ -68,40 +67,22 @@ def area_under_curve(scored: DataFrame) -> float | None:
 
 def _weekly_examples(star: Star, factor: float) -> DataFrame:
     """Each location's weeks with their outcome, and ``signals`` known by the end of the week."""
-    cases, is_late = F.col("confirmed"), F.weekday("full_date") >= FRIDAY
-    log_cases = F.log1p(F.when(cases >= 0, cases))
-    weeks = (
-        star.daily_confirmed()
-        .groupBy("location_id", week_start("full_date").alias("week_start"))
-        .agg(
-            F.sum(cases).alias("confirmed"),
-            F.count("*").alias("days"),
-            F.avg(log_cases).alias("level"),
-            F.avg(F.when(~is_late, log_cases)).alias("early_level"),
-            F.avg(F.when(is_late, log_cases)).alias("late_level"),
+    series = ["location_id"]
+    days = star.daily_confirmed().withColumnRenamed("confirmed", "value")
+    total = F.col("total")
+    # A week swollen by a backlog is hard to exceed, and one that lacks days is easy to.
+    swelling = F.col("excess") - F.avg("excess").over(weeks_of(series))
+    return (
+        describe_weeks(days, series, origin=week_end(star.last_day()))
+        .withColumn("excess", F.log1p(F.when(total >= 0, total)) - F.col("level"))
+        .select(
+            "location_id",
+            week_start("last_day").alias("week_start"),
+            total.alias("confirmed"),
+            (F.zeroifnull(in_week("total", 1, series)) > factor * total).alias("surged"),
+            F.array_append("changes", bounded_change(swelling)).alias("signals"),
         )
     )
-    calendar = Window.partitionBy("location_id").orderBy("day_number")
-
-    def in_week(name: str, offset: int) -> Column:
-        return F.max(name).over(calendar.rangeBetween(7 * offset, 7 * offset))
-
-    signals = [
-        F.col("early_level") - in_week("early_level", -1),
-        F.col("late_level") - in_week("late_level", -1),
-        in_week("level", -1) - in_week("level", -2),
-        in_week("level", -2) - in_week("level", -3),
-        # A week that lacks days is easy to exceed, and one swollen by a backlog is hard to.
-        F.log(F.col("days") / in_week("days", -1)),
-        F.log1p(F.greatest(cases, F.lit(0)) / F.col("days")) - F.col("level"),
-    ]
-    return weeks.withColumn("day_number", F.unix_date("week_start")).select(
-        "location_id",
-        "week_start",
-        "confirmed",
-        (F.zeroifnull(in_week("confirmed", 1)) > factor * cases).alias("surged"),
-        F.array(*[F.tanh(F.zeroifnull(signal)) for signal in signals]).alias("signals"),
-    )
 
 
 def _labelled(examples: DataFrame) -> DataFrame:

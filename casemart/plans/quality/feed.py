@@ -30,7 +30,7 @@ def feed_rejects(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write the rows that cleaning drops to ``quarantine``, as sent and with the reason."""
-    undated = with_parsed_date(read_feed(spark, feed), rules).where(F.isnull("full_date"))
+    undated = with_parsed_date(read_feed(spark, feed, "row_id"), rules).where(F.isnull("full_date"))
     rejects = typed_counts(undated, strict=False).select(
         "row_id",
         rejection_reason(rules).alias("reason"),
@@ -47,7 +47,7 @@ def feed_quality_by_delivery(
     spark: SparkSession, feed: Source, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
     """Per day of receipt: rows kept, values that had to be filled in, and cases lost."""
-    dated = with_parsed_date(read_feed(spark, feed), rules)
+    dated = with_parsed_date(read_feed(spark, feed, "received_at"), rules)
     rows = typed_counts(blank_missing(dated, rules), strict=False)
     valid = F.isnotnull("full_date")
     return rows.groupBy(calendar_day("received_at").alias("received_date")).agg(
@@ -65,7 +65,7 @@ def feed_quality_by_delivery(
 def dedupe_feed(spark: SparkSession, feed: Source) -> DataFrame:
     """Each distinct cleaned report once, with its first ``row_id`` and its number of copies."""
     return (
-        kept_reports(read_feed(spark, feed))
+        kept_reports(read_feed(spark, feed, "row_id"))
         .groupBy(*REPORT)
         .agg(F.min("row_id").alias("row_id"), F.count("*").alias("copies"))
         .select("row_id", *REPORT, "copies")
@@ -85,7 +85,7 @@ def reporting_delay(
     country = Window.partitionBy("country_region")
     timely_rows = F.when(delay.isNotNull(), rows)
     histogram = (
-        kept_reports(read_feed(spark, feed))
+        kept_reports(read_feed(spark, feed, "received_at"))
         .groupBy("country_region", F.when(days >= 0, days).alias("delay"))
         .count()
         .withColumn("rows_so_far", F.sum(timely_rows).over(country.orderBy(delay)))

@@ -86,7 +86,7 @@ def audit_sample(
     sample however the feed is ordered or split.
     """
     columns = ["row_id", *PLACE, "full_date", "confirmed"]
-    reports = kept_reports(read_feed(spark, feed)).select(*columns)
+    reports = kept_reports(read_feed(spark, feed, "row_id")).select(*columns)
     lottery = [F.xxhash64(F.lit(seed), "row_id"), "row_id"]
     drawn = top_rows(reports, lottery, size, within=["country_region"])
     weight = F.col("count") / F.least("count", F.lit(size))

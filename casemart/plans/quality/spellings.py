@@ -1,6 +1,8 @@
 """Members that are one place under several spellings. The loader keeps every spelling apart."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.names import canonical_name, folded_name
@@ -8,9 +10,9 @@ from casemart.operators.components import connected_components
 from casemart.operators.joins import lookup
 from casemart.operators.star import Star
 from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, Table
-from casemart.scratch import materialize, new_folder
+from casemart.scratch import materialize
 from casemart.sources.store import Change
-from casemart.sources.warehouse import Warehouse, open_star
+from casemart.sources.warehouse import Warehouse, new_warehouse, open_star
 
 LOCATION_ID_MAP = Table("location_id_map", {"location_id": "bigint", "surviving_id": "bigint"})
 
@@ -25,7 +27,7 @@ def merge_location_spellings(
     member with the number of ``members`` merged into it and its totals.
     """
     star = open_star(spark, warehouse)
-    change = Change(spark, copy or new_folder(spark, "warehouse"))
+    change = Change(spark, new_warehouse(spark, copy))
 
     names = _respelled(star.locations, canonical_name)
     oldest = names.groupBy(*PLACE).agg(F.min("location_id").alias("surviving_id"))
@@ -77,21 +79,18 @@ def _one_edit_links(names: DataFrame) -> DataFrame:
     link each name to the first under the pattern, of which there is one per letter at most.
     """
     province, cut, skipped = F.col("province_state"), F.col("cut"), F.col("skipped")
-    patterns = (
+    pattern = ["country_region", F.left(province, cut), F.substr(province, cut + skipped + 1)]
+    # Patterns travel as 128-bit fingerprints, or a name would cost the square of its length.
+    fingerprint = {f"hash_{seed}": F.xxhash64(F.lit(seed), *pattern) for seed in (1, 2)}
+    return (
         names.withColumn("skipped", F.explode(F.lit([0, 1])))
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(province))))
         .where(cut + skipped <= F.length(province))
-        .select(
-            "name_id",
-            "country_region",
-            F.left(province, cut).alias("head"),
-            F.substr(province, cut + skipped + 1).alias("tail"),
-        )
+        .withColumns(fingerprint)
+        .select("name_id", F.min("name_id").over(Window.partitionBy(*fingerprint)))
     )
-    first = F.min("name_id").over(Window.partitionBy("country_region", "head", "tail"))
-    return patterns.select("name_id", first.alias("first_id"))
 
 
-def _respelled(locations: DataFrame, form) -> DataFrame:
+def _respelled(locations: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
     names = [form(F.col(name)).alias(name) for name in PLACE]
     return materialize(locations.select("location_id", *names))

@@ -34,18 +34,23 @@ STAGING_HEADERS = {
 _RESERVED = ("full_date", "last_update", "last update", "country")
 
 
-def read_feed(spark: SparkSession, feed: Source) -> DataFrame:
+def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     """The raw feed, with its six columns found by their table names or their CSV headers.
 
-    Extra columns are kept. One whose name cleaning needs for itself gets the prefix ``raw_``.
+    ``needed`` names the optional columns that a job cannot do without: ``row_id`` (in CSV also
+    ``RowId``) or ``received_at``. Other extra columns are kept as they are, except that one whose
+    name cleaning needs for itself gets the prefix ``raw_``.
     """
     rows = open_rows(spark, feed, CASE_FEED)
     if rows is None:
         rows = read_csv(spark, feed)
-    clashes = {name: f"raw_{name}" for name in rows.columns if name.lower() in _RESERVED}
-    rows = _renamed(rows, _inverse(FEED_HEADERS) | clashes)
-    require_columns(rows, FEED_HEADERS, "The feed")
-    return rows
+    names = _inverse(FEED_HEADERS)
+    names |= {name: f"raw_{name}" for name in rows.columns if name.lower() in _RESERVED}
+    if "row_id" in needed and "row_id" not in rows.columns:
+        names["RowId"] = "row_id"
+    rows = _renamed(rows, names)
+    require_columns(rows, [*FEED_HEADERS, *needed], "The feed")
+    return rows.withColumns({name: F.col(name).cast(CASE_FEED.types[name]) for name in needed})
 
 
 def write_feed(raw: DataFrame, folder: str) -> None:

@@ -15,7 +15,7 @@ import json
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart import files
@@ -72,6 +72,12 @@ class Snapshot:
     def locate(self, segment: Segment) -> str:
         return segment.path if segment.borrowed else f"{self.root}/{segment.path}"
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that this snapshot does not read: superseded or never committed."""
+        used = {tuple(segment.path.split("/")[:2]) for segment in self.segments(table)}
+        names = files.list_names(self.spark, f"{self.root}/{table.name}")
+        return [f"{self.root}/{table.name}/{name}" for name in names if (table.name, name) not in used]
+
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not segments:
             return no_rows(self.spark, table)
@@ -105,18 +111,17 @@ class Change(Snapshot):
             self.overwrite(table, combine(self.read(table), incoming))
             return
 
-        partition = F.expr(table.partition).cast("string")
-        touched = {value for (value,) in incoming.select(partition).distinct().collect()}
-        if not touched:
-            return
-        stale = [s for s in self.segments(table) if s.partition is None or s.partition in touched]
-        merged = combine(self._scan(table, stale), incoming).selectExpr(*table.casts)
-        folder = _fresh_folder(table)
-        written = write_by_label(merged, partition, f"{self.root}/{folder}")
-        self._segments[table.name] = [
-            *[segment for segment in self.segments(table) if segment not in stale],
-            *[Segment(f"{folder}/{child}", value) for value, child in written.items()],
-        ]
+        touched = {value for (value,) in incoming.select(_partition(table)).distinct().collect()}
+        if touched:
+            stale = [part for part in self.segments(table) if part.partition in {None, *touched}]
+            self._replace(table, stale, combine(self._scan(table, stale), incoming))
+
+    def compact(self, table: Table) -> None:
+        """Rewrite what was appended in several pieces into evenly sized files."""
+        loose = [part for part in self.segments(table) if not (part.partition or part.borrowed)]
+        if len(loose) > 1:
+            rows = self._scan(table, loose).withColumn("_group", F.expr(table.partition or "0"))
+            self._replace(table, loose, rows.hint("rebalance", "_group"))
 
     def commit(self, batch: Batch | None = None) -> None:
         """Publish all writes, and the record that ``batch`` is applied, in one step."""
@@ -128,11 +133,26 @@ class Change(Snapshot):
             raise CommitConflictError(f"Another job committed to {self.root} first.")
         self.version += 1
 
+    def _replace(self, table: Table, stale: list[Segment], rows: DataFrame) -> None:
+        if table.partition is None:
+            written = [self._write(table, rows)]
+        else:
+            folder = _fresh_folder(table)
+            shaped = rows.selectExpr(*table.casts)
+            children = write_by_label(shaped, _partition(table), f"{self.root}/{folder}")
+            written = [Segment(f"{folder}/{child}", value) for value, child in children.items()]
+        kept = [segment for segment in self.segments(table) if segment not in stale]
+        self._segments[table.name] = kept + written
+
     def _write(self, table: Table, rows: DataFrame) -> Segment:
         segment = Segment(_fresh_folder(table))
         rows.selectExpr(*table.casts).write.parquet(self.locate(segment))
         return segment
 
 
+def _partition(table: Table) -> Column:
+    return F.expr(table.partition).cast("string")
+
+
 def _fresh_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"

@@ -39,6 +39,15 @@ def open_rows(spark: SparkSession, source: Source, table: Table) -> DataFrame |
         return spark.read.parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a file scan out over all cores, if it has too few splits to occupy them.
+
+    That happens with a tightly compressed file, and with one that cannot be split at all.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def table_path(dataset: str, table: Table) -> str:
     return f"{dataset}/{table.name}.parquet"
 
@@ -67,8 +76,7 @@ def failing_as(error_type: type[CasemartError], message: str) -> Iterator[None]:
 
 
 def _parquet_path(spark: SparkSession, path: str, table: Table) -> str | None:
-    if files.exists(spark, table_path(path, table)):
-        return table_path(path, table)
     if path.rstrip("/").endswith(".parquet") or files.matches_any(spark, f"{path}/part-*.parquet"):
         return path
-    return None
+    is_dataset = files.matches_any(spark, f"{path}/*.parquet")
+    return table_path(path, table) if is_dataset else None

@@ -37,13 +37,32 @@ def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
     return Star(lambda table: read_table(spark, table_path(warehouse, table), table))
 
 
+def new_warehouse(spark: SparkSession, folder: str | None = None) -> str:
+    """A folder that holds no warehouse yet: the given one, once that is checked, or a fresh one."""
+    if folder is None:
+        return new_folder(spark, "warehouse")
+    if any(map(begin(spark, folder).segments, STAR_TABLES)):
+        raise SourceError(f"{folder} already holds a warehouse.")
+    return folder
+
+
+def begin(spark: SparkSession, folder: str) -> Change:
+    """Start a change to a store. The first one takes over the folder's plain warehouse tables."""
+    change = Change(spark, files.absolute(spark, folder))
+    if not change.version:
+        for table in STAR_TABLES:
+            if files.exists(spark, table_path(change.root, table)):
+                change.borrow(table, table_path(change.root, table))
+    return change
+
+
 def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Callable) -> bool:
     """Run ``apply(change, rows)`` on a store or a database, and commit all that it wrote at once.
 
     Returns False, and does nothing, if the target already holds ``batch``.
     """
-    spark = rows.sparkSession
-    change = DatabaseChange(spark, target) if isinstance(target, Database) else Change(spark, target)
+    start = DatabaseChange if isinstance(target, Database) else begin
+    change = start(rows.sparkSession, target)
     if batch is not None and change.holds(batch):
         return False
     apply(change, rows)
@@ -62,18 +81,19 @@ def copy_warehouse(
     Stored files never change, so the copy borrows them instead of duplicating them and takes no
     time at any size. It needs the files of ``source`` for as long as it refers to them.
     """
-    copy = Change(spark, target or new_folder(spark, "warehouse"))
-    if copy.version:
-        raise SourceError(f"{copy.root} already holds a warehouse.")
-
-    original = Snapshot(spark, files.absolute(spark, source))
+    readable = open_star(spark, source)
+    original, copy = begin(spark, source), Change(spark, new_warehouse(spark, target))
     for table in tables:
-        if original.version:
-            for segment in original.segments(table):
-                copy.borrow(table, original.locate(segment), segment.partition)
-        else:
-            path = table_path(original.root, table)
-            read_table(spark, path, table)
-            copy.borrow(table, path)
+        readable.read(table)
+        for segment in original.segments(table):
+            copy.borrow(table, original.locate(segment), segment.partition)
     copy.commit()
     return copy.root
+
+
+def compact_warehouse(spark: SparkSession, folder: str) -> None:
+    """Repack the small files that many loads leave behind. No row changes."""
+    change = begin(spark, folder)
+    for table in STAR_TABLES:
+        change.compact(table)
+    change.commit()
