@@ -13,7 +13,7 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every function in :mod:`casemart.plans` that makes a DataFrame from a session and one path."""
+    """The functions in :mod:`casemart.plans` that make a DataFrame from a session and one path."""
     found = {}
     for entry in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
         module = importlib.import_module(entry.name)

@@ -36,11 +36,12 @@ def sight_members(reports: DataFrame, dimensions: Sequence[Dimension]) -> list[D
     ``count`` is a key's number of rows, and ``first_seen`` its first position in the feed, or null
     if the feed does not number its rows.
     """
-    order = [F.col(name).try_cast("bigint") for name in ROW_ORDER_COLUMNS if name in reports.columns]
+    stated = [name for name in ROW_ORDER_COLUMNS if name in reports.columns]
+    position = F.col(stated[0]) if stated else F.lit(None)
     key_sets = [list(dimension.natural_key) for dimension in dimensions]
     sightings = materialize(
         reports.groupingSets(key_sets, *[name for keys in key_sets for name in keys]).agg(
-            F.min(F.coalesce(*order, F.lit(None).cast("bigint"))).alias("first_seen"),
+            F.min(position.try_cast("bigint")).alias("first_seen"),
             F.count("*").alias("count"),
         )
     )

@@ -1,8 +1,8 @@
 """Short-range forecasts for many daily series at once.
 
 Each series keeps its own level and weekday pattern. How a level moves on from its recent changes is
-learnt by one regression over all series together: waves rise and turn alike everywhere, and a single
-series is too short to show how.
+learnt by one regression over all series together: waves rise and turn alike everywhere, and a
+single series is too short to show how.
 """
 
 from collections.abc import Sequence

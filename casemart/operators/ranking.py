@@ -56,7 +56,7 @@ def top_rows(rows: DataFrame, order: Order, limit: int, within: Sequence[str] =
         return rows.orderBy(*order).limit(limit).withColumn("position", position)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        # For so long a list Spark no longer trims groups before the shuffle, so trim them in pieces.
+        # Spark does not trim groups to so long a list before the shuffle, so trim them in pieces.
         pieces = Window.partitionBy(*within, _salt(*rows.columns)).orderBy(*order)
         rows = rows.withColumn("position", F.row_number().over(pieces))
         rows = rows.where(F.col("position") <= limit)

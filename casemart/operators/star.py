@@ -53,11 +53,13 @@ class Star:
         Their keys are collected, because as literals they reach the scan of the facts, which can
         then skip the files of all other days.
         """
-        days = self.dates.where(condition)
-        wanted = F.col("date_id").isin([key for (key,) in days.select("date_id").collect()])
-        return Star(
-            lambda table: self.locations if table is DIM_LOCATION else self.read(table).where(wanted)
-        )
+        days = self.dates.where(condition).select("date_id").collect()
+        wanted = F.col("date_id").isin([day.date_id for day in days])
+
+        def read(table: Table) -> DataFrame:
+            return self.read(table).where(wanted) if "date_id" in table.types else self.read(table)
+
+        return Star(read)
 
     def countries(self) -> DataFrame:
         """Every country of the location dimension, with facts or without."""

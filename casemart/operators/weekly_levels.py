@@ -1,7 +1,7 @@
 """Describing noisy daily series week by week, as input for models.
 
-A series' logarithm is split into a weekday pattern and a level for each week. Levels are medians, so
-backlog dumps barely move them, and negative values, which are corrections, do not count at all.
+A series' logarithm is split into a weekday pattern and a level for each week. Levels are medians,
+so backlog dumps barely move them, and negative values, which are corrections, do not count at all.
 """
 
 from collections.abc import Sequence

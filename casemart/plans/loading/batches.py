@@ -32,7 +32,9 @@ def report_batches(spark: SparkSession, feed: Source, feed_name: str) -> dict[Ba
     return monthly_batches(reports.select("row_id", *REPORT, "suspected", "received_at"), feed_name)
 
 
-def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Callable) -> list[Batch]:
+def apply_batches(
+    batches: Mapping[Batch, DataFrame], target: Target, apply: Callable
+) -> list[Batch]:
     """Commit, one by one, the batches that the target does not hold yet, and return those."""
     return [batch for batch, rows in batches.items() if apply_once(rows, target, batch, apply)]
 

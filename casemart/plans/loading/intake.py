@@ -39,8 +39,8 @@ def csv_read_typed(
     faulty = F.col("status") != "ok"
     records = materialize(records.withColumn("line_text", F.when(faulty, F.col("line_text"))))
 
-    reason = F.col("status").alias("reason")
-    set_aside = records.where(faulty).select(*deliveries.file_columns, "line_no", "line_text", reason)
+    details = [*deliveries.file_columns, "line_no", "line_text", F.col("status").alias("reason")]
+    set_aside = records.where(faulty).select(*details)
     set_aside.write.mode("overwrite").parquet(quarantine or new_folder(spark, "quarantine"))
     return records.drop("line_text")
 

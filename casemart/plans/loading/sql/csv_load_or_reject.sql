@@ -8,7 +8,8 @@ WITH records AS (
 ), complete_headers AS (
   SELECT file_id FROM split_lines
   WHERE line_no = 1 AND list_has_all(
-    fields, ['ObservationDate', 'Province/State', 'Country/Region', 'Confirmed', 'Deaths', 'Recovered']
+    fields,
+    ['ObservationDate', 'Province/State', 'Country/Region', 'Confirmed', 'Deaths', 'Recovered']
   )
 ), verdicts AS (
   SELECT file_id, count(line_no) AS record_count,

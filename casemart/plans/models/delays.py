@@ -27,7 +27,7 @@ def deaths_lag_model(
     """For each country, the lag at which a fixed share of cases best explains its daily deaths.
 
     Every lag is fitted by least squares on the same days: those far enough into the country's
-    history for the longest lag. Ties go to the shortest. ``fatality_rate`` is that share in percent.
+    history for the longest lag. Ties go to the shortest. ``fatality_rate`` is the share in percent.
     """
     calendar = Window.partitionBy("country_region").orderBy("day_number")
     lagged_means = [
@@ -44,7 +44,8 @@ def deaths_lag_model(
         .withColumn("day_number", F.unix_date("full_date"))
         .withColumns({"age": age, "means": F.array(*lagged_means)})
         .where(F.col("age") >= max(lags) + HALF_WEEK)
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(lags)), "means")).alias("lag_days", "cases"))
+        .withColumn("by_lag", F.map_from_arrays(F.lit(list(lags)), "means"))
+        .select("country_region", "total_deaths", F.explode("by_lag").alias("lag_days", "cases"))
         .groupBy("country_region", "lag_days")
         .agg(
             F.count("*").alias("training_days"),

@@ -52,7 +52,7 @@ def smooth_level_trend(
 def growth_rate_fit(
     spark: SparkSession, warehouse: Warehouse, window_days: int = 28, min_days: int = 7
 ) -> DataFrame:
-    """An exponential curve through each location's recent days with cases, and its doubling time."""
+    """An exponential curve through each location's recent cases, and its doubling time."""
     star = open_star(spark, warehouse)
     day = F.datediff("full_date", star.last_day())
     slope = F.col("slope")

@@ -13,7 +13,8 @@ WITH days AS (
     AND abs(training.full_date - past.full_date - lag_days) <= 3
   GROUP BY ALL
 ), fitted AS (
-  SELECT *, coalesce(sum(cases * deaths) OVER fit / nullif(sum(cases * cases) OVER fit, 0), 0) AS rate
+  SELECT *,
+    coalesce(sum(cases * deaths) OVER fit / nullif(sum(cases * cases) OVER fit, 0), 0) AS rate
   FROM examples
   WINDOW fit AS (PARTITION BY country_region, lag_days)
 )

@@ -29,7 +29,7 @@ def surge_risk(
     min_cases: float = MIN_WEEKLY_CASES,
     factor: float = SURGE_FACTOR,
 ) -> DataFrame:
-    """Score the latest finished weeks by the risk that the next has over ``factor`` times the cases.
+    """Score the latest weeks by the risk that the next one has over ``factor`` times their cases.
 
     A logistic regression is trained on all earlier weeks, so ``risk`` can be judged against
     ``surged``, which is what happened. Only weeks with at least ``min_cases`` take part.

@@ -34,6 +34,7 @@ def export_month(star: Star, folder: str, year: int, month: int) -> None:
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported rows of all months."""
     return spark.read.schema(FLAT_CASES.ddl).parquet(folder).select(*FLAT_CASES.columns)
 
 

@@ -38,6 +38,7 @@ def refresh_summary(batches: Mapping[Batch, DataFrame], summary: str) -> list[Ba
 
 
 def read_summary(spark: SparkSession, summary: str) -> DataFrame:
+    """The stored summary: the number of facts and their totals per country and day."""
     return Snapshot(spark, summary).read(COUNTRY_DAY_SUMMARY)
 
 

@@ -1,4 +1,4 @@
-"""Cheap overviews of large data: mergeable sketches, heavy hitters and a sample to check by hand."""
+"""Cheap overviews of large data: mergeable sketches, heavy hitters and a sample for auditors."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ AUDIT_ROWS_PER_COUNTRY = 50
 def add_daily_sketches(spark: SparkSession, feed: Source, sketches: str) -> None:
     """Store, per country and day, a sketch of the provinces that reported cases.
 
-    Sketches merge as sets do, so later feeds are simply appended, and a feed added twice is harmless.
+    Sketches merge as sets do, so later feeds are just appended, and one added twice is harmless.
     """
     with_cases = kept_reports(read_feed(spark, feed)).where(F.col("confirmed") > 0)
     provinces = F.theta_sketch_agg("province_state", SKETCH_SIZE_LOG2).alias("provinces")

@@ -25,7 +25,8 @@ def reconcile_totals(
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Both confirmed totals and whether they match. All facts count; an empty side is 0."""
-    sides = _stack(_staged(spark, warehouse, staging), open_star(spark, warehouse).facts, "confirmed")
+    facts = open_star(spark, warehouse).facts
+    sides = _stack(_staged(spark, warehouse, staging), facts, "confirmed")
     staged, confirmed = F.col("staged"), F.col("confirmed")
     difference = F.col("source_total") - F.col("warehouse_total")
     return sides.agg(
@@ -40,7 +41,7 @@ def reconcile_by_country_date(
     staging: Source | None = None,
     tolerance: float = TOLERANCE,
 ) -> DataFrame:
-    """For each country and day on either side, the numbers of rows and the differences in counts."""
+    """For each country and day on either side, both numbers of rows and the counts' differences."""
     staged = F.col("staged")
     differences = {
         f"{count}_difference": F.sum(F.when(staged, F.col(count)).otherwise(-F.col(count)))

@@ -35,7 +35,9 @@ def write_reports(star: Star, country_totals: DataFrame, output: str) -> dict[st
     return dict(zip(reports, map_concurrently(spark, write, reports), strict=True))
 
 
-def batch_reports(spark: SparkSession, warehouse: Warehouse, output: str | None = None) -> DataFrame:
+def batch_reports(
+    spark: SparkSession, warehouse: Warehouse, output: str | None = None
+) -> DataFrame:
     """Save the five standard reports under ``output``, and return the lines of all of them."""
     star = open_star(spark, warehouse)
     totals = checkpoint(star.country_totals())

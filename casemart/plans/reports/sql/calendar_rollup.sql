@@ -1,7 +1,8 @@
 WITH periods AS (
   SELECT *, unnest(['month', 'quarter', 'year', 'all']) AS grain,
     unnest([
-      printf('%04d-%02d', year, month), printf('%04d-Q%d', year, quarter), printf('%04d', year), 'all'
+      printf('%04d-%02d', year, month), printf('%04d-Q%d', year, quarter),
+      printf('%04d', year), 'all'
     ]) AS period_label
   FROM flat_facts
 )

@@ -35,7 +35,8 @@ def dated_rows(spark: SparkSession, feed: Source) -> DataFrame:
 
 def receipt_days(spark: SparkSession, feed: Source) -> DataFrame:
     """The calendar day whose delivery each row belongs to."""
-    return read_feed(spark, feed).select("row_id", calendar_day("received_at").alias("received_date"))
+    received_date = calendar_day("received_at").alias("received_date")
+    return read_feed(spark, feed).select("row_id", received_date)
 
 
 def filled_provinces(spark: SparkSession, feed: Source) -> DataFrame:

@@ -87,7 +87,8 @@ def distinct_countries(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def numbered_locations(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """All locations, numbered by country and then by province."""
-    return with_position(open_star(spark, warehouse).locations, ["country_region", "province_state"])
+    locations = open_star(spark, warehouse).locations
+    return with_position(locations, ["country_region", "province_state"])
 
 
 def country_at(spark: SparkSession, warehouse: Warehouse, position: int = 1) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs on a feed of running totals, which must not be summed the way daily counts are."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day, week_end
@@ -89,12 +89,14 @@ def cumulative_totals_as_of(spark: SparkSession, feed: Source) -> DataFrame:
     """
     issues = _issues(spark, feed).withColumn("as_of", week_end(calendar_day("received_at")))
     last_sunday = issues.agg(F.max("as_of")).scalar()
-    newest_values = [
-        F.max(F.when(F.isnotnull(count), F.struct(*RECENCY, F.col(count).alias("value")))).alias(count)
-        for count in COUNTS
-    ]
+
+    def newest_known(count: str) -> Column:
+        stamped = F.struct(*RECENCY, F.col(count).alias("value"))
+        return F.max(F.when(F.isnotnull(count), stamped)).alias(count)
+
+    news = issues.groupBy(*PLACE, "as_of").agg(*map(newest_known, COUNTS))
     weeks = Window.partitionBy(*PLACE).orderBy("as_of")
-    known = issues.groupBy(*PLACE, "as_of").agg(*newest_values).select(
+    known = news.select(
         "country_region",
         "as_of",
         F.lead("as_of").over(weeks).alias("next_news"),

@@ -9,8 +9,9 @@ WITH weeks AS (
   WHERE earlier.week_start = this.week_start - 7 AND earlier.confirmed >= 100
 )
 SELECT week_start,
-  row_number() OVER (PARTITION BY week_start ORDER BY growth_pct DESC, country_region, province_state)
-    AS position,
+  row_number() OVER (
+    PARTITION BY week_start ORDER BY growth_pct DESC, country_region, province_state
+  ) AS position,
   province_state, country_region, confirmed, previous_confirmed, growth_pct
 FROM growth
 QUALIFY position <= 10

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from casemart.errors import SourceError
-from casemart.functions.delimited import QUOTE
+from casemart.functions.delimited import QUOTE, split_fields
+from casemart.functions.values import named
 from casemart.sources.tables import failing_as
 
 # A file whose fields span lines can only be read by one task, so written files are kept modest.
 ROWS_PER_FILE = 1_000_000
+# Holds the text of a record that has more or fewer fields than the header.
+_UNEVEN = "_uneven_record"
 
 
 def read_csv(
@@ -16,23 +20,38 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, with every field as text.
 
-    An empty or absent field is null. A file with another header fails the job rather than being
-    read by position; :mod:`casemart.sources.deliveries` reads such mixed folders.
+    An empty or absent field is null. A record with more fields than the header fails the job, and
+    so does a file with another header; :mod:`casemart.sources.deliveries` reads such folders.
 
     ``multi_line`` says whether quoted fields may hold line breaks, which stops Spark from
     splitting a file. Left open, it is settled by a parallel scan for lines with an unclosed quote.
     """
     with failing_as(SourceError, f"Cannot read CSV at {path}"):
+        lines = spark.read.text(path, lineSep="\n")
         if multi_line is None:
-            multi_line = _has_unclosed_line(spark, path)
-        return spark.read.csv(
-            path,
+            multi_line = _has_unclosed_quote(lines)
+        reader = spark.read.options(
             header=True,
             enforceSchema=False,
             sep=delimiter,
             escape=QUOTE,
             multiLine=multi_line,
+            columnPruning=False,
+            columnNameOfCorruptRecord=_UNEVEN,
         )
+        if multi_line and any(line.value.endswith("\r") for line in lines.head(1)):
+            # Left to detect this line end, Spark would also rewrite it inside quoted fields.
+            reader = reader.option("lineSep", "\r\n")
+        header = reader.csv(path).schema
+        if not header:
+            raise SourceError(f"The CSV at {path} has no header.")
+        rows = reader.schema(StructType([*header, StructField(_UNEVEN, StringType())])).csv(path)
+
+    record = F.col(_UNEVEN)
+    too_long = F.array_size(split_fields(record, delimiter)) > len(header)
+    # Spark refuses a scan of the record's text alone, so the message uses a real column as well.
+    message = F.printf(F.lit("Record '%s' has too many fields: %s"), named(header[0].name), record)
+    return rows.where(F.when(too_long, F.raise_error(message)).otherwise(True)).drop(_UNEVEN)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -47,6 +66,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(folder)
 
 
-def _has_unclosed_line(spark: SparkSession, path: str) -> bool:
+def _has_unclosed_quote(lines: DataFrame) -> bool:
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(QUOTE)))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return not lines.where(quotes % 2 == 1).isEmpty()

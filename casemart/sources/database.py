@@ -148,7 +148,8 @@ class Database:
         return self._reader(spark).load(query=query).first()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(fetchsize=ROWS_PER_STATEMENT).options(**self._options())
+        reader = spark.read.format("jdbc").option("fetchsize", ROWS_PER_STATEMENT)
+        return reader.options(**self._options())
 
     def _options(self) -> dict[str, str]:
         return {"url": self.url, "numPartitions": str(self.connections), **self.options}

@@ -22,7 +22,7 @@ from casemart.scratch import materialize
 from casemart.sources.feeds import FEED_HEADERS
 from casemart.sources.tables import Source, failing_as, open_rows, require_columns
 
-_LEADING_BYTE_ORDER_MARK = r"^﻿"
+_LEADING_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
 
 
 class Deliveries:

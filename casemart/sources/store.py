@@ -74,9 +74,10 @@ class Snapshot:
 
     def unused_folders(self, table: Table) -> list[str]:
         """The table's folders that this snapshot does not read: superseded or never committed."""
-        used = {tuple(segment.path.split("/")[:2]) for segment in self.segments(table)}
-        names = files.list_names(self.spark, f"{self.root}/{table.name}")
-        return [f"{self.root}/{table.name}/{name}" for name in names if (table.name, name) not in used]
+        used = {part.path.split("/")[1] for part in self.segments(table) if not part.borrowed}
+        folder = f"{self.root}/{table.name}"
+        unused = set(files.list_names(self.spark, folder)) - used
+        return [f"{folder}/{name}" for name in sorted(unused)]
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not segments:

@@ -91,9 +91,14 @@ def copy_warehouse(
     return copy.root
 
 
-def compact_warehouse(spark: SparkSession, folder: str) -> None:
-    """Repack the small files that many loads leave behind. No row changes."""
+def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
+    """Repack the small files that many loads leave behind. No row changes.
+
+    Returns the folders that the warehouse no longer reads. They are not deleted, because running
+    jobs and copies of the warehouse may still need them.
+    """
     change = begin(spark, folder)
     for table in STAR_TABLES:
         change.compact(table)
     change.commit()
+    return [path for table in STAR_TABLES for path in change.unused_folders(table)]

@@ -19,6 +19,7 @@ UNION ALL
 SELECT 'deaths_share', 6, 'Autres', coalesce(sum(value), 0)
 FROM ranked WHERE chart = 'deaths_share' AND position > 5
 UNION ALL
-SELECT 'confirmed_by_date', row_number() OVER (ORDER BY full_date), full_date::VARCHAR, sum(confirmed)
+SELECT 'confirmed_by_date', row_number() OVER (ORDER BY full_date), full_date::VARCHAR,
+  sum(confirmed)
 FROM fact_cases JOIN dim_date USING (date_id)
 GROUP BY full_date

@@ -34,11 +34,12 @@ LATEST_TOTALS = Table("latest_totals", CUMULATIVE_FEED.types)
 
 def start_daily_curve(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the world's reports and confirmed cases per day. The state is one row per day."""
-    days = kept_reports(feed).groupBy("full_date")
-    curve = days.agg(F.count("*").alias("report_rows"), F.sum("confirmed").alias("total_confirmed"))
-    return sink.start(
-        DAILY_CURVE.name, curve, lambda change, rows: change.overwrite(DAILY_CURVE, rows), "complete"
-    )
+
+    def publish(change: Change, days: DataFrame) -> None:
+        change.overwrite(DAILY_CURVE, days)
+
+    running = totals(kept_reports(feed), "full_date", counted_as="report_rows")
+    return sink.start(DAILY_CURVE.name, running.select(*DAILY_CURVE.columns), publish, "complete")
 
 
 def start_country_rankings(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -69,7 +70,7 @@ def start_sliding_weeks(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def start_latest_totals(cumulative_feed: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep each location's newest running totals. A late issue for an earlier day changes nothing."""
+    """Keep each location's newest running totals, which no late issue of an older day displaces."""
 
     def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return newest_issue(stored.unionByName(incoming), PLACE)

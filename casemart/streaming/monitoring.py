@@ -64,7 +64,7 @@ def start_reporting_sessions(
 def start_threshold_alerts(
     feed: DataFrame, sink: Sink, threshold: float = CASE_THRESHOLD
 ) -> StreamingQuery:
-    """Append one alert per location, for the first day that closes with its total over ``threshold``.
+    """Append one alert per location, for the first day that closes with it above ``threshold``.
 
     Files must arrive in the order of ``received_at``. A day closes when a later one is seen, so a
     mistake that is corrected the same day raises no alert; :func:`close_last_day` closes the last.
@@ -85,7 +85,9 @@ def start_threshold_alerts(
         change.overwrite(RECEIVED_TOTALS, totals.where("is_latest"))
 
     received = kept_reports(feed).select(
-        *PLACE, calendar_day("received_at").alias("day"), F.col("confirmed").alias("total_confirmed")
+        *PLACE,
+        calendar_day("received_at").alias("day"),
+        F.col("confirmed").alias("total_confirmed"),
     )
     return sink.start(ALERTS.name, received, update)
 

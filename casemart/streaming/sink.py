@@ -35,8 +35,8 @@ class Sink:
     """The store that a job keeps current, and how often.
 
     With an ``interval`` such as ``"5 minutes"`` the job runs until it is stopped. Without, it works
-    off what has arrived and ends. Progress is saved inside the store, so the two cannot drift apart,
-    and a job that is started again carries on where it was. A store takes one job at a time.
+    off what has arrived and ends. Progress is saved inside the store, so the two stay in step, and
+    a job that is started again carries on where it was. A store takes one job at a time.
     """
 
     root: str

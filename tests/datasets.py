@@ -2,11 +2,13 @@
 
 import math
 import random
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.comparison import INPUT_TABLES
 
@@ -14,11 +16,31 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+EXAMPLE_FEED = """\
+RowId,ObservationDate,Province/State,Country/Region,Confirmed,Deaths,Recovered
+1,06/01/2020,North,Alpha,40000,2000,10000
+2,06/02/2020,North,Alpha,41000,2100,12000
+3,06/01/2020,,Alpha,1000,,
+4,06/02/2020,Unknown,Alpha,1100,10,50
+5,06/01/2020,North,Beta,50000,5000,100
+6,06/01/2020,,Gamma,50001,500,25000
+7,06/02/2020,NA,"Delta, South",300.0,30,0
+8,06/02/2020,NA,"Delta, South",300.0,30,0
+9,07/01/2020,,Côte d'Epsilon,,0,0
+10,06/30/2020,,Zeta,200,7,250
+11,06/30/2020,,Eta,-5,7,1
+12,0,0,0,999,999,999
+13,not-a-date,,Theta,999,999,999
+14,,,Theta,999,999,999
+15,02/30/2020,,Theta,999,999,999
+"""
+
 COUNTRIES = [
     "Val d'Ébrune",
     "val d'ébrune ",
@@ -93,7 +115,7 @@ DELIVERED_FILES = {
         f'1,2,99,,3,Beta,"{"x, " * 3000}",6/3/2024',
     ],
     3: [HEADER, '6/1/2024,North,Alpha,"1,204",0,0', "6/1/2024,North,Alpha, 1,.5,5."],
-    4: [HEADER, '6/1/2024,North,Alpha,1,1,"1', '6/1/2024,No"rth,Alpha', '"a"b,c', "1,2,3,4,5,6,", " "],
+    4: [HEADER, '6/1/2024,North,Alpha,1,1,"1', '6/1/2024,No"rth', '"a"b,c', "1,2,3,4,5,6,", " "],
     5: [HEADER],
     6: ["", "6/1/2024,North,Alpha,1,1,1"],
     7: [None, "6/1/2024,North,Alpha,1,1,1"],
@@ -104,16 +126,24 @@ DELIVERED_FILES = {
 }
 
 
+def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    return spark.createDataFrame(_arrow_table(ddl, rows), ddl)
+
+
 def write(folder: Path, **tables: list[tuple]) -> str:
     """Write a dataset folder. The tables that are not given are empty."""
-    folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in table.types.items()])
-        rows = [dict(zip(table.columns, row, strict=True)) for row in tables.get(table.name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table.name}.parquet")
+        rows = _arrow_table(table.ddl, tables.get(table.name, []))
+        pq.write_table(rows, folder / f"{table.name}.parquet")
     return str(folder)
 
 
+def _arrow_table(ddl: str, rows: Sequence[tuple]) -> pa.Table:
+    types = {name: ARROW_TYPES[kind] for name, kind in map(str.split, ddl.split(","))}
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, pa.schema(types))
+
+
 def date_member(key: int, day: date) -> tuple:
     return key, day, day.day, day.month, day.year, math.ceil(day.month / 3)
 
@@ -144,7 +174,7 @@ def _warehouse(chance: random.Random) -> tuple[list, list, list]:
     """
     places = [(province, COUNTRIES[0]) for province in PROVINCES]
     places += [(province, country) for country in COUNTRIES[1:] for province in PROVINCES[1:3]]
-    days = [date(2023, 11, 22) + timedelta(offset) for offset in range(110) if offset not in (9, 50)]
+    days = [date(2023, 11, 22) + timedelta(day) for day in range(110) if day not in (9, 50)]
     locations = [(key, *place) for key, place in zip(_even_keys(chance, len(places)), places)]
     dates = [date_member(key, day) for key, day in zip(_even_keys(chance, len(days)), days)]
 
@@ -159,10 +189,10 @@ def _warehouse(chance: random.Random) -> tuple[list, list, list]:
                 facts.append((location_id, dates[offset][0], cases, cases // 16, cases // 2, 0))
 
     a_location, a_date = locations[0][0], dates[40][0]
-    locations += [(1000, "Unknown", "Exactly"), (1002, "Unknown", "Just over"), (1004, "x", "Minus")]
+    locations += [(1000, "x", "Exactly"), (1002, "x", "Just over"), (1004, "x", "Minus")]
     facts += [(1000, a_date, 50000.0, 90000.0, 0.0, 0), (1002, a_date, 50000.5, 90000.0, 62.5, 0)]
     facts += [(1004, a_date, -0.5, -1.0, 1.0, 3), (1004, a_date, -0.0, 0.0, 0.0, 0)]
-    facts += [(3, a_date, 7.0, 1.0, 1.0, 0), (a_location, 3, 7.0, 1.0, 1.0, 0), (3, 3, 1.0, 1.0, 1.0, 0)]
+    facts += [(*keys, 7.0, 1.0, 1.0, 0) for keys in [(3, a_date), (a_location, 3), (3, 3)]]
     facts += [(a_location, a_date, 1.0, 0.0, 0.125, 0)] * (len(facts) // 2)
     chance.shuffle(facts)
     return locations, dates, facts
@@ -182,7 +212,8 @@ def _staged(chance: random.Random, locations: list, dates: list, facts: list) ->
         if location_id in places and date_id in days
         for _ in range(chance.choices([1, 0, 2], [60, 1, 1])[0])
     ]
-    return staged + [(date(2023, 12, 1), "New", country, 0.5, 0.0, 0.0, 0) for country in (None, "")]
+    unseen = [(date(2023, 12, 1), "New", country, 0.5, 0.0, 0.0, 0) for country in (None, "")]
+    return staged + unseen
 
 
 def _raw_feed(chance: random.Random) -> list[tuple]:
@@ -194,13 +225,14 @@ def _raw_feed(chance: random.Random) -> list[tuple]:
     for _ in range(900):
         received = datetime(2024, 2, 20) + chance.randrange(110) * timedelta(hours=12)
         day = received - timedelta(days=chance.choice([0, 0, 1, 2, 4, 14, 15, 70, -1]))
-        forms = [f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/{day.year}", f"{day:%Y-%m-%d}", str(day)]
+        forms = [f"{day:%m/%d/%Y}", f"{day.month}/{day.day}/{day:%Y}", str(day.date()), str(day)]
         text = chance.choice(chance.choices([forms, INVALID_DATES, FAR_DATES], [40, 8, 1])[0])
         province = chance.choice([None, "n/a", "Newland", *PROVINCES[:4], *PROVINCES[-4:]])
         country = chance.choice([None, COUNTRIES[0], COUNTRIES[0], *COUNTRIES])
         figures = chance.choices(counts, k=3)
         rows.append((text, province, country, *figures, chance.choice(REMARKS), received))
-    rows += [("3/9/2024", "Marl", COUNTRIES[0], 2.0, None, 1.0, None, datetime(2024, 3, 10, 2, 30))] * 450
+    resent = ("3/9/2024", "Marl", COUNTRIES[0], 2.0, None, 1.0, None, datetime(2024, 3, 10, 2, 30))
+    rows += [resent] * (len(rows) // 2)
     row_ids = chance.sample(range(-50, 10**12), len(rows))
     return [(row_id, *row) for row_id, row in zip(row_ids, rows)]
 
@@ -211,7 +243,8 @@ def _running_totals(chance: random.Random) -> list[tuple]:
     for row_id in chance.sample(range(10_000), 500):
         day = date(2024, 3, 20) + timedelta(chance.randrange(20))
         received = datetime(2024, 3, 24, 23, 59) + timedelta(chance.choice([0, 0, 1, 9, 12, 40]))
-        place = chance.choice([None, "Unknown", "NA", "", "Marl"]), chance.choice([None, *COUNTRIES[:5]])
+        province = chance.choice([None, "Unknown", "NA", "", "Marl"])
+        place = province, chance.choice([None, *COUNTRIES[:5]])
         totals = [chance.choice([None, float(chance.randrange(1000))]) for _ in range(3)]
         rows.append((row_id, chance.choices([day, None], [20, 1])[0], *place, *totals, received))
     return rows
