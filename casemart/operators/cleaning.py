@@ -109,7 +109,7 @@ def typed_counts(rows: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def with_suspected(rows: DataFrame) -> DataFrame:
-    """No office counts suspected cases reliably, so the measure is 0 whatever a feed says."""
+    """Suspected cases are not collected yet, so the measure is 0 whatever a feed says."""
     return rows.withColumn("suspected", F.lit(0))
 
 

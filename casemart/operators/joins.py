@@ -2,14 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.scratch import checkpoint
-
 # The share of rows inspected to find hot keys. It affects only balance, never the result.
 PROBE_FRACTION = 0.01
-# A key is split once it would fill more than this share of an average shuffle partition.
+# A key is hot if it would fill more than this share of an average shuffle partition.
 HOT_SHARE = 0.25
 
 
@@ -23,8 +21,8 @@ def lookup(
     """Join ``rows``, however skewed, to a ``table`` that has one row per key.
 
     While the table is within the session's broadcast limit, Spark broadcasts it and the rows stay
-    where they are. Beyond that both sides are shuffled, and each hot key is salted: its rows are
-    spread over several tasks, each of which gets a copy of the key's one table row.
+    where they are. Beyond that, only the few table rows of the hot keys are broadcast. The rows of
+    those keys still stay in place, and just the evenly spread rest is shuffled.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that already has the
     keys with their ``count`` of rows can pass them as ``key_counts``, which saves a pass.
@@ -33,31 +31,17 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
+    # A hash stands for the key, so one filter covers composite keys and keys with nulls.
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     if key_counts is None:
         key_counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    hot = F.broadcast(_hot_keys(key_counts, keys))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot_fingerprints = _hot_values(key_counts, fingerprint)
+    if not hot_fingerprints:
+        return rows.join(table, keys, how)
 
-    # The input partition is the salt: unlike a random number it is the same when a lost task runs
-    # again, and unlike a hash of the row it separates identical copies. Null keys match nothing,
-    # so their rows may go anywhere.
-    salted_rows = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .join(hot, keys, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.array_max(F.array(*map(F.isnull, keys))), F.col("_origin")).otherwise(
-                F.pmod("_origin", salts)
-            ),
-        )
-        .drop("_origin", "_salts")
-    )
-    copies = (
-        table.join(hot, keys, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        .drop("_salts")
-    )
-    return salted_rows.join(copies, [*keys, "_salt"], how).drop("_salt")
+    is_hot = fingerprint.isin(hot_fingerprints)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
+    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -66,13 +50,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_keys(key_counts: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys that need several salts.
+def _hot_values(key_counts: DataFrame, value: Column) -> list[int]:
+    """The ``value`` of each hot key.
 
-    Each holds more than one of ``slots`` equal shares of the rows, so there are fewer than
-    ``slots`` of them whatever the size of the data.
+    Each holds more than one of ``shares`` equal shares of the rows, so there are fewer than
+    ``shares`` of them whatever the size of the data.
     """
-    slots = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE
+    shares = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE
     all_rows = key_counts.agg(F.sum("count")).scalar()
-    salts = F.ceil(F.col("count") * slots / all_rows).cast("int")
-    return checkpoint(key_counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
+    hot = key_counts.where(F.col("count") * shares > all_rows)
+    return [row[0] for row in hot.select(value).collect()]

@@ -1,6 +1,6 @@
 """Loading a long feed month by month, so that a stop costs at most one month of work."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from casemart.scratch import new_folder, split
 from casemart.sources.feeds import read_feed
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import Target, apply_once
+from casemart.sources.warehouse import Apply, Target, apply_once
 
 
 def monthly_batches(rows: DataFrame, feed_name: str) -> dict[Batch, DataFrame]:
@@ -32,9 +32,7 @@ def report_batches(spark: SparkSession, feed: Source, feed_name: str) -> dict[Ba
     return monthly_batches(reports.select("row_id", *REPORT, "suspected", "received_at"), feed_name)
 
 
-def apply_batches(
-    batches: Mapping[Batch, DataFrame], target: Target, apply: Callable
-) -> list[Batch]:
+def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Apply) -> list[Batch]:
     """Commit, one by one, the batches that the target does not hold yet, and return those."""
     return [batch for batch, rows in batches.items() if apply_once(rows, target, batch, apply)]
 

@@ -13,6 +13,7 @@ from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, as_report
 from casemart.operators.dimensions import (
     DATES,
     LOCATIONS,
+    ROW_ORDER_COLUMNS,
     Dimension,
     build_facts,
     new_members,
@@ -20,16 +21,24 @@ from casemart.operators.dimensions import (
     with_is_new,
 )
 from casemart.plans.loading.staging import Staging, stage_feed
-from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
+from casemart.schemas import COUNTS, FACT_CASES, PLACE, REPORT, TOTALS
+from casemart.scratch import materialize
 from casemart.session import map_concurrently
 from casemart.sources.feeds import read_staging
-from casemart.sources.store import Batch, Change
-from casemart.sources.tables import Source
-from casemart.sources.warehouse import Target, apply_once, copy_warehouse, new_warehouse, open_star
+from casemart.sources.store import Batch
+from casemart.sources.tables import Source, is_text
+from casemart.sources.warehouse import (
+    OpenChange,
+    Target,
+    apply_once,
+    copy_warehouse,
+    new_warehouse,
+    open_star,
+)
 
 
 def extend_dimensions(
-    change: Change, reports: DataFrame, dimensions: Sequence[Dimension]
+    change: OpenChange, reports: DataFrame, dimensions: Sequence[Dimension]
 ) -> list[DataFrame]:
     """Append the members that ``reports`` need, and return the sightings of each dimension."""
 
@@ -43,14 +52,14 @@ def extend_dimensions(
     return sightings
 
 
-def prepare_facts(change: Change, reports: DataFrame) -> DataFrame:
+def prepare_facts(change: OpenChange, reports: DataFrame) -> DataFrame:
     """Extend both dimensions, and key the reports by the members as they were stored."""
     sightings = extend_dimensions(change, reports, [LOCATIONS, DATES])
     return build_facts(reports, change.read(LOCATIONS.table), change.read(DATES.table), *sightings)
 
 
-def load_reports(change: Change, reports: DataFrame) -> None:
-    """Add one fact per report to ``change``. The reports are read twice: for members, for facts."""
+def load_reports(change: OpenChange, reports: DataFrame) -> None:
+    """Add one fact per report to ``change``. The reports are read for members, then for facts."""
     change.append(FACT_CASES, prepare_facts(change, reports))
 
 
@@ -61,7 +70,9 @@ def load_staging(
 
     Returns False, and loads nothing, if the warehouse already holds ``batch``.
     """
-    return apply_once(as_reports(read_staging(spark, staging)), warehouse, batch, load_reports)
+    reports = as_reports(read_staging(spark, staging))
+    load = _parse_and_load if is_text(spark, staging) else load_reports
+    return apply_once(reports, warehouse, batch, load)
 
 
 def run_etl(
@@ -74,7 +85,7 @@ def run_etl(
 ) -> Staging:
     """Clean ``feed`` into ``staging``, then load ``warehouse`` from there."""
     staged = stage_feed(spark, feed, staging, rules)
-    load_staging(spark, staged.rows, warehouse, batch)
+    apply_once(as_reports(staged.rows), warehouse, batch, _parse_and_load)
     return staged
 
 
@@ -120,3 +131,9 @@ def load_staged_feed(spark: SparkSession, dataset: str, copy: str | None = None)
         .fillna(0, figures)
         .select(*PLACE, "location_id", "is_new", *figures)
     )
+
+
+def _parse_and_load(change: OpenChange, reports: DataFrame) -> None:
+    """Load reports that come from CSV, which is too slow to parse again for each pass."""
+    used = [name for name in reports.columns if name in (*ROW_ORDER_COLUMNS, *REPORT, "suspected")]
+    load_reports(change, materialize(reports.select(*used)))

@@ -34,7 +34,7 @@ def merge_location_spellings(
     change.overwrite(LOCATION_ID_MAP, lookup(names, oldest, PLACE))
     id_map = change.read(LOCATION_ID_MAP)
 
-    retired = id_map.where(F.col("location_id") != F.col("surviving_id"))
+    retired = materialize(id_map.where(F.col("location_id") != F.col("surviving_id")))
     facts = lookup(star.facts, retired, ["location_id"], "left")
     moved = facts.withColumn("location_id", F.coalesce("surviving_id", "location_id"))
     change.overwrite(DIM_LOCATION, star.locations.join(retired, "location_id", "left_anti"))

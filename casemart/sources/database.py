@@ -3,8 +3,9 @@
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
@@ -156,28 +157,21 @@ class Database:
 
 
 class DatabaseChange:
-    """Appends to several tables of a database that show together or not at all.
-
-    Spark's tasks cannot share a transaction, so they fill work tables, and :meth:`commit` moves the
-    rows on inside the database. A job that stops early leaves only its ``work_*`` tables behind.
-    """
+    """Appends to several tables of a database that show together or not at all."""
 
     def __init__(self, spark: SparkSession, database: Database):
         self.spark = spark
         self.database = database
-        self._pending: list[tuple[Table, Table, DataFrame]] = []
-        self._stored: dict[Table, DataFrame] = {}
+        self._appends: list[tuple[Table, DataFrame]] = []
+        self._fetched: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table with this change's own appends. It is fetched from the database only once."""
-        if table not in self._stored:
+        if table not in self._fetched:
             self.database.create(self.spark, table)
-            self._stored[table] = materialize(self.database.read(self.spark, table))
-        rows = self._stored[table]
-        for target, _, appended in self._pending:
-            if target is table:
-                rows = rows.unionByName(appended)
-        return rows
+            self._fetched[table] = materialize(self.database.read(self.spark, table))
+        appended = [rows for target, rows in self._appends if target is table]
+        return reduce(lambda above, below: above.union(below), appended, self._fetched[table])
 
     def holds(self, batch: Batch) -> bool:
         same_source = F.col("batch_source") == batch.source
@@ -185,24 +179,30 @@ class DatabaseChange:
         return not self.read(LOADED_BATCHES).where(same_source & as_far).isEmpty()
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        work = replace(table, name=f"work_{uuid.uuid4().hex}")
-        rows = materialize(rows.selectExpr(*table.casts))
-        self.database.fill(work, rows)
-        self._pending.append((table, work, rows))
+        self._appends.append((table, materialize(rows.selectExpr(*table.casts))))
 
     def commit(self, batch: Batch | None = None) -> None:
-        """Publish all appends, in the order in which they were made, along with ``batch``."""
+        """Publish all appends, in the order in which they were made, along with ``batch``.
+
+        Spark's tasks cannot share a transaction, so they fill work tables, and one transaction then
+        moves the rows on inside the database.
+        """
         if batch is not None:
             self.append(LOADED_BATCHES, self.spark.createDataFrame([batch], LOADED_BATCHES.ddl))
-        moves, drops = [], []
-        for table, work, _ in self._pending:
-            self.database.create(self.spark, table)
-            columns = ", ".join(self.database.quoted_columns(self.spark, table).values())
-            target = self.database.name_of(table)
-            moves.append(f"INSERT INTO {target} ({columns}) SELECT * FROM {work.name}")
-            drops.append(f"DROP TABLE {work.name}")
-        self.database.execute(self.spark, [*moves, *drops])
-        self._pending, self._stored = [], {}
+        spark, database, moves = self.spark, self.database, []
+        with ExitStack() as afterwards:
+            for table, rows in self._appends:
+                work = replace(table, name=f"work_{uuid.uuid4().hex}")
+                database.create(spark, work)
+                afterwards.callback(database.execute, spark, [f"DROP TABLE {work.name}"])
+                database.fill(work, rows)
+
+                database.create(spark, table)
+                columns = ", ".join(database.quoted_columns(spark, table).values())
+                target = f"{database.name_of(table)} ({columns})"
+                moves.append(f"INSERT INTO {target} SELECT * FROM {work.name}")
+            database.execute(spark, moves)
+        self._appends, self._fetched = [], {}
 
 
 def _under(prefix: str, settings: Mapping[str, str]) -> dict[str, str]:

@@ -20,7 +20,7 @@ from casemart.operators.ranking import number_rows
 from casemart.schemas import COUNTS, FEED_LINES
 from casemart.scratch import materialize
 from casemart.sources.feeds import FEED_HEADERS
-from casemart.sources.tables import Source, failing_as, open_rows, require_columns
+from casemart.sources.tables import Source, failing_as, is_text, open_rows, require_columns
 
 _LEADING_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
 
@@ -103,8 +103,9 @@ class Deliveries:
 
 def open_deliveries(spark: SparkSession, source: Source, delimiter: str = ",") -> Deliveries:
     """Deliveries from a table of lines, or from a folder of CSV files."""
-    lines = open_rows(spark, source, FEED_LINES)
-    return Deliveries(read_lines(spark, source) if lines is None else lines, delimiter)
+    if is_text(spark, source):
+        return Deliveries(read_lines(spark, source), delimiter)
+    return Deliveries(open_rows(spark, source, FEED_LINES), delimiter)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

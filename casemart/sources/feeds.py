@@ -7,7 +7,7 @@ from casemart.functions.dates import parse_date_or_fail
 from casemart.functions.values import or_fail, parse_number
 from casemart.schemas import CASE_FEED, COUNTS, STAGED_FEED
 from casemart.sources.csv_files import read_csv, write_csv
-from casemart.sources.tables import Source, open_rows, require_columns
+from casemart.sources.tables import Source, is_text, open_rows, require_columns
 
 # The CSV header of each column of a raw feed.
 FEED_HEADERS = {
@@ -41,9 +41,7 @@ def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     ``RowId``) or ``received_at``. Other extra columns are kept as they are, except that one whose
     name cleaning needs for itself gets the prefix ``raw_``.
     """
-    rows = open_rows(spark, feed, CASE_FEED)
-    if rows is None:
-        rows = read_csv(spark, feed)
+    rows = read_csv(spark, feed) if is_text(spark, feed) else open_rows(spark, feed, CASE_FEED)
     names = _inverse(FEED_HEADERS)
     names |= {name: f"raw_{name}" for name in rows.columns if name.lower() in _RESERVED}
     if "row_id" in needed and "row_id" not in rows.columns:
@@ -70,9 +68,10 @@ def read_staging(spark: SparkSession, staging: Source, multi_line: bool | None =
 
     Staging is meant to be clean, so a date or count that cannot be read fails the job that uses it.
     """
-    rows = open_rows(spark, staging, STAGED_FEED)
-    if rows is None:
+    if is_text(spark, staging):
         rows = read_csv(spark, staging, multi_line=multi_line)
+    else:
+        rows = open_rows(spark, staging, STAGED_FEED)
     rows = _renamed(rows, _inverse(STAGING_HEADERS))
     require_columns(rows, STAGING_HEADERS, "Staging")
 

@@ -13,6 +13,7 @@ Nothing is changed in place or deleted, and a reader keeps a consistent view whi
 
 import json
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,23 +105,36 @@ class Change(Snapshot):
     def merge(self, table: Table, incoming: DataFrame, combine: Combine) -> None:
         """Replace the stored rows by ``combine(stored, incoming)``.
 
-        If the table has a ``partition``, only the partitions that ``incoming`` touches are read and
-        rewritten, along with rows appended since the last merge, which are sorted into theirs.
-        ``incoming`` is then read more than once, so a caller should pin it if it is costly.
+        If the table has a ``partition``, this rewrites only those that ``incoming`` has rows for.
+        ``incoming`` is then read twice, so a caller should pin it if it is costly.
         """
-        if table.partition is None:
-            self.overwrite(table, combine(self.read(table), incoming))
-            return
-
-        touched = {value for (value,) in incoming.select(_partition(table)).distinct().collect()}
-        if touched:
-            stale = [part for part in self.segments(table) if part.partition in {None, *touched}]
-            self._replace(table, stale, combine(self._scan(table, stale), incoming))
-
-    def compact(self, table: Table) -> None:
-        """Rewrite what was appended in several pieces into evenly sized files."""
+        touched = set()
+        if table.partition:
+            touched = {row[0] for row in incoming.select(_partition(table)).distinct().collect()}
+        if touched or not table.partition:
+            self.rewrite(table, lambda value: value in touched, lambda old: combine(old, incoming))
+
+    def rewrite(
+        self,
+        table: Table,
+        is_affected: Callable[[str], bool],
+        transform: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace the rows of the affected partitions by ``transform`` of them.
+
+        Rows that were appended since the last rewrite always take part, and end up in partitions.
+        """
+        stale = [
+            segment
+            for segment in self.segments(table)
+            if segment.partition is None or is_affected(segment.partition)
+        ]
+        self._replace(table, stale, transform(self._scan(table, stale)))
+
+    def compact(self, table: Table, max_pieces: int = 1) -> None:
+        """Repack the table's appends into evenly sized files, if there are over ``max_pieces``."""
         loose = [part for part in self.segments(table) if not (part.partition or part.borrowed)]
-        if len(loose) > 1:
+        if len(loose) > max_pieces:
             rows = self._scan(table, loose).withColumn("_group", F.expr(table.partition or "0"))
             self._replace(table, loose, rows.hint("rebalance", "_group"))
 

@@ -22,23 +22,26 @@ Source = DataFrame | str
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The table's declared columns, with their declared types."""
     rows = open_rows(spark, source, table)
-    if rows is None:
-        raise SourceError(f"There is no {table.name} table at {source}.")
     require_columns(rows, table.columns, table.name)
     return rows.selectExpr(*table.casts)
 
 
-def open_rows(spark: SparkSession, source: Source, table: Table) -> DataFrame | None:
-    """All columns of ``source`` as they are, or None if it is a path without Parquet data."""
+def open_rows(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    """All columns of the table, as they are."""
     if isinstance(source, DataFrame):
         return source
-    path = _parquet_path(spark, source, table)
-    if path is None:
-        return None
+    path = source if _is_one_table(spark, source) else table_path(source, table)
     with failing_as(SourceError, f"Cannot read {table.name} at {path}"):
         return spark.read.parquet(path)
 
 
+def is_text(spark: SparkSession, source: Source) -> bool:
+    """Whether ``source`` is a path that holds no Parquet data, and is therefore read as CSV."""
+    if isinstance(source, DataFrame):
+        return False
+    return not (_is_one_table(spark, source) or files.matches_any(spark, f"{source}/*.parquet"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal the rows of a file scan out over all cores, if it has too few splits to occupy them.
 
@@ -75,8 +78,7 @@ def failing_as(error_type: type[CasemartError], message: str) -> Iterator[None]:
         raise error_type(f"{message}: {first_line}") from error
 
 
-def _parquet_path(spark: SparkSession, path: str, table: Table) -> str | None:
-    if path.rstrip("/").endswith(".parquet") or files.matches_any(spark, f"{path}/part-*.parquet"):
-        return path
-    is_dataset = files.matches_any(spark, f"{path}/*.parquet")
-    return table_path(path, table) if is_dataset else None
+def _is_one_table(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    return files.matches_any(spark, f"{path}/{{part-*.parquet,*=*/*.parquet}}")

@@ -21,6 +21,9 @@ from casemart.sources.tables import read_table, table_path
 Warehouse = Star | Database | str
 Target = Database | str
 
+OpenChange = Change | DatabaseChange
+Apply = Callable[[OpenChange, DataFrame], None]
+
 
 def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
     """The three tables of a folder, all as of one commit, or of a database.
@@ -56,7 +59,7 @@ def begin(spark: SparkSession, folder: str) -> Change:
     return change
 
 
-def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Callable) -> bool:
+def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Apply) -> bool:
     """Run ``apply(change, rows)`` on a store or a database, and commit all that it wrote at once.
 
     Returns False, and does nothing, if the target already holds ``batch``.

@@ -8,17 +8,27 @@ from casemart.operators.cleaning import kept_reports
 from casemart.operators.dimensions import LOCATIONS, with_is_new
 from casemart.operators.star import Star
 from casemart.plans.loading.loader import load_reports
-from casemart.schemas import COUNT_TYPES, PLACE, PLACE_TYPES, REPORT, TOTALS, Table
+from casemart.schemas import COUNT_TYPES, PLACE, PLACE_TYPES, REPORT, STAR_TABLES, TOTALS, Table
 from casemart.sources.store import Change
-from casemart.streaming.sink import Sink
+from casemart.streaming.sink import BATCHES_PER_COMPACTION, Sink
 
-DISTINCT_REPORTS = Table("distinct_reports", {"full_date": "date", **PLACE_TYPES, **COUNT_TYPES})
+DISTINCT_REPORTS = Table(
+    "distinct_reports",
+    {"full_date": "date", **PLACE_TYPES, **COUNT_TYPES},
+    partition="year(full_date)",
+)
 
 
 def start_star_load(feed: DataFrame, warehouse: Sink) -> StreamingQuery:
     """Clean and load arriving rows. Each batch shows in all three tables at once, and once only."""
-    reports = kept_reports(feed).select("row_id", *REPORT, "suspected")
-    return warehouse.start("star_load", reports, load_reports)
+
+    def load(change: Change, reports: DataFrame) -> None:
+        load_reports(change, reports)
+        for table in STAR_TABLES:
+            change.compact(table, BATCHES_PER_COMPACTION)
+
+    cleaned = kept_reports(feed).select("row_id", *REPORT, "suspected")
+    return warehouse.start("star_load", cleaned, load)
 
 
 def load_overview(before: Star, after: Star) -> DataFrame:
@@ -45,5 +55,6 @@ def start_deduplication(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
     def append_new(change: Change, updated: DataFrame) -> None:
         change.append(DISTINCT_REPORTS, updated.where("is_new"))
+        change.compact(DISTINCT_REPORTS, BATCHES_PER_COMPACTION)
 
     return sink.start(DISTINCT_REPORTS.name, sightings, append_new, "update", large_state=True)

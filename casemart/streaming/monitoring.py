@@ -14,7 +14,7 @@ from casemart.plans.reports.charts import CASE_THRESHOLD, has_enough_cases
 from casemart.schemas import PLACE, PLACE_TYPES, Table
 from casemart.scratch import checkpoint
 from casemart.sources.store import Change
-from casemart.streaming.sink import Sink
+from casemart.streaming.sink import BATCHES_PER_COMPACTION, Sink
 
 MAX_PAUSE = timedelta(hours=72)
 
@@ -27,6 +27,7 @@ REPORTING_SESSIONS = Table(
         "report_rows": "bigint",
         "total_confirmed": "double",
     },
+    partition="trunc(CAST(last_received AS date), 'month')",
 )
 ALERTS = Table("alerts", {**PLACE_TYPES, "alert_date": "date", "total_confirmed": "double"})
 # Each location's total as of the last day on which it sent anything.
@@ -51,12 +52,16 @@ def start_reporting_sessions(
         F.col("confirmed").alias("total_confirmed"),
     )
 
-    def join_up(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        spans = stored.unionByName(incoming)
-        return merge_sessions(spans, PLACE, "first_received", "last_received", max_pause)
+    def update(change: Change, incoming: DataFrame) -> None:
+        def join_up(stored: DataFrame) -> DataFrame:
+            spans = stored.unionByName(incoming)
+            return merge_sessions(spans, PLACE, "first_received", "last_received", max_pause)
 
-    def update(change: Change, rows: DataFrame) -> None:
-        change.merge(REPORTING_SESSIONS, rows, join_up)
+        # Sessions that ended more than a pause before the batch begins cannot change.
+        earliest = incoming.agg(F.min("first_received")).first()[0]
+        if earliest is not None:
+            first_month = (earliest - max_pause).date().replace(day=1).isoformat()
+            change.rewrite(REPORTING_SESSIONS, lambda month: month >= first_month, join_up)
 
     return sink.start(REPORTING_SESSIONS.name, moments, update)
 
@@ -109,3 +114,4 @@ def _raise_alerts(change: Change, closing_totals: DataFrame, threshold: float) -
         )
     )
     change.append(ALERTS, first_crossings.join(change.read(ALERTS), list(PLACE), "left_anti"))
+    change.compact(ALERTS, BATCHES_PER_COMPACTION)

@@ -11,6 +11,9 @@ from casemart.schemas import Table
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.warehouse import apply_once
 
+# A job that appends repacks its small files after this many batches.
+BATCHES_PER_COMPACTION = 30
+
 # State that grows with the data belongs on disk rather than on the executors' heaps.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

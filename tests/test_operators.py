@@ -44,14 +44,14 @@ def test_the_size_check_follows_the_session(configure, keyed_table):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(no_broadcast, skewed_rows, keyed_table, how):
-    salted = lookup(skewed_rows, keyed_table, ["key"], how)
+def test_a_large_lookup_equals_a_plain_join(no_broadcast, skewed_rows, keyed_table, how):
+    split = lookup(skewed_rows, keyed_table, ["key"], how)
     plain = skewed_rows.join(keyed_table, "key", how)
-    assert salted.columns == plain.columns
-    assert Counter(rows_of(salted)) == Counter(rows_of(plain))
+    assert split.columns == plain.columns
+    assert Counter(rows_of(split)) == Counter(rows_of(plain))
 
 
-def test_a_salted_lookup_spreads_hot_and_null_keys(
+def test_a_large_lookup_spreads_hot_and_null_keys(
     configure, no_broadcast, many_tasks, skewed_rows, keyed_table
 ):
     configure("spark.sql.shuffle.partitions", 32)
@@ -60,6 +60,11 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(
     assert max(per_task.values()) < 0.1 * per_task.total()
 
 
+def test_hot_keys_match_across_integer_types(no_broadcast, skewed_rows, keyed_table):
+    narrow = skewed_rows.withColumn("key", F.col("key").cast("int"))
+    assert lookup(narrow, keyed_table, ["key"]).count() == narrow.join(keyed_table, "key").count()
+
+
 @given(st.lists(st.tuples(st.integers(-3, 3), st.text(max_size=2)), max_size=200))
 def test_numbering_equals_a_sort(spark, many_tasks, rows):
     table = frame(spark, "value int, name string", rows).repartition(3)
