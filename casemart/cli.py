@@ -24,7 +24,8 @@ from casemart.sources.database import SETTINGS_PREFIX, Database
 from casemart.sources.store import Batch
 from casemart.sources.warehouse import Target, compact_warehouse
 from casemart.streaming import dashboards, loading, monitoring
-from casemart.streaming.sink import Sink, read_arrivals
+from casemart.streaming.arrivals import read_arrivals, read_csv_arrivals
+from casemart.streaming.sink import Sink
 
 # The word that stands for the session's database wherever a command takes a warehouse.
 DATABASE = "jdbc"
@@ -112,9 +113,12 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a store current from the Parquet files that arrive in a folder."""
+    """Keep a store current from the files that arrive in a folder."""
     table, start = STREAMS[options.stream]
-    arrivals = read_arrivals(spark, options.arrivals, table)
+    if options.csv:
+        arrivals = read_csv_arrivals(spark, options.arrivals)
+    else:
+        arrivals = read_arrivals(spark, options.arrivals, table)
     start(arrivals, Sink(options.store, options.every)).awaitTermination()
 
 
@@ -160,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     add(_dashboard, "warehouse").add_argument("--country", default=HOME_COUNTRY)
     add(_countries, "warehouse").add_argument("numbers", nargs="*")
     add(_sql, "warehouse", "statement").add_argument("--set", **pairs, help="the value of :NAME")
-    add(_stream, "stream", "arrivals", "store").add_argument("--every", help="such as '5 minutes'")
+    stream = add(_stream, "stream", "arrivals", "store")
+    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    stream.add_argument("--csv", action="store_true", help="raw feed CSV arrives, not Parquet")
     add(_compact, "folder")
     add(_run, "job", "source").add_argument("--set", **pairs, help="a parameter of the job")
     commands.add_parser("jobs", help="List the batch jobs.")

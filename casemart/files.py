@@ -50,13 +50,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     return not file_system.exists(location) and file_system.rename(draft, location)
 
 
-def temporary_child(spark: SparkSession, parent: str) -> str:
-    """A fresh path under ``parent`` that is removed again when the application ends."""
-    path = f"{parent}/{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder under ``parent``, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def _resolve(spark: SparkSession, path: str):

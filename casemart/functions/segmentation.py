@@ -5,6 +5,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Equally long series are cut together, up to this many values, which bounds a task's memory.
+VALUES_AT_ONCE = 500_000
+
 
 def run_boundaries(series: Column, runs: int) -> Column:
     """The cut of an array into ``runs`` runs with the least squared error around their means.
@@ -39,9 +42,11 @@ def run_boundaries(series: Column, runs: int) -> Column:
 
     @F.pandas_udf("array<int>")
     def cut_batch(batch: pd.Series) -> pd.Series:
+        lengths = batch.map(len)
+        portions = lengths.groupby(lengths).cumsum() // VALUES_AT_ONCE
         results = [
             pd.Series(list(cut_all(np.stack(alike.to_list()))), index=alike.index)
-            for _, alike in batch.groupby(batch.map(len))
+            for _, alike in batch.groupby([lengths, portions])
         ]
         return pd.concat(results).sort_index()
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import calendar_parts
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import number_rows
-from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, Table
+from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, REPORT, Table
 from casemart.scratch import materialize
 
 # The names under which a feed may state each row's position, as a table and as CSV.
@@ -30,6 +30,12 @@ LOCATIONS = Dimension(DIM_LOCATION, "location_id", PLACE)
 DATES = Dimension(DIM_DATE, "date_id", ("full_date",), lambda: calendar_parts("full_date"))
 
 
+def loaded_columns(reports: DataFrame) -> DataFrame:
+    """Only the columns that a load uses, for reports that are about to be stored or shuffled."""
+    used = (*ROW_ORDER_COLUMNS, *REPORT, "suspected")
+    return reports.select(*[name for name in used if name in reports.columns])
+
+
 def sight_members(reports: DataFrame, dimensions: Sequence[Dimension]) -> list[DataFrame]:
     """For each dimension, the natural keys in ``reports``, found in one pass for all of them.
 

@@ -21,8 +21,8 @@ def lookup(
     """Join ``rows``, however skewed, to a ``table`` that has one row per key.
 
     While the table is within the session's broadcast limit, Spark broadcasts it and the rows stay
-    where they are. Beyond that, only the few table rows of the hot keys are broadcast. The rows of
-    those keys still stay in place, and just the evenly spread rest is shuffled.
+    where they are. Beyond that both sides are shuffled, and the hot keys are salted: their rows are
+    spread over many tasks, each of which gets a copy of the key's one table row.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that already has the
     keys with their ``count`` of rows can pass them as ``key_counts``, which saves a pass.
@@ -31,17 +31,20 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(table, keys, how)
 
-    # A hash stands for the key, so one filter covers composite keys and keys with nulls.
-    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
     if key_counts is None:
         key_counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
-    hot_fingerprints = _hot_values(key_counts, fingerprint)
-    if not hot_fingerprints:
+    # A hash stands for the key, so that one test covers composite keys and keys with nulls.
+    fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    hot = _salts_needed(key_counts, fingerprint)
+    if not hot:
         return rows.join(table, keys, how)
 
-    is_hot = fingerprint.isin(hot_fingerprints)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return in_place.unionByName(rows.where(~is_hot).join(table, keys, how))
+    # The input partition picks the salt: unlike a random number it is the same when a lost task
+    # runs again, and unlike a hash of the row it separates identical copies.
+    salts = F.when(fingerprint.isin(list(hot)), max(hot.values())).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -50,13 +53,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _hot_values(key_counts: DataFrame, value: Column) -> list[int]:
-    """The ``value`` of each hot key.
+def _salts_needed(key_counts: DataFrame, fingerprint: Column) -> dict[int, int]:
+    """For each hot key's fingerprint, the number of pieces in which it would no longer be hot.
 
-    Each holds more than one of ``shares`` equal shares of the rows, so there are fewer than
+    A hot key holds more than one of ``shares`` equal shares of the rows, so there are fewer than
     ``shares`` of them whatever the size of the data.
     """
     shares = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / HOT_SHARE
     all_rows = key_counts.agg(F.sum("count")).scalar()
-    hot = key_counts.where(F.col("count") * shares > all_rows)
-    return [row[0] for row in hot.select(value).collect()]
+    pieces = F.ceil(F.col("count") * shares / all_rows).alias("pieces")
+    return dict(key_counts.select(fingerprint, pieces).where(F.col("pieces") > 1).collect())

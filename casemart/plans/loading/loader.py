@@ -13,18 +13,18 @@ from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, as_report
 from casemart.operators.dimensions import (
     DATES,
     LOCATIONS,
-    ROW_ORDER_COLUMNS,
     Dimension,
     build_facts,
+    loaded_columns,
     new_members,
     sight_members,
     with_is_new,
 )
-from casemart.plans.loading.staging import Staging, stage_feed
-from casemart.schemas import COUNTS, FACT_CASES, PLACE, REPORT, TOTALS
+from casemart.plans.loading.staging import stage_feed
+from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
 from casemart.scratch import materialize
 from casemart.session import map_concurrently
-from casemart.sources.feeds import read_staging
+from casemart.sources.feeds import Staging, read_staging
 from casemart.sources.store import Batch
 from casemart.sources.tables import Source, is_text
 from casemart.sources.warehouse import (
@@ -135,5 +135,4 @@ def load_staged_feed(spark: SparkSession, dataset: str, copy: str | None = None)
 
 def _parse_and_load(change: OpenChange, reports: DataFrame) -> None:
     """Load reports that come from CSV, which is too slow to parse again for each pass."""
-    used = [name for name in reports.columns if name in (*ROW_ORDER_COLUMNS, *REPORT, "suspected")]
-    load_reports(change, materialize(reports.select(*used)))
+    load_reports(change, materialize(loaded_columns(reports)))

@@ -10,7 +10,7 @@ from casemart.operators.cleaning import typed_counts
 from casemart.operators.forecasting import forecast
 from casemart.schemas import COUNTS, PLACE
 from casemart.scratch import materialize, new_folder
-from casemart.sources.feeds import read_feed, write_feed
+from casemart.sources.feeds import write_feed
 from casemart.sources.warehouse import Warehouse, open_star
 
 HORIZON_DAYS = 14
@@ -104,6 +104,5 @@ def forecast_feed(
         .join(star.locations, "location_id")
         .select(F.col("full_date").cast("string").alias("observation_date"), *PLACE, *COUNTS)
     )
-    output = output or new_folder(spark, "forecast-feed")
-    write_feed(feed, output)
-    return typed_counts(read_feed(spark, output)).fillna("", list(PLACE))
+    written = write_feed(feed, output or new_folder(spark, "forecast-feed"))
+    return typed_counts(written).fillna("", list(PLACE))

@@ -22,9 +22,7 @@ from casemart.sources.warehouse import copy_warehouse, open_star
 
 def staging_as_csv(spark: SparkSession, staging: Source, folder: str | None = None) -> DataFrame:
     """Write staged rows as headed CSV, and return them as they read back."""
-    folder = folder or new_folder(spark, "staging")
-    write_staging(read_staging(spark, staging), folder)
-    return read_staging(spark, folder, multi_line=True)
+    return write_staging(read_staging(spark, staging), folder or new_folder(spark, "staging")).rows
 
 
 def staged_texts(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:

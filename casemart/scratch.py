@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from casemart.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PART = "part"
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,5 +71,19 @@ def write_by_label(rows: DataFrame, label: Column, folder: str) -> dict[str, str
     return {child.removeprefix(prefix): child for child in children if child.startswith(prefix)}
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """Remove the temporary tables made in a ``with`` block at its end.
+
+    They would otherwise last as long as the application, which for a stream can be months.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _temporary_folder(spark: SparkSession) -> str:
-    return files.temporary_child(spark, f"{shared_folder(spark)}/casemart/temporary")
+    folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/casemart/temporary")
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    return folder.path

@@ -1,5 +1,7 @@
 """Headed CSV files in the common dialect: quotes are doubled, and padding is data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -9,6 +11,7 @@ from casemart.functions.delimited import QUOTE, split_fields
 from casemart.functions.values import named
 from casemart.sources.tables import failing_as
 
+DIALECT = {"header": True, "escape": QUOTE}
 # A file whose fields span lines can only be read by one task, so written files are kept modest.
 ROWS_PER_FILE = 1_000_000
 # Holds the text of a record that has more or fewer fields than the header.
@@ -31,10 +34,8 @@ def read_csv(
         if multi_line is None:
             multi_line = _has_unclosed_quote(lines)
         reader = spark.read.options(
-            header=True,
-            enforceSchema=False,
+            **DIALECT,
             sep=delimiter,
-            escape=QUOTE,
             multiLine=multi_line,
             columnPruning=False,
             columnNameOfCorruptRecord=_UNEVEN,
@@ -42,28 +43,32 @@ def read_csv(
         if multi_line and any(line.value.endswith("\r") for line in lines.head(1)):
             # Left to detect this line end, Spark would also rewrite it inside quoted fields.
             reader = reader.option("lineSep", "\r\n")
-        header = reader.csv(path).schema
-        if not header:
-            raise SourceError(f"The CSV at {path} has no header.")
-        rows = reader.schema(StructType([*header, StructField(_UNEVEN, StringType())])).csv(path)
+        header = reader.csv(path).columns
+    if not header:
+        raise SourceError(f"The CSV at {path} has no header.")
+    rows = reader.csv(path, text_schema([*header, _UNEVEN]), enforceSchema=False)
 
     record = F.col(_UNEVEN)
     too_long = F.array_size(split_fields(record, delimiter)) > len(header)
     # Spark refuses a scan of the record's text alone, so the message uses a real column as well.
-    message = F.printf(F.lit("Record '%s' has too many fields: %s"), named(header[0].name), record)
+    message = F.printf(F.lit("Record '%s' has too many fields: %s"), named(header[0]), record)
     return rows.where(F.when(too_long, F.raise_error(message)).otherwise(True)).drop(_UNEVEN)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write headed part files that read back unchanged, in place of the folder's earlier ones."""
+def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+    """Write headed part files in place of the folder's earlier ones, and open them as text."""
     rows.write.mode("overwrite").options(
-        header=True,
-        escape=QUOTE,
+        **DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(folder)
+    return rows.sparkSession.read.csv(folder, text_schema(rows.columns), **DIALECT, multiLine=True)
+
+
+def text_schema(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def _has_unclosed_quote(lines: DataFrame) -> bool:

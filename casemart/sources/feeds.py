@@ -1,11 +1,13 @@
 """The raw feed and its staging copy, each as a table or as headed CSV."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import parse_date_or_fail
 from casemart.functions.values import or_fail, parse_number
-from casemart.schemas import CASE_FEED, COUNTS, STAGED_FEED
+from casemart.schemas import CASE_FEED, COUNTS, STAGED_FEED, Table
 from casemart.sources.csv_files import read_csv, write_csv
 from casemart.sources.tables import Source, is_text, open_rows, require_columns
 
@@ -34,6 +36,13 @@ STAGING_HEADERS = {
 _RESERVED = ("full_date", "last_update", "last update", "country")
 
 
+class Staging(NamedTuple):
+    """A staged feed, as it reads back from its files."""
+
+    rows: DataFrame
+    valid_rows: int
+
+
 def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     """The raw feed, with its six columns found by their table names or their CSV headers.
 
@@ -41,7 +50,7 @@ def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     ``RowId``) or ``received_at``. Other extra columns are kept as they are, except that one whose
     name cleaning needs for itself gets the prefix ``raw_``.
     """
-    rows = read_csv(spark, feed) if is_text(spark, feed) else open_rows(spark, feed, CASE_FEED)
+    rows = _open(spark, feed, CASE_FEED)
     names = _inverse(FEED_HEADERS)
     names |= {name: f"raw_{name}" for name in rows.columns if name.lower() in _RESERVED}
     if "row_id" in needed and "row_id" not in rows.columns:
@@ -51,42 +60,41 @@ def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     return rows.withColumns({name: F.col(name).cast(CASE_FEED.types[name]) for name in needed})
 
 
-def write_feed(raw: DataFrame, folder: str) -> None:
-    write_csv(_renamed(raw, FEED_HEADERS), folder)
+def write_feed(raw: DataFrame, folder: str) -> DataFrame:
+    """Write raw rows as a CSV feed, and open that, with every field as text."""
+    return read_feed(raw.sparkSession, write_csv(_renamed(raw, FEED_HEADERS), folder))
 
 
-def write_staging(staged: DataFrame, folder: str) -> int:
-    """Replace the staging CSV, and return the number of rows, counted while they are written."""
+def write_staging(staged: DataFrame, folder: str) -> Staging:
+    """Replace the staging CSV. Its rows are counted while they are written."""
     written = Observation()
     counted = staged.observe(written, F.count("*").alias("rows"))
-    write_csv(_renamed(counted, STAGING_HEADERS), folder)
-    return written.get["rows"]
+    texts = write_csv(_renamed(counted, STAGING_HEADERS), folder)
+    return Staging(read_staging(staged.sparkSession, texts), written.get["rows"])
 
 
-def read_staging(spark: SparkSession, staging: Source, multi_line: bool | None = None) -> DataFrame:
+def read_staging(spark: SparkSession, staging: Source) -> DataFrame:
     """Staged rows with typed dates and counts; extra columns stay as they are.
 
     Staging is meant to be clean, so a date or count that cannot be read fails the job that uses it.
     """
-    if is_text(spark, staging):
-        rows = read_csv(spark, staging, multi_line=multi_line)
-    else:
-        rows = open_rows(spark, staging, STAGED_FEED)
-    rows = _renamed(rows, _inverse(STAGING_HEADERS))
+    rows = _renamed(_open(spark, staging, STAGED_FEED), _inverse(STAGING_HEADERS))
     require_columns(rows, STAGING_HEADERS, "Staging")
-
     kinds = dict(rows.dtypes)
-    typed = {}
-    for name in ("last_update", *COUNTS, "suspected"):
-        value, text = F.col(name), F.col(name).cast("string")
+
+    def typed(name: str) -> Column:
+        value, kind = F.col(name), STAGED_FEED.types[name]
         if kinds[name] != "string":
-            checked = or_fail(value, text, name)
-        elif name == "last_update":
-            checked = parse_date_or_fail(text)
-        else:
-            checked = or_fail(parse_number(text), text, name)
-        typed[name] = checked.cast(STAGED_FEED.types[name])
-    return rows.withColumns(typed)
+            return or_fail(value, F.lit(None), name).cast(kind)
+        if kind == "date":
+            return parse_date_or_fail(value)
+        return or_fail(parse_number(value), value, name).cast(kind)
+
+    return rows.withColumns({name: typed(name) for name in ("last_update", *COUNTS, "suspected")})
+
+
+def _open(spark: SparkSession, source: Source, table: Table) -> DataFrame:
+    return read_csv(spark, source) if is_text(spark, source) else open_rows(spark, source, table)
 
 
 def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:

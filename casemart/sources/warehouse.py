@@ -12,7 +12,7 @@ from casemart import files
 from casemart.errors import SourceError
 from casemart.operators.star import Star
 from casemart.schemas import STAR_TABLES, Table
-from casemart.scratch import new_folder
+from casemart.scratch import new_folder, temporary_scope
 from casemart.sources.database import Database, DatabaseChange
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import read_table, table_path
@@ -68,8 +68,9 @@ def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Appl
     change = start(rows.sparkSession, target)
     if batch is not None and change.holds(batch):
         return False
-    apply(change, rows)
-    change.commit(batch)
+    with temporary_scope():
+        apply(change, rows)
+        change.commit(batch)
     return True
 
 

@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current while feed files arrive.
 
-Each ``start_*`` function takes a stream from :func:`~casemart.streaming.sink.read_arrivals` and a
+Each ``start_*`` function takes a stream from :mod:`~casemart.streaming.arrivals` and a
 :class:`~casemart.streaming.sink.Sink`, and returns the running query. Reports can be months late
 and must still count, so no job sets a watermark.
 """

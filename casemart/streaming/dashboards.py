@@ -13,7 +13,7 @@ from casemart.plans.reports.dashboards import stack_charts
 from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, TOTAL_TYPES, Table
 from casemart.scratch import checkpoint
 from casemart.sources.store import Change
-from casemart.streaming.sink import Sink
+from casemart.streaming.sink import SMALL_STATE, Sink
 
 WINDOW_DAYS = 7
 
@@ -39,7 +39,8 @@ def start_daily_curve(feed: DataFrame, sink: Sink) -> StreamingQuery:
         change.overwrite(DAILY_CURVE, days)
 
     running = totals(kept_reports(feed), "full_date", counted_as="report_rows")
-    return sink.start(DAILY_CURVE.name, running.select(*DAILY_CURVE.columns), publish, "complete")
+    curve = running.select(*DAILY_CURVE.columns)
+    return sink.start(DAILY_CURVE.name, curve, publish, "complete", SMALL_STATE)
 
 
 def start_country_rankings(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -52,7 +53,7 @@ def start_country_rankings(feed: DataFrame, sink: Sink) -> StreamingQuery:
         change.overwrite(COUNTRY_RANKINGS, lines.withColumnRenamed("label", "country_region"))
 
     running = totals(kept_reports(feed), "country_region")
-    return sink.start(COUNTRY_RANKINGS.name, running, publish, "complete")
+    return sink.start(COUNTRY_RANKINGS.name, running, publish, "complete", SMALL_STATE)
 
 
 def start_sliding_weeks(feed: DataFrame, sink: Sink) -> StreamingQuery:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.operators.cleaning import kept_reports
-from casemart.operators.dimensions import LOCATIONS, with_is_new
+from casemart.operators.dimensions import LOCATIONS, loaded_columns, with_is_new
 from casemart.operators.star import Star
 from casemart.plans.loading.loader import load_reports
 from casemart.schemas import COUNT_TYPES, PLACE, PLACE_TYPES, REPORT, STAR_TABLES, TOTALS, Table
 from casemart.sources.store import Change
-from casemart.streaming.sink import BATCHES_PER_COMPACTION, Sink
+from casemart.streaming.sink import BATCHES_PER_COMPACTION, LARGE_STATE, Sink
 
 DISTINCT_REPORTS = Table(
     "distinct_reports",
@@ -27,8 +27,7 @@ def start_star_load(feed: DataFrame, warehouse: Sink) -> StreamingQuery:
         for table in STAR_TABLES:
             change.compact(table, BATCHES_PER_COMPACTION)
 
-    cleaned = kept_reports(feed).select("row_id", *REPORT, "suspected")
-    return warehouse.start("star_load", cleaned, load)
+    return warehouse.start("star_load", loaded_columns(kept_reports(feed)), load)
 
 
 def load_overview(before: Star, after: Star) -> DataFrame:
@@ -57,4 +56,4 @@ def start_deduplication(feed: DataFrame, sink: Sink) -> StreamingQuery:
         change.append(DISTINCT_REPORTS, updated.where("is_new"))
         change.compact(DISTINCT_REPORTS, BATCHES_PER_COMPACTION)
 
-    return sink.start(DISTINCT_REPORTS.name, sightings, append_new, "update", large_state=True)
+    return sink.start(DISTINCT_REPORTS.name, sightings, append_new, "update", LARGE_STATE)

@@ -1,38 +1,31 @@
-"""Reading arriving files, and committing each micro-batch to a store exactly once."""
+"""Committing each micro-batch of a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casemart.schemas import Table
-from casemart.sources.store import Batch, Change, Snapshot
-from casemart.sources.warehouse import apply_once
+from casemart.session import configured
+from casemart.sources.store import Batch, Snapshot
+from casemart.sources.warehouse import Apply, apply_once
 
 # A job that appends repacks its small files after this many batches.
 BATCHES_PER_COMPACTION = 30
 
+# Every state partition is saved after every batch, so a few thousand sums should have only a few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 # State that grows with the data belongs on disk rather than on the executors' heaps.
-LARGE_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, max_bytes_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear in ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if max_bytes_per_batch is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder)
-
-
 @dataclass(frozen=True)
 class Sink:
     """The store that a job keeps current, and how often.
@@ -49,11 +42,11 @@ class Sink:
         self,
         name: str,
         stream: DataFrame,
-        apply: Callable[[Change, DataFrame], object],
+        apply: Apply,
         output_mode: str = "append",
-        large_state: bool = False,
+        settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Commit ``apply(change, rows)`` for every micro-batch of ``stream``."""
+        """Commit ``apply(change, rows)`` for each batch. ``settings`` hold for this job only."""
 
         def commit(rows: DataFrame, batch_id: int) -> None:
             if not apply_once(rows, self.root, Batch(name, batch_id), apply):
@@ -62,22 +55,10 @@ class Sink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-        with _defaults(stream.sparkSession, LARGE_STATE_SETTINGS if large_state else {}):
+        # A query keeps a copy of the settings that it was started with.
+        with configured(stream.sparkSession, settings or {}):
             return writer.start(checkpointLocation=f"{self.root}/_progress/{name}")
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         """The table as of the last committed batch."""
         return Snapshot(spark, self.root).read(table)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those that it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,12 +1,13 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from casemart.session import build_session
+from casemart.session import build_session, configured
 from tests import datasets
 
 settings.register_profile(
@@ -41,18 +42,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def set_value(key: str, value) -> None:
-        original.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
-
-    yield set_value
-    for key, value in original.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(configured(spark, {key: value}))
 
 
 @pytest.fixture

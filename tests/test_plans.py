@@ -62,9 +62,7 @@ def test_one_scan_without_nested_loops_python_or_forced_broadcasts(
 ):
     plan = plan_of(job)
     assert len(scans(plan, table)) == 1
-    assert not re.search("CartesianProduct|NestedLoop|Python", plan)
-    # Only the table rows of hot keys, whose number is bounded, are broadcast regardless of size.
-    assert plan.count("BroadcastExchange") == len(re.findall("BroadcastExchange.*\n.*xxhash", plan))
+    assert not re.search("CartesianProduct|NestedLoop|Python|Broadcast", plan)
 
 
 def test_cleaning_parses_each_date_once_and_never_shuffles(plan_of):

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from casemart import scratch
+from casemart import files, scratch
 from casemart.errors import CommitConflictError, ConfigurationError
 from casemart.operators.merging import add_up
 from casemart.schemas import Table
@@ -94,6 +94,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_temporary_tables_only(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.temporary_scope():
+        inside = scratch.materialize(spark.range(3)).inputFiles()
+    assert earlier.count() == 3
+    assert inside and not any(files.exists(spark, file) for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.casemart.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -9,14 +9,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from casemart.operators.cleaning import kept_reports
-from casemart.schemas import CASE_FEED, COUNTS, CUMULATIVE_FEED, REPORT
-from casemart.sources.store import Change
+from casemart.schemas import CASE_FEED, COUNTS, CUMULATIVE_FEED, FACT_CASES, REPORT
+from casemart.sources.store import Change, Snapshot
 from casemart.sources.tables import read_table
 from casemart.sources.warehouse import copy_warehouse, open_star
 from casemart.streaming import dashboards, loading, monitoring
-from casemart.streaming.sink import LARGE_STATE_SETTINGS, Sink, read_arrivals
+from casemart.streaming.arrivals import read_arrivals, read_csv_arrivals
+from casemart.streaming.sink import LARGE_STATE, Sink
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import frame
+from tests.datasets import HEADER, frame
 
 MONDAY = datetime(2024, 3, 4)
 HOUR = timedelta(hours=1)
@@ -84,6 +85,35 @@ def test_star_load(spark, odd_dataset, deliver, sink, feed, reports):
     assert new_keys and new_keys == [(1005 + offset,) for offset in range(len(new_keys))]
 
 
+def test_a_backlog_of_csv_files_is_loaded_in_batches_and_repacked(
+    spark, sink, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(loading, "BATCHES_PER_COMPACTION", 2)
+    (tmp_path / "landing").mkdir()
+    for day in (1, 2, 3):
+        (tmp_path / f"landing/{day}.csv").write_text(f'{HEADER}\n6/{day}/2020,"a\nb",NA,{day},,\n')
+    arrivals = read_csv_arrivals(spark, f"{tmp_path}/landing", bytes_per_batch=1)
+    loading.start_star_load(arrivals, sink).awaitTermination()
+
+    stored = Snapshot(spark, sink.root)
+    assert (stored.version, len(stored.segments(FACT_CASES))) == (3, 1)
+    expected = [(date(2020, 6, day), "a\nb", "", day, 0, 0) for day in (1, 2, 3)]
+    assert_same_rows(open_star(spark, sink.root).flat_facts().select(*REPORT), expected)
+
+
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    sink, landing = Sink(f"{tmp_path}/store", interval="100 milliseconds"), f"{tmp_path}/landing"
+    Path(landing).mkdir()
+    job = dashboards.start_daily_curve(read_arrivals(spark, landing, CASE_FEED), sink)
+    try:
+        for total in (5, 10):
+            lines(spark, ("North", 0, 5)).write.mode("append").parquet(landing)
+            job.processAllAvailable()
+            assert sink.read(spark, dashboards.DAILY_CURVE).first().total_confirmed == total
+    finally:
+        job.stop()
+
+
 def test_deduplication_appends_each_report_when_first_seen(spark, deliver, sink, feed, reports):
     first, second = halves(feed)
     deliver(loading.start_deduplication, first)
@@ -93,7 +123,7 @@ def test_deduplication_appends_each_report_when_first_seen(spark, deliver, sink,
     assert_same_rows(sink.read(spark, loading.DISTINCT_REPORTS), set(reports))
 
     assert any(Path(sink.root).rglob("*.changelog"))
-    assert all(spark.conf.get(key, None) is None for key in LARGE_STATE_SETTINGS)
+    assert all(spark.conf.get(key, None) is None for key in LARGE_STATE)
 
 
 def test_daily_curve(spark, deliver, sink, feed, reports):
@@ -150,6 +180,20 @@ def test_a_late_row_joins_two_sessions(spark, configure, deliver, sink):
     assert_same_rows(sessions(), [(0, 144, 4), (216.5, 216.5, 1)])
 
 
+def test_sessions_that_ended_long_ago_are_not_rewritten(spark, deliver, sink):
+    def segments_after(*days):
+        moments = [("North", 24 * day, 1) for day in days]
+        deliver(monitoring.start_reporting_sessions, lines(spark, *moments))
+        segments = Snapshot(spark, sink.root).segments(monitoring.REPORTING_SESSIONS)
+        return {segment.partition: segment.path for segment in segments}
+
+    before, after = segments_after(-30, 27), segments_after(29)
+    assert after.keys() == {"2024-02-01", "2024-04-01"}
+    assert after["2024-02-01"] == before["2024-02-01"]
+    sizes = sink.read(spark, monitoring.REPORTING_SESSIONS).select("report_rows")
+    assert_same_rows(sizes, [(1,), (2,)])
+
+
 def test_alerts_go_by_the_total_at_the_close_of_a_day(spark, deliver, sink):
     def alerts():
         return rows_of(sink.read(spark, monitoring.ALERTS).drop("country_region"))
