@@ -13,6 +13,10 @@ class SourceError(CasemartError):
     """A feed, staging file or warehouse table is absent, unreadable or lacks a column."""
 
 
+class OutputError(CasemartError):
+    """An output folder already holds something that the job must not replace or add to."""
+
+
 class CommitConflictError(CasemartError):
     """Another writer committed first. Nothing was published, so the job can simply run again."""
 

@@ -1,4 +1,9 @@
-"""Loading a long feed month by month, so that a stop costs at most one month of work."""
+"""Loading a long feed month by month, so that a stop costs at most one month of work.
+
+A feed only ever grows, by rows with higher ids. For each of its months the target records the last
+``row_id`` that it holds, so the feed can be offered again at any time and just the rest is applied.
+Different feeds for one target need different names.
+"""
 
 from collections.abc import Mapping
 
@@ -12,28 +17,32 @@ from casemart.plans.loading.loader import load_reports
 from casemart.schemas import REPORT
 from casemart.scratch import new_folder, split
 from casemart.sources.feeds import read_feed
-from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.store import Batch, Snapshot
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import Apply, Target, apply_once
-
+from casemart.sources.warehouse import Apply, Target, apply_once, begin
 
-def monthly_batches(rows: DataFrame, feed_name: str) -> dict[Batch, DataFrame]:
-    """Cut rows by the calendar month of ``received_at``, oldest first.
 
-    A batch is known by ``feed_name`` and its month, so each new feed needs a name of its own.
-    """
-    months = split(rows, month_label(calendar_day("received_at")))
-    return {Batch(f"{feed_name}/{month}"): batch for month, batch in months.items()}
+def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Batch, DataFrame]:
+    """The rows that ``target`` lacks, cut by the month of ``received_at``, oldest first."""
+    prefix = f"{feed_name}/"
+    month = month_label(calendar_day("received_at"))
+    for source, last_row_id in begin(rows.sparkSession, target).batches().items():
+        if source.startswith(prefix):
+            rows = rows.where((month != source[len(prefix) :]) | (F.col("row_id") > last_row_id))
+    return {
+        Batch(prefix + label, batch.agg(F.max("row_id")).first()[0]): batch
+        for label, batch in split(rows, month).items()
+    }
 
 
-def report_batches(spark: SparkSession, feed: Source, feed_name: str) -> dict[Batch, DataFrame]:
-    """The monthly batches of a raw feed, cleaned."""
+def received_reports(spark: SparkSession, feed: Source) -> DataFrame:
+    """A raw feed's cleaned reports, with the columns by which they are cut into batches."""
     reports = kept_reports(read_feed(spark, feed, "row_id", "received_at"))
-    return monthly_batches(reports.select("row_id", *REPORT, "suspected", "received_at"), feed_name)
+    return reports.select("row_id", "received_at", *REPORT, "suspected")
 
 
 def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Apply) -> list[Batch]:
-    """Commit, one by one, the batches that the target does not hold yet, and return those."""
+    """Commit the batches one by one, except any that the target holds, and return the others."""
     return [batch for batch, rows in batches.items() if apply_once(rows, target, batch, apply)]
 
 
@@ -41,16 +50,15 @@ def load_in_batches(
     spark: SparkSession, feed: Source, feed_name: str, warehouse: Target
 ) -> list[Batch]:
     """Load a feed with one commit per month. After a stop, run it again and it carries on."""
-    return apply_batches(report_batches(spark, feed, feed_name), warehouse, load_reports)
+    batches = pending_batches(received_reports(spark, feed), feed_name, warehouse)
+    return apply_batches(batches, warehouse, load_reports)
 
 
 def warehouse_size(star: Star) -> DataFrame:
     """One row with the numbers of locations, dates and facts, and the three totals."""
-    return star.totals_by().select(
-        star.locations.agg(F.count("*")).scalar().alias("locations"),
-        star.dates.agg(F.count("*")).scalar().alias("dates"),
-        "*",
-    ).fillna(0)
+    locations = star.locations.agg(F.count("*")).scalar().alias("locations")
+    dates = star.dates.agg(F.count("*")).scalar().alias("dates")
+    return star.totals_by().select(locations, dates, "*").fillna(0)
 
 
 def etl_restart_after_stop(spark: SparkSession, feed: Source) -> DataFrame:
@@ -65,11 +73,11 @@ def etl_restart_after_stop(spark: SparkSession, feed: Source) -> DataFrame:
         size = warehouse_size(Star(Snapshot(spark, warehouse).read))
         return size.select(F.lit(stage).alias("stage"), "*")
 
-    batches = report_batches(spark, feed, "drill")
+    batches = pending_batches(received_reports(spark, feed), "drill", warehouse)
     if batches:
         _, last_rows = batches.popitem()
         apply_batches(batches, warehouse, load_reports)
-        load_reports(Change(spark, warehouse), last_rows)
+        load_reports(begin(spark, warehouse), last_rows)
     stopped = seen("stopped")
 
     load_in_batches(spark, feed, "drill", warehouse)

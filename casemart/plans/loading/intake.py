@@ -41,7 +41,7 @@ def csv_read_typed(
 
     details = [*deliveries.file_columns, "line_no", "line_text", F.col("status").alias("reason")]
     set_aside = records.where(faulty).select(*details)
-    set_aside.write.mode("overwrite").parquet(quarantine or new_folder(spark, "quarantine"))
+    set_aside.write.parquet(quarantine or new_folder(spark, "quarantine"))
     return records.drop("line_text")
 
 
@@ -88,7 +88,7 @@ def csv_load_or_reject(
     accepted = F.col("status") == "loaded"
 
     refusals = verdicts.where(~accepted).withColumnRenamed("status", "reason")
-    refusals.write.mode("overwrite").parquet(rejected or new_folder(spark, "rejected-files"))
+    refusals.write.parquet(rejected or new_folder(spark, "rejected-files"))
 
     reports = kept_reports(lookup(records, verdicts.where(accepted), ["file_id"], "left_semi"))
     apply_once(reports, warehouse or new_folder(spark, "warehouse"), batch, load_reports)

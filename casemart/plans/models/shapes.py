@@ -92,7 +92,7 @@ def curve_clusters(
         .groupBy("cluster_no", F.col("weeks").alias("week_start"))
         .agg(F.avg("shape").alias("mean_share"))
     )
-    means.write.mode("overwrite").parquet(mean_shapes or new_folder(spark, "mean-shapes"))
+    means.write.parquet(mean_shapes or new_folder(spark, "mean-shapes"))
     return assigned.select("location_id", "total_confirmed", "cluster_no")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from casemart.operators.star import Star
 from casemart.schemas import COUNT_TYPES, PLACE_TYPES, Table
 from casemart.scratch import new_folder
+from casemart.sources.tables import replacing
 from casemart.sources.warehouse import Warehouse, open_star
 
 FLAT_CASES = Table(
@@ -56,5 +57,5 @@ def star_export(spark: SparkSession, warehouse: Warehouse, folder: str | None =
 
 def _write(star: Star, folder: str, overwrite: str) -> None:
     # Rows are not regrouped by month first: that would hand each month to a single task.
-    writer = star.flat_facts().select(*FLAT_CASES.columns).write.partitionBy("year", "month")
-    writer.option("partitionOverwriteMode", overwrite).mode("overwrite").parquet(folder)
+    writer = replacing(star.flat_facts().select(*FLAT_CASES.columns), folder)
+    writer.partitionBy("year", "month").option("partitionOverwriteMode", overwrite).parquet(folder)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.merging import add_up
 from casemart.operators.star import totals
-from casemart.plans.loading.batches import apply_batches
+from casemart.plans.loading.batches import apply_batches, pending_batches, received_reports
 from casemart.schemas import TOTAL_TYPES, Table
 from casemart.scratch import checkpoint
 from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.tables import Source
 from casemart.sources.warehouse import Warehouse, apply_once, open_star
 
 _KEYS = ("country_region", "full_date")
@@ -32,7 +33,12 @@ def start_summary(spark: SparkSession, warehouse: Warehouse, summary: str) -> bo
     )
 
 
-def refresh_summary(batches: Mapping[Batch, DataFrame], summary: str) -> list[Batch]:
+def refresh_summary(spark: SparkSession, feed: Source, feed_name: str, summary: str) -> list[Batch]:
+    """Add the rows of a raw feed that the summary lacks, month by month."""
+    return add_batches(pending_batches(received_reports(spark, feed), feed_name, summary), summary)
+
+
+def add_batches(batches: Mapping[Batch, DataFrame], summary: str) -> list[Batch]:
     """Add batches of cleaned reports to the days that they report on, each batch once only."""
     return apply_batches(batches, summary, _add_reports)
 

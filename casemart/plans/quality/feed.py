@@ -39,7 +39,7 @@ def feed_rejects(
         *[nan_to_null(F.col(count)).alias(count) for count in COUNTS],
     )
     quarantine = quarantine or new_folder(spark, "quarantine")
-    rejects.write.mode("overwrite").parquet(quarantine)
+    rejects.write.parquet(quarantine)
     return spark.read.schema(rejects.schema).parquet(quarantine)
 
 

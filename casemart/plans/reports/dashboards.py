@@ -14,6 +14,7 @@ from casemart.plans.reports.countries import HOME_COUNTRY, country_list, summari
 from casemart.schemas import TOTALS
 from casemart.scratch import checkpoint, new_folder
 from casemart.session import map_concurrently
+from casemart.sources.tables import replacing
 from casemart.sources.warehouse import Warehouse, open_star
 
 
@@ -29,8 +30,9 @@ def write_reports(star: Star, country_totals: DataFrame, output: str) -> dict[st
     }
 
     def write(name: str) -> DataFrame:
-        reports[name].write.mode("overwrite").parquet(f"{output}/{name}")
-        return spark.read.schema(reports[name].schema).parquet(f"{output}/{name}")
+        report, folder = reports[name], f"{output}/{name}"
+        replacing(report, folder).parquet(folder)
+        return spark.read.schema(report.schema).parquet(folder)
 
     return dict(zip(reports, map_concurrently(spark, write, reports), strict=True))
 

@@ -7,7 +7,7 @@ from casemart.functions.dates import calendar_day, week_end
 from casemart.functions.measures import sum_each, sum_or_zero
 from casemart.operators.cleaning import CleaningRules
 from casemart.operators.running_totals import RECENCY, dated_issues, newest_issue
-from casemart.plans.loading.batches import apply_batches, monthly_batches
+from casemart.plans.loading.batches import apply_batches, pending_batches
 from casemart.plans.loading.restatement import restate
 from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, TOTALS, Table
 from casemart.scratch import new_folder
@@ -34,17 +34,18 @@ def merge_issues(change: Change, issues: DataFrame) -> None:
 
 
 def upsert_cumulative_reports(
-    spark: SparkSession, feed: Source, store: str | None = None, feed_name: str | None = None
+    spark: SparkSession,
+    feed: Source,
+    store: str | None = None,
+    feed_name: str = CUMULATIVE_FEED.name,
 ) -> DataFrame:
     """Merge a feed, month by month, into a ``store`` of one current row per location and day.
 
-    ``versions`` counts the issues of each day. Months that the store already holds under
-    ``feed_name``, by default the feed's path, are skipped, so the job can be run again.
+    ``versions`` counts the issues of each day. Rows that the store already has from the feed of
+    this name are skipped, so the job can run again whenever the feed has grown.
     """
-    if feed_name is None and not isinstance(feed, str):
-        raise ValueError("A feed that is not a path needs a feed_name.")
     store = store or new_folder(spark, "current-reports")
-    apply_batches(monthly_batches(_issues(spark, feed), feed_name or feed), store, merge_issues)
+    apply_batches(pending_batches(_issues(spark, feed), feed_name, store), store, merge_issues)
     current = Snapshot(spark, store).read(CURRENT_REPORTS)
     return current.select(*_DAY, "row_id", *COUNTS, "versions")
 
@@ -56,15 +57,14 @@ def cumulative_to_daily(spark: SparkSession, feed: Source) -> DataFrame:
     """
     days = Window.partitionBy(*PLACE).orderBy("report_date")
     before = days.rowsBetween(Window.unboundedPreceding, -1)
-    increments = [
-        (F.col(count) - F.zeroifnull(F.last(count, ignorenulls=True).over(before))).alias(
-            f"new_{count}"
-        )
-        for count in COUNTS
-    ]
+
+    def increment(count: str) -> Column:
+        last_known = F.last(count, ignorenulls=True).over(before)
+        return (F.col(count) - F.zeroifnull(last_known)).alias(f"new_{count}")
+
     pause = F.datediff("report_date", F.lag("report_date").over(days))
     standing = newest_issue(_issues(spark, feed), _DAY)
-    return standing.select(*_DAY, *increments, pause.alias("days_since_previous"))
+    return standing.select(*_DAY, *map(increment, COUNTS), pause.alias("days_since_previous"))
 
 
 def load_cumulative_feed(

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from casemart.errors import SourceError
 from casemart.functions.delimited import QUOTE, split_fields
 from casemart.functions.values import named
-from casemart.sources.tables import failing_as
+from casemart.sources.tables import failing_as, replacing
 
 DIALECT = {"header": True, "escape": QUOTE}
 # A file whose fields span lines can only be read by one task, so written files are kept modest.
@@ -55,9 +55,10 @@ def read_csv(
     return rows.where(F.when(too_long, F.raise_error(message)).otherwise(True)).drop(_UNEVEN)
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write headed part files in place of the folder's earlier ones, and open them as text."""
-    rows.write.mode("overwrite").options(
+def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write headed part files, to a new folder unless ``replace``, and open them as text."""
+    writer = replacing(rows, folder) if replace else rows.write
+    writer.options(
         **DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

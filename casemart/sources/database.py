@@ -9,7 +9,6 @@ from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql import functions as F
 
 from casemart.errors import ConfigurationError, DatabaseError
 from casemart.schemas import Table
@@ -173,10 +172,10 @@ class DatabaseChange:
         appended = [rows for target, rows in self._appends if target is table]
         return reduce(lambda above, below: above.union(below), appended, self._fetched[table])
 
-    def holds(self, batch: Batch) -> bool:
-        same_source = F.col("batch_source") == batch.source
-        as_far = F.col("batch_sequence") >= batch.sequence
-        return not self.read(LOADED_BATCHES).where(same_source & as_far).isEmpty()
+    def batches(self) -> dict[str, int]:
+        """The number of the last batch applied from each source."""
+        by_source = self.read(LOADED_BATCHES).groupBy("batch_source")
+        return dict(by_source.max("batch_sequence").collect())
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self._appends.append((table, materialize(rows.selectExpr(*table.casts))))

@@ -69,7 +69,7 @@ def write_staging(staged: DataFrame, folder: str) -> Staging:
     """Replace the staging CSV. Its rows are counted while they are written."""
     written = Observation()
     counted = staged.observe(written, F.count("*").alias("rows"))
-    texts = write_csv(_renamed(counted, STAGING_HEADERS), folder)
+    texts = write_csv(_renamed(counted, STAGING_HEADERS), folder, replace=True)
     return Staging(read_staging(staged.sparkSession, texts), written.get["rows"])
 
 

@@ -64,8 +64,9 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         return self._scan(table, self.segments(table))
 
-    def holds(self, batch: Batch) -> bool:
-        return self._batches.get(batch.source, -1) >= batch.sequence
+    def batches(self) -> dict[str, int]:
+        """The number of the last batch applied from each source."""
+        return dict(self._batches)
 
     def segments(self, table: Table) -> list[Segment]:
         return self._segments.get(table.name, [])

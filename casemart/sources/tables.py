@@ -1,4 +1,4 @@
-"""Finding and opening Parquet tables.
+"""Finding, opening and replacing tables of files.
 
 A *dataset folder* holds several tables side by side, each as ``NAME.parquet``.
 """
@@ -8,16 +8,18 @@ from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from casemart import files
-from casemart.errors import CasemartError, SourceError
+from casemart.errors import CasemartError, OutputError, SourceError
 from casemart.schemas import Table
 
 # Rows that are already open, or a path: a dataset folder, or one table's own file or folder.
 Source = DataFrame | str
 
+_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
+
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     """The table's declared columns, with their declared types."""
@@ -51,6 +53,18 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that overwrites ``folder``, once that is known to hold nothing but Spark output."""
+    foreign = [
+        name
+        for name in files.list_names(rows.sparkSession, folder)
+        if not (name.startswith(_OUTPUT_PREFIXES) or "=" in name)
+    ]
+    if foreign:
+        raise OutputError(f"Not replacing {folder}: {foreign[0]} is no earlier output.")
+    return rows.write.mode("overwrite")
+
+
 def table_path(dataset: str, table: Table) -> str:
     return f"{dataset}/{table.name}.parquet"
 

@@ -4,12 +4,14 @@ A warehouse folder is either a :mod:`store <casemart.sources.store>`, which is w
 write, or a dataset folder with the three tables as plain Parquet.
 """
 
+import logging
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart import files
-from casemart.errors import SourceError
+from casemart.errors import OutputError, SourceError
 from casemart.operators.star import Star
 from casemart.schemas import STAR_TABLES, Table
 from casemart.scratch import new_folder, temporary_scope
@@ -24,6 +26,8 @@ Target = Database | str
 OpenChange = Change | DatabaseChange
 Apply = Callable[[OpenChange, DataFrame], None]
 
+log = logging.getLogger(__name__)
+
 
 def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
     """The three tables of a folder, all as of one commit, or of a database.
@@ -45,13 +49,15 @@ def new_warehouse(spark: SparkSession, folder: str | None = None) -> str:
     if folder is None:
         return new_folder(spark, "warehouse")
     if any(map(begin(spark, folder).segments, STAR_TABLES)):
-        raise SourceError(f"{folder} already holds a warehouse.")
+        raise OutputError(f"{folder} already holds a warehouse.")
     return folder
 
 
-def begin(spark: SparkSession, folder: str) -> Change:
-    """Start a change to a store. The first one takes over the folder's plain warehouse tables."""
-    change = Change(spark, files.absolute(spark, folder))
+def begin(spark: SparkSession, target: Target) -> OpenChange:
+    """Start a change. The first one to a folder takes over the plain warehouse tables in it."""
+    if isinstance(target, Database):
+        return DatabaseChange(spark, target)
+    change = Change(spark, files.absolute(spark, target))
     if not change.version:
         for table in STAR_TABLES:
             if files.exists(spark, table_path(change.root, table)):
@@ -64,9 +70,9 @@ def apply_once(rows: DataFrame, target: Target, batch: Batch | None, apply: Appl
 
     Returns False, and does nothing, if the target already holds ``batch``.
     """
-    start = DatabaseChange if isinstance(target, Database) else begin
-    change = start(rows.sparkSession, target)
-    if batch is not None and change.holds(batch):
+    change = begin(rows.sparkSession, target)
+    if batch is not None and change.batches().get(batch.source, -math.inf) >= batch.sequence:
+        log.info("Skipping %s, which was applied before.", batch)
         return False
     with temporary_scope():
         apply(change, rows)
@@ -101,7 +107,9 @@ def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
     Returns the folders that the warehouse no longer reads. They are not deleted, because running
     jobs and copies of the warehouse may still need them.
     """
-    change = begin(spark, folder)
+    change = Change(spark, folder)
+    if not change.version:
+        raise SourceError(f"Nothing was ever loaded into {folder}.")
     for table in STAR_TABLES:
         change.compact(table)
     change.commit()

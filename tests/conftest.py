@@ -52,6 +52,12 @@ def no_broadcast(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def folder(tmp_path) -> str:
+    """A path that does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))

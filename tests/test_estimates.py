@@ -73,16 +73,16 @@ def test_few_reporting_locations_are_counted_exactly(spark, odd_dataset):
     assert_same_rows(profiling.approx_reporting_locations(spark, odd_dataset), expected)
 
 
-def test_many_reporting_locations_are_estimated_whatever_is_repeated(spark, tmp_path):
+def test_many_reporting_locations_are_estimated_whatever_is_repeated(spark, folder):
     feed = spark.range(200_000).selectExpr(
         "concat('3/', id % 3 + 1, '/2024') AS observation_date",
         "concat('p', id DIV 2) AS province_state",
         "'Alpha' AS country_region",
         *[f"1d AS {count}" for count in COUNTS],
     )
-    once = rows_of(profiling.approx_reporting_locations(spark, feed, str(tmp_path)))
+    once = rows_of(profiling.approx_reporting_locations(spark, feed, folder))
     assert [estimate for *_, estimate in once] == pytest.approx([100_000] * 2, rel=0.05)
-    twice = profiling.approx_reporting_locations(spark, feed.repartition(3), str(tmp_path))
+    twice = profiling.approx_reporting_locations(spark, feed.repartition(3), folder)
     assert_same_rows(twice, once)
 
 
@@ -154,10 +154,10 @@ def test_phases_cover_all_weeks_with_the_least_error(spark, odd_dataset):
 
 
 @pytest.mark.parametrize("dataset", ["odd_dataset", "medium_dataset"])
-def test_clusters_are_tight_and_their_means_are_saved(spark, request, tmp_path, dataset):
+def test_clusters_are_tight_and_their_means_are_saved(spark, request, folder, dataset):
     dataset = request.getfixturevalue(dataset)
-    assigned = shapes.curve_clusters(spark, dataset, str(tmp_path)).toPandas()
-    saved = spark.read.parquet(str(tmp_path)).toPandas()
+    assigned = shapes.curve_clusters(spark, dataset, folder).toPandas()
+    saved = spark.read.parquet(folder).toPandas()
     saved = saved.pivot(index="cluster_no", columns="week_start", values="mean_share")
 
     curves = {
@@ -218,10 +218,10 @@ def test_the_forecast_feed_follows_each_reporting_habit(spark):
     )
 
 
-def test_the_loader_accepts_the_forecast_feed(spark, small_dataset, tmp_path):
-    feed = forecasts.forecast_feed(spark, small_dataset, str(tmp_path))
+def test_the_loader_accepts_the_forecast_feed(spark, small_dataset, folder):
+    feed = forecasts.forecast_feed(spark, small_dataset, folder)
     before, warehouse = open_star(spark, small_dataset), copy_warehouse(spark, small_dataset)
-    staged = run_etl(spark, str(tmp_path), None, warehouse)
+    staged = run_etl(spark, folder, None, warehouse)
     after = open_star(spark, warehouse)
 
     assert staged.valid_rows == feed.count() == 14 * before.location_totals().count()

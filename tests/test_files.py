@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from casemart.errors import SourceError
+from casemart.errors import OutputError, SourceError
 from casemart.operators.cleaning import CleaningRules, clean
 from casemart.plans.loading import intake
 from casemart.plans.loading.staging import clean_feed, stage_feed
@@ -19,11 +19,12 @@ from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import HEADER, frame
 
 
-def test_awkward_text_survives_a_csv_round_trip(spark, tmp_path):
+def test_awkward_text_survives_a_csv_round_trip(spark, folder):
     texts = ["a\r\nb", "a\rb", "\n", " x ", '"', '""', "a\\", '\\"', "#x", "a\0b", "\t", "é,北"]
     rows = [(text, text) for text in texts]
-    write_csv(frame(spark, "first string, last string", rows), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path)), rows)
+    written = write_csv(frame(spark, "first string, last string", rows), folder)
+    assert_same_rows(written, rows)
+    assert_same_rows(read_csv(spark, folder), rows)
 
 
 def test_a_file_is_split_unless_its_fields_span_lines(spark, configure, tmp_path):
@@ -52,9 +53,9 @@ def test_a_short_record_is_padded_but_a_long_one_fails(spark, tmp_path, multi_li
         read_csv(spark, f"{tmp_path}/long.csv", multi_line=multi_line).select("a").collect()
 
 
-def test_a_feed_cleans_the_same_as_table_and_as_csv(spark, odd_dataset, tmp_path):
-    write_feed(read_feed(spark, odd_dataset), str(tmp_path))
-    assert_same_rows(clean_feed(spark, str(tmp_path)), rows_of(clean_feed(spark, odd_dataset)))
+def test_a_feed_cleans_the_same_as_table_and_as_csv(spark, odd_dataset, folder):
+    write_feed(read_feed(spark, odd_dataset), folder)
+    assert_same_rows(clean_feed(spark, folder), rows_of(clean_feed(spark, odd_dataset)))
 
 
 @pytest.mark.parametrize("note", ["x", "x\r\ny", "x\ny"])
@@ -79,9 +80,22 @@ def test_staging_again_replaces_the_earlier_rows(spark, odd_dataset, small_datas
     assert staged.rows.count() == staged.valid_rows == clean(read_feed(spark, odd_dataset)).count()
 
 
-def test_every_row_is_either_staged_or_quarantined(spark, odd_dataset, tmp_path):
-    feed_rejects(spark, odd_dataset, str(tmp_path))
-    rejected = rows_of(spark.read.parquet(str(tmp_path)), "row_id")
+def test_staging_refuses_a_folder_that_holds_other_files(spark, odd_dataset, tmp_path):
+    (tmp_path / "notes.txt").touch()
+    with pytest.raises(OutputError, match="notes.txt"):
+        stage_feed(spark, odd_dataset, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_feed_can_be_a_partitioned_table(spark, odd_dataset, folder):
+    feed = read_feed(spark, odd_dataset)
+    feed.selectExpr("*", "month(received_at) AS month").write.partitionBy("month").parquet(folder)
+    assert read_feed(spark, folder).count() == feed.count()
+
+
+def test_every_row_is_either_staged_or_quarantined(spark, odd_dataset, folder):
+    feed_rejects(spark, odd_dataset, folder)
+    rejected = rows_of(spark.read.parquet(folder), "row_id")
     staged = rows_of(clean_feed(spark, odd_dataset), "row_id")
     assert_same_rows(staged + rejected, rows_of(read_feed(spark, odd_dataset), "row_id"))
 

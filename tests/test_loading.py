@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from casemart.errors import CasemartError, SourceError
+from casemart.errors import CasemartError, OutputError
 from casemart.operators.cleaning import kept_reports
 from casemart.operators.dimensions import DATES, LOCATIONS
 from casemart.plans.loading import loader
@@ -129,7 +129,7 @@ def test_a_load_that_crashes_is_finished_by_running_it_again(
     assert {key for key, *_ in dates} == {fact[1] for fact in facts}
 
     resumed = load_in_batches(spark, odd_dataset, "feed", warehouse)
-    assert resumed == [Batch("feed/2024-03"), Batch("feed/2024-04")]
+    assert [batch.source for batch in resumed] == ["feed/2024-03", "feed/2024-04"]
     assert load_in_batches(spark, odd_dataset, "feed", warehouse) == []
     assert contents(spark, warehouse)[0][: len(locations)] == locations
     expected = rows_of(kept_reports(read_feed(spark, odd_dataset)), *REPORT)
@@ -153,7 +153,7 @@ def test_loading_a_copy_of_a_copy_leaves_both_sources_alone(spark, odd_dataset):
 
 
 def test_jobs_that_need_a_new_warehouse_refuse_a_populated_one(spark, odd_dataset):
-    with pytest.raises(SourceError, match="already holds a warehouse"):
+    with pytest.raises(OutputError, match="already holds a warehouse"):
         loader.etl_initial_load(spark, odd_dataset, warehouse=copy_warehouse(spark, odd_dataset))
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from casemart.errors import SourceError, StatementError
 from casemart.operators.star import Star
-from casemart.plans.loading.batches import report_batches
 from casemart.plans.loading.loader import run_etl
 from casemart.plans.publishing import export, summary
 from casemart.plans.reports.adhoc import run_sql, warehouse_sql
 from casemart.plans.reports.dashboards import batch_reports, dashboard_page
+from casemart.sources.feeds import read_feed
 from casemart.sources.warehouse import copy_warehouse, open_star
 from tests import datasets
 from tests.comparison import assert_same_rows, rows_of
@@ -68,10 +68,11 @@ def test_only_queries_are_run(spark, odd_dataset, statement):
 
 
 def test_the_refreshed_summary_equals_that_of_a_loaded_warehouse(spark, odd_dataset, tmp_path):
-    folder, batches = str(tmp_path), report_batches(spark, odd_dataset, "feed")
+    folder, feed = str(tmp_path), read_feed(spark, odd_dataset)
     assert summary.start_summary(spark, odd_dataset, folder)
-    assert summary.refresh_summary(batches, folder) == list(batches)
-    assert summary.refresh_summary(batches, folder) == []
+    for rows_so_far in (feed.where("row_id < 5e11"), feed):
+        assert len(summary.refresh_summary(spark, rows_so_far, "feed", folder)) == 3
+    assert summary.refresh_summary(spark, feed, "feed", folder) == []
     assert not summary.start_summary(spark, odd_dataset, folder)
 
     warehouse = copy_warehouse(spark, odd_dataset)

@@ -9,6 +9,7 @@ from casemart.errors import CommitConflictError, ConfigurationError
 from casemart.operators.merging import add_up
 from casemart.schemas import Table
 from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.warehouse import apply_once
 from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import frame
 
@@ -53,10 +54,13 @@ def test_the_slower_of_two_writers_publishes_nothing(spark, root, rows):
 
 
 def test_batches_are_remembered_per_source(spark, root):
-    Change(spark, root).commit(Batch("stream", 4))
-    snapshot = Snapshot(spark, root)
-    assert snapshot.holds(Batch("stream", 3)) and snapshot.holds(Batch("stream", 4))
-    assert not snapshot.holds(Batch("stream", 5)) and not snapshot.holds(Batch("other"))
+    def is_applied(batch):
+        return apply_once(spark.range(0), root, batch, lambda change, rows: None)
+
+    assert is_applied(Batch("stream", 4))
+    assert not is_applied(Batch("stream", 3)) and not is_applied(Batch("stream", 4))
+    assert is_applied(Batch("stream", 5)) and is_applied(Batch("other", -7))
+    assert Snapshot(spark, root).batches() == {"stream": 5, "other": -7}
 
 
 def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, root, rows):
