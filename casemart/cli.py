@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart import catalog
@@ -54,13 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     try:
         result = options.run(build_session(options.master, dict(options.conf)), options)
-    except CasemartError as error:
+        if result is not None and options.save:
+            result.write.parquet(options.save)
+        elif result is not None:
+            result.show(options.rows, truncate=False)
+    except (CasemartError, PySparkException) as error:
         print(f"casemart: {error}", file=sys.stderr)
         return 1
-    if result is not None and options.save:
-        result.write.parquet(options.save)
-    elif result is not None:
-        result.show(options.rows, truncate=False)
     return 0
 
 

@@ -64,7 +64,7 @@ def new_members(dimension: Dimension, members: DataFrame, sightings: DataFrame)
     Keys follow the order in which the feed first names each member, or failing that the order of
     the natural key, so they never depend on how the input was partitioned.
     """
-    order = [F.asc_nulls_last("first_seen"), *dimension.natural_key]
+    order = ["first_seen", *dimension.natural_key]
     numbered = number_rows(unseen_keys(dimension, members, sightings), order, "_number")
     key = _highest_key(dimension, members) + F.col("_number")
     derived = {dimension.key: key, **dimension.attributes()}

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from casemart.functions.measures import percent, sum_or_zero
 from casemart.scratch import checkpoint
 
+# Expressions to sort by, all ascending.
 Order = Sequence[Column | str]
 
-# The number of pieces into which a group is cut for a first, parallel round of ranking.
+# The number of pieces into which a group is cut for a first, parallel ranking.
 SALTS = 256
 
 
-def largest_first(value: str, *tie_breakers: str) -> list[Column]:
-    return [F.desc(value), *map(F.asc, tie_breakers)]
+def largest_first(value: str, *tie_breakers: str) -> Order:
+    return [-F.col(value), *tie_breakers]
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
@@ -51,15 +52,19 @@ def top_rows(rows: DataFrame, order: Order, limit: int, within: Sequence[str] =
 
     Every task keeps only its own first rows before anything is shuffled.
     """
-    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     if not within:
-        return rows.orderBy(*order).limit(limit).withColumn("position", position)
+        entry = F.struct(F.struct(*order), F.struct(*rows.columns).alias("row"))
+        in_order = F.sort_array(F.collect_list(entry)).alias("entries")
+        first = rows.orderBy(*order).limit(limit).agg(in_order)
+        listed = first.select(F.posexplode("entries.row").alias("index", "row"))
+        return listed.select("row.*", (F.col("index") + 1).alias("position"))
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark does not trim groups to so long a list before the shuffle, so trim them in pieces.
         pieces = Window.partitionBy(*within, _salt(*rows.columns)).orderBy(*order)
         rows = rows.withColumn("position", F.row_number().over(pieces))
         rows = rows.where(F.col("position") <= limit)
+    position = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
@@ -78,34 +83,34 @@ def top_with_remainder(
     with a real row of the same label. ``share_pct`` is each slice's part of its pie. Without
     ``within`` and without rows, ``keep_empty`` decides whether the lone zero remainder is kept.
     """
-
-    def fold(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
-        order = Window.partitionBy(*groups).orderBy("_rest", *largest_first(value, label))
-        leads = ~F.col("_rest") & (F.col("position") <= limit)
-        remainder = F.struct(
-            F.lit(limit + 1).alias("position"),
-            F.lit(remainder_label).alias(label),
-            sum_or_zero(F.when(~leads, F.col(value))).alias(value),
+    # A pie is cut into pieces and only their leaders compete, so it gathers SALTS * limit at most.
+    order = largest_first(value, label)
+    piece = Window.partitionBy(*within, _salt(label)).orderBy(*order)
+    competes = F.col("_competes")
+    candidate = F.struct(F.struct(*order), label, value)
+    pies = (
+        rows.withColumn("_competes", F.row_number().over(piece) <= limit)
+        .groupBy(*within)
+        .agg(
+            F.sort_array(F.collect_list(F.when(competes, candidate))).alias("_ranked"),
+            sum_or_zero(F.when(~competes, F.col(value))).alias("_unranked"),
+            F.sum(value).alias("_whole"),
         )
-        leaders = F.collect_list(F.when(leads, F.struct("position", label, value)))
-        return (
-            slices.withColumn("position", F.row_number().over(order))
-            .groupBy(*groups)
-            .agg(
-                F.concat(leaders, F.array(remainder)).alias("_slices"),
-                F.sum(value).alias("_whole"),
-            )
-            .select(*groups, "_whole", F.inline("_slices"))
-            .withColumn("_rest", F.col("position") > limit)
-        )
-
-    # After a first fold of its pieces, a pie has at most SALTS * (limit + 1) rows left.
-    pieces = rows.withColumns({"_salt": _salt(label), "_rest": F.lit(False)})
-    pies = fold(fold(pieces, [*within, "_salt"]), within)
+    )
     if not keep_empty:
-        pies = pies.where(F.col("_whole").isNotNull())
-    share = percent(F.col(value), F.col("_whole"))
-    return pies.select(*within, "position", label, value, share.alias("share_pct"))
+        pies = pies.dropna(subset="_whole")
+
+    def pie_slice(position: Column, name: Column, amount: Column) -> Column:
+        share = percent(amount, F.col("_whole")).alias("share_pct")
+        return F.struct(position.alias("position"), name.alias(label), amount.alias(value), share)
+
+    leaders = F.transform(
+        F.slice("_ranked", 1, limit), lambda row, at: pie_slice(at + 1, row[label], row[value])
+    )
+    outranked = F.slice("_ranked", limit + 1, SALTS * limit)
+    rest = F.aggregate(outranked, "_unranked", lambda so_far, row: so_far + row[value])
+    remainder = pie_slice(F.lit(limit + 1), F.lit(remainder_label), rest)
+    return pies.select(*within, F.inline(F.array_append(leaders, remainder)))
 
 
 def _salt(*columns: str) -> Column:

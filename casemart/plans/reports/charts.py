@@ -23,8 +23,9 @@ def has_enough_cases(threshold: float = CASE_THRESHOLD) -> Column:
 
 def rank_countries(countries: DataFrame, value: str, limit: int = RANKING_LENGTH) -> DataFrame:
     """``position``, ``country_region`` and ``value`` of the countries where that is largest."""
-    leaders = top_rows(countries, largest_first(value, "country_region"), limit)
-    return leaders.select("position", "country_region", value)
+    values = countries.select("country_region", value)
+    leaders = top_rows(values, largest_first(value, "country_region"), limit)
+    return leaders.select("position", *values.columns)
 
 
 def rank_fatality(
@@ -86,7 +87,7 @@ def deaths_top_with_others(
     spark: SparkSession, warehouse: Warehouse, slices: int = PIE_SLICES
 ) -> DataFrame:
     """The countries with the most deaths and one row for all the others, each with its share."""
-    return deaths_pie(open_star(spark, warehouse).country_totals(), slices).orderBy("position")
+    return deaths_pie(open_star(spark, warehouse).country_totals(), slices)
 
 
 def global_totals(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

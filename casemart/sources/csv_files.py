@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from casemart.errors import SourceError
 from casemart.functions.delimited import QUOTE, split_fields
 from casemart.functions.values import named
-from casemart.sources.tables import failing_as, replacing
+from casemart.sources.tables import reading, replacing
 
 DIALECT = {"header": True, "escape": QUOTE}
 # A file whose fields span lines can only be read by one task, so written files are kept modest.
@@ -29,7 +29,7 @@ def read_csv(
     ``multi_line`` says whether quoted fields may hold line breaks, which stops Spark from
     splitting a file. Left open, it is settled by a parallel scan for lines with an unclosed quote.
     """
-    with failing_as(SourceError, f"Cannot read CSV at {path}"):
+    with reading(spark, path, "CSV"):
         lines = spark.read.text(path, lineSep="\n")
         if multi_line is None:
             multi_line = _has_unclosed_quote(lines)

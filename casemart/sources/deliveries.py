@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.errors import SourceError
 from casemart.functions.delimited import split_fields, unquote
 from casemart.functions.values import parse_number, text_or_null
 from casemart.operators.columns import with_column_once
@@ -20,7 +19,7 @@ from casemart.operators.ranking import number_rows
 from casemart.schemas import COUNTS, FEED_LINES
 from casemart.scratch import materialize
 from casemart.sources.feeds import FEED_HEADERS
-from casemart.sources.tables import Source, failing_as, is_text, open_rows, require_columns
+from casemart.sources.tables import Source, is_text, open_rows, reading, require_columns
 
 _LEADING_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
 
@@ -114,7 +113,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Files are numbered in path order; one of zero bytes has no lines and gets no number. A large
     file is read in parallel blocks, whose line counts then give each block its first line number.
     """
-    with failing_as(SourceError, f"Cannot read deliveries at {folder}"):
+    with reading(spark, folder, "deliveries"):
         text = spark.read.text(folder)
     lines = materialize(
         text.select(

@@ -33,7 +33,7 @@ def open_rows(spark: SparkSession, source: Source, table: Table) -> DataFrame:
     if isinstance(source, DataFrame):
         return source
     path = source if _is_one_table(spark, source) else table_path(source, table)
-    with failing_as(SourceError, f"Cannot read {table.name} at {path}"):
+    with reading(spark, path, table.name):
         return spark.read.parquet(path)
 
 
@@ -81,6 +81,16 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise SourceError(f"{what} lacks the columns {', '.join(absent)}.")
 
 
+@contextmanager
+def reading(spark: SparkSession, path: str, what: str) -> Iterator[None]:
+    """Turn a failure to open ``path`` into an error that says what was sought there."""
+    message = f"Cannot read {what} at {path}"
+    if not files.matches_any(spark, path):
+        raise SourceError(f"{message}: there is nothing there.")
+    with failing_as(SourceError, message):
+        yield
+
+
 @contextmanager
 def failing_as(error_type: type[CasemartError], message: str) -> Iterator[None]:
     """Restate a Spark failure in one line. The original stays attached as the cause."""

@@ -74,7 +74,7 @@ def test_numbering_equals_a_sort(spark, many_tasks, rows):
 
 
 def test_numbering_is_spread_over_tasks(spark, many_tasks):
-    numbered = number_rows(spark.range(10_000), [F.desc("id")], "number")
+    numbered = number_rows(spark.range(10_000), largest_first("id"), "number")
     assert numbered.where("id + number <> 10000").isEmpty()
     assert numbered.select(F.spark_partition_id()).distinct().count() == 8
 
@@ -82,7 +82,7 @@ def test_numbering_is_spread_over_tasks(spark, many_tasks):
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_of_each_group(spark, limit):
     rows = spark.range(4002).withColumn("team", (F.col("id") < 2).cast("int"))
-    top = top_rows(rows, [F.desc("id")], limit, within=["team"])
+    top = top_rows(rows, largest_first("id"), limit, within=["team"])
     expected = [(4002 - position, 0, position) for position in range(1, limit + 1)]
     assert_same_rows(top, [*expected, (1, 1, 1), (0, 1, 2)])
 

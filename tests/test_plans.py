@@ -63,6 +63,7 @@ def test_one_scan_without_nested_loops_python_or_forced_broadcasts(
     plan = plan_of(job)
     assert len(scans(plan, table)) == 1
     assert not re.search("CartesianProduct|NestedLoop|Python|Broadcast", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
 def test_cleaning_parses_each_date_once_and_never_shuffles(plan_of):
