@@ -18,6 +18,8 @@ from casemart.scratch import materialize
 from casemart.session import map_concurrently
 
 RIDGE_PENALTY = 0.01
+# Further digits would only show the order in which sums happened to be added up.
+DECIMALS = 3
 # Further ahead than this from a series' last level, the forecast stays flat.
 MAX_WEEKS_AHEAD = 2.5
 
@@ -58,7 +60,7 @@ def forecast(
     effect = F.col("effects")[F.pmod(-days_on, F.lit(7))]
     predicted = F.greatest(F.expm1(level + growth + effect), F.lit(0.0))
     forecasts = targets.join(latest, list(series), "left")
-    return forecasts.select(*targets.columns, predicted.alias("predicted"))
+    return forecasts.select(*targets.columns, F.round(predicted, DECIMALS).alias("predicted"))
 
 
 def _fit(weeks: DataFrame, label: str) -> Column:

@@ -2,9 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# File sizes can hide millions of tightly packed keys, so all but the smallest tables are counted.
+MAX_BROADCAST_ROWS = 1_000_000
+UNCOUNTED_BYTES = 1_000_000
 # The share of rows inspected to find hot keys. It affects only balance, never the result.
 PROBE_FRACTION = 0.01
 # A key is hot if it would fill more than this share of an average shuffle partition.
@@ -28,8 +31,11 @@ def lookup(
     keys with their ``count`` of rows can pass them as ``key_counts``, which saves a pass.
     """
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(table, keys, how)
+    size = _estimated_bytes(table)
+    if size <= _broadcast_limit(table.sparkSession):
+        if size <= UNCOUNTED_BYTES or table.count() <= MAX_BROADCAST_ROWS:
+            return rows.join(table, keys, how)
+        table = table.hint("merge")
 
     if key_counts is None:
         key_counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(*keys).count()
@@ -47,10 +53,14 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size from which the optimizer decides on a broadcast. PySpark does not expose it."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _salts_needed(key_counts: DataFrame, fingerprint: Column) -> dict[int, int]:

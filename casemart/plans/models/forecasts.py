@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.measures import sum_each, sum_or_zero
 from casemart.operators.cleaning import typed_counts
-from casemart.operators.forecasting import forecast
+from casemart.operators.forecasting import DECIMALS, forecast
 from casemart.schemas import COUNTS, PLACE
 from casemart.scratch import materialize, new_folder
 from casemart.sources.feeds import write_feed
@@ -96,7 +96,7 @@ def forecast_feed(
         .select(*day, "chance", F.explode(F.lit(list(COUNTS))).alias("measure"))
     )
     history = daily.unpivot(day, list(COUNTS), "measure", "value")
-    expected = F.round(F.col("predicted") * F.col("chance"), 3)
+    expected = F.round(F.col("predicted") * F.col("chance"), DECIMALS)
     feed = (
         forecast(history, targets, ["location_id", "measure"], star.last_day())
         .groupBy(*day)

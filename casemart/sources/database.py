@@ -2,8 +2,8 @@
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
-from contextlib import ExitStack, closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -52,15 +52,6 @@ class Database:
         options = {key: value for key, value in settings.items() if not key.startswith("table.")}
         return cls(url, options, int(connections), _under("table.", settings))
 
-    @classmethod
-    def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database, for trying a job out on one machine."""
-        if not is_single_process(spark):
-            raise ConfigurationError(
-                f"Executors cannot see an embedded database. Set {SETTINGS_PREFIX}url."
-            )
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
     def name_of(self, table: Table) -> str:
         return self.table_names.get(table.name, table.name)
 
@@ -155,6 +146,20 @@ class Database:
         return {"url": self.url, "numPartitions": str(self.connections), **self.options}
 
 
+@contextmanager
+def embedded_database(spark: SparkSession) -> Iterator[Database]:
+    """An in-memory Derby database that lasts for a ``with`` block, to try a job on one machine."""
+    if not is_single_process(spark):
+        raise ConfigurationError(f"A cluster needs a shared database. Set {SETTINGS_PREFIX}url.")
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
+    try:
+        yield Database(f"{url};create=true")
+    finally:
+        # Derby confirms that it has dropped a database by raising an error.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
 class DatabaseChange:
     """Appends to several tables of a database that show together or not at all."""
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart import files
 from casemart.errors import OutputError, SourceError
 from casemart.operators.star import Star
-from casemart.schemas import STAR_TABLES, Table
-from casemart.scratch import new_folder, temporary_scope
+from casemart.schemas import FACT_CASES, STAR_TABLES, Table
+from casemart.scratch import materialize, new_folder, temporary_scope
 from casemart.sources.database import Database, DatabaseChange
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import read_table, table_path
@@ -37,7 +37,7 @@ def open_star(spark: SparkSession, warehouse: Warehouse) -> Star:
     if isinstance(warehouse, Star):
         return warehouse
     if isinstance(warehouse, Database):
-        return Star(lambda table: warehouse.read(spark, table))
+        return Star(lambda table: _fetch(spark, warehouse, table))
     snapshot = Snapshot(spark, warehouse)
     if snapshot.version:
         return Star(snapshot.read)
@@ -114,3 +114,9 @@ def compact_warehouse(spark: SparkSession, folder: str) -> list[str]:
         change.compact(table)
     change.commit()
     return [path for table in STAR_TABLES for path in change.unused_folders(table)]
+
+
+def _fetch(spark: SparkSession, database: Database, table: Table) -> DataFrame:
+    """Dimensions are copied out once, because Spark cannot tell a database table's size."""
+    rows = database.read(spark, table)
+    return rows if table is FACT_CASES else materialize(rows)

@@ -8,6 +8,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from casemart.session import build_session, configured
+from casemart.sources.database import Database, embedded_database
 from tests import datasets
 
 settings.register_profile(
@@ -52,6 +53,12 @@ def no_broadcast(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def database(spark) -> Iterator[Database]:
+    with embedded_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture
 def folder(tmp_path) -> str:
     """A path that does not exist yet."""

@@ -4,7 +4,6 @@ import pytest
 
 from casemart.cli import main
 from casemart.schemas import CASE_FEED
-from casemart.sources.database import Database
 from casemart.sources.tables import read_table
 from casemart.streaming.dashboards import DAILY_CURVE
 from casemart.streaming.sink import Sink
@@ -22,11 +21,11 @@ def casemart(spark, capsys):
 
 
 @pytest.mark.parametrize("storage", ["folder", "database"])
-def test_a_day_of_work(spark, casemart, configure, tmp_path, storage):
+def test_a_day_of_work(casemart, configure, database, tmp_path, storage):
     feed, staging, warehouse = tmp_path / "feed.csv", tmp_path / "staging", tmp_path / "warehouse"
     feed.write_text(EXAMPLE_FEED, encoding="utf-8")
     if storage == "database":
-        configure("spark.casemart.jdbc.url", Database.embedded(spark).url)
+        configure("spark.casemart.jdbc.url", database.url)
         warehouse = "jdbc"
 
     assert "11 valid rows" in casemart("etl", feed, staging, warehouse, "--batch", "june")

@@ -7,21 +7,16 @@ import pytest
 
 from casemart.errors import ConfigurationError, DatabaseError
 from casemart.plans.loading.loader import load_staging
-from casemart.plans.publishing.relational import publish_star
+from casemart.plans.publishing.relational import database_publish, publish_star
 from casemart.plans.reports.countries import country_summary
 from casemart.schemas import DIM_LOCATION, FACT_CASES, STAGED_FEED, STAR_TABLES
-from casemart.sources.database import Database
+from casemart.sources.database import Database, embedded_database
 from casemart.sources.store import Batch
 from casemart.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import frame
 
 
-@pytest.fixture
-def database(spark) -> Database:
-    return Database.embedded(spark)
-
-
 def staged(spark, country, confirmed):
     return frame(spark, STAGED_FEED.ddl, [(date(2020, 6, 1), "", country, confirmed, 0.0, 0.0, 0)])
 
@@ -93,7 +88,14 @@ def test_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):
     assert "made-up" not in repr(database)
 
 
-def test_a_cluster_cannot_use_an_embedded_database(spark, monkeypatch):
+def test_a_cluster_cannot_use_an_embedded_database(spark, odd_dataset, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ConfigurationError):
-        Database.embedded(spark)
+        database_publish(spark, odd_dataset)
+
+
+def test_an_embedded_database_is_gone_after_its_block(spark):
+    with embedded_database(spark) as database:
+        database.create(spark, DIM_LOCATION)
+    with pytest.raises(DatabaseError, match="does not exist"):
+        database.count(spark, DIM_LOCATION)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.operators.components import connected_components
 from casemart.operators.heavy_hitters import heavy_hitters
-from casemart.operators.joins import fits_broadcast, lookup
+from casemart.operators.joins import lookup
 from casemart.operators.ranking import largest_first, number_rows, top_rows, top_with_remainder
 from casemart.operators.sessions import merge_sessions
 from tests.comparison import assert_same_rows, rows_of
@@ -37,10 +37,16 @@ def keyed_table(spark):
     return spark.range(900).select(F.col("id").alias("key"), (-F.col("id")).alias("payload"))
 
 
-def test_the_size_check_follows_the_session(configure, keyed_table):
-    assert fits_broadcast(keyed_table)
-    configure("spark.sql.autoBroadcastJoinThreshold", "1k")
-    assert not fits_broadcast(keyed_table)
+@pytest.mark.parametrize(
+    ("table_rows", "limit", "is_broadcast"),
+    [(900, "10m", True), (900, "1k", False), (200_000, "10m", True), (1_100_000, "100m", False)],
+)
+def test_a_table_is_broadcast_only_if_small_in_bytes_and_in_rows(
+    spark, configure, capsys, skewed_rows, table_rows, limit, is_broadcast
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    lookup(skewed_rows, spark.range(table_rows).toDF("key"), ["key"], "left").explain()
+    assert ("Broadcast" in capsys.readouterr().out) is is_broadcast
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
