@@ -56,7 +56,8 @@ def csv_infer_schema(spark: SparkSession, source: Source, delimiter: str = ",")
         .otherwise(COLUMN_TYPES.index("text"))
     )
     column = ["file_id", "field_no"]
-    profile = deliveries.fields().groupBy(*column).agg(
+    fields = deliveries.fields()
+    profile = fields.groupBy(*column).agg(
         F.max(needs).alias("widest"),
         F.count(value).alias("present_values"),
         F.count_if(value.isNull()).alias("missing_values"),

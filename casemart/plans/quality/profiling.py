@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import month_label
 from casemart.operators.cleaning import kept_reports
 from casemart.operators.heavy_hitters import heavy_hitters
-from casemart.operators.ranking import top_rows
+from casemart.operators.sampling import stratified_sample
 from casemart.schemas import COUNTS, PLACE
 from casemart.scratch import new_folder
 from casemart.sources.feeds import read_feed
@@ -82,13 +82,9 @@ def audit_sample(
 ) -> DataFrame:
     """``size`` random reports from each country, weighted by the rows that each stands for.
 
-    The rows with the smallest seeded hashes of their ids are drawn, so a seed gives the same
-    sample however the feed is ordered or split.
+    A seed gives the same sample however the feed is ordered or split.
     """
     columns = ["row_id", *PLACE, "full_date", "confirmed"]
     reports = kept_reports(read_feed(spark, feed, "row_id")).select(*columns)
-    lottery = [F.xxhash64(F.lit(seed), "row_id"), "row_id"]
-    drawn = top_rows(reports, lottery, size, within=["country_region"])
-    weight = F.col("count") / F.least("count", F.lit(size))
-    sizes = reports.groupBy("country_region").count()
-    return drawn.join(sizes, "country_region").select(*columns, weight.alias("weight"))
+    drawn = stratified_sample(reports, ["country_region"], "row_id", size, seed)
+    return drawn.select(*columns, "weight")

@@ -47,7 +47,8 @@ def reconcile_by_country_date(
         f"{count}_difference": F.sum(F.when(staged, F.col(count)).otherwise(-F.col(count)))
         for count in COUNTS
     }
-    compared = _both_sides(spark, warehouse, staging).groupBy("country_region", "full_date").agg(
+    sides = _both_sides(spark, warehouse, staging)
+    compared = sides.groupBy("country_region", "full_date").agg(
         F.count_if(staged).alias("source_rows"),
         F.count_if(~staged).alias("warehouse_rows"),
         *[difference.alias(name) for name, difference in differences.items()],

@@ -8,7 +8,7 @@ from casemart.functions.measures import fatality_rate, percent, sum_counts, sum_
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import largest_first, number_rows, top_with_remainder
 from casemart.plans.reports.charts import OTHERS, PIE_SLICES, RANKING_LENGTH
-from casemart.schemas import PLACE, TOTALS
+from casemart.schemas import TOTALS
 from casemart.scratch import materialize
 from casemart.sources.warehouse import Warehouse, open_star
 
@@ -17,11 +17,9 @@ def calendar_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each country's totals and reporting locations by month, quarter, year and for all time."""
     star = open_star(spark, warehouse)
     month = F.col("month_start")
-    periods = F.create_map(
-        *(F.lit("month"), month_label(month)),
-        *(F.lit("quarter"), quarter_label(month)),
-        *(F.lit("year"), year_label(month)),
-        *(F.lit("all"), F.lit("all")),
+    periods = F.map_from_arrays(
+        F.lit(["month", "quarter", "year", "all"]),
+        F.array(month_label(month), quarter_label(month), year_label(month), F.lit("all")),
     )
     # Facts shrink to one row per location and month before they are fanned out to four grains.
     return (
@@ -38,25 +36,26 @@ def calendar_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
 
 def location_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Totals by province, country and world, with each one's share of the cases a level above."""
+    grain_name = (
+        F.when(F.grouping("country_region") == 1, "world")
+        .when(F.grouping("province_state") == 1, "country")
+        .otherwise("province")
+    )
     levels = materialize(
         open_star(spark, warehouse)
         .location_totals()
         .rollup("country_region", "province_state")
-        .agg(F.grouping_id().alias("level"), *sum_each(*TOTALS))
-    )
-    grain = F.when(F.col("level") == 0, "province").when(F.col("level") == 1, "country")
-    countries = levels.where(F.col("level") == 1).select(
-        "country_region", F.col("total_confirmed").alias("country_confirmed")
-    )
-    world_confirmed = levels.where(F.col("level") > 1).agg(F.max("total_confirmed")).scalar()
-    parent = F.when(F.col("level") == 0, F.col("country_confirmed")).when(
-        F.col("level") == 1, world_confirmed
+        .agg(grain_name.alias("grain"), *sum_each(*TOTALS))
     )
-    return lookup(levels, countries, ["country_region"], "left").select(
-        grain.otherwise("world").alias("grain"),
-        *reversed(PLACE),
-        *TOTALS,
-        percent(F.col("total_confirmed"), parent).alias("share_pct"),
+
+    grain, confirmed = F.col("grain"), F.col("total_confirmed")
+    countries = levels.where(grain == "country").select("country_region", confirmed.alias("whole"))
+    world = levels.where(grain == "world").agg(F.max(confirmed)).scalar()
+    parent = F.when(grain == "province", F.col("whole")).when(grain == "country", world)
+    return (
+        lookup(levels, countries, ["country_region"], "left")
+        .withColumn("share_pct", percent(confirmed, parent))
+        .select("grain", "country_region", "province_state", *TOTALS, "share_pct")
     )
 
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import pytest
@@ -14,6 +14,7 @@ from casemart.operators.components import connected_components
 from casemart.operators.heavy_hitters import heavy_hitters
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import largest_first, number_rows, top_rows, top_with_remainder
+from casemart.operators.sampling import lottery_ticket, stratified_sample
 from casemart.operators.sessions import merge_sessions
 from tests.comparison import assert_same_rows, rows_of
 from tests.datasets import frame
@@ -112,6 +113,20 @@ def test_a_real_row_is_not_mixed_up_with_the_remainder(spark):
     assert_same_rows(pie, [(1, "rest", 3.0, 75.0), (2, "a", 1.0, 25.0), (6, "rest", 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("size", [1, 40, 5000])
+def test_a_sample_is_the_lowest_tickets_of_each_stratum(spark, size):
+    rows = spark.range(3000).withColumn("stratum", F.floor(F.log1p("id")))
+    strata = defaultdict(list)
+    for row_id, stratum in rows_of(rows.orderBy(lottery_ticket("id", seed=7))):
+        strata[stratum].append(row_id)
+    expected = [
+        (row_id, stratum, len(ids) / len(ids[:size]))
+        for stratum, ids in strata.items()
+        for row_id in ids[:size]
+    ]
+    assert_same_rows(stratified_sample(rows, ["stratum"], "id", size, seed=7), expected)
+
+
 def test_heavy_hitters_are_found_with_exact_counts(spark):
     counts = {"flood": 7000, "edge": 200, "under": 199, **{f"rare{n}": 1 for n in range(12_601)}}
     rows = frame(spark, "key string", [(key,) for key in Counter(counts).elements()])
