@@ -29,6 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def matches_any(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob ``pattern``."""
     file_system, location = _resolve(spark, pattern)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart.errors import StatementError
 from casemart.plans.reports.countries import HOME_COUNTRY
 from casemart.schemas import STAR_TABLES
+from casemart.sources.database import Database
 from casemart.sources.warehouse import Warehouse, open_star
 
 # Facts are summed before they meet the locations, so a hot location cannot skew that join.
@@ -34,14 +35,21 @@ def run_sql(
     warehouse: Warehouse,
     statement: str,
     values: Mapping[str, object] | None = None,
+    aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run one query over ``dim_location``, ``dim_date`` and ``fact_cases``.
 
     ``values`` are bound to the statement's ``:name`` markers, so they are only ever data. The table
     names exist for this statement alone, and a statement that is not a query is refused.
+
+    ``aliases`` gives a table a second name, so that statements written for another schema run as
+    they are. For a database, these default to its own names.
     """
     star = open_star(spark, warehouse)
     tables = {table.name: star.read(table) for table in STAR_TABLES}
+    if aliases is None and isinstance(warehouse, Database):
+        aliases = warehouse.table_names
+    tables |= {alias: tables[name] for name, alias in (aliases or {}).items()}
     definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
     query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     try:

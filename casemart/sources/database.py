@@ -102,14 +102,23 @@ class Database:
         spark, name = rows.sparkSession, self.name_of(table)
         self.require_empty(spark, table)
         expected = rows.count()
-        for attempt in range(FILL_ATTEMPTS):
-            with failing_as(DatabaseError, f"Cannot write {name} to the database"):
-                self._write(table, rows, "overwrite" if attempt else "append")
-            stored = self.count(spark, table)
+        for _ in range(FILL_ATTEMPTS):
+            stored = None
+            try:
+                with failing_as(DatabaseError, f"Cannot write {name} to the database"):
+                    self._write(table, rows, "append")
+                stored = self.count(spark, table)
+            finally:
+                if stored != expected:
+                    self.undo_fill(spark, table)
             if stored == expected:
                 return
-            log.warning("%s holds %d rows instead of %d.", name, stored, expected)
-        raise DatabaseError(f"{name} still has a wrong number of rows after refilling it.")
+            log.warning("%s got %d rows instead of %d.", name, stored, expected)
+        raise DatabaseError(f"{name} got a wrong number of rows {FILL_ATTEMPTS} times over.")
+
+    def undo_fill(self, spark: SparkSession, table: Table) -> None:
+        """Take the rows out of a table again that was empty before this job filled it."""
+        self.execute(spark, [f"DELETE FROM {self.name_of(table)}"])
 
     def execute(self, spark: SparkSession, statements: Sequence[str]) -> None:
         """Run the statements as one transaction."""
@@ -130,9 +139,7 @@ class Database:
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.selectExpr(*table.casts).write.format("jdbc").options(**self._options())
-        writer.mode(mode).save(
-            dbtable=self.name_of(table), batchsize=ROWS_PER_STATEMENT, truncate=True
-        )
+        writer.mode(mode).save(dbtable=self.name_of(table), batchsize=ROWS_PER_STATEMENT)
 
     def _one_row(self, spark: SparkSession, table: Table, aggregates: str) -> Row:
         query = f"SELECT {aggregates} FROM {self.name_of(table)}"

@@ -26,6 +26,9 @@ from casemart.schemas import Table
 from casemart.scratch import write_by_label
 from casemart.sources.tables import no_rows
 
+# Accumulated batches are folded into their table once they reach this share of its size.
+REWRITE_AT_SHARE = 0.1
+
 
 class Batch(NamedTuple):
     """Names a batch so that it is applied once. A source numbers its batches in rising order."""
@@ -132,6 +135,21 @@ class Change(Snapshot):
         ]
         self._replace(table, stale, transform(self._scan(table, stale)))
 
+    def accumulate(
+        self, table: Table, incoming: DataFrame, reduce: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Upsert into a table of which every batch touches a little, everywhere.
+
+        ``reduce`` leaves one row per key, and must give the same result when applied in stages. The
+        table is rewritten only once enough has come in, so the cost follows the batches' size.
+        Until then they lie beside it, and readers have to apply ``reduce`` too.
+        """
+        self.append(table, reduce(incoming))
+        paths = map(self.locate, self.segments(table))
+        base, *recent = [files.size_in_bytes(self.spark, path) for path in paths]
+        if sum(recent) > REWRITE_AT_SHARE * base:
+            self.overwrite(table, reduce(self.read(table)))
+
     def compact(self, table: Table, max_pieces: int = 1) -> None:
         """Repack the table's appends into evenly sized files, if there are over ``max_pieces``."""
         loose = [part for part in self.segments(table) if not (part.partition or part.borrowed)]

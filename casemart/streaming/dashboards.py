@@ -73,14 +73,17 @@ def start_sliding_weeks(feed: DataFrame, sink: Sink) -> StreamingQuery:
 def start_latest_totals(cumulative_feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each location's newest running totals, which no late issue of an older day displaces."""
 
-    def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return newest_issue(stored.unionByName(incoming), PLACE)
-
     def upsert(change: Change, issues: DataFrame) -> None:
-        change.merge(LATEST_TOTALS, issues, keep_newest)
+        change.accumulate(LATEST_TOTALS, issues, _newest_per_location)
 
     return sink.start(LATEST_TOTALS.name, dated_issues(cumulative_feed), upsert)
 
 
 def read_latest_totals(spark: SparkSession, sink: Sink) -> DataFrame:
-    return sink.read(spark, LATEST_TOTALS).select(*PLACE, "report_date", "row_id", *COUNTS)
+    """One row per location, with the day, id and counts of its newest issue."""
+    latest = _newest_per_location(sink.read(spark, LATEST_TOTALS))
+    return latest.select(*PLACE, "report_date", "row_id", *COUNTS)
+
+
+def _newest_per_location(issues: DataFrame) -> DataFrame:
+    return newest_issue(issues, PLACE)

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from casemart.operators.star import Star
+from casemart.schemas import STAR_TABLES
 from tests.comparison import INPUT_TABLES
 
 ARROW_TYPES = {
@@ -130,6 +132,12 @@ def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(ddl, rows), ddl)
 
 
+def star_of(spark: SparkSession, locations: list, days: list[date], facts: list) -> Star:
+    """A star whose date keys are the positions of its days, from 0."""
+    tables = [locations, [date_member(key, day) for key, day in enumerate(days)], facts]
+    return Star.of(*[frame(spark, table.ddl, rows) for table, rows in zip(STAR_TABLES, tables)])
+
+
 def write(folder: Path, **tables: list[tuple]) -> str:
     """Write a dataset folder. The tables that are not given are empty."""
     for table in INPUT_TABLES:

@@ -8,6 +8,7 @@ import pytest
 from casemart.errors import ConfigurationError, DatabaseError
 from casemart.plans.loading.loader import load_staging
 from casemart.plans.publishing.relational import database_publish, publish_star
+from casemart.plans.reports.adhoc import run_sql
 from casemart.plans.reports.countries import country_summary
 from casemart.schemas import DIM_LOCATION, FACT_CASES, STAGED_FEED, STAR_TABLES
 from casemart.sources.database import Database, embedded_database
@@ -40,10 +41,11 @@ def test_an_unreachable_database_is_a_clear_error(spark, odd_dataset):
 def test_rows_that_a_retried_task_inserted_twice_are_put_right(
     spark, odd_dataset, database, monkeypatch
 ):
-    write = Database._write
+    write, extra_rows = Database._write, iter([3, 1, 0])
 
     def write_some_twice(self, table, rows, mode):
-        write(self, table, rows.union(rows.limit(3)) if mode == "append" else rows, mode)
+        repeated = rows.limit(next(extra_rows) if mode == "append" else 0)
+        write(self, table, rows.union(repeated), mode)
 
     monkeypatch.setattr(Database, "_write", write_some_twice)
     locations = open_star(spark, odd_dataset).locations
@@ -51,6 +53,14 @@ def test_rows_that_a_retried_task_inserted_twice_are_put_right(
     assert_same_rows(database.read(spark, DIM_LOCATION), rows_of(locations))
 
 
+def test_a_failed_publication_leaves_the_tables_empty(spark, odd_dataset, database):
+    database.create(spark, FACT_CASES)
+    database.execute(spark, ['ALTER TABLE fact_cases ADD CHECK ("confirmed" >= 0)'])
+    with pytest.raises(DatabaseError, match="Cannot write fact_cases"):
+        publish_star(spark, odd_dataset, database)
+    assert [database.count(spark, table) for table in STAR_TABLES] == [0, 0, 0]
+
+
 def test_a_named_batch_is_loaded_once(spark, database):
     assert load_staging(spark, staged(spark, "Alpha", 1.0), database, Batch("monday"))
     assert not load_staging(spark, staged(spark, "Alpha", 1.0), database, Batch("monday"))
@@ -74,6 +84,7 @@ def test_an_existing_table_is_loaded_entirely_or_not_at_all(spark, database):
     star = open_star(spark, database)
     assert rows_of(star.locations) == [(1, "", "Alpha")]
     assert rows_of(star.facts) == [(1, 1, 5, 0, 0, 0)]
+    assert rows_of(run_sql(spark, database, "SELECT sum(confirmed) FROM daily_cases")) == [(5,)]
 
 
 def test_settings_come_from_the_session_and_stay_out_of_logs(spark, configure):

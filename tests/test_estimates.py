@@ -14,11 +14,11 @@ from casemart.operators.star import Star
 from casemart.plans.loading.loader import run_etl
 from casemart.plans.models import forecasts, shapes, surges
 from casemart.plans.quality import profiling
-from casemart.schemas import COUNTS, STAR_TABLES
+from casemart.schemas import COUNTS
 from casemart.sources.feeds import read_feed
 from casemart.sources.warehouse import copy_warehouse, open_star
 from tests.comparison import assert_same_rows, query, rows_of
-from tests.datasets import date_member, frame
+from tests.datasets import star_of
 
 WEEK = timedelta(7)
 
@@ -204,10 +204,7 @@ def test_the_forecast_feed_follows_each_reporting_habit(spark):
     locations = [(1, "Daily", "Alpha"), (2, "Weekly", "Alpha"), (3, "Stopped", "")]
     habits = {1: range(84), 2: range(0, 84, 7), 3: range(40)}
     facts = [(key, day, 700.0, 7.0, 70.0, 0) for key, span in habits.items() for day in span]
-    tables = [locations, list(itertools.starmap(date_member, enumerate(days))), facts]
-    star = Star.of(*[frame(spark, table.ddl, rows) for table, rows in zip(STAR_TABLES, tables)])
-
-    feed = forecasts.forecast_feed(spark, star)
+    feed = forecasts.forecast_feed(spark, star_of(spark, locations, days, facts))
     assert_same_rows(
         feed.groupBy("province_state", "country_region").sum(*COUNTS),
         [

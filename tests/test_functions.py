@@ -34,6 +34,19 @@ def test_anything_else_is_no_date(spark):
     assert set(evaluate(spark, dates.parse_date, texts)) == {None}
 
 
+def test_exactly_the_days_of_the_calendar_are_valid(spark):
+    def day_or_none(*parts):
+        try:
+            return date(*parts)
+        except ValueError:
+            return None
+
+    days = list(itertools.product([0, 1, 1582, 1900, 2000, 2023, 2024, 9999], range(14), range(33)))
+    for form in ("{1}/{2}/{0:04}", "{1:02}/{2:02}/{0:04}", "{0:04}-{1:02}-{2:02} 00:00:00"):
+        parsed = evaluate(spark, dates.parse_date, [form.format(*parts) for parts in days])
+        assert parsed == [day_or_none(*parts) for parts in days]
+
+
 def test_extra_date_formats_are_tried_after_the_standard_ones(spark):
     def parse(text):
         return dates.parse_date(text, ["d/M/yyyy", "d.M.yy"])

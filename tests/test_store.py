@@ -83,6 +83,19 @@ def test_a_merge_reaches_rows_that_were_appended_after_an_earlier_one(spark, roo
     assert_same_rows(change.read(SUMS), [(1, 1), (2, 2), (11, 2), (12, 2)])
 
 
+def test_small_batches_accumulate_until_a_rewrite_pays(spark, root, rows):
+    def add(table):
+        return table.groupBy("key").sum("amount").toDF("key", "amount")
+
+    change, many = Change(spark, root), rows(*[(key, 1) for key in range(20_000)])
+    segment_counts = []
+    for batch in (many, rows((7, 1)), many):
+        change.accumulate(NOTES, batch, add)
+        segment_counts.append(len(change.segments(NOTES)))
+    assert segment_counts == [1, 2, 1]
+    assert rows_of(change.read(NOTES).where("amount <> 2")) == [(7, 3)]
+
+
 @pytest.mark.parametrize("table", [SUMS, NOTES], ids=lambda table: table.name)
 def test_compaction_keeps_the_rows_in_fewer_files(spark, root, rows, table):
     change = Change(spark, root)
