@@ -158,6 +158,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """An in-memory Derby database that lasts for a ``with`` block, to try a job on one machine."""
     if not is_single_process(spark):
         raise ConfigurationError(f"A cluster needs a shared database. Set {SETTINGS_PREFIX}url.")
+    # Derby would otherwise leave a log file in the working directory.
+    properties = spark._jvm.java.lang.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:
         yield Database(f"{url};create=true")

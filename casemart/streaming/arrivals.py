@@ -15,7 +15,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
+    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = BYTES_PER_BATCH
 ) -> DataFrame:
     """Parquet files with the table's declared schema."""
     return _reader(spark, bytes_per_batch).schema(table.ddl).parquet(folder)
@@ -25,7 +25,7 @@ def read_csv_arrivals(
     spark: SparkSession,
     folder: str,
     header: Sequence[str] = tuple(FEED_HEADERS.values()),
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Raw feed files in CSV with the declared ``header``; one with another stops the stream.
 
@@ -38,5 +38,7 @@ def read_csv_arrivals(
     return read_feed(spark, rows, "received_at")
 
 
-def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+def _reader(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
+    if bytes_per_batch is None:
+        return spark.readStream
     return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)

@@ -71,8 +71,9 @@ def start_threshold_alerts(
 ) -> StreamingQuery:
     """Append one alert per location, for the first day that closes with it above ``threshold``.
 
-    Files must arrive in the order of ``received_at``. A day closes when a later one is seen, so a
-    mistake that is corrected the same day raises no alert; :func:`close_last_day` closes the last.
+    A day closes when a later one is seen, so a mistake that is corrected the same day raises no
+    alert; :func:`close_last_day` closes the last. Files should therefore arrive in the order of
+    ``received_at``. A row that does not still counts, but its location's alert may be misdated.
     """
 
     def update(change: Change, reports: DataFrame) -> None:
