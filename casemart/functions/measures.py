@@ -49,9 +49,9 @@ def within_tolerance(difference: Column, tolerance: float) -> Column:
     return F.abs(difference) < tolerance
 
 
-def median(values: Column) -> Column:
-    """The median of an array without nulls; the mean of the middle two if its size is even."""
-    ordered, size = F.sort_array(values), F.array_size(values)
+def median_of_sorted(ordered: str) -> Column:
+    """The median of a sorted array without nulls: its middle, or the mean of its middle two."""
+    size = F.array_size(ordered)
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 

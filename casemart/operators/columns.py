@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression that will also be filtered on.
+    """``withColumn`` for a costly expression that is then filtered on or used in a lambda.
 
-    Spark pushes a filter below a projection by copying the expression into it, which would parse
-    every row twice. Filters do not pass a generator, so the value is produced by one.
+    Spark would copy the expression into the filter or the lambda, and so compute it again for every
+    row or element. It never looks through a generator, so the value is produced by one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

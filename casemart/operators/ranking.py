@@ -47,17 +47,21 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     return number_rows(rows, order, name).select(F.col(name).cast("int"), *rows.columns)
 
 
+def enumerate_few(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+    """:func:`with_position`, lazily and in one task, for rows bounded by a limit or calendar."""
+    entry = F.struct(F.struct(*order), F.struct(*rows.columns).alias("row"))
+    gathered = rows.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    listed = gathered.select(F.posexplode("entries.row").alias("index", "row"))
+    return listed.select((F.col("index") + 1).alias(name), "row.*")
+
+
 def top_rows(rows: DataFrame, order: Order, limit: int, within: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows, overall or of each group, with their ``position`` from 1.
 
     Every task keeps only its own first rows before anything is shuffled.
     """
     if not within:
-        entry = F.struct(F.struct(*order), F.struct(*rows.columns).alias("row"))
-        in_order = F.sort_array(F.collect_list(entry)).alias("entries")
-        first = rows.orderBy(*order).limit(limit).agg(in_order)
-        listed = first.select(F.posexplode("entries.row").alias("index", "row"))
-        return listed.select("row.*", (F.col("index") + 1).alias("position"))
+        return enumerate_few(rows.orderBy(*order).limit(limit), order)
 
     if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark does not trim groups to so long a list before the shuffle, so trim them in pieces.

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casemart.functions.measures import median
+from casemart.functions.measures import median_of_sorted
 
 # The weekly changes that describe a week's past, and the largest that is taken at face value.
 LOOKBACK_WEEKS = 3
@@ -54,13 +54,13 @@ def describe_weeks(days: DataFrame, series: Sequence[str], origin: Column) -> Da
         for each in (F.col("logs")[back] - F.col("mean_log") for back in range(7))
     ]
     levels = [in_week("level", -back, series) for back in range(LOOKBACK_WEEKS + 1)]
-    changes = [newer - older for newer, older in pairwise([median(F.col("closing")), *levels])]
+    changes = [newer - older for newer, older in pairwise([median_of_sorted("closing"), *levels])]
     return (
         weeks.withColumn("effects", F.array(*effects))
         .withColumn("adjusted", F.zip_with("logs", "effects", lambda log, effect: log - effect))
-        .withColumn("reported", F.array_compact("adjusted"))
-        .withColumn("closing", F.array_compact(F.slice("adjusted", 1, CLOSING_DAYS)))
-        .withColumn("level", median(F.col("reported")))
+        .withColumn("reported", F.sort_array(F.array_compact("adjusted")))
+        .withColumn("closing", F.sort_array(F.array_compact(F.slice("adjusted", 1, CLOSING_DAYS))))
+        .withColumn("level", median_of_sorted("reported"))
         .withColumn("changes", F.array(*map(bounded_change, changes)))
         .select(*series, "last_day", "day_number", "total", "effects", "level", "changes")
     )

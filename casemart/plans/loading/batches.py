@@ -16,6 +16,7 @@ from casemart.operators.star import Star
 from casemart.plans.loading.loader import load_reports
 from casemart.schemas import REPORT
 from casemart.scratch import new_folder, split
+from casemart.session import map_concurrently
 from casemart.sources.feeds import read_feed
 from casemart.sources.store import Batch, Snapshot
 from casemart.sources.tables import Source
@@ -29,10 +30,13 @@ def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Bat
     for source, last_row_id in begin(rows.sparkSession, target).batches().items():
         if source.startswith(prefix):
             rows = rows.where((month != source[len(prefix) :]) | (F.col("row_id") > last_row_id))
-    return {
-        Batch(prefix + label, batch.agg(F.max("row_id")).first()[0]): batch
-        for label, batch in split(rows, month).items()
-    }
+    months = split(rows, month)
+
+    def name(label: str) -> Batch:
+        return Batch(prefix + label, months[label].agg(F.max("row_id")).first()[0])
+
+    names = map_concurrently(rows.sparkSession, name, months)
+    return dict(zip(names, months.values(), strict=True))
 
 
 def received_reports(spark: SparkSession, feed: Source) -> DataFrame:

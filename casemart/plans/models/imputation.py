@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.operators.columns import with_column_once
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import with_position
 from casemart.scratch import materialize
@@ -59,14 +60,15 @@ def _fit_sizes(locations: DataFrame, curves: DataFrame) -> DataFrame:
 
 def _fit_curves(sized: DataFrame) -> DataFrame:
     """Each country's ``curve`` as an array indexed by day, null where nobody in it reported."""
-    factors = F.map_from_entries(F.collect_list(F.struct("day", "factor")))
+    entries = F.collect_list(F.struct("day", "factor"))
     curve = F.transform(F.sequence(F.lit(1), "last_day"), lambda day: F.col("factors")[day])
     return materialize(
         sized.select("country_region", "size", F.inline("cells"))
         .groupBy("country_region", "day")
         .agg(_ratio(F.sum("cases"), F.sum("size")).alias("factor"))
         .groupBy("country_region")
-        .agg(factors.alias("factors"), F.max("day").alias("last_day"))
+        .agg(entries.alias("entries"), F.max("day").alias("last_day"))
+        .transform(with_column_once, "factors", F.map_from_entries("entries"))
         .select("country_region", curve.alias("curve"))
     )
 

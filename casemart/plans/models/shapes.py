@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import week_start
 from casemart.functions.segmentation import run_boundaries
+from casemart.operators.columns import with_column_once
 from casemart.scratch import materialize, new_folder
 from casemart.sources.warehouse import Warehouse, open_star
 
@@ -41,8 +42,7 @@ def epidemic_phases(spark: SparkSession, warehouse: Warehouse, phases: int = 4)
     return (
         open_star(spark, warehouse)
         .weekly_confirmed()
-        .groupBy("location_id")
-        .agg(F.min("week_start").alias("origin"), F.max("week_start").alias("latest"), _by_week())
+        .transform(_curves)
         .withColumn("series", F.transform(offsets, lambda offset: _cases_in(monday(offset))))
         .withColumn("boundaries", run_boundaries(F.col("series"), phases))
         .withColumn("runs", F.transform(F.slice("boundaries", 2, phases), describe))
@@ -71,8 +71,7 @@ def curve_clusters(
     shapes = materialize(
         star.weekly_confirmed()
         .where(F.col("confirmed") > 0)
-        .groupBy("location_id")
-        .agg(F.sum("confirmed").alias("total_confirmed"), _by_week())
+        .transform(_curves)
         .where(total >= min_cases)
         .withColumn("weeks", all_weeks)
         .withColumn("shape", F.transform("weeks", lambda week: _cases_in(week) / total))
@@ -96,8 +95,15 @@ def curve_clusters(
     return assigned.select("location_id", "total_confirmed", "cluster_no")
 
 
-def _by_week() -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("week_start", "confirmed"))).alias("by_week")
+def _curves(weeks: DataFrame) -> DataFrame:
+    """One row per location, with its span, its total and a map of its cases ``by_week``."""
+    curves = weeks.groupBy("location_id").agg(
+        F.min("week_start").alias("origin"),
+        F.max("week_start").alias("latest"),
+        F.sum("confirmed").alias("total_confirmed"),
+        F.collect_list(F.struct("week_start", "confirmed")).alias("entries"),
+    )
+    return with_column_once(curves, "by_week", F.map_from_entries("entries")).drop("entries")
 
 
 def _cases_in(week: Column) -> Column:

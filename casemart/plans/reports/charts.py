@@ -24,8 +24,7 @@ def has_enough_cases(threshold: float = CASE_THRESHOLD) -> Column:
 def rank_countries(countries: DataFrame, value: str, limit: int = RANKING_LENGTH) -> DataFrame:
     """``position``, ``country_region`` and ``value`` of the countries where that is largest."""
     values = countries.select("country_region", value)
-    leaders = top_rows(values, largest_first(value, "country_region"), limit)
-    return leaders.select("position", *values.columns)
+    return top_rows(values, largest_first(value, "country_region"), limit)
 
 
 def rank_fatality(

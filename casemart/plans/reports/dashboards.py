@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.measures import sum_each
-from casemart.operators.ranking import with_position
+from casemart.operators.ranking import enumerate_few
 from casemart.operators.star import Star
 from casemart.plans.reports.charts import deaths_pie, rank_countries, rank_fatality
 from casemart.plans.reports.countries import HOME_COUNTRY, country_list, summarise_country
@@ -92,7 +92,7 @@ def stack_charts(charts: Mapping[str, DataFrame], name_column: str) -> DataFrame
 
 
 def _daily_curve(star: Star) -> DataFrame:
-    return with_position(star.date_totals().select("full_date", "total_confirmed"), ["full_date"])
+    return enumerate_few(star.date_totals().select("full_date", "total_confirmed"), ["full_date"])
 
 
 def _indicators(row: DataFrame, figures: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casemart.functions.measures import median, percent
+from casemart.functions.measures import median_of_sorted, percent
 from casemart.operators.columns import with_column_once
 from casemart.operators.ranking import largest_first, top_rows
 from casemart.plans.reports.charts import CASE_THRESHOLD, RANKING_LENGTH
@@ -100,9 +100,10 @@ def count_outliers(
         .daily_confirmed()
         .withColumn("values", F.collect_list("confirmed").over(around))
         .where(F.array_size("values") >= min_values)
-        .transform(with_column_once, "local_median", median(F.col("values")))
-        .transform(with_column_once, "distances", distances)
-        .transform(with_column_once, "local_mad", median(F.col("distances")))
+        .withColumn("values", F.sort_array("values"))
+        .transform(with_column_once, "local_median", median_of_sorted("values"))
+        .transform(with_column_once, "distances", F.sort_array(distances))
+        .withColumn("local_mad", median_of_sorted("distances"))
         .where(F.abs(F.col("confirmed") - centre) > limit)
         .select("location_id", "full_date", "confirmed", "local_median", "local_mad")
     )

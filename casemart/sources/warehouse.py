@@ -15,6 +15,7 @@ from casemart.errors import OutputError, SourceError
 from casemart.operators.star import Star
 from casemart.schemas import FACT_CASES, STAR_TABLES, Table
 from casemart.scratch import materialize, new_folder, temporary_scope
+from casemart.session import map_concurrently
 from casemart.sources.database import Database, DatabaseChange
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import read_table, table_path
@@ -91,10 +92,10 @@ def copy_warehouse(
     Stored files never change, so the copy borrows them instead of duplicating them and takes no
     time at any size. It needs the files of ``source`` for as long as it refers to them.
     """
-    readable = open_star(spark, source)
+    # Opening the tables checks that they are there and have their columns.
+    map_concurrently(spark, open_star(spark, source).read, tables)
     original, copy = begin(spark, source), Change(spark, new_warehouse(spark, target))
     for table in tables:
-        readable.read(table)
         for segment in original.segments(table):
             copy.borrow(table, original.locate(segment), segment.partition)
     copy.commit()
