@@ -116,6 +116,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a store current from the files that arrive in a folder."""
     table, start = STREAMS[options.stream]
+    if options.csv and table is not CASE_FEED:
+        raise CasemartError(f"{options.stream} reads {table.name} files, which must be Parquet.")
     if options.csv:
         arrivals = read_csv_arrivals(spark, options.arrivals)
     else:
@@ -130,10 +132,13 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run any batch job by name."""
-    jobs = catalog.jobs()
-    if options.job not in jobs:
+    job, values = catalog.jobs().get(options.job), _values(options)
+    if job is None:
         raise CasemartError(f"There is no job {options.job}. 'casemart jobs' lists them.")
-    return jobs[options.job](spark, options.source, **_values(options))
+    _, _, *parameters = inspect.signature(job).parameters
+    if not values.keys() <= set(parameters):
+        raise CasemartError(f"The parameters of {options.job} are: {', '.join(parameters)}.")
+    return job(spark, options.source, **values)
 
 
 def _parser() -> argparse.ArgumentParser:

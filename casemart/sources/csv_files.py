@@ -1,9 +1,10 @@
 """Headed CSV files in the common dialect: quotes are doubled, and padding is data."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casemart.errors import SourceError
@@ -33,20 +34,26 @@ def read_csv(
         lines = spark.read.text(path, lineSep="\n")
         if multi_line is None:
             multi_line = _has_unclosed_quote(lines)
-        reader = spark.read.options(
-            **DIALECT,
-            sep=delimiter,
-            multiLine=multi_line,
-            columnPruning=False,
-            columnNameOfCorruptRecord=_UNEVEN,
-        )
+        reader = spark.read.options(**DIALECT, sep=delimiter, multiLine=multi_line)
         if multi_line and any(line.value.endswith("\r") for line in lines.head(1)):
             # Left to detect this line end, Spark would also rewrite it inside quoted fields.
             reader = reader.option("lineSep", "\r\n")
         header = reader.csv(path).columns
     if not header:
         raise SourceError(f"The CSV at {path} has no header.")
-    rows = reader.csv(path, text_schema([*header, _UNEVEN]), enforceSchema=False)
+    return read_records(reader, path, header, delimiter)
+
+
+def read_records(
+    reader: DataFrameReader | DataStreamReader,
+    path: str,
+    header: Sequence[str],
+    delimiter: str = ",",
+) -> DataFrame:
+    """The records of files with a known header, as text. Another header or a long record fails."""
+    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _UNEVEN}
+    reader = reader.options(**DIALECT, **checks, sep=delimiter)
+    rows = reader.schema(_text_schema([*header, _UNEVEN])).csv(path)
 
     record = F.col(_UNEVEN)
     too_long = F.array_size(split_fields(record, delimiter)) > len(header)
@@ -65,10 +72,10 @@ def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(folder)
-    return rows.sparkSession.read.csv(folder, text_schema(rows.columns), **DIALECT, multiLine=True)
+    return rows.sparkSession.read.csv(folder, _text_schema(rows.columns), **DIALECT, multiLine=True)
 
 
-def text_schema(names: Iterable[str]) -> StructType:
+def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from casemart.schemas import Table
-from casemart.sources.csv_files import DIALECT, text_schema
+from casemart.sources.csv_files import read_records
 from casemart.sources.feeds import FEED_HEADERS, read_feed
 
 # A backlog is worked off in batches of about this size, so a stop never costs more than one.
@@ -27,12 +27,11 @@ def read_csv_arrivals(
     header: Sequence[str] = tuple(FEED_HEADERS.values()),
     bytes_per_batch: int | None = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Raw feed files in CSV with the declared ``header``; one with another stops the stream.
+    """Raw feed files in CSV with the declared ``header``. A file that breaks it stops the stream.
 
     Unless the files say when each row was received, that is when its file was last modified.
     """
-    reader = _reader(spark, bytes_per_batch).options(**DIALECT, multiLine=True, enforceSchema=False)
-    rows = reader.schema(text_schema(header)).csv(folder)
+    rows = read_records(_reader(spark, bytes_per_batch).option("multiLine", True), folder, header)
     if "received_at" not in header:
         rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
     return read_feed(spark, rows, "received_at")

@@ -61,3 +61,5 @@ def test_mistakes_end_in_one_line_and_a_failing_status(casemart, tmp_path):
     assert "Cannot read fact_cases" in casemart("dashboard", tmp_path, status=1)
     assert "spark.casemart.jdbc.url" in casemart("dashboard", "jdbc", status=1)
     assert "no job" in casemart("run", "nonsense", tmp_path, status=1)
+    assert "are: limit" in casemart("run", "weekly_hotspots", tmp_path, "--set", "n=3", status=1)
+    assert "Parquet" in casemart("stream", "latest_totals", tmp_path, tmp_path, "--csv", status=1)

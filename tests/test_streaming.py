@@ -101,6 +101,19 @@ def test_a_backlog_of_csv_files_is_loaded_in_batches_and_repacked(
     assert_same_rows(open_star(spark, sink.root).flat_facts().select(*REPORT), expected)
 
 
+# These files are damaged on purpose.
+@pytest.mark.parametrize(
+    "text", [f"{HEADER}\n6/1/2020,North,Alpha,1,204,0,0\n", f"{HEADER.replace('Deaths', 'Dead')}\n"]
+)
+def test_a_csv_file_that_breaks_the_layout_stops_the_stream(spark, sink, tmp_path, text):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/feed.csv").write_text(text)
+    job = loading.start_star_load(read_csv_arrivals(spark, f"{tmp_path}/landing"), sink)
+    with pytest.raises(StreamingQueryException):
+        job.awaitTermination()
+    assert Snapshot(spark, sink.root).version == 0
+
+
 def test_a_running_job_picks_up_new_files(spark, tmp_path):
     sink, landing = Sink(f"{tmp_path}/store", interval="100 milliseconds"), f"{tmp_path}/landing"
     Path(landing).mkdir()
