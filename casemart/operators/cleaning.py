@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.functions.dates import parse_date
+from casemart.functions.dates import calendar_day, parse_date
 from casemart.functions.values import (
     MISSING_MARKERS,
     named,
@@ -66,6 +66,8 @@ def drop_sentinel_dates(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -
 
 def with_parsed_date(raw: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Add ``full_date``, which is null where ``observation_date`` is not a valid date."""
+    if dict(raw.dtypes)["observation_date"] in ("date", "timestamp", "timestamp_ntz"):
+        return raw.withColumn("full_date", calendar_day("observation_date"))
     return with_column_once(raw, "full_date", parse_date(_date_text(), rules.extra_date_formats))
 
 

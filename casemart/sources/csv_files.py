@@ -38,10 +38,12 @@ def read_csv(
         if multi_line and any(line.value.endswith("\r") for line in lines.head(1)):
             # Left to detect this line end, Spark would also rewrite it inside quoted fields.
             reader = reader.option("lineSep", "\r\n")
-        header = reader.csv(path).columns
-    if not header:
+        preview = reader.csv(path)
+    if not preview.columns:
         raise SourceError(f"The CSV at {path} has no header.")
-    return read_records(reader, path, header, delimiter)
+    # One file needs no comparing of headers, which a column without a name would not pass.
+    reader = reader.option("enforceSchema", len(preview.inputFiles()) == 1)
+    return read_records(reader, path, preview.columns, delimiter)
 
 
 def read_records(
@@ -50,9 +52,10 @@ def read_records(
     header: Sequence[str],
     delimiter: str = ",",
 ) -> DataFrame:
-    """The records of files with a known header, as text. Another header or a long record fails."""
-    checks = {"enforceSchema": False, "columnPruning": False, "columnNameOfCorruptRecord": _UNEVEN}
-    reader = reader.options(**DIALECT, **checks, sep=delimiter)
+    """The records of files with a known header, as text. One with too many fields fails."""
+    reader = reader.options(
+        **DIALECT, sep=delimiter, columnPruning=False, columnNameOfCorruptRecord=_UNEVEN
+    )
     rows = reader.schema(_text_schema([*header, _UNEVEN])).csv(path)
 
     record = F.col(_UNEVEN)

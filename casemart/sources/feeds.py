@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import parse_date_or_fail
-from casemart.functions.values import or_fail, parse_number
+from casemart.functions.values import nan_to_null, or_fail, parse_number
 from casemart.schemas import CASE_FEED, COUNTS, STAGED_FEED, Table
 from casemart.sources.csv_files import read_csv, write_csv
 from casemart.sources.tables import Source, is_text, open_rows, require_columns
@@ -85,7 +85,8 @@ def read_staging(spark: SparkSession, staging: Source) -> DataFrame:
     def typed(name: str) -> Column:
         value, kind = F.col(name), STAGED_FEED.types[name]
         if kinds[name] != "string":
-            return or_fail(value, F.lit(None), name).cast(kind)
+            known = value if kind == "date" else nan_to_null(value)
+            return or_fail(known, value.cast("string"), name).cast(kind)
         if kind == "date":
             return parse_date_or_fail(value)
         return or_fail(parse_number(value), value, name).cast(kind)

@@ -31,7 +31,8 @@ def read_csv_arrivals(
 
     Unless the files say when each row was received, that is when its file was last modified.
     """
-    rows = read_records(_reader(spark, bytes_per_batch).option("multiLine", True), folder, header)
+    reader = _reader(spark, bytes_per_batch).options(multiLine=True, enforceSchema=False)
+    rows = read_records(reader, folder, header)
     if "received_at" not in header:
         rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
     return read_feed(spark, rows, "received_at")

@@ -1,5 +1,6 @@
 """Feeds, staging and deliveries as files. The damaged lines are made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.errors import PySparkException
 from casemart.errors import OutputError, SourceError
 from casemart.operators.cleaning import CleaningRules, clean
 from casemart.plans.loading import intake
+from casemart.plans.loading.end_to_end import feed_to_reports
 from casemart.plans.loading.staging import clean_feed, stage_feed
 from casemart.plans.quality.feed import feed_rejects
+from casemart.plans.quality.reconciliation import reconcile_totals
 from casemart.sources.csv_files import read_csv, write_csv
 from casemart.sources.deliveries import read_lines
 from casemart.sources.feeds import read_feed, write_feed
@@ -74,6 +77,35 @@ def test_columns_are_found_by_name_and_extras_reach_staging(spark, tmp_path, not
     }
 
 
+def test_a_compressed_feed_with_an_unnamed_index_column_is_read(spark, tmp_path):
+    text = f",{HEADER}\n0,6/1/2020,North,Alpha,1,2,3\n"
+    (tmp_path / "feed.csv.gz").write_bytes(gzip.compress(text.encode()))
+    staged = stage_feed(spark, f"{tmp_path}/feed.csv.gz").rows
+    assert rows_of(staged) == [(date(2020, 6, 1), "North", "Alpha", 1, 2, 3, 0, "0")]
+
+
+def test_a_feed_with_only_a_header_loads_an_empty_warehouse(spark, tmp_path, folder):
+    (tmp_path / "feed.csv").write_text(HEADER)
+    assert feed_to_reports(spark, f"{tmp_path}/feed.csv", folder).isEmpty()
+    check = reconcile_totals(spark, f"{folder}/warehouse", f"{folder}/staging")
+    assert rows_of(check) == [(0, 0, 0, True)]
+
+
+@pytest.mark.parametrize("name", ["absent.csv", "empty.csv", "folder"])
+def test_a_feed_without_even_a_header_is_a_clear_error(spark, tmp_path, name):
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "folder").mkdir()
+    with pytest.raises(SourceError, match=name):
+        read_feed(spark, f"{tmp_path}/{name}")
+
+
+def test_a_feed_table_may_already_have_types(spark):
+    ddl = "Deaths int, Confirmed bigint, Recovered double, ObservationDate timestamp_ntz"
+    row = (1, None, 0.5, datetime(2020, 6, 1, 23, 59, 59, 5), "North", "Alpha")
+    feed = frame(spark, f"{ddl}, province_state string, country_region string", [row])
+    assert rows_of(clean_feed(spark, feed)) == [(date(2020, 6, 1), "North", "Alpha", 0, 1, 0.5, 0)]
+
+
 def test_staging_again_replaces_the_earlier_rows(spark, odd_dataset, small_dataset, tmp_path):
     stage_feed(spark, small_dataset, str(tmp_path))
     staged = stage_feed(spark, odd_dataset, str(tmp_path))
@@ -180,3 +212,7 @@ def test_a_rejected_file_leaves_nothing_in_the_warehouse(spark, deliveries, tmp_
     rejected = rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "file_path", "reason")
     reasons = {path.split("/")[-1]: reason for path, reason in rejected}
     assert reasons == {"2.csv": "malformed", "3.csv": "bad_count"}
+
+
+def test_a_day_without_deliveries_loads_nothing(spark, tmp_path):
+    assert intake.csv_load_or_reject(spark, str(tmp_path)).isEmpty()

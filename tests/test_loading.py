@@ -1,5 +1,6 @@
 """What loads promise beyond their results: stable keys, all or nothing, and safe repeats."""
 
+import math
 import shutil
 from datetime import date
 from pathlib import Path
@@ -111,6 +112,12 @@ def test_an_unreadable_staged_row_fails_the_load_and_changes_nothing(spark, tmp_
     assert contents(spark, warehouse) == before
 
 
+@pytest.mark.parametrize("confirmed", [None, math.nan])
+def test_a_staged_table_with_a_missing_count_fails_the_load(spark, folder, confirmed):
+    with pytest.raises(PySparkException, match="Unreadable confirmed"):
+        loader.load_staging(spark, staged(spark, "Alpha", confirmed=confirmed), folder)
+
+
 def test_a_load_that_crashes_is_finished_by_running_it_again(
     spark, odd_dataset, tmp_path, monkeypatch
 ):
