@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day, month_label
+from casemart.functions.values import or_fail
 from casemart.operators.cleaning import kept_reports
 from casemart.operators.star import Star
 from casemart.plans.loading.loader import load_reports
@@ -22,6 +23,9 @@ from casemart.sources.store import Batch, Snapshot
 from casemart.sources.tables import Source
 from casemart.sources.warehouse import Apply, Target, apply_once, begin
 
+# A row without these could not be told apart from those that were already applied.
+_MARKS = ("row_id", "received_at")
+
 
 def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Batch, DataFrame]:
     """The rows that ``target`` lacks, cut by the month of ``received_at``, oldest first."""
@@ -41,8 +45,9 @@ def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Bat
 
 def received_reports(spark: SparkSession, feed: Source) -> DataFrame:
     """A raw feed's cleaned reports, with the columns by which they are cut into batches."""
-    reports = kept_reports(read_feed(spark, feed, "row_id", "received_at"))
-    return reports.select("row_id", "received_at", *REPORT, "suspected")
+    reports = kept_reports(read_feed(spark, feed, *_MARKS))
+    marks = [or_fail(F.col(name), F.lit(""), name).alias(name) for name in _MARKS]
+    return reports.select(*marks, *REPORT, "suspected")
 
 
 def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Apply) -> list[Batch]:

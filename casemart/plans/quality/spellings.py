@@ -11,7 +11,7 @@ from casemart.operators.joins import lookup
 from casemart.operators.star import Star
 from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, Table
 from casemart.scratch import materialize
-from casemart.sources.store import Change
+from casemart.sources.store import Change, Snapshot
 from casemart.sources.warehouse import Warehouse, new_warehouse, open_star
 
 LOCATION_ID_MAP = Table("location_id_map", {"location_id": "bigint", "surviving_id": "bigint"})
@@ -28,6 +28,8 @@ def merge_location_spellings(
     """
     star = open_star(spark, warehouse)
     change = Change(spark, new_warehouse(spark, copy))
+    if isinstance(warehouse, str):
+        change.inherit(Snapshot(spark, warehouse).batches())
 
     names = _respelled(star.locations, canonical_name)
     oldest = names.groupBy(*PLACE).agg(F.min("location_id").alias("surviving_id"))

@@ -13,7 +13,7 @@ Nothing is changed in place or deleted, and a reader keeps a consistent view whi
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -106,6 +106,10 @@ class Change(Snapshot):
         """Count Parquet data that lies elsewhere as part of the table, without copying it."""
         self._segments[table.name] = [*self.segments(table), Segment(path, partition, True)]
 
+    def inherit(self, batches: Mapping[str, int]) -> None:
+        """Count another store's batches as applied, because this one is made from its rows."""
+        self._batches.update(batches)
+
     def merge(self, table: Table, incoming: DataFrame, combine: Combine) -> None:
         """Replace the stored rows by ``combine(stored, incoming)``.
 

@@ -98,6 +98,7 @@ def copy_warehouse(
     for table in tables:
         for segment in original.segments(table):
             copy.borrow(table, original.locate(segment), segment.partition)
+    copy.inherit(original.batches())
     copy.commit()
     return copy.root
 

@@ -49,7 +49,9 @@ class Sink:
         """Commit ``apply(change, rows)`` for each batch. ``settings`` hold for this job only."""
 
         def commit(rows: DataFrame, batch_id: int) -> None:
-            if not apply_once(rows, self.root, Batch(name, batch_id), apply):
+            # Batch numbers only mean something within one query, whose id lasts across restarts.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if not apply_once(rows, self.root, Batch(f"{name}:{query_id}", batch_id), apply):
                 # The batch was stored just before a stop. Spark's own state still has to see it.
                 rows.write.format("noop").mode("append").save()
 

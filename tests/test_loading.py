@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError, OutputError
 from casemart.operators.cleaning import kept_reports
@@ -89,6 +90,20 @@ def test_a_named_batch_is_loaded_once(spark, tmp_path):
     assert open_star(spark, warehouse).facts.count() == 1
 
 
+def test_copies_remember_the_batches_of_their_source(spark, tmp_path):
+    rows, source, merged = staged(spark, "Alpha"), f"{tmp_path}/source", f"{tmp_path}/merged"
+    loader.load_staging(spark, rows, source, Batch("monday"))
+    merge_location_spellings(spark, source, merged)
+    for copy in (merged, copy_warehouse(spark, source)):
+        assert not loader.load_staging(spark, rows, copy, Batch("monday"))
+
+
+def test_a_row_without_its_time_of_receipt_cannot_be_loaded_in_batches(spark, odd_dataset, folder):
+    feed = read_feed(spark, odd_dataset).withColumn("received_at", F.lit(None))
+    with pytest.raises(PySparkException, match="Unreadable received_at"):
+        load_in_batches(spark, feed, "feed", folder)
+
+
 @pytest.mark.parametrize(("confirmed", "is_match"), [(1.5, True), (2.0, False), (0.0, False)])
 def test_totals_match_only_if_less_than_one_apart(spark, tmp_path, confirmed, is_match):
     loader.load_staging(spark, staged(spark, "Alpha"), str(tmp_path))

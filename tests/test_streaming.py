@@ -85,6 +85,14 @@ def test_star_load(spark, odd_dataset, deliver, sink, feed, reports):
     assert new_keys and new_keys == [(1005 + offset,) for offset in range(len(new_keys))]
 
 
+def test_a_new_stream_into_a_copy_is_not_mistaken_for_a_repeat(spark, deliver, sink, folder):
+    deliver(loading.start_star_load, lines(spark, ("North", 0, 1)))
+    copy = Sink(copy_warehouse(spark, sink.root))
+    lines(spark, ("North", 1, 2)).write.parquet(folder)
+    loading.start_star_load(read_arrivals(spark, folder, CASE_FEED), copy).awaitTermination()
+    assert_same_rows(copy.read(spark, FACT_CASES).select("confirmed"), [(1,), (2,)])
+
+
 def test_a_backlog_of_csv_files_is_loaded_in_batches_and_repacked(
     spark, sink, tmp_path, monkeypatch
 ):
