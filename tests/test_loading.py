@@ -83,6 +83,13 @@ def test_loading_twice_doubles_the_facts_and_shows_in_the_totals_check(spark, tm
     assert rows_of(reconcile_totals(spark, warehouse, rows)) == [(2, 4, -2, False)]
 
 
+def test_several_loads_reconcile_with_their_staging(spark, odd_dataset, small_dataset, tmp_path):
+    warehouse = f"{tmp_path}/warehouse"
+    for name, feed in [("monday", odd_dataset), ("tuesday", small_dataset)]:
+        loader.run_etl(spark, feed, f"{tmp_path}/staging/{name}", warehouse)
+    assert reconcile_totals(spark, warehouse, f"{tmp_path}/staging/*").first().is_match
+
+
 def test_a_named_batch_is_loaded_once(spark, tmp_path):
     rows, warehouse = staged(spark, "Alpha"), str(tmp_path)
     assert loader.load_staging(spark, rows, warehouse, Batch("monday"))
