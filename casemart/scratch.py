@@ -1,16 +1,14 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from casemart import files
-from casemart.errors import ConfigurationError
-from casemart.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PART = "part"
@@ -18,15 +16,11 @@ _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a single-process session may lack one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_single_process(spark):
-        raise ConfigurationError(f"Set {SHARED_FOLDER_SETTING} to a folder on shared storage.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casemart-"))
-    return context.getCheckpointDir()
+    """The folder that all executors can reach: the one named, or one in Spark's warehouse."""
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -72,14 +66,16 @@ def write_by_label(rows: DataFrame, label: Column, folder: str) -> dict[str, str
 
 
 @contextmanager
-def temporary_scope() -> Iterator[None]:
+def temporary_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the temporary tables made in a ``with`` block at its end.
 
-    They would otherwise last as long as the application, which for a stream can be months.
+    They would otherwise last as long as the application, which for a stream can be months. The
+    block is handed a variant of :func:`materialize` for the results that must outlive it.
     """
+    keep = partial(copy_context().run, materialize)
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield keep
 
 
 def _temporary_folder(spark: SparkSession) -> str:
