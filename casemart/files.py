@@ -46,12 +46,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a file that does not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a new file appear whole or not at all. Returns False if the name is already taken."""
     file_system, location = _resolve(spark, path)
     _, draft = _resolve(spark, f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}.draft")
-    with closing(file_system.create(draft, False)) as stream:
-        stream.write(text.encode())
+    write_bytes(spark, draft.toString(), text.encode())
     return not file_system.exists(location) and file_system.rename(draft, location)
 
 

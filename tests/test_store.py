@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from casemart import files, scratch
-from casemart.errors import CommitConflictError, ConfigurationError
+from casemart.errors import CommitConflictError
 from casemart.operators.merging import add_up
 from casemart.schemas import Table
 from casemart.sources.store import Batch, Change, Snapshot
@@ -119,9 +119,15 @@ def test_a_scope_removes_its_own_temporary_tables_only(spark):
     assert inside and not any(files.exists(spark, file) for file in inside)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+def test_a_scope_can_hand_a_result_to_the_scope_around_it(spark):
+    with scratch.temporary_scope():
+        with scratch.temporary_scope() as keep:
+            result = keep(scratch.materialize(spark.range(3)))
+        assert result.count() == 3
+    assert not any(files.exists(spark, file) for file in result.inputFiles())
+
+
+def test_without_a_setting_the_shared_folder_is_in_the_warehouse(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.casemart.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
-    with pytest.raises(ConfigurationError, match="shared storage"):
-        scratch.shared_folder(spark)
+    assert scratch.shared_folder(spark).startswith(spark.conf.get("spark.sql.warehouse.dir"))
