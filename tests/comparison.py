@@ -7,25 +7,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from casemart import schemas
-
-INPUT_TABLES = (
-    schemas.CASE_FEED,
-    schemas.CUMULATIVE_FEED,
-    schemas.FEED_LINES,
-    schemas.STAGED_FEED,
-    *schemas.STAR_TABLES,
-)
-
 
 def query(dataset: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a dataset folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(dataset, f"{table.name}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(table.name)
+        for path in Path(dataset).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(source)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -64,14 +64,19 @@ def folder(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+def sample_dataset(name: str) -> str:
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set.")
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def small_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

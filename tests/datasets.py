@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.star import Star
 from casemart.schemas import STAR_TABLES
-from tests.comparison import INPUT_TABLES
+from casemart import schemas
+
+INPUT_TABLES = (
+    schemas.CASE_FEED,
+    schemas.CUMULATIVE_FEED,
+    schemas.FEED_LINES,
+    schemas.STAGED_FEED,
+    *schemas.STAR_TABLES,
+)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
