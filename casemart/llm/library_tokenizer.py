@@ -87,6 +87,8 @@ class _Encoder:
 
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = among(b" \n")[:-1] & ~among(self._unsafe_leads)[1:]
+        # What follows a text's last byte is no word of that text.
+        cuts[offsets - 1] = False
         cuts[1:-1] |= among(string.ascii_letters.encode())[:-1] & among(b".,;:!?")[1:]
         cuts[offsets] = True
         return cuts[:-1]
