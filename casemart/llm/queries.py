@@ -1,7 +1,6 @@
 """The corpus operators, applied with production settings to the tables of a dataset folder.
 
-Where SQL can state a job's result, the constant before it does so in DuckDB's dialect. It is written
-for clarity rather than speed, and the tests hold the job to it.
+Where SQL can state a job's result, :mod:`casemart.llm.plain_sql` does.
 """
 
 import hashlib
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from casemart.errors import ConfigurationError
 from casemart.llm import bpe, ragged, tasks
-from casemart.llm.documents import DOCUMENTS, text_bytes, valid_text, word_count
+from casemart.llm.documents import DOCUMENTS, text_bytes, valid_text
 from casemart.llm.jaccard_join import similarity_components
 from casemart.llm.library_tokenizer import LibraryTokenizer
 from casemart.llm.line_dedup import remove_repeated_units
@@ -46,7 +45,8 @@ def nearest_embeddings(
     spark: SparkSession, source: Source, k: int = 5, query_every: int = 50
 ) -> DataFrame:
     """For every fiftieth vector by id, the five others with the highest quantised product."""
-    vectors = read_table(spark, source, EMBEDDINGS).withColumn("vector", quantize(F.col("embedding")))
+    embeddings = read_table(spark, source, EMBEDDINGS)
+    vectors = embeddings.withColumn("vector", quantize(F.col("embedding")))
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
@@ -137,16 +137,15 @@ def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
 def source_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The words that a mix of one and a half times the corpus takes from each document."""
     docs = read_table(spark, source, DOCUMENTS)
-    mixed = mix_sources(
-        docs, cycling_weights(docs, SOURCE_WEIGHTS), total_share=1.5, max_epochs=2, size=word_count()
-    )
+    mixed = mix_sources(docs, cycling_weights(docs, SOURCE_WEIGHTS), total_share=1.5, max_epochs=2)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def _round_trip_digests(ranks_file: str, encoded: pa.StructArray) -> pa.StructArray:
     vocabulary, ids = bpe.vocabulary(ranks_file), encoded.field("ids")
-    listings = ragged.each_row(*ragged.flat_bytes(bpe.join_lookups(_numerals(len(vocabulary)), ids)))
+    numerals = bpe.join_lookups(_numerals(len(vocabulary)), ids)
+    listings = ragged.each_row(*ragged.flat_bytes(numerals))
     decoded = ragged.each_row(*ragged.flat_bytes(vocabulary.decode(ids)))
     fields = {
         "n_tokens": ids.value_lengths().cast(pa.int64()),
