@@ -31,3 +31,7 @@ def unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     undoubled = F.replace(inner, F.lit(QUOTE * 2), F.lit(QUOTE))
     return F.when(field.startswith(QUOTE), undoubled).otherwise(field)
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    return F.regexp_replace(text, "^\N{BYTE ORDER MARK}", "")

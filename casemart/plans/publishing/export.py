@@ -25,13 +25,17 @@ FLAT_CASES = Table(
 
 def export_all(star: Star, folder: str) -> None:
     """Write every month, in place of whatever was exported before."""
-    _write(star, folder, overwrite="static")
+    # Rows are not regrouped by month first: that would hand each month to a single task.
+    with replacing(_flat_rows(star), folder, "export") as writer:
+        writer.partitionBy("year", "month").parquet(folder)
 
 
 def export_month(star: Star, folder: str, year: int, month: int) -> None:
-    """Write one month again, and leave the folders of the others alone."""
+    """Write one month again, even if it has become empty, and leave the others' folders alone."""
     in_month = (F.col("year") == year) & (F.col("month") == month)
-    _write(star.on_days(in_month), folder, overwrite="dynamic")
+    rows = _flat_rows(star.on_days(in_month)).drop("year", "month")
+    with replacing(rows, folder, "export") as writer:
+        writer.parquet(f"{folder}/year={year:d}/month={month:d}")
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +59,5 @@ def star_export(spark: SparkSession, warehouse: Warehouse, folder: str | None =
     return read_export(spark, folder)
 
 
-def _write(star: Star, folder: str, overwrite: str) -> None:
-    # Rows are not regrouped by month first: that would hand each month to a single task.
-    writer = replacing(star.flat_facts().select(*FLAT_CASES.columns), folder)
-    writer.partitionBy("year", "month").option("partitionOverwriteMode", overwrite).parquet(folder)
+def _flat_rows(star: Star) -> DataFrame:
+    return star.flat_facts().select(*FLAT_CASES.columns)

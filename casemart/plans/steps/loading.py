@@ -28,7 +28,7 @@ def staging_as_csv(spark: SparkSession, staging: Source, folder: str | None = No
 def staged_texts(spark: SparkSession, folder: str, delimiter: str = ",") -> DataFrame:
     """A staging CSV's fields as written, ``''`` where empty, to find what makes a load fail."""
     fields = [F.col(header).alias(name) for name, header in STAGING_HEADERS.items()]
-    return read_csv(spark, folder, delimiter).select(*fields).fillna("")
+    return read_csv(spark, folder, delimiter, multi_line=True).select(*fields).fillna("")
 
 
 def loadable_reports(spark: SparkSession, staging: Source) -> DataFrame:

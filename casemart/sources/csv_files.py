@@ -1,41 +1,45 @@
 """Headed CSV files in the common dialect: quotes are doubled, and padding is data."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from casemart.errors import SourceError
-from casemart.functions.delimited import QUOTE, split_fields
+from casemart.functions.delimited import QUOTE, split_fields, unquote, without_byte_order_mark
 from casemart.functions.values import named
+from casemart.operators.columns import with_column_once
 from casemart.sources.tables import reading, replacing
 
-DIALECT = {"header": True, "escape": QUOTE}
+DIALECT = {"header": True, "escape": QUOTE, "unescapedQuoteHandling": "RAISE_ERROR"}
 # A file whose fields span lines can only be read by one task, so written files are kept modest.
 ROWS_PER_FILE = 1_000_000
 # Holds the text of a record that has more or fewer fields than the header.
 _UNEVEN = "_uneven_record"
+# A record ends at a line break outside quotes, or at the end of the file.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?)++'
 
 
 def read_csv(
-    spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool | None = None
+    spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, with every field as text.
 
-    An empty or absent field is null. A record with more fields than the header fails the job, and
-    so does a file with another header; :mod:`casemart.sources.deliveries` reads such folders.
+    An empty or absent field is null. A record with more fields than the header fails the job, as
+    do a quote that is left open over other fields or records, and a file with another header;
+    :mod:`casemart.sources.deliveries` reads such folders.
 
-    ``multi_line`` says whether quoted fields may hold line breaks, which stops Spark from
-    splitting a file. Left open, it is settled by a parallel scan for lines with an unclosed quote.
+    Each line is a record unless ``multi_line`` allows line breaks in quoted fields. Files that
+    really have such fields cannot be split.
     """
     with reading(spark, path, "CSV"):
         lines = spark.read.text(path, lineSep="\n")
-        if multi_line is None:
-            multi_line = _has_unclosed_quote(lines)
-        reader = spark.read.options(**DIALECT, sep=delimiter, multiLine=multi_line)
-        if multi_line and any(line.value.endswith("\r") for line in lines.head(1)):
+        spanning = multi_line and _fields_span_lines(lines)
+        reader = spark.read.options(**DIALECT, sep=delimiter, multiLine=spanning)
+        if spanning and any(line.value.endswith("\r") for line in lines.head(1)):
             # Left to detect this line end, Spark would also rewrite it inside quoted fields.
             reader = reader.option("lineSep", "\r\n")
         preview = reader.csv(path)
@@ -52,36 +56,80 @@ def read_records(
     header: Sequence[str],
     delimiter: str = ",",
 ) -> DataFrame:
-    """The records of files with a known header, as text. One with too many fields fails."""
+    """The records of files with a known header, as text. A malformed one fails."""
     reader = reader.options(
         **DIALECT, sep=delimiter, columnPruning=False, columnNameOfCorruptRecord=_UNEVEN
     )
     rows = reader.schema(_text_schema([*header, _UNEVEN])).csv(path)
-
     record = F.col(_UNEVEN)
-    too_long = F.array_size(split_fields(record, delimiter)) > len(header)
-    # Spark refuses a scan of the record's text alone, so the message uses a real column as well.
-    message = F.printf(F.lit("Record '%s' has too many fields: %s"), named(header[0]), record)
-    return rows.where(F.when(too_long, F.raise_error(message)).otherwise(True)).drop(_UNEVEN)
+    # Spark refuses a scan of the record's text alone, so a real column is named as well.
+    shown = F.coalesce(record, named(header[0]))
+    is_sound = _is_sound(split_fields(record, delimiter), shown, len(header))
+    return rows.where(F.when(record.isNull(), True).otherwise(is_sound)).drop(_UNEVEN)
+
+
+def read_spanning_records(reader: DataStreamReader, path: str, header: Sequence[str]) -> DataFrame:
+    """:func:`read_records` for a stream of files whose fields may hold line breaks.
+
+    Spark's own reader accepts a quote that is never closed, and a stream cannot count a file's
+    quotes beforehand. Each file is therefore read whole, and must fit into a task's memory.
+    """
+    texts = F.regexp_extract_all(without_byte_order_mark(F.col("value")), F.lit(_RECORD), 0)
+    records = reader.text(path, wholetext=True).select(
+        "_metadata", F.posexplode(texts).alias("number", "record")
+    )
+    fields = F.transform(split_fields(F.col("record")), unquote)
+    is_data = (
+        F.when(F.col("number") > 0, _is_sound(F.col("fields"), F.col("record"), len(header)))
+        .when(F.col("fields") == F.lit(list(header)), False)
+        .otherwise(_refusal("an unexpected header", F.col("record")))
+    )
+    values = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(header)]
+    return with_column_once(records, "fields", fields).where(is_data).select(*values, "_metadata")
 
 
-def write_csv(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
-    """Write headed part files, to a new folder unless ``replace``, and open them as text."""
-    writer = replacing(rows, folder) if replace else rows.write
-    writer.options(
-        **DIALECT,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-        maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(folder)
-    return rows.sparkSession.read.csv(folder, _text_schema(rows.columns), **DIALECT, multiLine=True)
+def write_csv(rows: DataFrame, folder: str, replaces: str | None = None) -> DataFrame:
+    """Write headed part files and open them as text.
+
+    The folder must be new, unless ``replaces`` names the kind of earlier output that it may hold.
+    """
+    texts = F.concat_ws("", *[named(name) for name, kind in rows.dtypes if kind == "string"])
+    seen = Observation()
+    rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("breaks"))
+    with replacing(rows, folder, replaces) if replaces else nullcontext(rows.write) as writer:
+        writer.options(
+            **DIALECT,
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            maxRecordsPerFile=ROWS_PER_FILE,
+        ).csv(folder)
+    reader = rows.sparkSession.read.options(**DIALECT, multiLine=bool(seen.get["breaks"]))
+    return reader.csv(folder, _text_schema(rows.columns))
 
 
 def _text_schema(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _has_unclosed_quote(lines: DataFrame) -> bool:
+def _is_sound(fields: Column, record: Column, width: int) -> Column:
+    return (
+        F.when(fields.isNull(), _refusal("a broken quote, or a field over several lines", record))
+        .when(F.array_size(fields) > width, _refusal("a record with too many fields", record))
+        .otherwise(True)
+    )
+
+
+def _refusal(fault: str, record: Column) -> Column:
+    return F.raise_error(F.printf(F.lit(f"%s has {fault}: %.200s"), "_metadata.file_path", record))
+
+
+def _fields_span_lines(lines: DataFrame) -> bool:
+    """Whether any quote is closed on a later line. One that is never closed raises an error."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit(QUOTE)))
-    return not lines.where(quotes % 2 == 1).isEmpty()
+    by_file = lines.where(quotes % 2 == 1).groupBy("_metadata.file_path").count()
+    unclosed = F.min(F.when(F.col("count") % 2 == 1, F.col("file_path")))
+    broken_file, spanning_files = by_file.agg(unclosed, F.count("*")).first()
+    if broken_file:
+        raise SourceError(f"{broken_file} has a broken quote, which is never closed.")
+    return spanning_files > 0

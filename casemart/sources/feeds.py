@@ -1,5 +1,6 @@
 """The raw feed and its staging copy, each as a table or as headed CSV."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,6 +42,8 @@ class Staging(NamedTuple):
 
     rows: DataFrame
     valid_rows: int
+    # How many raw rows cleaning dropped, by reason.
+    dropped_rows: Mapping[str, int] = {}
 
 
 def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
@@ -49,8 +52,10 @@ def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:
     ``needed`` names the optional columns that a job cannot do without: ``row_id`` (in CSV also
     ``RowId``) or ``received_at``. Other extra columns are kept as they are, except that one whose
     name cleaning needs for itself gets the prefix ``raw_``.
+
+    A CSV feed has one record per line. Open any other with :func:`read_csv`, and pass its rows.
     """
-    rows = _open(spark, feed, CASE_FEED)
+    rows = _open(spark, feed, CASE_FEED, multi_line=False)
     names = _inverse(FEED_HEADERS)
     names |= {name: f"raw_{name}" for name in rows.columns if name.lower() in _RESERVED}
     if "row_id" in needed and "row_id" not in rows.columns:
@@ -69,7 +74,7 @@ def write_staging(staged: DataFrame, folder: str) -> Staging:
     """Replace the staging CSV. Its rows are counted while they are written."""
     written = Observation()
     counted = staged.observe(written, F.count("*").alias("rows"))
-    texts = write_csv(_renamed(counted, STAGING_HEADERS), folder, replace=True)
+    texts = write_csv(_renamed(counted, STAGING_HEADERS), folder, replaces="staging")
     return Staging(read_staging(staged.sparkSession, texts), written.get["rows"])
 
 
@@ -78,7 +83,7 @@ def read_staging(spark: SparkSession, staging: Source) -> DataFrame:
 
     Staging is meant to be clean, so a date or count that cannot be read fails the job that uses it.
     """
-    rows = _renamed(_open(spark, staging, STAGED_FEED), _inverse(STAGING_HEADERS))
+    rows = _renamed(_open(spark, staging, STAGED_FEED, multi_line=True), _inverse(STAGING_HEADERS))
     require_columns(rows, STAGING_HEADERS, "Staging")
     kinds = dict(rows.dtypes)
 
@@ -94,8 +99,10 @@ def read_staging(spark: SparkSession, staging: Source) -> DataFrame:
     return rows.withColumns({name: typed(name) for name in ("last_update", *COUNTS, "suspected")})
 
 
-def _open(spark: SparkSession, source: Source, table: Table) -> DataFrame:
-    return read_csv(spark, source) if is_text(spark, source) else open_rows(spark, source, table)
+def _open(spark: SparkSession, source: Source, table: Table, multi_line: bool) -> DataFrame:
+    if is_text(spark, source):
+        return read_csv(spark, source, multi_line=multi_line)
+    return open_rows(spark, source, table)
 
 
 def _renamed(rows: DataFrame, names: dict[str, str]) -> DataFrame:

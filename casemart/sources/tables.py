@@ -18,7 +18,8 @@ from casemart.schemas import Table
 # Rows that are already open, or a path: a dataset folder, or one table's own file or folder.
 Source = DataFrame | str
 
-_OUTPUT_PREFIXES = ("part-", "_SUCCESS", "_temporary", ".spark-staging-")
+# What a job that was killed while it wrote leaves in its output folder.
+_UNFINISHED = "_temporary"
 
 
 def read_table(spark: SparkSession, source: Source, table: Table) -> DataFrame:
@@ -53,16 +54,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that overwrites ``folder``, once that is known to hold nothing but Spark output."""
-    foreign = [
-        name
-        for name in files.list_names(rows.sparkSession, folder)
-        if not (name.startswith(_OUTPUT_PREFIXES) or "=" in name)
-    ]
-    if foreign:
-        raise OutputError(f"Not replacing {folder}: {foreign[0]} is no earlier output.")
-    return rows.write.mode("overwrite")
+@contextmanager
+def replacing(rows: DataFrame, folder: str, kind: str) -> Iterator[DataFrameWriter]:
+    """An overwriting writer for a ``folder`` that is empty or holds earlier output of this kind.
+
+    A marker file in the folder says so. Any other content, Spark's included, is refused.
+    """
+    spark, marker = rows.sparkSession, f"_casemart_{kind}"
+    names = [name for name in files.list_names(spark, folder) if name != _UNFINISHED]
+    if names and marker not in names:
+        raise OutputError(f"Not replacing {folder}: {names[-1]} is no earlier {kind}.")
+    try:
+        yield rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    finally:
+        if not files.exists(spark, f"{folder}/{marker}"):
+            files.write_bytes(spark, f"{folder}/{marker}", b"")
 
 
 def table_path(dataset: str, table: Table) -> str:

@@ -1,44 +1,39 @@
-"""Folders of arriving files as streams. Files must appear whole: write elsewhere, then move in."""
+"""Folders of arriving files as streams. Files must appear whole: write elsewhere, then move in.
+
+A batch takes all the files that have arrived. The files of one delivery have no order, so cutting a
+backlog by size would let a job see later rows before earlier ones.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from casemart.schemas import Table
-from casemart.sources.csv_files import read_records
+from casemart.sources.csv_files import read_records, read_spanning_records
 from casemart.sources.feeds import FEED_HEADERS, read_feed
 
-# A backlog is worked off in batches of about this size, so a stop never costs more than one.
-BYTES_PER_BATCH = 256 * 2**30
-
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = BYTES_PER_BATCH
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Parquet files with the table's declared schema."""
-    return _reader(spark, bytes_per_batch).schema(table.ddl).parquet(folder)
+    return spark.readStream.schema(table.ddl).parquet(folder)
 
 
 def read_csv_arrivals(
     spark: SparkSession,
     folder: str,
     header: Sequence[str] = tuple(FEED_HEADERS.values()),
-    bytes_per_batch: int | None = BYTES_PER_BATCH,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Raw feed files in CSV with the declared ``header``. A file that breaks it stops the stream.
 
-    Unless the files say when each row was received, that is when its file was last modified.
+    ``multi_line`` allows line breaks in quoted fields. Unless the files say when each row was
+    received, that is when its file was last modified.
     """
-    reader = _reader(spark, bytes_per_batch).options(multiLine=True, enforceSchema=False)
-    rows = read_records(reader, folder, header)
+    if multi_line:
+        rows = read_spanning_records(spark.readStream, folder, header)
+    else:
+        rows = read_records(spark.readStream.option("enforceSchema", False), folder, header)
     if "received_at" not in header:
         rows = rows.withColumn("received_at", F.col("_metadata.file_modification_time"))
-    return read_feed(spark, rows, "received_at")
-
-
-def _reader(spark: SparkSession, bytes_per_batch: int | None) -> DataStreamReader:
-    if bytes_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    return read_feed(spark, rows.drop("_metadata"), "received_at")

@@ -11,16 +11,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.operators.star import Star
-from casemart.schemas import STAR_TABLES
-from casemart import schemas
+from casemart.schemas import CASE_FEED, CUMULATIVE_FEED, FEED_LINES, STAGED_FEED, STAR_TABLES
 
-INPUT_TABLES = (
-    schemas.CASE_FEED,
-    schemas.CUMULATIVE_FEED,
-    schemas.FEED_LINES,
-    schemas.STAGED_FEED,
-    *schemas.STAR_TABLES,
-)
+INPUT_TABLES = (CASE_FEED, CUMULATIVE_FEED, FEED_LINES, STAGED_FEED, *STAR_TABLES)
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -136,6 +129,12 @@ DELIVERED_FILES = {
 }
 
 
+def feed_with_open_quotes(broken_rows: Sequence[int]) -> str:
+    """A CSV feed of a thousand rows, in some of which the province opens a quote."""
+    provinces = ['"North' if row in broken_rows else "North" for row in range(1000)]
+    return "\n".join([HEADER, *[f"6/1/2020,{province},Alpha,1,0,0" for province in provinces], ""])
+
+
 def frame(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
     return spark.createDataFrame(_arrow_table(ddl, rows), ddl)
 
