@@ -29,9 +29,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def sizes_of_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The size of each file that matches a glob pattern or lies in a folder that does, by path."""
+    file_system, location = _resolve(spark, pattern)
+    return {
+        entry.getPath().toString(): entry.getLen()
+        for match in file_system.globStatus(location) or []
+        for entry in file_system.listStatus(match.getPath())
+        if entry.isFile()
+    }
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    settings = spark._jsc.hadoopConfiguration()
+    utilities.copy(*_resolve(spark, source), *_resolve(spark, target), False, settings)
 
 
 def matches_any(spark: SparkSession, pattern: str) -> bool:

@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be read column by column, and tells the optimizer its true
     size, which decides whether a later join may broadcast it.
     """
-    folder = _temporary_folder(rows.sparkSession)
+    folder = temporary_folder(rows.sparkSession)
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -50,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def split(rows: DataFrame, label: Column) -> dict[str, DataFrame]:
     """Cut ``rows`` into one temporary table per label in a single pass, sorted by label."""
     spark = rows.sparkSession
-    folder = _temporary_folder(spark)
+    folder = temporary_folder(spark)
     return {
         value: spark.read.schema(rows.schema).parquet(f"{folder}/{child}")
         for value, child in write_by_label(rows, label, folder).items()
@@ -78,7 +78,8 @@ def temporary_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield keep
 
 
-def _temporary_folder(spark: SparkSession) -> str:
+def temporary_folder(spark: SparkSession) -> str:
+    """A new folder that lasts as long as the current scope, or else as the application."""
     folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/casemart/temporary")
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)

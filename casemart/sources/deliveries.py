@@ -6,22 +6,27 @@ spread over the cluster like many small ones. Line 1 of a file, less a byte orde
 fields than its header is *malformed*. A file without a readable line 1 is *headless*.
 """
 
+import posixpath
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casemart.functions.delimited import split_fields, unquote
+from casemart import files
+from casemart.functions.delimited import split_fields, unquote, without_byte_order_mark
 from casemart.functions.values import parse_number, text_or_null
 from casemart.operators.columns import with_column_once
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import number_rows
 from casemart.schemas import COUNTS, FEED_LINES
-from casemart.scratch import materialize
+from casemart.scratch import materialize, temporary_folder
 from casemart.sources.feeds import FEED_HEADERS
 from casemart.sources.tables import Source, is_text, open_rows, reading, require_columns
 
-_LEADING_BYTE_ORDER_MARK = "^\N{BYTE ORDER MARK}"
+# Spark skips files whose names begin like this. Of those, only these are not deliveries.
+_HIDDEN_PREFIXES = ("_", ".")
+_BOOKKEEPING_SUFFIXES = ("_SUCCESS", ".crc")
 
 
 class Deliveries:
@@ -36,7 +41,7 @@ class Deliveries:
     @cached_property
     def headers(self) -> DataFrame:
         """``file_id`` and the ``header`` as an array of names, for each file that has one."""
-        text = F.regexp_replace("line_text", _LEADING_BYTE_ORDER_MARK, "")
+        text = without_byte_order_mark(F.col("line_text"))
         names = F.transform(split_fields(F.when(text != "", text), self.delimiter), unquote)
         first_lines = self.lines.where(F.col("line_no") == 1)
         return materialize(first_lines.select("file_id", names.alias("header")).dropna())
@@ -110,14 +115,20 @@ def open_deliveries(spark: SparkSession, source: Source, delimiter: str = ",") -
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of a folder's text files, with each file's ``file_path``.
 
-    Files are numbered in path order; one of zero bytes has no lines and gets no number. A large
-    file is read in parallel blocks, whose line counts then give each block its first line number.
+    Files are numbered in path order, and one of zero bytes has a single empty line. A large file is
+    read in parallel blocks, whose line counts then give each block its first line number.
     """
     with reading(spark, folder, "deliveries"):
-        text = spark.read.text(folder)
+        originals = _stand_ins(spark, folder)
+        text = spark.read.text([folder, *originals])
+    path = F.col("_metadata.file_path")
+    if originals:
+        names, paths = map(posixpath.basename, originals), originals.values()
+        by_name = F.map_from_arrays(F.lit(list(names)), F.lit([quote(p, "/:") for p in paths]))
+        path = F.coalesce(by_name[F.col("_metadata.file_name")], path)
     lines = materialize(
         text.select(
-            "_metadata.file_path",
+            path.alias("file_path"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
             F.col("value").alias("line_text"),
@@ -133,5 +144,23 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _stand_ins(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Readable substitutes for the files that Spark passes over, each with its original's path."""
+    originals = {}
+    for path, size in files.sizes_of_files(spark, folder).items():
+        name = posixpath.basename(path)
+        if name.endswith(_BOOKKEEPING_SUFFIXES) or (size and not name.startswith(_HIDDEN_PREFIXES)):
+            continue
+        home = temporary_folder(spark)
+        stand_in = f"{home}/{posixpath.basename(home)}"
+        if size:
+            stand_in += posixpath.splitext(name)[1]
+            files.copy(spark, path, stand_in)
+        else:
+            files.write_bytes(spark, stand_in, b"\n")
+        originals[stand_in] = path
+    return originals
+
+
 def _is_well_formed(header_width: Column) -> Column:
     return F.coalesce(F.array_size("fields") <= header_width, F.lit(False))

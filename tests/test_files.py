@@ -19,7 +19,7 @@ from casemart.sources.deliveries import read_lines
 from casemart.sources.feeds import read_feed, write_feed
 from casemart.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import HEADER, frame
+from tests.datasets import HEADER, feed_with_open_quotes, frame
 
 
 def test_awkward_text_survives_a_csv_round_trip(spark, folder):
@@ -27,15 +27,29 @@ def test_awkward_text_survives_a_csv_round_trip(spark, folder):
     rows = [(text, text) for text in texts]
     written = write_csv(frame(spark, "first string, last string", rows), folder)
     assert_same_rows(written, rows)
-    assert_same_rows(read_csv(spark, folder), rows)
+    assert_same_rows(read_csv(spark, folder, multi_line=True), rows)
 
 
 def test_a_file_is_split_unless_its_fields_span_lines(spark, configure, tmp_path):
     configure("spark.sql.files.maxPartitionBytes", "1k")
     (tmp_path / "plain.csv").write_text("a,b\n" + '1,"x, y"\n' * 1000)
     (tmp_path / "spanning.csv").write_text("a,b\n" + '1,"x\ny"\n' * 1000)
-    assert read_csv(spark, f"{tmp_path}/plain.csv").rdd.getNumPartitions() > 1
-    assert rows_of(read_csv(spark, f"{tmp_path}/spanning.csv")) == [("1", "x\ny")] * 1000
+    plain, spanning = (
+        read_csv(spark, f"{tmp_path}/{name}.csv", multi_line=True) for name in ("plain", "spanning")
+    )
+    assert plain.rdd.getNumPartitions() > 1
+    assert write_csv(plain.coalesce(1), f"{tmp_path}/written").rdd.getNumPartitions() > 1
+    assert rows_of(spanning) == [("1", "x\ny")] * 1000
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("broken_rows", [[10], [10, 500]])
+def test_an_open_quote_fails_the_load_and_names_its_file(spark, tmp_path, multi_line, broken_rows):
+    (tmp_path / "feed.csv").write_text(feed_with_open_quotes(broken_rows))
+    with pytest.raises((SourceError, PySparkException, Py4JJavaError), match="feed.csv"):
+        feed = read_csv(spark, f"{tmp_path}/feed.csv", multi_line=multi_line)
+        feed_to_reports(spark, feed, str(tmp_path))
+    assert not (tmp_path / "warehouse").exists()
 
 
 def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
@@ -58,7 +72,8 @@ def test_a_short_record_is_padded_but_a_long_one_fails(spark, tmp_path, multi_li
 
 def test_a_feed_cleans_the_same_as_table_and_as_csv(spark, odd_dataset, folder):
     write_feed(read_feed(spark, odd_dataset), folder)
-    assert_same_rows(clean_feed(spark, folder), rows_of(clean_feed(spark, odd_dataset)))
+    as_csv = read_csv(spark, folder, multi_line=True)
+    assert_same_rows(clean_feed(spark, as_csv), rows_of(clean_feed(spark, odd_dataset)))
 
 
 @pytest.mark.parametrize("note", ["x", "x\r\ny", "x\ny"])
@@ -68,7 +83,8 @@ def test_columns_are_found_by_name_and_extras_reach_staging(spark, tmp_path, not
         "Province/State,ObservationDate,Note v1.2\r\n"
         f'2,noon,9, Alpha,NA,1,,6/1/2020,"{note}"\r\n'.encode()
     )
-    staged = stage_feed(spark, f"{tmp_path}/feed.csv", f"{tmp_path}/staging").rows
+    feed = read_csv(spark, f"{tmp_path}/feed.csv", multi_line=True)
+    staged = stage_feed(spark, feed, f"{tmp_path}/staging").rows
     assert rows_of(staged) == [(date(2020, 6, 1), "Unknown", " Alpha", 1, 2, 0, 0, "noon", note)]
     headers = {part.read_text().splitlines()[0] for part in tmp_path.glob("staging/*.csv")}
     assert headers == {
@@ -119,6 +135,14 @@ def test_staging_refuses_a_folder_that_holds_other_files(spark, odd_dataset, tmp
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("partitions", [[], ["part"]])
+def test_staging_refuses_a_folder_that_holds_another_table(spark, odd_dataset, folder, partitions):
+    spark.range(4).selectExpr("id", "id % 2 AS part").write.parquet(folder, partitionBy=partitions)
+    with pytest.raises(OutputError, match="no earlier staging"):
+        stage_feed(spark, odd_dataset, folder)
+    assert spark.read.parquet(folder).count() == 4
+
+
 def test_a_feed_can_be_a_partitioned_table(spark, odd_dataset, folder):
     feed = read_feed(spark, odd_dataset)
     feed.selectExpr("*", "month(received_at) AS month").write.partitionBy("month").parquet(folder)
@@ -214,5 +238,19 @@ def test_a_rejected_file_leaves_nothing_in_the_warehouse(spark, deliveries, tmp_
     assert reasons == {"2.csv": "malformed", "3.csv": "bad_count"}
 
 
+def test_no_delivered_file_goes_unnoticed(spark, tmp_path):
+    for name in ("a.csv", "_b.csv", ".d e.csv"):
+        (tmp_path / name).write_text(f"{HEADER}\n6/1/2020,North,Alpha,5,1,1\n")
+    for name in ("c.csv", "_SUCCESS"):
+        (tmp_path / name).touch()
+    outcomes = rows_of(intake.csv_load_or_reject(spark, str(tmp_path)), "file_path", "status")
+    assert {path.split("/")[-1]: status for path, status in outcomes} == {
+        "a.csv": "loaded",
+        "_b.csv": "loaded",
+        "c.csv": "bad_header",
+        ".d%20e.csv": "loaded",
+    }
+
+
 def test_a_day_without_deliveries_loads_nothing(spark, tmp_path):
     assert intake.csv_load_or_reject(spark, str(tmp_path)).isEmpty()
