@@ -10,7 +10,7 @@ from casemart.operators.running_totals import RECENCY, dated_issues, newest_issu
 from casemart.plans.loading.batches import apply_batches, pending_batches
 from casemart.plans.loading.restatement import restate
 from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, TOTALS, Table
-from casemart.scratch import new_folder
+from casemart.scratch import materialize, new_folder
 from casemart.sources.store import Change, Snapshot
 from casemart.sources.tables import Source, read_table
 from casemart.sources.warehouse import open_star
@@ -77,7 +77,7 @@ def load_cumulative_feed(
     """
     warehouse = warehouse or new_folder(spark, "warehouse")
     names = {"report_date": "observation_date", **{f"new_{count}": count for count in COUNTS}}
-    daily = cumulative_to_daily(spark, feed).withColumnsRenamed(names)
+    daily = materialize(cumulative_to_daily(spark, feed).withColumnsRenamed(names))
     restate(spark, daily, warehouse, CleaningRules(missing_markers=()))
     return open_star(spark, warehouse).location_totals().select(*PLACE, "fact_rows", *TOTALS)
 

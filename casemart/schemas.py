@@ -12,6 +12,9 @@ PLACE_TYPES = dict.fromkeys(PLACE, "string")
 COUNT_TYPES = dict.fromkeys(COUNTS, "double")
 TOTAL_TYPES = dict.fromkeys(TOTALS, "double")
 
+# A partition for tables that hold the state of each location.
+LOCATION_BUCKET = "pmod(xxhash64(province_state, country_region), 16)"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -19,11 +22,14 @@ class Table:
 
     ``partition`` is a SQL expression with few distinct values, none of them null. A merge into
     the stored table rewrites only the rows that share its value with an incoming row.
+    ``partition_range`` may state the rows of the value ``{0}`` as a condition on a plain column,
+    by which Spark can skip files.
     """
 
     name: str
     types: dict[str, str]
     partition: str | None = None
+    partition_range: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -93,7 +99,13 @@ DIM_DATE = Table(
 FACT_CASES = Table(
     "fact_cases",
     {"location_id": "bigint", "date_id": "bigint", **COUNT_TYPES, "suspected": "int"},
-    partition="date_id DIV 32",
+    partition="shiftright(date_id, 5)",
+    partition_range="date_id BETWEEN 32L * {0} AND 32L * {0} + 31",
 )
 
 STAR_TABLES = (DIM_LOCATION, DIM_DATE, FACT_CASES)
+
+# The row ids of each feed that a store already holds: one bit per id, in blocks of 64.
+APPLIED_ROWS = Table(
+    "applied_rows", {"feed_name": "string", "row_bits": "bigint", "row_block": "bigint"}
+)

@@ -13,7 +13,9 @@ Nothing is changed in place or deleted, and a reader keeps a consistent view whi
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +28,6 @@ from casemart.schemas import Table
 from casemart.scratch import write_by_label
 from casemart.sources.tables import no_rows
 
-# Accumulated batches are folded into their table once they reach this share of its size.
-REWRITE_AT_SHARE = 0.1
-
 
 class Batch(NamedTuple):
     """Names a batch so that it is applied once. A source numbers its batches in rising order."""
@@ -38,11 +37,19 @@ class Batch(NamedTuple):
 
 
 class Segment(NamedTuple):
-    """A folder of a table's rows. Without a ``partition`` it may hold rows of any partition."""
+    """A folder of a table's rows.
+
+    Without a ``partition`` it may hold rows of any partition. Its rows of the ``superseded`` ones
+    were rewritten elsewhere, and no longer count.
+    """
 
     path: str
     partition: str | None = None
     borrowed: bool = False
+    superseded: tuple[str, ...] = ()
+
+    def without(self, partitions: Collection[str]) -> "Segment":
+        return self._replace(superseded=tuple(sorted({*self.superseded, *partitions})))
 
 
 class Snapshot:
@@ -60,7 +67,7 @@ class Snapshot:
             state = json.loads(files.read_text(spark, self._commit_path(self.version)))
         self._batches: dict[str, int] = state["batches"]
         self._segments = {
-            name: [Segment(**segment) for segment in segments]
+            name: [Segment(**segment).without(()) for segment in segments]
             for name, segments in state["tables"].items()
         }
 
@@ -85,9 +92,16 @@ class Snapshot:
         return [f"{folder}/{name}" for name in sorted(unused)]
 
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
-        if not segments:
-            return no_rows(self.spark, table)
-        return self.spark.read.schema(table.ddl).parquet(*map(self.locate, segments))
+        paths = defaultdict(list)
+        for segment in segments:
+            paths[segment.superseded].append(self.locate(segment))
+
+        def scan(superseded: tuple[str, ...]) -> DataFrame:
+            rows = self.spark.read.schema(table.ddl).parquet(*paths[superseded])
+            return rows.where(~_is_among(table, superseded)) if superseded else rows
+
+        scans = list(map(scan, paths)) or [no_rows(self.spark, table)]
+        return reduce(DataFrame.unionByName, scans)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:010d}.json"
@@ -102,9 +116,9 @@ class Change(Snapshot):
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         self._segments[table.name] = [self._write(table, rows)]
 
-    def borrow(self, table: Table, path: str, partition: str | None = None) -> None:
-        """Count Parquet data that lies elsewhere as part of the table, without copying it."""
-        self._segments[table.name] = [*self.segments(table), Segment(path, partition, True)]
+    def borrow(self, table: Table, segment: Segment) -> None:
+        """Count Parquet data at an absolute path as part of the table, without copying it."""
+        self._segments[table.name] = [*self.segments(table), segment._replace(borrowed=True)]
 
     def inherit(self, batches: Mapping[str, int]) -> None:
         """Count another store's batches as applied, because this one is made from its rows."""
@@ -116,50 +130,39 @@ class Change(Snapshot):
         If the table has a ``partition``, this rewrites only those that ``incoming`` has rows for.
         ``incoming`` is then read twice, so a caller should pin it if it is costly.
         """
-        touched = set()
-        if table.partition:
-            touched = {row[0] for row in incoming.select(_partition(table)).distinct().collect()}
-        if touched or not table.partition:
-            self.rewrite(table, lambda value: value in touched, lambda old: combine(old, incoming))
+        if table.partition is None:
+            self.overwrite(table, combine(self.read(table), incoming))
+        else:
+            self.rewrite(table, partitions_of(table, incoming), lambda old: combine(old, incoming))
 
     def rewrite(
         self,
         table: Table,
-        is_affected: Callable[[str], bool],
+        partitions: Collection[str],
         transform: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Replace the rows of the affected partitions by ``transform`` of them.
-
-        Rows that were appended since the last rewrite always take part, and end up in partitions.
-        """
-        stale = [
-            segment
-            for segment in self.segments(table)
-            if segment.partition is None or is_affected(segment.partition)
+        """Replace the rows of some partitions by ``transform`` of them, and write no others."""
+        if not partitions:
+            return
+        segments = self.segments(table)
+        whole = [segment for segment in segments if segment.partition in partitions]
+        mixed = [segment for segment in segments if segment.partition is None]
+        stored = self._scan(table, whole + mixed).where(_is_among(table, partitions))
+        written = self._write_partitions(table, transform(stored))
+        self._segments[table.name] = written + [
+            segment.without(partitions) if segment.partition is None else segment
+            for segment in segments
+            if segment not in whole
         ]
-        self._replace(table, stale, transform(self._scan(table, stale)))
-
-    def accumulate(
-        self, table: Table, incoming: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Upsert into a table of which every batch touches a little, everywhere.
-
-        ``reduce`` leaves one row per key, and must give the same result when applied in stages. The
-        table is rewritten only once enough has come in, so the cost follows the batches' size.
-        Until then they lie beside it, and readers have to apply ``reduce`` too.
-        """
-        self.append(table, reduce(incoming))
-        paths = map(self.locate, self.segments(table))
-        base, *recent = [files.size_in_bytes(self.spark, path) for path in paths]
-        if sum(recent) > REWRITE_AT_SHARE * base:
-            self.overwrite(table, reduce(self.read(table)))
 
     def compact(self, table: Table, max_pieces: int = 1) -> None:
         """Repack the table's appends into evenly sized files, if there are over ``max_pieces``."""
         loose = [part for part in self.segments(table) if not (part.partition or part.borrowed)]
         if len(loose) > max_pieces:
             rows = self._scan(table, loose).withColumn("_group", F.expr(table.partition or "0"))
-            self._replace(table, loose, rows.hint("rebalance", "_group"))
+            packed = self._write_partitions(table, rows.hint("rebalance", "_group"))
+            kept = [segment for segment in self.segments(table) if segment not in loose]
+            self._segments[table.name] = kept + packed
 
     def commit(self, batch: Batch | None = None) -> None:
         """Publish all writes, and the record that ``batch`` is applied, in one step."""
@@ -171,16 +174,13 @@ class Change(Snapshot):
             raise CommitConflictError(f"Another job committed to {self.root} first.")
         self.version += 1
 
-    def _replace(self, table: Table, stale: list[Segment], rows: DataFrame) -> None:
+    def _write_partitions(self, table: Table, rows: DataFrame) -> list[Segment]:
         if table.partition is None:
-            written = [self._write(table, rows)]
-        else:
-            folder = _fresh_folder(table)
-            shaped = rows.selectExpr(*table.casts)
-            children = write_by_label(shaped, _partition(table), f"{self.root}/{folder}")
-            written = [Segment(f"{folder}/{child}", value) for value, child in children.items()]
-        kept = [segment for segment in self.segments(table) if segment not in stale]
-        self._segments[table.name] = kept + written
+            return [self._write(table, rows)]
+        folder = _fresh_folder(table)
+        shaped = rows.selectExpr(*table.casts)
+        children = write_by_label(shaped, _partition(table), f"{self.root}/{folder}")
+        return [Segment(f"{folder}/{child}", value) for value, child in children.items()]
 
     def _write(self, table: Table, rows: DataFrame) -> Segment:
         segment = Segment(_fresh_folder(table))
@@ -188,6 +188,17 @@ class Change(Snapshot):
         return segment
 
 
+def partitions_of(table: Table, rows: DataFrame) -> set[str]:
+    """The table's partitions in which these rows would lie."""
+    return {row[0] for row in rows.select(_partition(table)).distinct().collect()}
+
+
+def _is_among(table: Table, partitions: Collection[str]) -> Column:
+    if table.partition_range:
+        return F.expr(" OR ".join(map(table.partition_range.format, sorted(partitions))))
+    return _partition(table).isin(*partitions)
+
+
 def _partition(table: Table) -> Column:
     return F.expr(table.partition).cast("string")
 

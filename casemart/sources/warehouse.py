@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from casemart import files
 from casemart.errors import OutputError, SourceError
 from casemart.operators.star import Star
-from casemart.schemas import FACT_CASES, STAR_TABLES, Table
+from casemart.schemas import APPLIED_ROWS, FACT_CASES, STAR_TABLES, Table
 from casemart.scratch import materialize, new_folder, temporary_scope
 from casemart.session import map_concurrently
 from casemart.sources.database import Database, DatabaseChange
-from casemart.sources.store import Batch, Change, Snapshot
+from casemart.sources.store import Batch, Change, Segment, Snapshot
 from casemart.sources.tables import read_table, table_path
 
 # What can be reported on, and what can be loaded.
@@ -62,7 +62,7 @@ def begin(spark: SparkSession, target: Target) -> OpenChange:
     if not change.version:
         for table in STAR_TABLES:
             if files.exists(spark, table_path(change.root, table)):
-                change.borrow(table, table_path(change.root, table))
+                change.borrow(table, Segment(table_path(change.root, table)))
     return change
 
 
@@ -95,9 +95,9 @@ def copy_warehouse(
     # Opening the tables checks that they are there and have their columns.
     map_concurrently(spark, open_star(spark, source).read, tables)
     original, copy = begin(spark, source), Change(spark, new_warehouse(spark, target))
-    for table in tables:
+    for table in (*tables, APPLIED_ROWS):
         for segment in original.segments(table):
-            copy.borrow(table, original.locate(segment), segment.partition)
+            copy.borrow(table, segment._replace(path=original.locate(segment)))
     copy.inherit(original.batches())
     copy.commit()
     return copy.root

@@ -67,10 +67,11 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, root, rows)
     change = Change(spark, root)
     change.append(SUMS, rows((1, 1), (11, 1), (-21, 1)))
     change.merge(SUMS, rows((1, 1)), add_up(["key"]))
-    before = set(change.segments(SUMS))
+    before = {segment.path for segment in change.segments(SUMS)}
     change.merge(SUMS, rows((11, 5), (31, 5)), add_up(["key"]))
 
-    assert {segment.partition for segment in set(change.segments(SUMS)) - before} == {"1", "3"}
+    written = [segment for segment in change.segments(SUMS) if segment.path not in before]
+    assert {segment.partition for segment in written} == {"1", "3"}
     assert_same_rows(change.read(SUMS), [(1, 2), (11, 6), (-21, 1), (31, 5)])
 
 
@@ -83,17 +84,15 @@ def test_a_merge_reaches_rows_that_were_appended_after_an_earlier_one(spark, roo
     assert_same_rows(change.read(SUMS), [(1, 1), (2, 2), (11, 2), (12, 2)])
 
 
-def test_small_batches_accumulate_until_a_rewrite_pays(spark, root, rows):
-    def add(table):
-        return table.groupBy("key").sum("amount").toDF("key", "amount")
-
-    change, many = Change(spark, root), rows(*[(key, 1) for key in range(20_000)])
-    segment_counts = []
-    for batch in (many, rows((7, 1)), many):
-        change.accumulate(NOTES, batch, add)
-        segment_counts.append(len(change.segments(NOTES)))
-    assert segment_counts == [1, 2, 1]
-    assert rows_of(change.read(NOTES).where("amount <> 2")) == [(7, 3)]
+def test_rewritten_rows_stay_superseded_through_commits_and_compaction(spark, root, rows):
+    change = Change(spark, root)
+    for _ in range(2):
+        change.append(SUMS, rows((1, 1), (11, 1)))
+    change.merge(SUMS, rows((1, 5)), add_up(["key"]))
+    change.commit()
+    change = Change(spark, root)
+    change.compact(SUMS)
+    assert_same_rows(change.read(SUMS), [(1, 7), (11, 1), (11, 1)])
 
 
 @pytest.mark.parametrize("table", [SUMS, NOTES], ids=lambda table: table.name)
