@@ -1,27 +1,28 @@
 """Loading a long feed month by month, so that a stop costs at most one month of work.
 
-A feed only ever grows, by rows with higher ids. For each of its months the target records the last
-``row_id`` that it holds, so the feed can be offered again at any time and just the rest is applied.
-Different feeds for one target need different names.
+The target records every ``row_id`` that it holds, in the same commit as the rows. A feed can
+therefore be offered again at any time, however it has grown, and just the rest is applied. Different
+feeds for one target need different names.
 """
 
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_day, month_label
 from casemart.functions.values import or_fail
 from casemart.operators.cleaning import kept_reports
+from casemart.operators.joins import lookup
 from casemart.operators.star import Star
 from casemart.plans.loading.loader import load_reports
-from casemart.schemas import REPORT
-from casemart.scratch import new_folder, split
-from casemart.session import map_concurrently
+from casemart.schemas import APPLIED_ROWS, REPORT
+from casemart.scratch import materialize, new_folder, split
 from casemart.sources.feeds import read_feed
 from casemart.sources.store import Batch, Snapshot
 from casemart.sources.tables import Source
-from casemart.sources.warehouse import Apply, Target, apply_once, begin
+from casemart.sources.warehouse import Apply, OpenChange, Target, apply_once, begin
 
 # A row without these could not be told apart from those that were already applied.
 _MARKS = ("row_id", "received_at")
@@ -29,18 +30,37 @@ _MARKS = ("row_id", "received_at")
 
 def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Batch, DataFrame]:
     """The rows that ``target`` lacks, cut by the month of ``received_at``, oldest first."""
-    prefix = f"{feed_name}/"
-    month = month_label(calendar_day("received_at"))
-    for source, last_row_id in begin(rows.sparkSession, target).batches().items():
-        if source.startswith(prefix):
-            rows = rows.where((month != source[len(prefix) :]) | (F.col("row_id") > last_row_id))
-    months = split(rows, month)
+    change = begin(rows.sparkSession, target)
+    months = split(unapplied_rows(change, rows, feed_name), month_label(calendar_day("received_at")))
+    applied = change.batches()
+    sources = (f"{feed_name}/{month}" for month in months)
+    names = (Batch(source, applied.get(source, 0) + 1) for source in sources)
+    return dict(zip(names, months.values(), strict=True))
 
-    def name(label: str) -> Batch:
-        return Batch(prefix + label, months[label].agg(F.max("row_id")).first()[0])
 
-    names = map_concurrently(rows.sparkSession, name, months)
-    return dict(zip(names, months.values(), strict=True))
+def unapplied_rows(change: OpenChange, rows: DataFrame, feed_name: str) -> DataFrame:
+    """The rows whose ids are not recorded for this feed.
+
+    The ids are compared as bitmaps, so the rows themselves meet only the blocks with new ids.
+    """
+    applied = change.read(APPLIED_ROWS).where(F.col("feed_name") == feed_name)
+    if applied.isEmpty():
+        return rows
+    held = applied.groupBy("row_block").agg(F.bit_or("row_bits").alias("held"))
+    missing = F.col("row_bits").bitwiseAND(F.bitwise_not(F.zeroifnull("held")))
+    news = materialize(
+        _bitmaps(rows)
+        .join(held, "row_block", "left")
+        .select("row_block", missing.alias("row_bits"))
+        .where(F.col("row_bits") != 0)
+    )
+    blocks = lookup(rows.withColumn("row_block", _row_block()), news, ["row_block"])
+    return blocks.where(F.col("row_bits").bitwiseAND(_row_bit()) != 0).select(*rows.columns)
+
+
+def record_rows(change: OpenChange, rows: DataFrame, feed_name: str) -> None:
+    """Note in ``change`` that these rows of a feed are applied."""
+    change.append(APPLIED_ROWS, _bitmaps(rows).withColumn("feed_name", F.lit(feed_name)))
 
 
 def received_reports(spark: SparkSession, feed: Source) -> DataFrame:
@@ -52,7 +72,16 @@ def received_reports(spark: SparkSession, feed: Source) -> DataFrame:
 
 def apply_batches(batches: Mapping[Batch, DataFrame], target: Target, apply: Apply) -> list[Batch]:
     """Commit the batches one by one, except any that the target holds, and return the others."""
-    return [batch for batch, rows in batches.items() if apply_once(rows, target, batch, apply)]
+
+    def apply_and_record(batch: Batch, change: OpenChange, rows: DataFrame) -> None:
+        apply(change, rows)
+        record_rows(change, rows, feed_name=batch.source.rpartition("/")[0])
+
+    return [
+        batch
+        for batch, rows in batches.items()
+        if apply_once(rows, target, batch, partial(apply_and_record, batch))
+    ]
 
 
 def load_in_batches(
@@ -91,3 +120,16 @@ def etl_restart_after_stop(spark: SparkSession, feed: Source) -> DataFrame:
 
     load_in_batches(spark, feed, "drill", warehouse)
     return stopped.unionByName(seen("restarted"))
+
+
+def _bitmaps(rows: DataFrame) -> DataFrame:
+    blocks = rows.groupBy(_row_block().alias("row_block"))
+    return blocks.agg(F.bit_or(_row_bit()).alias("row_bits"))
+
+
+def _row_block() -> Column:
+    return F.shiftright("row_id", 6)
+
+
+def _row_bit() -> Column:
+    return F.expr("shiftleft(1L, CAST(row_id & 63 AS int))")

@@ -8,7 +8,7 @@ from casemart.operators.merging import add_up
 from casemart.operators.star import totals
 from casemart.plans.loading.batches import apply_batches, pending_batches, received_reports
 from casemart.schemas import TOTAL_TYPES, Table
-from casemart.scratch import checkpoint
+from casemart.scratch import materialize
 from casemart.sources.store import Batch, Change, Snapshot
 from casemart.sources.tables import Source
 from casemart.sources.warehouse import Warehouse, apply_once, open_star
@@ -49,4 +49,4 @@ def read_summary(spark: SparkSession, summary: str) -> DataFrame:
 
 
 def _add_reports(change: Change, reports: DataFrame) -> None:
-    change.merge(COUNTRY_DAY_SUMMARY, checkpoint(totals(reports, *_KEYS)), add_up(_KEYS))
+    change.merge(COUNTRY_DAY_SUMMARY, materialize(totals(reports, *_KEYS)), add_up(_KEYS))

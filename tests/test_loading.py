@@ -194,6 +194,31 @@ def test_restating_again_changes_nothing(spark, odd_dataset):
     assert contents(spark, warehouse) == once
 
 
+def test_restating_one_row_writes_only_its_block_of_days(spark, small_dataset):
+    warehouse = copy_warehouse(spark, small_dataset)
+    loader.load_staging(spark, small_dataset, warehouse)
+    before = open_star(spark, warehouse)
+    fact = before.flat_facts().withColumnRenamed("full_date", "observation_date").limit(1).cache()
+    restate(spark, fact, warehouse)
+
+    after = open_star(spark, warehouse).facts
+    assert set(after.inputFiles()) > set(before.facts.inputFiles())
+    written = spark.read.parquet(*set(after.inputFiles()) - set(before.facts.inputFiles()))
+    assert rows_of(written.selectExpr("date_id DIV 32").distinct()) == [(fact.first().date_id // 32,)]
+    assert after.count() == before.facts.join(fact, ["location_id", "date_id"], "anti").count() + 1
+
+
+def test_rows_that_come_later_under_lower_ids_are_still_applied(spark, odd_dataset, tmp_path):
+    feed, issues = read_feed(spark, odd_dataset), read_table(spark, odd_dataset, CUMULATIVE_FEED)
+    for condition in ("day(received_at) < 12", "true"):
+        load_in_batches(spark, feed.where(condition), "feed", f"{tmp_path}/warehouse")
+        current = upsert_cumulative_reports(spark, issues.where(condition), f"{tmp_path}/current")
+    loaded = open_star(spark, f"{tmp_path}/warehouse").flat_facts()
+    assert_same_rows(loaded.select(*REPORT), rows_of(kept_reports(feed), *REPORT))
+    assert_same_rows(current, rows_of(upsert_cumulative_reports(spark, issues)))
+    assert load_in_batches(spark, feed, "feed", copy_warehouse(spark, f"{tmp_path}/warehouse")) == []
+
+
 @pytest.mark.parametrize("dimension", [LOCATIONS, DATES], ids=lambda dimension: dimension.key)
 def test_upserting_again_adds_no_member(spark, odd_dataset, dimension):
     warehouse = copy_warehouse(spark, odd_dataset)
