@@ -10,8 +10,8 @@ from casemart.operators.running_totals import dated_issues, newest_issue
 from casemart.operators.star import totals
 from casemart.plans.reports.charts import rank_countries, rank_fatality
 from casemart.plans.reports.dashboards import stack_charts
-from casemart.schemas import COUNTS, CUMULATIVE_FEED, PLACE, TOTAL_TYPES, Table
-from casemart.scratch import checkpoint
+from casemart.schemas import COUNTS, CUMULATIVE_FEED, LOCATION_BUCKET, PLACE, TOTAL_TYPES, Table
+from casemart.scratch import materialize
 from casemart.sources.store import Change
 from casemart.streaming.sink import SMALL_STATE, Sink
 
@@ -29,7 +29,7 @@ SLIDING_WEEKS = Table(
     {"country_region": "string", "window_end": "date", "report_rows": "bigint", **TOTAL_TYPES},
     partition="year(window_end)",
 )
-LATEST_TOTALS = Table("latest_totals", CUMULATIVE_FEED.types)
+LATEST_TOTALS = Table("latest_totals", CUMULATIVE_FEED.types, partition=LOCATION_BUCKET)
 
 
 def start_daily_curve(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -47,7 +47,7 @@ def start_country_rankings(feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep the top ten countries by each count and by fatality rate, replaced after every batch."""
 
     def publish(change: Change, country_totals: DataFrame) -> None:
-        countries = checkpoint(country_totals)
+        countries = materialize(country_totals)
         rankings = {count: rank_countries(countries, f"total_{count}") for count in COUNTS}
         lines = stack_charts({**rankings, "fatality_rate": rank_fatality(countries)}, "ranking")
         change.overwrite(COUNTRY_RANKINGS, lines.withColumnRenamed("label", "country_region"))
@@ -61,7 +61,7 @@ def start_sliding_weeks(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
     # A streaming window() would copy every row seven times. Here only each day's sum is copied.
     def add_batch(change: Change, reports: DataFrame) -> None:
-        days = checkpoint(totals(reports, "country_region", "full_date", counted_as="report_rows"))
+        days = materialize(totals(reports, "country_region", "full_date", counted_as="report_rows"))
         ends = F.array(*[F.date_add("full_date", offset) for offset in range(WINDOW_DAYS)])
         increments = days.withColumn("window_end", F.explode(ends)).drop("full_date")
         change.merge(SLIDING_WEEKS, increments, add_up(["country_region", "window_end"]))
@@ -73,17 +73,15 @@ def start_sliding_weeks(feed: DataFrame, sink: Sink) -> StreamingQuery:
 def start_latest_totals(cumulative_feed: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each location's newest running totals, which no late issue of an older day displaces."""
 
+    def keep_newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return newest_issue(stored.unionByName(incoming), PLACE)
+
     def upsert(change: Change, issues: DataFrame) -> None:
-        change.accumulate(LATEST_TOTALS, issues, _newest_per_location)
+        change.merge(LATEST_TOTALS, materialize(newest_issue(issues, PLACE)), keep_newest)
 
     return sink.start(LATEST_TOTALS.name, dated_issues(cumulative_feed), upsert)
 
 
 def read_latest_totals(spark: SparkSession, sink: Sink) -> DataFrame:
     """One row per location, with the day, id and counts of its newest issue."""
-    latest = _newest_per_location(sink.read(spark, LATEST_TOTALS))
-    return latest.select(*PLACE, "report_date", "row_id", *COUNTS)
-
-
-def _newest_per_location(issues: DataFrame) -> DataFrame:
-    return newest_issue(issues, PLACE)
+    return sink.read(spark, LATEST_TOTALS).select(*PLACE, "report_date", "row_id", *COUNTS)

@@ -1,18 +1,23 @@
-"""Watching the locations: which fall silent, and which pass the case threshold."""
+"""Watching the locations: which fall silent, and which pass the case threshold.
 
-from datetime import timedelta
+Both jobs store their state by a hash bucket of the location, and a batch rewrites only the buckets
+that it has rows for.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casemart.errors import SourceError
 from casemart.functions.dates import calendar_day
 from casemart.functions.measures import sum_each
 from casemart.operators.cleaning import kept_reports
 from casemart.operators.sessions import merge_sessions
 from casemart.plans.reports.charts import CASE_THRESHOLD, has_enough_cases
-from casemart.schemas import PLACE, PLACE_TYPES, Table
-from casemart.scratch import checkpoint
+from casemart.schemas import LOCATION_BUCKET, PLACE, PLACE_TYPES, Table
+from casemart.scratch import materialize
 from casemart.sources.store import Change
 from casemart.streaming.sink import BATCHES_PER_COMPACTION, Sink
 
@@ -27,13 +32,18 @@ REPORTING_SESSIONS = Table(
         "report_rows": "bigint",
         "total_confirmed": "double",
     },
-    partition="trunc(CAST(last_received AS date), 'month')",
+    partition=f"concat({LOCATION_BUCKET}, '_', trunc(CAST(last_received AS date), 'month'))",
 )
 ALERTS = Table("alerts", {**PLACE_TYPES, "alert_date": "date", "total_confirmed": "double"})
-# Each location's total as of the last day on which it sent anything.
+# Each location's total so far, and its first day above the threshold. If that is the open day, a
+# correction can still undo it.
 RECEIVED_TOTALS = Table(
-    "received_totals", {**PLACE_TYPES, "day": "date", "total_confirmed": "double"}
+    "received_totals",
+    {**PLACE_TYPES, "total_confirmed": "double", "alert_date": "date", "alert_total": "double"},
+    partition=LOCATION_BUCKET,
 )
+# One row: the day before which all days are closed, and whether anything was received on it yet.
+OPEN_DAY = Table("open_day", {"day": "date", "has_rows": "boolean"})
 
 
 def start_reporting_sessions(
@@ -57,38 +67,46 @@ def start_reporting_sessions(
             spans = stored.unionByName(incoming)
             return merge_sessions(spans, PLACE, "first_received", "last_received", max_pause)
 
-        # Sessions that ended more than a pause before the batch begins cannot change.
-        earliest = incoming.agg(F.min("first_received")).first()[0]
-        if earliest is not None:
-            first_month = (earliest - max_pause).date().replace(day=1).isoformat()
-            change.rewrite(REPORTING_SESSIONS, lambda month: month >= first_month, join_up)
+        # Sessions that ended more than a pause before a bucket's first new row cannot change.
+        reach = F.trunc((F.min("first_received") - max_pause).cast("date"), "month").cast("string")
+        buckets = incoming.groupBy(F.expr(LOCATION_BUCKET).cast("string"))
+        first_months = dict(buckets.agg(reach).collect())
+        affected = {f"{bucket}_{month}" for bucket, month in first_months.items()}
+        for segment in change.segments(REPORTING_SESSIONS):
+            bucket, month = segment.partition.split("_")
+            if bucket in first_months and month >= first_months[bucket]:
+                affected.add(segment.partition)
+        change.rewrite(REPORTING_SESSIONS, affected, join_up)
 
     return sink.start(REPORTING_SESSIONS.name, moments, update)
 
 
 def start_threshold_alerts(
-    feed: DataFrame, sink: Sink, threshold: float = CASE_THRESHOLD
+    feed: DataFrame, sink: Sink, threshold: float = CASE_THRESHOLD, accept_late: bool = False
 ) -> StreamingQuery:
     """Append one alert per location, for the first day that closes with it above ``threshold``.
 
     A day closes when a later one is seen, so a mistake that is corrected the same day raises no
-    alert; :func:`close_last_day` closes the last. Files should therefore arrive in the order of
-    ``received_at``. A row that does not still counts, but its location's alert may be misdated.
+    alert; :func:`close_last_day` closes the last. Deliveries must therefore arrive in the order of
+    ``received_at``. A row for a closed day stops the job, or with ``accept_late`` counts for the
+    open day.
     """
 
     def update(change: Change, reports: DataFrame) -> None:
-        history = Window.partitionBy(*PLACE).orderBy("day")
-        totals = checkpoint(
-            change.read(RECEIVED_TOTALS)
-            .unionByName(reports)
-            .groupBy(*PLACE, "day")
-            .agg(*sum_each("total_confirmed"))
-            .withColumn("total_confirmed", F.sum("total_confirmed").over(history))
-            .withColumn("is_latest", F.lead("day").over(history).isNull())
+        open_day = _open_day(change)
+        if accept_late:
+            reports = reports.withColumn("day", F.greatest("day", F.lit(open_day)))
+        days = materialize(reports.groupBy(*PLACE, "day").agg(*sum_each("total_confirmed")))
+        first_day, last_day = days.agg(F.min("day"), F.max("day")).first()
+        if first_day is None:
+            return
+        open_day = open_day or first_day
+        if first_day < open_day:
+            raise SourceError(f"Rows received on {first_day} arrived after that day was closed.")
+        change.merge(
+            RECEIVED_TOTALS, days, lambda stored, new: _add_days(stored, new, open_day, threshold)
         )
-        open_day = totals.agg(F.max("day")).scalar()
-        _raise_alerts(change, totals.where(F.col("day") < open_day), threshold)
-        change.overwrite(RECEIVED_TOTALS, totals.where("is_latest"))
+        _close_days(change, open_day, last_day)
 
     received = kept_reports(feed).select(
         *PLACE,
@@ -98,21 +116,48 @@ def start_threshold_alerts(
     return sink.start(ALERTS.name, received, update)
 
 
-def close_last_day(spark: SparkSession, sink: Sink, threshold: float = CASE_THRESHOLD) -> None:
-    """Raise the alerts of the day that is still open. Call it once the feed has ended."""
+def close_last_day(spark: SparkSession, sink: Sink) -> None:
+    """Raise the alerts of the day that is still open. Call it once that day's feed has ended."""
     change = Change(spark, sink.root)
-    _raise_alerts(change, change.read(RECEIVED_TOTALS), threshold)
-    change.commit()
+    state = change.read(OPEN_DAY).first()
+    if state is not None and state.has_rows:
+        _close_days(change, state.day, state.day + timedelta(days=1), has_rows=False)
+        change.commit()
+
 
+def _open_day(change: Change) -> date | None:
+    state = change.read(OPEN_DAY).first()
+    return state and state.day
 
-def _raise_alerts(change: Change, closing_totals: DataFrame, threshold: float) -> None:
-    first_crossings = (
-        closing_totals.where(has_enough_cases(threshold))
+
+def _add_days(stored: DataFrame, days: DataFrame, open_day: date, threshold: float) -> DataFrame:
+    """Carry the stored totals on through the sums of new days, of which none is closed."""
+    raised = F.when(F.col("alert_date") < open_day, F.struct("alert_date", "alert_total"))
+    so_far = stored.select(
+        *PLACE, "total_confirmed", F.lit(open_day).alias("day"), raised.alias("raised")
+    )
+    closing = F.struct(
+        F.col("day").alias("alert_date"), F.col("total_confirmed").alias("alert_total")
+    )
+    history = Window.partitionBy(*PLACE).orderBy("day")
+    return (
+        so_far.unionByName(days, allowMissingColumns=True)
+        .withColumn("total_confirmed", F.sum("total_confirmed").over(history))
         .groupBy(*PLACE)
         .agg(
-            F.min("day").alias("alert_date"),
-            F.min_by("total_confirmed", "day").alias("total_confirmed"),
+            F.max_by("total_confirmed", "day").alias("total_confirmed"),
+            F.min(F.coalesce("raised", F.when(has_enough_cases(threshold), closing))).alias("alert"),
         )
+        .select(*PLACE, "total_confirmed", "alert.*")
     )
-    change.append(ALERTS, first_crossings.join(change.read(ALERTS), list(PLACE), "left_anti"))
-    change.compact(ALERTS, BATCHES_PER_COMPACTION)
+
+
+def _close_days(change: Change, first: date, next_open: date, has_rows: bool = True) -> None:
+    """Append the alerts of the days from ``first`` up to the one that is open from now on."""
+    if first < next_open:
+        closed = (F.col("alert_date") >= first) & (F.col("alert_date") < next_open)
+        alerts = change.read(RECEIVED_TOTALS).where(closed)
+        change.append(ALERTS, alerts.withColumn("total_confirmed", F.col("alert_total")))
+        change.compact(ALERTS, BATCHES_PER_COMPACTION)
+    state = {"day": F.lit(next_open), "has_rows": F.lit(has_rows)}
+    change.overwrite(OPEN_DAY, change.spark.range(1, numPartitions=1).withColumns(state))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -17,7 +18,7 @@ from casemart.streaming import dashboards, loading, monitoring
 from casemart.streaming.arrivals import read_arrivals, read_csv_arrivals
 from casemart.streaming.sink import LARGE_STATE, Sink
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import HEADER, frame
+from tests.datasets import HEADER, feed_with_open_quotes, frame
 
 MONDAY = datetime(2024, 3, 4)
 HOUR = timedelta(hours=1)
@@ -93,15 +94,13 @@ def test_a_new_stream_into_a_copy_is_not_mistaken_for_a_repeat(spark, deliver, s
     assert_same_rows(copy.read(spark, FACT_CASES).select("confirmed"), [(1,), (2,)])
 
 
-def test_a_backlog_of_csv_files_is_loaded_in_batches_and_repacked(
-    spark, sink, tmp_path, monkeypatch
-):
+def test_arriving_csv_files_are_loaded_and_repacked(spark, sink, tmp_path, monkeypatch):
     monkeypatch.setattr(loading, "BATCHES_PER_COMPACTION", 2)
     (tmp_path / "landing").mkdir()
     for day in (1, 2, 3):
         (tmp_path / f"landing/{day}.csv").write_text(f'{HEADER}\n6/{day}/2020,"a\nb",NA,{day},,\n')
-    arrivals = read_csv_arrivals(spark, f"{tmp_path}/landing", bytes_per_batch=1)
-    loading.start_star_load(arrivals, sink).awaitTermination()
+        arrivals = read_csv_arrivals(spark, f"{tmp_path}/landing", multi_line=True)
+        loading.start_star_load(arrivals, sink).awaitTermination()
 
     stored = Snapshot(spark, sink.root)
     assert (stored.version, len(stored.segments(FACT_CASES))) == (3, 1)
@@ -110,15 +109,22 @@ def test_a_backlog_of_csv_files_is_loaded_in_batches_and_repacked(
 
 
 # These files are damaged on purpose.
+@pytest.mark.parametrize("multi_line", [False, True])
 @pytest.mark.parametrize(
-    "text", [f"{HEADER}\n6/1/2020,North,Alpha,1,204,0,0\n", f"{HEADER.replace('Deaths', 'Dead')}\n"]
+    "text",
+    [
+        f"{HEADER}\n6/1/2020,North,Alpha,1,204,0,0\n",
+        f"{HEADER.replace('Deaths', 'Dead')}\n",
+        feed_with_open_quotes([10]),
+    ],
+    ids=["long_record", "other_header", "open_quote"],
 )
-def test_a_csv_file_that_breaks_the_layout_stops_the_stream(spark, sink, tmp_path, text):
+def test_a_csv_file_that_breaks_the_layout_stops_the_stream(spark, sink, tmp_path, text, multi_line):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/feed.csv").write_text(text)
-    job = loading.start_star_load(read_csv_arrivals(spark, f"{tmp_path}/landing"), sink)
-    with pytest.raises(StreamingQueryException):
-        job.awaitTermination()
+    arrivals = read_csv_arrivals(spark, f"{tmp_path}/landing", multi_line=multi_line)
+    with pytest.raises(StreamingQueryException, match="feed.csv"):
+        loading.start_star_load(arrivals, sink).awaitTermination()
     assert Snapshot(spark, sink.root).version == 0
 
 
@@ -206,7 +212,7 @@ def test_sessions_that_ended_long_ago_are_not_rewritten(spark, deliver, sink):
         moments = [("North", 24 * day, 1) for day in days]
         deliver(monitoring.start_reporting_sessions, lines(spark, *moments))
         segments = Snapshot(spark, sink.root).segments(monitoring.REPORTING_SESSIONS)
-        return {segment.partition: segment.path for segment in segments}
+        return {segment.partition.split("_")[1]: segment.path for segment in segments}
 
     before, after = segments_after(-30, 27), segments_after(29)
     assert after.keys() == {"2024-02-01", "2024-04-01"}
@@ -231,6 +237,40 @@ def test_alerts_go_by_the_total_at_the_close_of_a_day(spark, deliver, sink):
     assert_same_rows(alerts(), expected)
 
 
+def test_a_row_for_a_closed_day_stops_the_alerts_unless_it_is_accepted(spark, deliver, sink):
+    start = monitoring.start_threshold_alerts
+    deliver(start, lines(spark, ("North", 1, 10), ("North", 30, 10)))
+    with pytest.raises(StreamingQueryException, match="2024-03-04 arrived after that day was closed"):
+        deliver(start, lines(spark, ("North", 2, 60_000)))
+    deliver(partial(start, accept_late=True), lines(spark, ("South", 50, 1)))
+    alerts = sink.read(spark, monitoring.ALERTS)
+    assert rows_of(alerts) == [("North", "Alpha", date(2024, 3, 5), 60_020)]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (dashboards.start_latest_totals, dashboards.LATEST_TOTALS),
+        (monitoring.start_reporting_sessions, monitoring.REPORTING_SESSIONS),
+        (monitoring.start_threshold_alerts, monitoring.RECEIVED_TOTALS),
+    ],
+    ids=["latest_totals", "sessions", "alerts"],
+)
+def test_a_batch_for_one_location_rewrites_one_bucket(spark, deliver, sink, start, table):
+    def segments_after(*events):
+        rows = lines(spark, *events).withColumn("report_date", F.lit(MONDAY.date()))
+        deliver(start, rows, table=CUMULATIVE_FEED if "report_date" in table.types else CASE_FEED)
+        return set(Snapshot(spark, sink.root).segments(table))
+
+    before = segments_after(*[(f"Province {number}", 0, 1) for number in range(100)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(shared.glob("*/*/*"))
+    after = segments_after(("Province 7", 1, 1))
+    assert len(before) > 10 and len(after - before) == len(before - after) == 1
+    assert sink.read(spark, table).count() == 100
+    assert set(shared.glob("*/*/*")) <= scratch_before
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
 @pytest.mark.parametrize(
     ("start", "table", "column", "expected"),
