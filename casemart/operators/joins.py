@@ -53,6 +53,19 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop the rows without one of the ``keys`` where they lie, if the keys can be broadcast.
+
+    This only spares work for a later join with the keys. A filter does not lower the optimizer's
+    estimate of a table's size, so keys that are picked from a large one are counted.
+    """
+    if _broadcast_limit(keys.sparkSession) < 0:
+        return rows
+    if _estimated_bytes(keys) > UNCOUNTED_BYTES and keys.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size from which the optimizer decides on a broadcast. PySpark does not expose it."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casemart.functions.dates import week_start
 from casemart.functions.measures import sum_counts, sum_each
-from casemart.operators.joins import lookup
+from casemart.operators.joins import lookup, narrow_to
 from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, TOTALS, Table
 
 
@@ -61,6 +61,26 @@ class Star:
 
         return Star(read)
 
+    def in_country(self, country: str | None) -> "Star":
+        """The part of the star that has one country's locations, by default the first by name.
+
+        Unless the country has very many locations, no fact of another gets as far as a shuffle.
+        """
+        locations = self.locations.where(F.col("country_region") == self.chosen_country(country))
+
+        def read(table: Table) -> DataFrame:
+            if table is FACT_CASES:
+                return narrow_to(self.facts, locations.select("location_id"))
+            return locations if table is DIM_LOCATION else self.read(table)
+
+        return Star(read)
+
+    def chosen_country(self, country: str | None) -> Column:
+        """The given name as a value, or without one the first country of the list."""
+        if country is None:
+            return self.locations.agg(F.min("country_region")).scalar()
+        return F.lit(country)
+
     def countries(self) -> DataFrame:
         """Every country of the location dimension, with facts or without."""
         return self.locations.select("country_region").distinct()

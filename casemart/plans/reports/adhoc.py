@@ -1,14 +1,15 @@
 """An analyst's own SQL over the three warehouse tables."""
 
+import re
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart.errors import StatementError
-from casemart.plans.reports.countries import HOME_COUNTRY
 from casemart.schemas import STAR_TABLES
+from casemart.session import configured
 from casemart.sources.database import Database
 from casemart.sources.warehouse import Warehouse, open_star
 
@@ -29,6 +30,9 @@ FROM monthly JOIN dim_location USING (location_id)
 WHERE country_region = :country
 """
 
+# The plan nodes by which a query can call a JVM method or start a program.
+_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+
 
 def run_sql(
     spark: SparkSession,
@@ -40,7 +44,9 @@ def run_sql(
     """Run one query over ``dim_location``, ``dim_date`` and ``fact_cases``.
 
     ``values`` are bound to the statement's ``:name`` markers, so they are only ever data. The table
-    names exist for this statement alone, and a statement that is not a query is refused.
+    names exist for this statement alone. A statement is refused if it is not a query, reads files
+    by their path, or runs code. It can still use the session's other tables and functions, so this
+    is no sandbox for callers who are not trusted.
 
     ``aliases`` gives a table a second name, so that statements written for another schema run as
     they are. For a database, these default to its own names.
@@ -53,19 +59,20 @@ def run_sql(
     definitions = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
     query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     try:
-        # Spark's grammar allows nothing but a query between these parentheses.
-        return spark.sql(f"WITH {definitions} ({query}\n)", dict(values or {}), **tables)
-    except ParseException as error:
+        with configured(spark, {"spark.sql.runSQLOnFiles": "false"}):
+            # Spark's grammar allows nothing but a query between these parentheses.
+            result = spark.sql(f"WITH {definitions} ({query}\n)", dict(values or {}), **tables)
+    except AnalysisException as error:
         raise StatementError(f"Not a single, valid query: {error.getMessage()}") from error
+    if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toJSON()):
+        raise StatementError("A query may not call JVM methods or run scripts.")
+    return result
 
 
-def warehouse_sql(
-    spark: SparkSession,
-    warehouse: Warehouse,
-    country: str = HOME_COUNTRY,
-    first_day: date = date(2023, 12, 15),
-    last_day: date = date(2024, 2, 29),
+def country_drilldown(
+    spark: SparkSession, warehouse: Warehouse, country: str, first_day: date, last_day: date
 ) -> DataFrame:
-    """A saved statement: one country's provinces by month, by default over the winter wave."""
+    """One country's provinces by month between two days, both included."""
     values = {"country": country, "first_day": first_day, "last_day": last_day}
-    return run_sql(spark, warehouse, COUNTRY_DRILLDOWN, values)
+    star = open_star(spark, warehouse).in_country(country)
+    return run_sql(spark, star, COUNTRY_DRILLDOWN, values)

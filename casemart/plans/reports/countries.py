@@ -11,25 +11,21 @@ from casemart.schemas import TOTALS
 from casemart.scratch import checkpoint, materialize
 from casemart.sources.warehouse import Warehouse, open_star
 
-# The country that is shown until another is chosen.
-HOME_COUNTRY = "Val d'Ébrune"
-
 
 def country_list(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """All countries, with facts or without, numbered in the order of their names."""
     return with_position(open_star(spark, warehouse).countries(), ["country_region"])
 
 
-def summarise_country(country_totals: DataFrame, country: str) -> DataFrame:
-    chosen = country_totals.where(F.col("country_region") == F.lit(country))
-    return chosen.withColumn("recovery_rate", recovery_rate())
-
-
 def country_summary(
-    spark: SparkSession, warehouse: Warehouse, country: str = HOME_COUNTRY
+    spark: SparkSession, warehouse: Warehouse, country: str | None = None
 ) -> DataFrame:
-    """The totals and recovery rate of the country with exactly this name; no row without facts."""
-    return summarise_country(open_star(spark, warehouse).country_totals(), country)
+    """The totals and recovery rate of the country with exactly this name; no row without facts.
+
+    The default is the first country of the list.
+    """
+    totals = open_star(spark, warehouse).in_country(country).country_totals()
+    return totals.withColumn("recovery_rate", recovery_rate())
 
 
 def with_deaths_share(country_totals: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.measures import sum_each
+from casemart.functions.measures import recovery_rate, sum_each
 from casemart.operators.ranking import enumerate_few
 from casemart.operators.star import Star
 from casemart.plans.reports.charts import deaths_pie, rank_countries, rank_fatality
-from casemart.plans.reports.countries import HOME_COUNTRY, country_list, summarise_country
+from casemart.plans.reports.countries import country_list
 from casemart.schemas import TOTALS
 from casemart.scratch import checkpoint, new_folder
 from casemart.session import map_concurrently
@@ -31,7 +31,8 @@ def write_reports(star: Star, country_totals: DataFrame, output: str) -> dict[st
 
     def write(name: str) -> DataFrame:
         report, folder = reports[name], f"{output}/{name}"
-        replacing(report, folder).parquet(folder)
+        with replacing(report, folder, "report") as writer:
+            writer.parquet(folder)
         return spark.read.schema(report.schema).parquet(folder)
 
     return dict(zip(reports, map_concurrently(spark, write, reports), strict=True))
@@ -48,9 +49,9 @@ def batch_reports(
 
 
 def dashboard_page(
-    spark: SparkSession, warehouse: Warehouse, country: str = HOME_COUNTRY
+    spark: SparkSession, warehouse: Warehouse, country: str | None = None
 ) -> DataFrame:
-    """Every line of every panel that the web dashboard shows while ``country`` is chosen."""
+    """Every line of every panel of the web dashboard for a ``country``, by default the first."""
     star = open_star(spark, warehouse)
     # Facts without a location count for the world only; they gather under a null country.
     everywhere = checkpoint(
@@ -60,10 +61,12 @@ def dashboard_page(
         .agg(*sum_each(*TOTALS))
     )
     totals = everywhere.dropna(subset="country_region")
+    chosen = totals.where(F.col("country_region") == star.chosen_country(country))
+    summary = chosen.withColumn("recovery_rate", recovery_rate())
     panels = {
         "countries": country_list(spark, star).withColumn("value", F.lit(None).cast("double")),
         "world": _indicators(everywhere.agg(*sum_each(*TOTALS)), TOTALS),
-        "country": _indicators(summarise_country(totals, country), [*TOTALS, "recovery_rate"]),
+        "country": _indicators(summary, [*TOTALS, "recovery_rate"]),
         "confirmed_by_date": _daily_curve(star),
         "top_confirmed": rank_countries(totals, "total_confirmed"),
         "deaths_share": deaths_pie(totals, keep_empty=True).drop("share_pct"),

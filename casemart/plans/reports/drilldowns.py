@@ -7,6 +7,7 @@ from casemart.functions.dates import month_label, quarter_label, year_label
 from casemart.functions.measures import fatality_rate, percent, sum_counts, sum_each
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import largest_first, number_rows, top_with_remainder
+from casemart.operators.star import Star
 from casemart.plans.reports.charts import OTHERS, PIE_SLICES, RANKING_LENGTH
 from casemart.schemas import TOTALS
 from casemart.scratch import materialize
@@ -15,7 +16,6 @@ from casemart.sources.warehouse import Warehouse, open_star
 
 def calendar_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     """Each country's totals and reporting locations by month, quarter, year and for all time."""
-    star = open_star(spark, warehouse)
     month = F.col("month_start")
     periods = F.map_from_arrays(
         F.lit(["month", "quarter", "year", "all"]),
@@ -23,10 +23,7 @@ def calendar_rollup(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     )
     # Facts shrink to one row per location and month before they are fanned out to four grains.
     return (
-        star.with_dates(star.facts)
-        .groupBy("location_id", F.trunc("full_date", "month").alias("month_start"))
-        .agg(*sum_counts())
-        .join(star.locations, "location_id")
+        _location_months(open_star(spark, warehouse))
         .select("*", F.explode(periods).alias("grain", "period_label"))
         .groupBy("country_region", "grain", "period_label")
         .agg(*sum_each(*TOTALS), F.count_distinct("location_id").alias("reporting_locations"))
@@ -74,10 +71,9 @@ def monthly_country_ranking(
 ) -> DataFrame:
     """Each month's countries with the most cases, their shares, and their places a month before."""
     totals = (
-        open_star(spark, warehouse)
-        .flat_facts()
-        .groupBy(F.trunc("full_date", "month").alias("month_start"), "country_region")
-        .agg(F.sum("confirmed").alias("total_confirmed"))
+        _location_months(open_star(spark, warehouse))
+        .groupBy("month_start", "country_region")
+        .agg(*sum_each("total_confirmed"))
     )
     # A leader may have stood anywhere the month before, so all countries need their position.
     order = ["month_start", *largest_first("total_confirmed", "country_region")]
@@ -100,3 +96,13 @@ def monthly_country_ranking(
         )
         .where(F.col("position") <= limit)
     )
+
+
+def _location_months(star: Star) -> DataFrame:
+    """Each location's totals by month, summed before they meet the location dimension."""
+    return (
+        star.with_dates(star.facts)
+        .groupBy("location_id", F.trunc("full_date", "month").alias("month_start"))
+        .agg(*sum_counts())
+        .join(star.locations, "location_id")
+    )

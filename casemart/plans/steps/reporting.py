@@ -8,7 +8,8 @@ from casemart.operators.ranking import largest_first, with_position
 from casemart.plans.reports import charts
 from casemart.plans.reports.adhoc import run_sql
 from casemart.plans.reports.charts import PIE_SLICES
-from casemart.plans.reports.countries import HOME_COUNTRY, country_list, with_deaths_share
+from casemart.plans.reports.countries import country_list, with_deaths_share
+from casemart.plans.reports.saved import HOME_COUNTRY
 from casemart.schemas import COUNTS, PLACE, TOTALS
 from casemart.sources.warehouse import Warehouse, open_star
 
@@ -39,7 +40,7 @@ def country_facts(
     spark: SparkSession, warehouse: Warehouse, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """The facts behind one country's summary."""
-    return located_facts(spark, warehouse).where(F.col("country_region") == country)
+    return located_facts(spark, open_star(spark, warehouse).in_country(country))
 
 
 def facts_per_day(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
@@ -51,7 +52,8 @@ def members_of_country(
     spark: SparkSession, warehouse: Warehouse, country: str = HOME_COUNTRY
 ) -> DataFrame:
     """The locations that make up a country, with their numbers of facts."""
-    return run_sql(spark, warehouse, MEMBERS_OF_COUNTRY, {"country": country})
+    star = open_star(spark, warehouse).in_country(country)
+    return run_sql(spark, star, MEMBERS_OF_COUNTRY, {"country": country})
 
 
 def world_sums(spark: SparkSession, warehouse: Warehouse) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from casemart import catalog
 from casemart.operators.cleaning import clean
+from casemart.plans.reports import drilldowns
 from casemart.sources.feeds import read_feed
 
 JOBS = catalog.jobs()
@@ -15,9 +16,9 @@ SINGLE_PASS = {
         "top_countries_confirmed",
         "top_fatality_rate",
         "deaths_top_with_others",
-        "country_summary",
+        "home_summary",
         "global_totals",
-        "warehouse_sql",
+        "home_winter_wave",
         "calendar_rollup",
         "top_provinces_with_others",
         "reconcile_totals",
@@ -26,6 +27,7 @@ SINGLE_PASS = {
         "approx_count_quantiles",
         "reporting_gaps",
         "count_outliers",
+        "absorb_corrections",
         "location_daily_trend",
         "location_milestones",
         "weekly_hotspots",
@@ -79,7 +81,27 @@ def test_a_ranking_reads_two_columns_and_sums_them_before_the_join(plan_of):
 
 
 def test_the_chosen_country_reaches_the_scan_of_the_dimension(plan_of):
-    assert "EqualTo(country_region,Val" in scans(plan_of("country_summary"), "dim_location")[0]
+    assert "EqualTo(country_region,Val" in scans(plan_of("home_summary"), "dim_location")[0]
+
+
+def before_the_first_shuffle_of_facts(plan: str) -> str:
+    """The nodes above the scan of the facts, up to the nearest shuffle."""
+    return plan.split("fact_cases.parquet")[0].split("Exchange hashpartitioning")[-1]
+
+
+@pytest.mark.parametrize(
+    "job", ["home_summary", "home_winter_wave", "country_facts", "members_of_country"]
+)
+def test_facts_of_other_countries_are_dropped_before_any_shuffle(plan_of, configure, job):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1)
+    narrowing = r"BroadcastHashJoin \[location_id.*LeftSemi"
+    assert re.search(narrowing, before_the_first_shuffle_of_facts(plan_of(job)))
+
+
+def test_monthly_rankings_sum_facts_before_they_meet_the_locations(plan_of, monkeypatch):
+    monkeypatch.setattr(drilldowns, "number_rows", lambda rows, *_: rows.selectExpr("*", "1 number"))
+    nodes = before_the_first_shuffle_of_facts(plan_of("monthly_country_ranking"))
+    assert re.search(r"keys=\[location_id.*partial_sum", nodes)
 
 
 def test_the_chosen_days_reach_the_scan_of_the_facts(plan_of):

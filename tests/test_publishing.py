@@ -9,8 +9,9 @@ from casemart.errors import SourceError, StatementError
 from casemart.operators.star import Star
 from casemart.plans.loading.loader import run_etl
 from casemart.plans.publishing import export, summary
-from casemart.plans.reports.adhoc import run_sql, warehouse_sql
+from casemart.plans.reports.adhoc import country_drilldown, run_sql
 from casemart.plans.reports.dashboards import batch_reports, dashboard_page
+from casemart.plans.reports.saved import WINTER_WAVE
 from casemart.sources.feeds import read_feed
 from casemart.sources.warehouse import copy_warehouse, open_star
 from tests import datasets
@@ -40,7 +41,7 @@ def test_an_unreadable_warehouse_is_a_clear_error(spark, tmp_path, job):
 def test_values_are_only_ever_data(spark, odd_dataset):
     # A made-up injection attempt.
     hostile = "x' OR '1'='1"
-    assert warehouse_sql(spark, odd_dataset, hostile).isEmpty()
+    assert country_drilldown(spark, odd_dataset, hostile, *WINTER_WAVE).isEmpty()
     assert dashboard_page(spark, odd_dataset, hostile).where("panel = 'country'").isEmpty()
     for value in (hostile, "\\' --", "{dim_date}", ":value", "${spark.master}"):
         assert rows_of(run_sql(spark, odd_dataset, "SELECT :value", {"value": value})) == [(value,)]
@@ -60,6 +61,10 @@ def test_a_statement_keeps_its_order_and_leaves_no_views_behind(spark, odd_datas
         "INSERT OVERWRITE DIRECTORY 'out' USING parquet SELECT 1",
         "SET spark.sql.ansi.enabled = false",
         "SELECT 1; SELECT 2",
+        "SELECT (SELECT java_method('java.lang.System', 'getProperty', 'java.version'))",
+        "SELECT try_reflect('java.lang.System', 'getProperty', 'java.version')",
+        "SELECT TRANSFORM (date_id) USING 'cat' FROM dim_date",
+        f"SELECT * FROM text.`{__file__}`",
     ],
 )
 def test_only_queries_are_run(spark, odd_dataset, statement):
@@ -70,7 +75,7 @@ def test_only_queries_are_run(spark, odd_dataset, statement):
 def test_the_refreshed_summary_equals_that_of_a_loaded_warehouse(spark, odd_dataset, tmp_path):
     folder, feed = str(tmp_path), read_feed(spark, odd_dataset)
     assert summary.start_summary(spark, odd_dataset, folder)
-    for rows_so_far in (feed.where("row_id < 5e11"), feed):
+    for rows_so_far in (feed.where("row_id > 5e11"), feed):
         assert len(summary.refresh_summary(spark, rows_so_far, "feed", folder)) == 3
     assert summary.refresh_summary(spark, feed, "feed", folder) == []
     assert not summary.start_summary(spark, odd_dataset, folder)
@@ -93,3 +98,8 @@ def test_exporting_a_month_replaces_its_folder_only(spark, odd_dataset, tmp_path
     exported = export.read_export(spark, str(tmp_path))
     assert exported.count() == rows
     assert exported.where("(suspected = 8) <> (month = 2)").isEmpty()
+
+    without_facts = Star.of(star.locations, star.dates, star.facts.limit(0))
+    export.export_month(without_facts, str(tmp_path), 2024, 2)
+    emptied = export.read_export(spark, str(tmp_path))
+    assert emptied.count() == star.flat_facts().where("month <> 2").count() < rows
