@@ -20,8 +20,8 @@ from casemart.session import map_concurrently
 RIDGE_PENALTY = 0.01
 # Further digits would only show the order in which sums happened to be added up.
 DECIMALS = 3
-# Further ahead than this from a series' last level, the forecast stays flat.
-MAX_WEEKS_AHEAD = 2.5
+# Growth is learnt one and two weeks ahead, so that is how far a trend can be carried.
+MAX_HORIZON_DAYS = 14
 
 
 def forecast(
@@ -30,7 +30,9 @@ def forecast(
     """Add ``predicted`` to ``targets``: the typical value of a report on their ``full_date``.
 
     ``history`` has one ``value`` per series and ``full_date``; only days up to ``origin`` are used.
-    No forecast is negative, and a series without usable history gets 0.
+    No forecast is negative, and a series without usable history gets 0. A target more than
+    MAX_HORIZON_DAYS after ``origin`` fails the job. A series that fell silent before ``origin``
+    follows its last trend for that long, and then keeps its level.
     """
     level = F.col("level")
     weeks = materialize(
@@ -55,10 +57,13 @@ def forecast(
     # A level holds for the middle of its week. From there, growth follows the parabola through
     # what is expected in one and in two weeks.
     days_on = F.datediff("full_date", "last_day")
-    ahead = F.least((days_on + 3) / 7, F.lit(MAX_WEEKS_AHEAD))
+    ahead = (F.least(days_on, F.lit(MAX_HORIZON_DAYS)) + 3) / 7
     growth = F.col("in_one") * ahead * (2 - ahead) + F.col("in_two") * ahead * (ahead - 1) / 2
     effect = F.col("effects")[F.pmod(-days_on, F.lit(7))]
-    predicted = F.greatest(F.expm1(level + growth + effect), F.lit(0.0))
+    predicted = F.when(
+        F.datediff("full_date", origin) > MAX_HORIZON_DAYS,
+        F.raise_error(f"Cannot forecast more than {MAX_HORIZON_DAYS} days ahead."),
+    ).otherwise(F.greatest(F.expm1(level + growth + effect), F.lit(0.0)))
     forecasts = targets.join(latest, list(series), "left")
     return forecasts.select(*targets.columns, F.round(predicted, DECIMALS).alias("predicted"))
 

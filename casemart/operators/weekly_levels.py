@@ -21,7 +21,9 @@ CLOSING_DAYS = 3
 WEEKDAY_PRIOR_WEEKS = 1
 
 
-def describe_weeks(days: DataFrame, series: Sequence[str], origin: Column) -> DataFrame:
+def describe_weeks(
+    days: DataFrame, series: Sequence[str], origin: Column, max_log_change: float = MAX_LOG_CHANGE
+) -> DataFrame:
     """One row per series and seven days with values, counted back from ``origin``.
 
     ``days`` has one ``value`` per series and ``full_date``. No column uses a value dated after its
@@ -30,7 +32,8 @@ def describe_weeks(days: DataFrame, series: Sequence[str], origin: Column) -> Da
     - ``total``: the plain sum of the week;
     - ``effects``: the weekday pattern so far, from the weekday of ``last_day`` backward;
     - ``level``: the median logarithm less those effects, null if all values are negative;
-    - ``changes``: that of the level within the week, then those from week to week, newest first.
+    - ``changes``: that of the level within the week, then those from week to week, newest first,
+      each cut back to ``max_log_change``.
     """
     slot, value = F.col("age") % 7, F.col("value")
     log_value = F.log1p(F.when(value >= 0, value))
@@ -61,7 +64,7 @@ def describe_weeks(days: DataFrame, series: Sequence[str], origin: Column) -> Da
         .withColumn("reported", F.sort_array(F.array_compact("adjusted")))
         .withColumn("closing", F.sort_array(F.array_compact(F.slice("adjusted", 1, CLOSING_DAYS))))
         .withColumn("level", median_of_sorted("reported"))
-        .withColumn("changes", F.array(*map(bounded_change, changes)))
+        .withColumn("changes", F.array(*[bounded_change(each, max_log_change) for each in changes]))
         .select(*series, "last_day", "day_number", "total", "effects", "level", "changes")
     )
 
@@ -76,7 +79,7 @@ def in_week(column: str, offset: int, series: Sequence[str]) -> Column:
     return F.max(column).over(weeks_of(series).rangeBetween(7 * offset, 7 * offset))
 
 
-def bounded_change(change: Column) -> Column:
+def bounded_change(change: Column, max_log_change: float = MAX_LOG_CHANGE) -> Column:
     """A change in logarithms, with an unknown one as 0 and an extreme one cut back."""
-    limit = F.lit(MAX_LOG_CHANGE)
+    limit = F.lit(max_log_change)
     return F.greatest(F.least(F.zeroifnull(change), limit), -limit)
