@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casemart.errors import CasemartError
 from casemart.functions.measures import fatality_rate, recovery_rate
-from casemart.operators.ranking import largest_first, with_position
+from casemart.operators.ranking import largest_first, number_rows
 from casemart.plans.loading.loader import run_etl
 from casemart.plans.quality.reconciliation import reconcile_totals
 from casemart.plans.reports.charts import has_enough_cases
@@ -37,14 +37,22 @@ def feed_to_reports(spark: SparkSession, feed: Source, output: str | None = None
     league = checkpoint(star.country_totals())
     write_reports(star, league, f"{output}/reports")
 
-    positions = [f"{count}_position" for count in COUNTS]
-    for total, position in zip(TOTALS, positions, strict=True):
-        league = with_position(league, largest_first(total, "country_region"), position)
-    return league.select(
-        "country_region",
-        *TOTALS,
-        *positions,
+    return _with_positions(league).select(
+        "*",
         F.when(has_enough_cases(), fatality_rate()).alias("fatality_rate"),
         recovery_rate().alias("recovery_rate"),
         F.lit(check.is_match).alias("is_match"),
     )
+
+
+def _with_positions(league: DataFrame) -> DataFrame:
+    """Rank the countries by all three totals in one sort, in which the rankings follow each other."""
+    entries = league.select("*", F.posexplode(F.array(*TOTALS)).alias("ranking", "total"))
+    numbered = number_rows(entries, ["ranking", *largest_first("total", "country_region")], "number")
+    position = (F.col("number") - 1) % league.agg(F.count("*")).scalar() + 1
+    positions = [
+        F.max(F.when(F.col("ranking") == ranking, F.col("position"))).alias(f"{count}_position")
+        for ranking, count in enumerate(COUNTS)
+    ]
+    ranked = numbered.withColumn("position", position.cast("int"))
+    return ranked.groupBy("country_region", *TOTALS).agg(*positions)
