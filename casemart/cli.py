@@ -7,7 +7,6 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from casemart import catalog
@@ -17,12 +16,14 @@ from casemart.plans.loading.loader import load_staging, run_etl
 from casemart.plans.loading.restatement import restate
 from casemart.plans.quality.reconciliation import reconcile_totals
 from casemart.plans.reports.adhoc import run_sql
-from casemart.plans.reports.countries import HOME_COUNTRY, answer_choices, country_list
+from casemart.plans.reports.countries import answer_choices, country_list
 from casemart.plans.reports.dashboards import batch_reports, dashboard_page
 from casemart.schemas import CASE_FEED, CUMULATIVE_FEED
 from casemart.session import build_session
+from casemart.sources.csv_files import read_csv
 from casemart.sources.database import SETTINGS_PREFIX, Database
 from casemart.sources.store import Batch
+from casemart.sources.tables import Source, failing_as
 from casemart.sources.warehouse import Target, compact_warehouse
 from casemart.streaming import dashboards, loading, monitoring
 from casemart.streaming.arrivals import read_arrivals, read_csv_arrivals
@@ -54,12 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
 
     try:
-        result = options.run(build_session(options.master, dict(options.conf)), options)
-        if result is not None and options.save:
-            result.write.parquet(options.save)
-        elif result is not None:
-            result.show(options.rows, truncate=False)
-    except (CasemartError, PySparkException) as error:
+        with failing_as(CasemartError, f"{options.command} failed"):
+            result = options.run(build_session(options.master, dict(options.conf)), options)
+            if result is not None and options.save:
+                result.write.parquet(options.save)
+            elif result is not None:
+                result.show(options.rows, truncate=False)
+    except CasemartError as error:
         print(f"casemart: {error}", file=sys.stderr)
         return 1
     return 0
@@ -68,8 +70,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _etl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean a raw feed into staging, and load the warehouse from there."""
     warehouse, rules = _warehouse(spark, options), _rules(options)
-    staged = run_etl(spark, options.feed, options.staging, warehouse, rules, options.batch)
-    print(f"{staged.valid_rows} valid rows")
+    staged = run_etl(spark, _feed(spark, options), options.staging, warehouse, rules, options.batch)
+    dropped = ", ".join(f"{rows} {reason}" for reason, rows in staged.dropped_rows.items())
+    print(f"{staged.valid_rows} valid rows; dropped {dropped}")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,7 +82,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a raw feed so that it replaces the places and days that it reports on."""
-    restate(spark, options.feed, options.folder, _rules(options))
+    restate(spark, _feed(spark, options), options.folder, _rules(options))
 
 
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -110,7 +113,8 @@ def _countries(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a query over dim_location, dim_date and fact_cases."""
-    return run_sql(spark, _warehouse(spark, options), options.statement, _values(options))
+    warehouse, aliases = _warehouse(spark, options), dict(options.alias) or None
+    return run_sql(spark, warehouse, options.statement, _values(options), aliases)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,10 +123,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.csv and table is not CASE_FEED:
         raise CasemartError(f"{options.stream} reads {table.name} files, which must be Parquet.")
     if options.csv:
-        arrivals = read_csv_arrivals(spark, options.arrivals)
+        arrivals = read_csv_arrivals(spark, options.arrivals, multi_line=options.multi_line)
     else:
         arrivals = read_arrivals(spark, options.arrivals, table)
-    start(arrivals, Sink(options.store, options.every)).awaitTermination()
+    sink = Sink(options.store, options.every)
+    start(arrivals, sink, **_parameters(options.stream, start, options)).awaitTermination()
+    if options.close_last_day:
+        monitoring.close_last_day(spark, sink)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,13 +139,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run any batch job by name."""
-    job, values = catalog.jobs().get(options.job), _values(options)
+    job = catalog.jobs().get(options.job)
     if job is None:
         raise CasemartError(f"There is no job {options.job}. 'casemart jobs' lists them.")
-    _, _, *parameters = inspect.signature(job).parameters
-    if not values.keys() <= set(parameters):
-        raise CasemartError(f"The parameters of {options.job} are: {', '.join(parameters)}.")
-    return job(spark, options.source, **values)
+    return job(spark, options.source, **_parameters(options.job, job, options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,16 +167,23 @@ def _parser() -> argparse.ArgumentParser:
     etl = add(_etl, "feed", "staging", "warehouse")
     for command in (etl, add(_load, "staging", "warehouse")):
         command.add_argument("--batch", type=Batch, help="a name under which to load only once")
-    for command in (etl, add(_restate, "feed", "folder")):
+    restatement = add(_restate, "feed", "folder")
+    for command in (etl, restatement):
         command.add_argument("--date-format", action="append", default=[], help="such as d.M.yyyy")
     add(_reconcile, "staging", "warehouse")
     add(_reports, "warehouse", "output")
-    add(_dashboard, "warehouse").add_argument("--country", default=HOME_COUNTRY)
+    add(_dashboard, "warehouse").add_argument("--country", help="by default the first of the list")
     add(_countries, "warehouse").add_argument("numbers", nargs="*")
-    add(_sql, "warehouse", "statement").add_argument("--set", **pairs, help="the value of :NAME")
+    sql = add(_sql, "warehouse", "statement")
+    sql.add_argument("--set", **pairs, help="the value of :NAME")
+    sql.add_argument("--alias", **pairs, help="a second name for the table NAME")
     stream = add(_stream, "stream", "arrivals", "store")
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--csv", action="store_true", help="raw feed CSV arrives, not Parquet")
+    stream.add_argument("--set", **pairs, help="a parameter of the job")
+    stream.add_argument("--close-last-day", action="store_true", help="raise its alerts at the end")
+    for command in (etl, restatement, stream):
+        command.add_argument("--multi-line", action="store_true", help="CSV fields may span lines")
     add(_compact, "folder")
     add(_run, "job", "source").add_argument("--set", **pairs, help="a parameter of the job")
     commands.add_parser("jobs", help="List the batch jobs.")
@@ -188,6 +199,18 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Target:
     return database
 
 
+def _feed(spark: SparkSession, options: argparse.Namespace) -> Source:
+    return read_csv(spark, options.feed, multi_line=True) if options.multi_line else options.feed
+
+
+def _parameters(name: str, job: Callable, options: argparse.Namespace) -> dict[str, object]:
+    values = _values(options)
+    _, _, *parameters = inspect.signature(job).parameters
+    if not values.keys() <= set(parameters):
+        raise CasemartError(f"The parameters of {name} are: {', '.join(parameters) or 'none'}.")
+    return values
+
+
 def _rules(options: argparse.Namespace) -> CleaningRules:
     return CleaningRules(extra_date_formats=tuple(options.date_format))
 

@@ -6,9 +6,10 @@ from casemart.cli import main
 from casemart.schemas import CASE_FEED
 from casemart.sources.tables import read_table
 from casemart.streaming.dashboards import DAILY_CURVE
+from casemart.streaming.monitoring import ALERTS
 from casemart.streaming.sink import Sink
 from tests.comparison import rows_of
-from tests.datasets import EXAMPLE_FEED
+from tests.datasets import EXAMPLE_FEED, HEADER
 
 
 @pytest.fixture
@@ -28,15 +29,19 @@ def test_a_day_of_work(casemart, configure, database, tmp_path, storage):
         configure("spark.casemart.jdbc.url", database.url)
         warehouse = "jdbc"
 
-    assert "11 valid rows" in casemart("etl", feed, staging, warehouse, "--batch", "june")
+    outcome = casemart("etl", feed, staging, warehouse, "--batch", "june")
+    assert "11 valid rows; dropped 1 sentinel, 1 missing_date, 2 invalid_date" in outcome
     casemart("load", staging, warehouse, "--batch", "june")
     assert "true" in casemart("reconcile", staging, warehouse)
     assert "Autres" in casemart("reports", warehouse, tmp_path / "reports")
     assert "125.0" in casemart("dashboard", warehouse, "--country", "Zeta")
+    assert "|recovery_rate |26.53" in casemart("dashboard", warehouse)
     assert "Delta, South" in casemart("countries", warehouse)
     assert "26.53%" in casemart("countries", warehouse, "1", "x")
     statement = "SELECT province_state FROM dim_location WHERE country_region = :name"
     assert "North" in casemart("sql", warehouse, statement, "--set", "name=Beta")
+    renamed = ["SELECT count(*) FROM facts", "--alias", "fact_cases=facts"]
+    assert "|11 " in casemart("sql", warehouse, *renamed)
 
 
 def test_any_job_runs_by_name_with_parameters(spark, casemart, tmp_path):
@@ -57,6 +62,14 @@ def test_a_stream_catches_up_and_ends(spark, casemart, odd_dataset, tmp_path):
     assert not Sink(f"{tmp_path}/store").read(spark, DAILY_CURVE).isEmpty()
 
 
+def test_the_last_day_of_alerts_can_be_closed(spark, casemart, tmp_path, folder):
+    (tmp_path / "arrivals").mkdir()
+    (tmp_path / "arrivals/feed.csv").write_text(f'{HEADER}\n6/1/2020,"a\nb",Alpha,11,0,0\n')
+    options = ["--csv", "--multi-line", "--set", "threshold=10", "--close-last-day"]
+    casemart("stream", "threshold_alerts", tmp_path / "arrivals", folder, *options)
+    assert rows_of(Sink(folder).read(spark, ALERTS), "province_state") == [("a\nb",)]
+
+
 def test_mistakes_end_in_one_line_and_a_failing_status(casemart, tmp_path):
     assert "Cannot read fact_cases" in casemart("dashboard", tmp_path, status=1)
     assert "spark.casemart.jdbc.url" in casemart("dashboard", "jdbc", status=1)
