@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.values import named
 from casemart.llm import tasks
 from casemart.llm.documents import LAST_ID, held_once, identity, unused_name, valid_text
 from casemart.llm.shingles import Similarity, Tile
@@ -96,7 +97,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     later = similarity_components(docs, similarity).where(~F.col("is_first"))
     # Repeated rows may differ in other columns, so the choice among them is made repeatable.
-    others = F.to_json(F.struct(F.lit(0), *(docs[f"`{name}`"] for name in _others(docs))))
+    others = F.to_json(F.struct(*map(named, docs.drop("text").columns)))
     return (
         docs.withColumn(key, identity())
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(others)))
@@ -106,10 +107,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
 
-def _others(docs: DataFrame) -> list[str]:
-    return [name.replace("`", "``") for name in docs.drop("doc_id", "text").columns]
-
-
 @dataclass(frozen=True)
 class _Corpus:
     """The tables from which tiles are made.

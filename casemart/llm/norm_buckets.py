@@ -157,8 +157,8 @@ class Search:
         if queries.lengths[rows].max(initial=0) * bucket.lengths[0] < 2**52:
             scores = product(queries.floats[rows], bucket.floats[found])
         else:
-            exact = product(queries.values[rows].astype(object), bucket.values[found].astype(object))
-            scores = exact.clip(int(NO_SCORE) + 1, int(MAX_SCORE))
+            left, right = queries.values[rows].astype(object), bucket.values[found].astype(object)
+            scores = product(left, right).clip(int(NO_SCORE) + 1, int(MAX_SCORE))
         self.products_computed += scores.size
         return scores.astype(np.int64)
 

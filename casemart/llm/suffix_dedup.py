@@ -85,7 +85,7 @@ def _repeatable_fragments(texts: DataFrame, cutter: "_Cutter") -> DataFrame:
     anchors = tasks.map_batches(
         cutter.list_anchors, texts.select("holder", "content"), "holder bigint, anchor bigint"
     )
-    # A holder's anchors are scattered over all tasks, so gathering them before the shuffle is futile.
+    # A holder's anchors are scattered over all tasks, so they are gathered only after the shuffle.
     unique = (
         held_once(anchors, "anchor", "holder")
         .repartition("holder")

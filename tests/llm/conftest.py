@@ -29,4 +29,4 @@ def tokenizer_file(tokenizer_folder) -> str:
 def tiktoken_encoding(ranks_file) -> tiktoken.Encoding:
     lines = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

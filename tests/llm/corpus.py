@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm.documents import DOCUMENTS
+from casemart.sources.tables import read_table
 
 FUNCTION_WORDS = "the of and a to in is it".split()
 SYLLABLES = "ba ko mi tu len dra sol vé ña ith orn".split()
@@ -56,6 +57,12 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return table(spark, list(enumerate(texts)))
 
 
+def sample_texts(spark: SparkSession, dataset: str) -> list[tuple[int, str]]:
+    """The ids and texts of a dataset folder's documents, in corpus order."""
+    docs = read_table(spark, dataset, DOCUMENTS).select("doc_id", "text")
+    return sorted(map(tuple, docs.collect()))
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add text columns under these names and under those that the operators use internally."""
     internal = ["document", "key", "count", "content", "start", "label", "origin", "a.b"]

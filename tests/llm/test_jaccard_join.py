@@ -73,7 +73,7 @@ def test_the_samples_of_linked_sets_overlap_enough(common, only_left, only_right
         return [f"{kind}{salt}x{number}" for number in range(count)]
 
     similarity = Similarity(1, 100 * common // (common + only_left + only_right))
-    sides = [words("c", common) + words("l", only_left), words("c", common) + words("r", only_right)]
+    sides = [words("c", common) + own for own in (words("l", only_left), words("r", only_right))]
     left, right = similarity.profiles(pa.array(map(" ".join, sides))).to_pylist()
     assert len(set(left["sample"]) - set(right["sample"])) <= left["spare"]
     assert len(set(right["sample"]) - set(left["sample"])) <= right["spare"]
@@ -82,8 +82,9 @@ def test_the_samples_of_linked_sets_overlap_enough(common, only_left, only_right
 def test_signatures_spare_the_intersection_of_unlike_sets(monkeypatch):
     texts = [*map(corpus.prose, range(50)), corpus.edited(corpus.prose(7), 0)]
     ids, zeros = list(range(len(texts))), [0] * len(texts)
-    rows = dict.fromkeys(["chunk", "low_chunk", "high_chunk"], zeros) | {"set_id": ids, "label": ids}
-    rows |= {"is_guest": [False] * len(texts), "shingles": Similarity().shingle_sets(pa.array(texts))}
+    rows = dict.fromkeys(["chunk", "low_chunk", "high_chunk"], zeros)
+    rows |= {"set_id": ids, "label": ids, "is_guest": [False] * len(texts)}
+    rows["shingles"] = Similarity().shingle_sets(pa.array(texts))
     intersected = []
     monkeypatch.setattr(Tile, "_common", lambda _, *pair: intersected.append(pair) or 0)
     Tile(pa.record_batch(rows), Similarity()).links()

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm import queries
 from casemart.llm.line_dedup import normalized, remove_repeated_units
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows
 from tests.llm import corpus
 
 
@@ -33,7 +33,8 @@ def test_cuts_carry_their_original_offsets(spark):
 def test_odd_and_long_texts_with_a_line_that_all_share(spark, no_broadcast):
     texts = [*corpus.ODD_TEXTS * 2, corpus.prose(0, 200_000), "again\n" * 50_000]
     texts += [f"Accept cookies\n{corpus.prose(seed % 150)}" for seed in range(200)]
-    assert texts_of(remove_repeated_units(corpus.numbered(spark, texts))) == list(brute_force(texts))
+    result = remove_repeated_units(corpus.numbered(spark, texts))
+    assert texts_of(result) == list(brute_force(texts))
 
 
 def test_paragraphs_and_a_least_length(spark):
@@ -62,7 +63,7 @@ def test_empty_table_and_unknown_unit(spark):
 
 
 def test_query_equals_brute_force(spark, small_dataset):
-    docs = sorted(rows_of(spark.read.parquet(f"{small_dataset}/documents.parquet"), "doc_id", "text"))
+    docs = corpus.sample_texts(spark, small_dataset)
     expected = [
         (doc_id, kept, len(text.encode()) - len(kept.encode()))
         for (doc_id, text), kept in zip(docs, brute_force(text for _, text in docs))

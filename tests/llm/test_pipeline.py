@@ -14,7 +14,7 @@ STAGES = dict(corpus_pipeline.STAGES)
 def test_every_stage_takes_effect(spark, tmp_path, tiktoken_encoding):
     clean, passage = [corpus.prose(seed, 144) for seed in range(12)], corpus.prose(50, 72)
     texts = [*clean[:10], f"{clean[10]}\n{passage}", f"{passage}\n{clean[11]}"]
-    texts += [clean[0], corpus.edited(clean[1], 0), corpus.junk(60), corpus.junk(61), "Short.", None]
+    texts += [clean[0], corpus.edited(clean[1], 0), corpus.junk(60), corpus.junk(61), "Tiny.", None]
     corpus.numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
 
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()

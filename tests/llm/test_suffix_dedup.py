@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from casemart.llm import anchors, queries, ragged
 from casemart.llm.suffix_dedup import remove_repeated_strings
 from casemart.llm.suffix_sort import rank_suffixes
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows
 from tests.llm import corpus
 
 
@@ -112,7 +112,7 @@ def test_empty_table(spark):
 
 
 def test_query_equals_brute_force(spark, small_dataset):
-    docs = sorted(rows_of(spark.read.parquet(f"{small_dataset}/documents.parquet"), "doc_id", "text"))
+    docs = corpus.sample_texts(spark, small_dataset)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(docs, brute_force([text for _, text in docs], 100))

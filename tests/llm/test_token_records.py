@@ -69,7 +69,8 @@ def test_odd_rows_read_back_in_order_and_shuffled(spark, folder, tokenizer_file,
     assert [(row.doc_id, row.token_ids) for row in scanned] == expected
     assert [row.start for row in scanned] == [0, *accumulate(len(ids) for _, ids in expected[:-1])]
 
-    first, again, other = (rows_of(token_records.read_shuffled(spark, folder, n)) for n in (1, 1, 2))
+    shuffled = [token_records.read_shuffled(spark, folder, seed) for seed in (1, 1, 2)]
+    first, again, other = map(rows_of, shuffled)
     assert first == again != other
     assert_same_rows(first, expected)
 
@@ -94,9 +95,8 @@ def test_empty_table_and_a_used_folder(spark, folder, tokenizer_file):
 
 
 def test_query_equals_the_library_on_whole_texts(spark, small_dataset, encode):
-    docs = spark.read.parquet(f"{small_dataset}/documents.parquet")
     expected, start = [], 0
-    for doc_id, text in sorted(rows_of(docs, "doc_id", "text")):
+    for doc_id, text in corpus.sample_texts(spark, small_dataset):
         ids = np.array([*encode(text), 0], "<u4")
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
