@@ -1,8 +1,8 @@
 """Loading a long feed month by month, so that a stop costs at most one month of work.
 
 The target records every ``row_id`` that it holds, in the same commit as the rows. A feed can
-therefore be offered again at any time, however it has grown, and just the rest is applied. Different
-feeds for one target need different names.
+therefore be offered again at any time, however it has grown, and just the rest is applied.
+Different feeds for one target need different names.
 """
 
 from collections.abc import Mapping
@@ -31,7 +31,8 @@ _MARKS = ("row_id", "received_at")
 def pending_batches(rows: DataFrame, feed_name: str, target: Target) -> dict[Batch, DataFrame]:
     """The rows that ``target`` lacks, cut by the month of ``received_at``, oldest first."""
     change = begin(rows.sparkSession, target)
-    months = split(unapplied_rows(change, rows, feed_name), month_label(calendar_day("received_at")))
+    pending = unapplied_rows(change, rows, feed_name)
+    months = split(pending, month_label(calendar_day("received_at")))
     applied = change.batches()
     sources = (f"{feed_name}/{month}" for month in months)
     names = (Batch(source, applied.get(source, 0) + 1) for source in sources)

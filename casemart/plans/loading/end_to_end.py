@@ -46,9 +46,10 @@ def feed_to_reports(spark: SparkSession, feed: Source, output: str | None = None
 
 
 def _with_positions(league: DataFrame) -> DataFrame:
-    """Rank the countries by all three totals in one sort, in which the rankings follow each other."""
+    """Rank the countries by all three totals in one sort, where the rankings follow each other."""
     entries = league.select("*", F.posexplode(F.array(*TOTALS)).alias("ranking", "total"))
-    numbered = number_rows(entries, ["ranking", *largest_first("total", "country_region")], "number")
+    order = ["ranking", *largest_first("total", "country_region")]
+    numbered = number_rows(entries, order, "number")
     position = (F.col("number") - 1) % league.agg(F.count("*")).scalar() + 1
     positions = [
         F.max(F.when(F.col("ranking") == ranking, F.col("position"))).alias(f"{count}_position")

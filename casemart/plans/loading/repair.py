@@ -52,7 +52,7 @@ def repair(
         change.commit()
 
     check = reconcile_totals(spark, warehouse, staging).first()
-    verdict = f"Staging holds {check.source_total} cases, and the warehouse {check.warehouse_total}."
+    verdict = f"Staging holds {check.source_total} cases, the warehouse {check.warehouse_total}."
     if not check.is_match:
         raise CasemartError(f"The totals still differ. {verdict}")
     log.info("The totals match. %s", verdict)

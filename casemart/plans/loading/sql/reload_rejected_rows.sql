@@ -36,7 +36,8 @@ WITH rejected AS (
 ), days AS (
   SELECT date_id, full_date FROM dim_date
   UNION ALL
-  SELECT (SELECT coalesce(max(date_id), 0) FROM dim_date) + row_number() OVER (ORDER BY min(row_id)),
+  SELECT (SELECT coalesce(max(date_id), 0) FROM dim_date)
+      + row_number() OVER (ORDER BY min(row_id)),
     full_date
   FROM rescued ANTI JOIN dim_date USING (full_date)
   GROUP BY full_date

@@ -31,7 +31,9 @@ WHERE country_region = :country
 """
 
 # The plan nodes by which a query can call a JVM method or start a program.
-_RUNS_CODE = re.compile(r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"')
+_RUNS_CODE = re.compile(
+    r'"class":"[\w.]+\.(CallMethodViaReflection|TryReflect|ScriptTransformation)"'
+)
 
 
 def run_sql(

@@ -34,8 +34,8 @@ def absorb_corrections(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
         star.with_dates(star.facts)
         .groupBy("location_id", "full_date")
         .agg(*sum_each(*COUNTS))
-        .withColumns({f"running_{count}": F.sum(count).over(history) for count in COUNTS})
-        .withColumns({f"lowest_{count}": F.min(f"running_{count}").over(future) for count in COUNTS})
+        .withColumns({f"running_{name}": F.sum(name).over(history) for name in COUNTS})
+        .withColumns({f"lowest_{name}": F.min(f"running_{name}").over(future) for name in COUNTS})
         .select(
             "location_id",
             "full_date",

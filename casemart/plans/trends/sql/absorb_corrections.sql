@@ -8,7 +8,8 @@ WITH daily AS (
   FROM daily
 ), lasting AS (
   SELECT *,
-    greatest(min(so_far) OVER (PARTITION BY location_id, measure ORDER BY full_date DESC), 0) AS kept
+    greatest(min(so_far) OVER (PARTITION BY location_id, measure ORDER BY full_date DESC), 0)
+      AS kept
   FROM running
 ), adjusted AS (
   SELECT *,

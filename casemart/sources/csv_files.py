@@ -84,7 +84,7 @@ def read_spanning_records(reader: DataStreamReader, path: str, header: Sequence[
         .when(F.col("fields") == F.lit(list(header)), False)
         .otherwise(_refusal("an unexpected header", F.col("record")))
     )
-    values = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(header)]
+    values = [F.nullif(F.get("fields", n), F.lit("")).alias(name) for n, name in enumerate(header)]
     return with_column_once(records, "fields", fields).where(is_data).select(*values, "_metadata")
 
 
@@ -94,8 +94,8 @@ def write_csv(rows: DataFrame, folder: str, replaces: str | None = None) -> Data
     The folder must be new, unless ``replaces`` names the kind of earlier output that it may hold.
     """
     texts = F.concat_ws("", *[named(name) for name, kind in rows.dtypes if kind == "string"])
-    seen = Observation()
-    rows = rows.observe(seen, F.bool_or(texts.contains("\n") | texts.contains("\r")).alias("breaks"))
+    seen, has_break = Observation(), texts.contains("\n") | texts.contains("\r")
+    rows = rows.observe(seen, F.bool_or(has_break).alias("breaks"))
     with replacing(rows, folder, replaces) if replaces else nullcontext(rows.write) as writer:
         writer.options(
             **DIALECT,

@@ -139,6 +139,7 @@ def _add_days(stored: DataFrame, days: DataFrame, open_day: date, threshold: flo
     closing = F.struct(
         F.col("day").alias("alert_date"), F.col("total_confirmed").alias("alert_total")
     )
+    crossing = F.when(has_enough_cases(threshold), closing)
     history = Window.partitionBy(*PLACE).orderBy("day")
     return (
         so_far.unionByName(days, allowMissingColumns=True)
@@ -146,7 +147,7 @@ def _add_days(stored: DataFrame, days: DataFrame, open_day: date, threshold: flo
         .groupBy(*PLACE)
         .agg(
             F.max_by("total_confirmed", "day").alias("total_confirmed"),
-            F.min(F.coalesce("raised", F.when(has_enough_cases(threshold), closing))).alias("alert"),
+            F.min(F.coalesce("raised", crossing)).alias("alert"),
         )
         .select(*PLACE, "total_confirmed", "alert.*")
     )

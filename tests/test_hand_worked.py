@@ -245,7 +245,8 @@ def test_a_repair_logs_its_changes_and_is_final(spark, dataset):
 
 
 def test_rescued_rows_are_loaded_once_and_the_rest_is_quarantined(spark, dataset, folder):
-    texts = [" 1/25/2024", "2/8/24 ", "2024-02-10T08:00:00", "31/1/2024", "1/2/2024", "2/30/24", "NA"]
+    texts = [" 1/25/2024", "2/8/24 ", "2024-02-10T08:00:00", "31/1/2024"]
+    texts += ["1/2/2024", "2/30/24", "NA"]
     rows = [(n, text, *SOUTH, n, None, 0, None, at(3, 1)) for n, text in enumerate(texts)]
     raw, warehouse = datasets.frame(spark, CASE_FEED.ddl, rows), copy_warehouse(spark, dataset)
     for _ in range(2):

@@ -204,7 +204,7 @@ def test_restating_one_row_writes_only_its_block_of_days(spark, small_dataset):
     after = open_star(spark, warehouse).facts
     assert set(after.inputFiles()) > set(before.facts.inputFiles())
     written = spark.read.parquet(*set(after.inputFiles()) - set(before.facts.inputFiles()))
-    assert rows_of(written.selectExpr("date_id DIV 32").distinct()) == [(fact.first().date_id // 32,)]
+    assert {row.date_id // 32 for row in written.collect()} == {fact.first().date_id // 32}
     assert after.count() == before.facts.join(fact, ["location_id", "date_id"], "anti").count() + 1
 
 
@@ -216,7 +216,8 @@ def test_rows_that_come_later_under_lower_ids_are_still_applied(spark, odd_datas
     loaded = open_star(spark, f"{tmp_path}/warehouse").flat_facts()
     assert_same_rows(loaded.select(*REPORT), rows_of(kept_reports(feed), *REPORT))
     assert_same_rows(current, rows_of(upsert_cumulative_reports(spark, issues)))
-    assert load_in_batches(spark, feed, "feed", copy_warehouse(spark, f"{tmp_path}/warehouse")) == []
+    copy = copy_warehouse(spark, f"{tmp_path}/warehouse")
+    assert load_in_batches(spark, feed, "feed", copy) == []
 
 
 @pytest.mark.parametrize("dimension", [LOCATIONS, DATES], ids=lambda dimension: dimension.key)

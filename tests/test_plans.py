@@ -99,7 +99,10 @@ def test_facts_of_other_countries_are_dropped_before_any_shuffle(plan_of, config
 
 
 def test_monthly_rankings_sum_facts_before_they_meet_the_locations(plan_of, monkeypatch):
-    monkeypatch.setattr(drilldowns, "number_rows", lambda rows, *_: rows.selectExpr("*", "1 number"))
+    # The real numbering would cut the plan off above the facts.
+    monkeypatch.setattr(
+        drilldowns, "number_rows", lambda rows, *_: rows.selectExpr("*", "1 AS number")
+    )
     nodes = before_the_first_shuffle_of_facts(plan_of("monthly_country_ranking"))
     assert re.search(r"keys=\[location_id.*partial_sum", nodes)
 

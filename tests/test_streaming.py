@@ -119,7 +119,7 @@ def test_arriving_csv_files_are_loaded_and_repacked(spark, sink, tmp_path, monke
     ],
     ids=["long_record", "other_header", "open_quote"],
 )
-def test_a_csv_file_that_breaks_the_layout_stops_the_stream(spark, sink, tmp_path, text, multi_line):
+def test_a_malformed_csv_file_stops_the_stream(spark, sink, tmp_path, text, multi_line):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/feed.csv").write_text(text)
     arrivals = read_csv_arrivals(spark, f"{tmp_path}/landing", multi_line=multi_line)
@@ -240,7 +240,7 @@ def test_alerts_go_by_the_total_at_the_close_of_a_day(spark, deliver, sink):
 def test_a_row_for_a_closed_day_stops_the_alerts_unless_it_is_accepted(spark, deliver, sink):
     start = monitoring.start_threshold_alerts
     deliver(start, lines(spark, ("North", 1, 10), ("North", 30, 10)))
-    with pytest.raises(StreamingQueryException, match="2024-03-04 arrived after that day was closed"):
+    with pytest.raises(StreamingQueryException, match="2024-03-04 arrived after that day"):
         deliver(start, lines(spark, ("North", 2, 60_000)))
     deliver(partial(start, accept_late=True), lines(spark, ("South", 50, 1)))
     alerts = sink.read(spark, monitoring.ALERTS)
