@@ -61,11 +61,16 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if _broadcast_limit(keys.sparkSession) < 0:
         return rows
-    if _estimated_bytes(keys) > UNCOUNTED_BYTES and keys.count() > MAX_BROADCAST_ROWS:
+    if not is_tiny(keys) and keys.count() > MAX_BROADCAST_ROWS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the optimizer knows, without running anything, that one task can hold the rows."""
+    return _estimated_bytes(rows) <= min(UNCOUNTED_BYTES, _broadcast_limit(rows.sparkSession))
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """The size from which the optimizer decides on a broadcast. PySpark does not expose it."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

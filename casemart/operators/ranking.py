@@ -1,4 +1,4 @@
-"""Numbering and ranking without ever sorting a whole table, or a whole group, in one task."""
+"""Numbering and ranking without ever sorting a large table, or a large group, in one task."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.functions.measures import percent, sum_or_zero
+from casemart.operators.joins import is_tiny
 from casemart.scratch import checkpoint
 
 # Expressions to sort by, all ascending.
@@ -22,10 +23,14 @@ def largest_first(value: str, *tie_breakers: str) -> Order:
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in a bigint column ``name``.
 
-    A window without a partition would sort everything in one task. Here the rows are sorted into
-    ranges in parallel and counted within each range; only the size of each range is collected,
-    to shift its numbers behind those of the ranges before it.
+    A plain window sorts everything in one task, which suits only a table that is known to be tiny.
+    Any other is sorted into ranges in parallel and counted within each range; only the size of
+    each range is collected, to shift its numbers behind those of the ranges before it.
     """
+    if is_tiny(rows):
+        in_order = Window.partitionBy(F.spark_partition_id()).orderBy(*order)
+        return rows.coalesce(1).withColumn(name, F.row_number().over(in_order).cast("bigint"))
+
     ranges = checkpoint(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

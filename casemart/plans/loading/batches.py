@@ -8,9 +8,10 @@ Different feeds for one target need different names.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casemart.functions.bitmaps import bit_of, block_of
 from casemart.functions.dates import calendar_day, month_label
 from casemart.functions.values import or_fail
 from casemart.operators.cleaning import kept_reports
@@ -55,8 +56,8 @@ def unapplied_rows(change: OpenChange, rows: DataFrame, feed_name: str) -> DataF
         .select("row_block", missing.alias("row_bits"))
         .where(F.col("row_bits") != 0)
     )
-    blocks = lookup(rows.withColumn("row_block", _row_block()), news, ["row_block"])
-    return blocks.where(F.col("row_bits").bitwiseAND(_row_bit()) != 0).select(*rows.columns)
+    blocks = lookup(rows.withColumn("row_block", block_of("row_id")), news, ["row_block"])
+    return blocks.where(F.col("row_bits").bitwiseAND(bit_of("row_id")) != 0).select(*rows.columns)
 
 
 def record_rows(change: OpenChange, rows: DataFrame, feed_name: str) -> None:
@@ -124,13 +125,5 @@ def etl_restart_after_stop(spark: SparkSession, feed: Source) -> DataFrame:
 
 
 def _bitmaps(rows: DataFrame) -> DataFrame:
-    blocks = rows.groupBy(_row_block().alias("row_block"))
-    return blocks.agg(F.bit_or(_row_bit()).alias("row_bits"))
-
-
-def _row_block() -> Column:
-    return F.shiftright("row_id", 6)
-
-
-def _row_bit() -> Column:
-    return F.expr("shiftleft(1L, CAST(row_id & 63 AS int))")
+    blocks = rows.groupBy(block_of("row_id").alias("row_block"))
+    return blocks.agg(F.bit_or(bit_of("row_id")).alias("row_bits"))

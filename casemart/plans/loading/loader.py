@@ -8,25 +8,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casemart.functions.measures import sum_each
+from casemart.functions.bitmaps import bit_of, block_of
+from casemart.functions.measures import sum_counts, sum_each
 from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, as_reports
 from casemart.operators.dimensions import (
     DATES,
     LOCATIONS,
     Dimension,
     build_facts,
-    loaded_columns,
     new_members,
     sight_members,
     with_is_new,
 )
 from casemart.plans.loading.staging import stage_feed
 from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
-from casemart.scratch import materialize
 from casemart.session import map_concurrently
 from casemart.sources.feeds import Staging, read_staging
 from casemart.sources.store import Batch
-from casemart.sources.tables import Source, is_text
+from casemart.sources.tables import Source
 from casemart.sources.warehouse import (
     OpenChange,
     Target,
@@ -70,9 +69,7 @@ def load_staging(
 
     Returns False, and loads nothing, if the warehouse already holds ``batch``.
     """
-    reports = as_reports(read_staging(spark, staging))
-    load = _parse_and_load if is_text(spark, staging) else load_reports
-    return apply_once(reports, warehouse, batch, load)
+    return apply_once(as_reports(read_staging(spark, staging)), warehouse, batch, load_reports)
 
 
 def run_etl(
@@ -85,7 +82,7 @@ def run_etl(
 ) -> Staging:
     """Clean ``feed`` into ``staging``, then load ``warehouse`` from there."""
     staged = stage_feed(spark, feed, staging, rules)
-    apply_once(as_reports(staged.rows), warehouse, batch, _parse_and_load)
+    apply_once(as_reports(staged.rows), warehouse, batch, load_reports)
     return staged
 
 
@@ -119,10 +116,13 @@ def load_staged_feed(spark: SparkSession, dataset: str, copy: str | None = None)
     load_staging(spark, dataset, copy)
     after = open_star(spark, copy)
 
+    # With its days as bits, a location's facts shrink to one row per block before the shuffle.
+    days = F.bit_or(bit_of("date_id")).alias("days")
     loaded = (
-        after.totals_by("location_id", "date_id")
+        after.facts.groupBy("location_id", block_of("date_id"))
+        .agg(days, F.count("*").alias("fact_rows"), *sum_counts())
         .groupBy("location_id")
-        .agg(F.count("*").alias("fact_days"), *sum_each("fact_rows", *TOTALS))
+        .agg(F.sum(F.bit_count("days")).alias("fact_days"), *sum_each("fact_rows", *TOTALS))
     )
     figures = ["fact_rows", "fact_days", *TOTALS]
     return (
@@ -131,8 +131,3 @@ def load_staged_feed(spark: SparkSession, dataset: str, copy: str | None = None)
         .fillna(0, figures)
         .select(*PLACE, "location_id", "is_new", *figures)
     )
-
-
-def _parse_and_load(change: OpenChange, reports: DataFrame) -> None:
-    """Load reports that come from CSV, which is too slow to parse again for each pass."""
-    load_reports(change, materialize(loaded_columns(reports)))

@@ -51,7 +51,10 @@ def spread(scan: DataFrame) -> DataFrame:
     That happens with a tightly compressed file, and with one that cannot be split at all.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    if 2 * scan.rdd.getNumPartitions() >= cores:
+        return scan
+    # Dealing in turn would sort the rows first, to be repeatable. A scan's own order already is.
+    return scan.repartition(cores, F.monotonically_increasing_id())
 
 
 @contextmanager

@@ -72,8 +72,10 @@ def test_hot_keys_match_across_integer_types(no_broadcast, skewed_rows, keyed_ta
     assert lookup(narrow, keyed_table, ["key"]).count() == narrow.join(keyed_table, "key").count()
 
 
+@pytest.mark.parametrize("tiny_up_to", [-1, 10**6])
 @given(st.lists(st.tuples(st.integers(-3, 3), st.text(max_size=2)), max_size=200))
-def test_numbering_equals_a_sort(spark, many_tasks, rows):
+def test_numbering_equals_a_sort(spark, many_tasks, configure, tiny_up_to, rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", tiny_up_to)
     table = frame(spark, "value int, name string", rows).repartition(3)
     numbered = number_rows(table, largest_first("value", "name"), "number")
     expected = sorted(rows, key=lambda row: (-row[0], row[1]))
@@ -81,8 +83,8 @@ def test_numbering_equals_a_sort(spark, many_tasks, rows):
 
 
 def test_numbering_is_spread_over_tasks(spark, many_tasks):
-    numbered = number_rows(spark.range(10_000), largest_first("id"), "number")
-    assert numbered.where("id + number <> 10000").isEmpty()
+    numbered = number_rows(spark.range(200_000), largest_first("id"), "number")
+    assert numbered.where("id + number <> 200000").isEmpty()
     assert numbered.select(F.spark_partition_id()).distinct().count() == 8
 
 
