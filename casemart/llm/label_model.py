@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The fit collects one count per pattern of votes, of which there are at most 3 ** labellers.
-MAX_LABELLERS = 12
+MAX_LABELLERS = 13
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-9
 # Prior beliefs, each worth PRIOR_ROWS rows. They say which class is the good one, and keep a corpus
@@ -23,6 +23,8 @@ PRIOR_ROWS = 20
 PRIOR_GOOD_SHARE = 0.8
 PRIOR_ACCURACY_ON_GOOD = 0.99
 PRIOR_ACCURACY_ON_BAD = 0.35
+# However large the corpus, no labeller is trusted so far that its objection becomes a veto.
+MAX_ACCURACY = 0.999
 
 
 @dataclass(frozen=True)
@@ -91,4 +93,4 @@ def logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _smoothed(hits, trials, prior: float):
-    return (hits + PRIOR_ROWS * prior) / (trials + PRIOR_ROWS)
+    return np.minimum((hits + PRIOR_ROWS * prior) / (trials + PRIOR_ROWS), MAX_ACCURACY)

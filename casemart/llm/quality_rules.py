@@ -47,6 +47,8 @@ RULES = (
     Rule("few_capitals", "n_capitals", "n_letters", good=0.15, bad=0.5),
     Rule("real_words", "n_lettered_words", "n_words", good=0.85, bad=0.7),
     Rule("function_words", "n_function_words", "n_words", good=0.15, bad=0.05),
+    Rule("varied_words", "n_distinct_words", "n_words", good=0.3, bad=0.1),
+    Rule("few_echoes", "n_echoes", "n_words", good=0.05, bad=0.25),
     Rule("no_dominant_word", "n_top_word", "n_words", good=0.12, bad=0.25),
     Rule("few_repeats", "n_repeat_words", "n_words", good=0.2, bad=0.5),
     Rule("distinct_lines", "n_dup_lines", "n_lines", good=0.2, bad=0.5),

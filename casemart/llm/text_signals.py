@@ -1,5 +1,7 @@
 """Counts that tell running prose from junk, taken over whole texts in one pass."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,8 @@ SIGNALS = {
     "n_capitals": "upper-case letters",
     "n_lettered_words": "words with a letter",
     "n_function_words": "short words of letters only",
+    "n_distinct_words": "different words",
+    "n_echoes": "words that equal the word before them",
     "n_top_word": "occurrences of the most frequent word",
     "n_repeat_words": "words in a three-word window that occurs twice or more",
     "n_lines": "lines with a word",
@@ -59,20 +63,28 @@ def _word_signals(words: Words) -> dict[str, np.ndarray]:
 def _repetition_signals(words: Words) -> dict[str, np.ndarray]:
     # Number the distinct (text, word) pairs, then extend them by a word at a time. Renumbering
     # keeps the codes small, so equal codes mean equal windows and no hash is involved.
-    codes, windows = words.rows, []
-    for shift in range(REPEAT_WINDOW):
-        extended = codes * len(words.vocabulary) + np.roll(words.ids, -shift)
-        codes = pa.array(extended).dictionary_encode().indices.to_numpy().astype(np.int64)
-        windows.append(codes)
+    def extended(codes: np.ndarray, shift: int) -> np.ndarray:
+        longer = codes * len(words.vocabulary) + np.roll(words.ids, -shift)
+        return pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+    singles = extended(words.rows, 0)
+    windows = reduce(extended, range(1, REPEAT_WINDOW), singles)
 
-    top_word = np.zeros(len(words.counts), np.int64)
-    np.maximum.at(top_word, words.rows, np.bincount(windows[0])[windows[0]])
+    occurrences = np.bincount(singles)
+    owners, top_word = np.empty_like(occurrences), np.zeros_like(words.counts)
+    owners[singles] = words.rows
+    np.maximum.at(top_word, owners, occurrences)
 
     starts = np.flatnonzero(words.remaining() >= REPEAT_WINDOW)
-    repeated = starts[np.bincount(codes[starts])[codes[starts]] > 1]
-    covered = np.zeros(len(codes), bool)
+    repeated = starts[np.bincount(windows[starts])[windows[starts]] > 1]
+    covered = np.zeros(len(windows), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return {"n_top_word": top_word, "n_repeat_words": ragged.row_sums(covered, words.offsets)}
+    return {
+        "n_distinct_words": np.bincount(owners, minlength=len(top_word)),
+        "n_echoes": ragged.row_sums(np.diff(singles, prepend=-1) == 0, words.offsets),
+        "n_top_word": top_word,
+        "n_repeat_words": ragged.row_sums(covered, words.offsets),
+    }
 
 
 def _line_signals(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -39,6 +39,8 @@ def test_signals_equal_plain_counting(texts):
             "word_chars": sum(map(len, words)),
             "n_symbols": text.count("#") + text.count("|"),
             "n_letters": sum(map(str.isalpha, text)),
+            "n_distinct_words": len(set(words)),
+            "n_echoes": sum(one == other for one, other in zip(words, words[1:])),
             "n_top_word": max(Counter(words).values(), default=0),
             "n_repeat_words": len({start + shift for start in repeated for shift in range(3)}),
             "n_dup_lines": len(lines) - len(set(lines)),
@@ -111,11 +113,14 @@ def test_a_saved_scorer_judges_unseen_texts(spark, folder):
     assert verdicts(scored) == [True] * 40 + [False] * 40
 
 
-@pytest.mark.parametrize("query", [queries.quality_verdicts, queries.quality_scores])
-def test_accuracy_on_labels_that_training_never_sees(spark, medium_dataset, query):
+# The labels call some very short texts good, which the rules reject by design.
+@pytest.mark.parametrize(
+    "query, least", [(queries.quality_verdicts, 0.93), (queries.quality_scores, 0.97)]
+)
+def test_accuracy_on_labels_that_training_never_sees(spark, medium_dataset, query, least):
     labels = spark.read.parquet(f"{medium_dataset}/labels.parquet")
     agrees = (F.col("kept") == (F.col("quality") == 1)).cast("int")
-    assert query(spark, medium_dataset).join(labels, "doc_id").agg(F.avg(agrees)).first()[0] > 0.93
+    assert query(spark, medium_dataset).join(labels, "doc_id").agg(F.avg(agrees)).first()[0] > least
 
 
 def test_signals_match_sql(spark, small_dataset):
