@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casemart import catalog
+from casemart import catalog, files
 from casemart.errors import CasemartError, ConfigurationError
 from casemart.operators.cleaning import CleaningRules
 from casemart.plans.loading.loader import load_staging, run_etl
+from casemart.plans.loading.repair import repair
+from casemart.plans.loading.rescue import rescue_rows
 from casemart.plans.loading.restatement import restate
 from casemart.plans.quality.reconciliation import reconcile_totals
 from casemart.plans.reports.adhoc import run_sql
@@ -85,6 +87,17 @@ def _restate(spark: SparkSession, options: argparse.Namespace) -> None:
     restate(spark, _feed(spark, options), options.folder, _rules(options))
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Remove and add facts until the warehouse equals all of its staging, and list the changes."""
+    return repair(spark, options.staging, options.folder)
+
+
+def _rescue(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load a feed's rows whose dates are in another form, and quarantine the unreadable rest."""
+    feed, name = _feed(spark, options), files.absolute(spark, options.feed)
+    rescue_rows(spark, feed, _warehouse(spark, options), options.quarantine, feed_name=name)
+
+
 def _reconcile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Compare the confirmed totals of staging and warehouse."""
     return reconcile_totals(spark, _warehouse(spark, options), options.staging)
@@ -170,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     restatement = add(_restate, "feed", "folder")
     for command in (etl, restatement):
         command.add_argument("--date-format", action="append", default=[], help="such as d.M.yyyy")
+    add(_repair, "staging", "folder")
+    rescue = add(_rescue, "feed", "warehouse", "quarantine")
     add(_reconcile, "staging", "warehouse")
     add(_reports, "warehouse", "output")
     add(_dashboard, "warehouse").add_argument("--country", help="by default the first of the list")
@@ -182,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--csv", action="store_true", help="raw feed CSV arrives, not Parquet")
     stream.add_argument("--set", **pairs, help="a parameter of the job")
     stream.add_argument("--close-last-day", action="store_true", help="raise its alerts at the end")
-    for command in (etl, restatement, stream):
+    for command in (etl, restatement, rescue, stream):
         command.add_argument("--multi-line", action="store_true", help="CSV fields may span lines")
     add(_compact, "folder")
     add(_run, "job", "source").add_argument("--set", **pairs, help="a parameter of the job")

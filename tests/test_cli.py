@@ -56,6 +56,16 @@ def test_any_job_runs_by_name_with_parameters(spark, casemart, tmp_path):
     assert rows_of(spark.read.parquet(str(result))) == [("Alpha", 83100)]
 
 
+def test_rescued_rows_are_loaded_and_a_repair_takes_out_what_staging_lacks(casemart, tmp_path):
+    feed, staging, warehouse = tmp_path / "feed.csv", tmp_path / "staging", tmp_path / "warehouse"
+    feed.write_text(f"RowId,{HEADER}\n1,6/1/2020,North,Alpha,5,0,0\n2,6/2/20,North,Alpha,77,0,0\n")
+    casemart("etl", feed, staging, warehouse)
+    casemart("rescue", feed, warehouse, tmp_path / "quarantine")
+    assert "82.0" in casemart("reconcile", staging, warehouse)
+    assert "77.0" in casemart("repair", staging, warehouse)
+    assert "true" in casemart("reconcile", staging, warehouse)
+
+
 def test_a_stream_catches_up_and_ends(spark, casemart, odd_dataset, tmp_path):
     read_table(spark, odd_dataset, CASE_FEED).write.parquet(f"{tmp_path}/arrivals")
     casemart("stream", "daily_curve", tmp_path / "arrivals", tmp_path / "store")
