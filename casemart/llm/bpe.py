@@ -2,6 +2,7 @@
 
 import base64
 import heapq
+from collections.abc import Sequence
 from functools import cache, partial
 from pathlib import Path
 
@@ -16,14 +17,21 @@ from casemart.llm.documents import unused_name, valid_text
 from casemart.llm.piece_cache import PieceCache
 from casemart.llm.pretokenizer import piece_starts
 
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 4 << 20
 # Pieces are merged side by side, one pair per round, so a long one would hold up all the others.
 LONG_PIECE_BYTES = 48
 _NO_RANK = 2**31 - 1
 
+# What encoding can return: the ids, the UTF-8 byte at which each token begins, and whether decoding
+# the ids gives the text back.
+OUTPUTS = {"token_ids": "array<int>", "token_offsets": "array<int>", "is_lossless": "boolean"}
+USUAL_OUTPUTS = ("token_ids", "token_offsets")
 
-def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Add ``token_ids``, the UTF-8 ``token_offsets`` at which they begin, and ``n_tokens``.
+
+def encode_documents(
+    docs: DataFrame, ranks_file: str, outputs: Sequence[str] = USUAL_OUTPUTS
+) -> DataFrame:
+    """Add ``n_tokens`` and the chosen :data:`OUTPUTS` to every row.
 
     ``ranks_file`` holds a base64 token and its rank on each line, and must be readable on every
     executor. No special tokens are added or recognised. Nothing is shuffled.
@@ -33,19 +41,17 @@ def encode_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     empty table gives an empty result. The new columns replace any of the same name.
     """
     working = unused_name(docs, "encoded")
-    ids, offsets = F.col(working)["ids"], F.col(working)["offsets"]
     return (
-        docs.withColumn(working, encode(valid_text(), ranks_file))
-        .withColumns({"token_ids": ids, "token_offsets": offsets})
-        .withColumn("n_tokens", F.size(ids).cast("bigint"))
+        docs.withColumn(working, encode(valid_text(), ranks_file, outputs))
+        .withColumns({name: F.col(working)[name] for name in ("n_tokens", *outputs)})
         .drop(working)
     )
 
 
-def encode(text: Column, ranks_file: str) -> Column:
-    """A struct of the token ``ids`` and byte ``offsets`` of a valid text that is not null."""
-    returns = "ids array<int>, offsets array<int>"
-    return tasks.map_texts(partial(_encode, ranks_file), text, returns, SLICE_BYTES)
+def encode(text: Column, ranks_file: str, outputs: Sequence[str] = USUAL_OUTPUTS) -> Column:
+    """A struct of ``n_tokens`` and the chosen :data:`OUTPUTS`, for valid text that is not null."""
+    returns = ", ".join(["n_tokens bigint", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
+    return tasks.map_texts(partial(_encode, ranks_file, outputs), text, returns, SLICE_BYTES)
 
 
 def decode(ids: Column, ranks_file: str) -> Column:
@@ -177,7 +183,13 @@ def join_lookups(table: pa.Array, id_lists: pa.ListArray) -> pa.LargeBinaryArray
     return ragged.binary_rows(data, entry_offsets[offsets])
 
 
-def _encode(ranks_file: str, texts: pa.Array) -> pa.StructArray:
+def _encode(ranks_file: str, outputs: Sequence[str], texts: pa.Array) -> pa.StructArray:
     tokens = vocabulary(ranks_file)
     ids = tokens.encode(texts)
-    return pa.StructArray.from_arrays([ids, tokens.offsets(ids)], ["ids", "offsets"])
+    makers = {
+        "token_ids": lambda: ids,
+        "token_offsets": lambda: tokens.offsets(ids),
+        "is_lossless": lambda: pc.equal(tokens.decode(ids), texts.cast(pa.binary())),
+    }
+    fields = [ids.value_lengths().cast(pa.int64()), *(makers[name]() for name in outputs)]
+    return pa.StructArray.from_arrays(fields, ["n_tokens", *outputs])

@@ -143,12 +143,12 @@ def source_mix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _round_trip_digests(ranks_file: str, encoded: pa.StructArray) -> pa.StructArray:
-    vocabulary, ids = bpe.vocabulary(ranks_file), encoded.field("ids")
+    vocabulary, ids = bpe.vocabulary(ranks_file), encoded.field("token_ids")
     numerals = bpe.join_lookups(_numerals(len(vocabulary)), ids)
     listings = ragged.each_row(*ragged.flat_bytes(numerals))
     decoded = ragged.each_row(*ragged.flat_bytes(vocabulary.decode(ids)))
     fields = {
-        "n_tokens": ids.value_lengths().cast(pa.int64()),
+        "n_tokens": encoded.field("n_tokens"),
         "ids_sha256": [hashlib.sha256(listing[1:]).hexdigest() for listing in listings],
         "decoded_sha256": [hashlib.sha256(content).hexdigest() for content in decoded],
     }

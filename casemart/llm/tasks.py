@@ -1,6 +1,8 @@
 """Running array code inside Spark tasks, within bounded memory and disk."""
 
+import ctypes
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,6 +24,8 @@ from casemart.session import configured
 
 # Array code needs tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
+# Spark's own limit lets every task hold several copies of 64 MB, in and outside the JVM.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
 WORKSPACE_SETTINGS = {
     # Every step ends in a table in the shared folder, which makes its shuffle files redundant.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -66,12 +70,13 @@ def map_partitions(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], rows: DataFrame, returns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, in any types that fit."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(batches):
             yield from pa.table(columns, schema).to_batches()
+        _release_memory()
 
     return rows.mapInArrow(run, returns)
 
@@ -89,7 +94,7 @@ def map_groups(
     function: Callable[[pa.RecordBatch], Columns], rows: DataFrame, keys: list[str], returns: str
 ) -> DataFrame:
     """``applyInArrow`` on one batch per group. The caller must bound the size of a group."""
-    supply_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = arrow_schema(returns)
 
     def run(group: pa.Table) -> pa.Table:
@@ -99,9 +104,10 @@ def map_groups(
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Consecutive runs of rows that hold at most ``slice_bytes``, not counting their last text."""
+    """Runs of rows of about equal size: at most ``slice_bytes``, not counting their last text."""
     sizes = pc.binary_length(texts).to_numpy()
-    slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
+    total = max(int(sizes.sum()), 1)
+    slice_numbers = (np.cumsum(sizes) - sizes) * -(-total // slice_bytes) // total
     starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
@@ -110,7 +116,21 @@ def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
-def supply_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Results are lazy, so the limit on batches stays in force, unless the session has its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _supply_library(spark)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps workers alive while they are idle."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def _supply_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed on their machines."""
     context = spark.sparkContext
     if context in _supplied_contexts:
@@ -132,11 +152,12 @@ def supply_library(spark: SparkSession) -> None:
 def _map_arrays(
     function: Callable[[pa.Array], Iterable[pa.Array]], values: Column, returns: str
 ) -> Column:
-    supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     @F.arrow_udf(returns)
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for array in arrays:
             yield from function(array)
+        _release_memory()
 
     return run(values)

@@ -29,7 +29,7 @@ from casemart.errors import SourceError
 from casemart.llm import ragged, storage, tasks
 from casemart.llm.documents import identity, valid_text
 
-ENCODE_BYTES = 6 << 20
+ENCODE_BYTES = 8 << 20
 READ_TOKENS = 1 << 20
 OPEN_FILES = 64
 # The customary constant of masked CRCs, as in the Snappy framing format.
