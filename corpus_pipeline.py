@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casemart.llm import bpe
-from casemart.llm.documents import DOCUMENTS, WORD_PATTERN, valid_text
+from casemart.llm.documents import DOCUMENTS, WORD_PATTERN
 from casemart.llm.jaccard_join import drop_near_duplicates
 from casemart.llm.line_dedup import remove_repeated_units
 from casemart.llm.mixing import cycling_weights, mix_sources, repeat_copies
@@ -50,11 +50,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, and note whether decoding them restores it."""
-    ranks_file = tokenizer_path(RANKS_FILE)
-    restored = bpe.decode(F.col("token_ids"), ranks_file) == valid_text().cast("binary")
-    return bpe.encode_documents(docs, ranks_file).select(
-        "doc_id", "lang", "source", "n_tokens", "token_ids", restored.alias("is_lossless")
-    )
+    outputs = ("token_ids", "is_lossless")
+    encoded = bpe.encode_documents(docs, tokenizer_path(RANKS_FILE), outputs)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", *outputs)
 
 
 STAGES = [
