@@ -16,18 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casemart.functions.measures import sum_each
 from casemart.functions.values import named
 from casemart.llm import tasks
+from casemart.llm.contraction import label_components
 from casemart.llm.documents import LAST_ID, held_once, identity, unused_name, valid_text
 from casemart.llm.shingles import Similarity, Tile
-from casemart.operators.components import connected_components
-from casemart.operators.joins import lookup
+from casemart.operators.joins import lookup, narrow_to
 from casemart.scratch import materialize
 
-# A chunk holds about this many shingles, and a tile two chunks.
+# A tile is two chunks of a group. A chunk holds about this many shingles at most.
 CHUNK_SHINGLES = 1 << 18
-# Small sets count as this large, which bounds the number of pairs in a tile.
-MIN_SET_WEIGHT = 256
+# A group is cut into this many chunks, within limits on the sets of each. More chunks spread its
+# pairs over more tasks, but every set is sent to one tile per chunk.
+CHUNKS_PER_GROUP = 8
+MIN_CHUNK_SETS, MAX_CHUNK_SETS = 32, 1024
 _GROUP = ["block", "band"]
 _TILE = [*_GROUP, "low_chunk", "high_chunk"]
 
@@ -47,16 +50,15 @@ def similarity_components(
     """
     with tasks.workspace(docs.sparkSession) as keep:
         corpus = _Corpus.of(docs, similarity, chunk_shingles)
-        labels = _labelled(corpus.sets, corpus.connect())
+        labels = _labelled(corpus.sets.where("may_link"), corpus.connect())
         components = materialize(
-            labels.groupBy("label").agg(
-                F.min("document").alias("first"), F.sum("count").alias("component_size")
-            )
-        )
-        by_digest = materialize(
-            lookup(labels.select("digest", "label"), components, ["label"]).drop("label")
+            labels.groupBy("label").agg(F.min("document").alias("first"), *sum_each("count"))
         )
-        rows = lookup(corpus.rows, by_digest, ["digest"], "left")
+        members = labels.select("digest", "label")
+        linked = lookup(members, components, ["label"], key_counts=components).drop("label")
+        alone = corpus.sets.where("NOT may_link").withColumnRenamed("document", "first")
+        by_digest = linked.unionByName(alone.select(*linked.columns))
+        rows = lookup(corpus.rows, by_digest, ["digest"], "left", key_counts=corpus.sets)
         first = F.coalesce("first", "document")
         smallest_id = F.when(first["id"] != LAST_ID, first["id"]).otherwise(F.col("doc_id"))
         return keep(
@@ -64,7 +66,7 @@ def similarity_components(
                 "doc_id",
                 F.col("size").alias("n_shingles"),
                 smallest_id.alias("component_id"),
-                F.coalesce("component_size", F.lit(1)).alias("component_size"),
+                F.coalesce("count", F.lit(1)).alias("component_size"),
                 (first == F.col("document")).alias("is_first"),
                 "document",
             )
@@ -82,14 +84,8 @@ def similar_pairs(
     """
     with tasks.workspace(docs.sparkSession) as keep:
         corpus = _Corpus.of(docs, similarity, chunk_shingles)
-        links = tasks.map_groups(
-            lambda rows: Tile(rows, similarity).links(),
-            corpus.tiles(corpus.seats),
-            _TILE,
-            "left bigint, right bigint, n_common bigint, n_union bigint",
-        )
         members = lookup(corpus.rows, corpus.sets.select("digest", "set_id"), ["digest"], "left")
-        return keep(links), keep(members.select("doc_id", "set_id"))
+        return keep(corpus.links()), keep(members.select("doc_id", "set_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -134,8 +130,10 @@ class _Corpus:
             rows = keep(profiles.drop("sample", "spare"))
             sets = keep(_sieved(materialize(_distinct_sets(profiles))))
         shingled = tasks.map_texts(similarity.shingle_sets, F.col("text"), "array<bigint>")
+        hopeful = sets.where("may_link").select("document", "set_id", "size")
         shingles = materialize(
-            texts.join(sets.where("may_link").select("document", "set_id", "size"), "document")
+            narrow_to(texts, hopeful.select("document"))
+            .join(hopeful, "document")
             .select("set_id", "size", shingled.alias("shingles"))
             .dropDuplicates(["set_id"])
         )
@@ -148,36 +146,44 @@ class _Corpus:
         A first pass compares only neighbouring chunks. That finishes small groups, and connects
         most of a large group of near copies, whose members the second pass need not compare.
         """
-        roots = connected_components(self._merges(self.seats, reach=1))
-        totals = self.seats.groupBy(*_GROUP).agg(F.sum(self._weight()).alias("weight"))
-        large = materialize(totals.where(F.col("weight") > 2 * self.chunk_shingles))
+        groups = self._groups(self.seats, MIN_CHUNK_SETS)
+        roots = label_components(self._merges(self._tiles(self.seats, groups, reach=1)))
+        large = groups.where(F.col("open_chunks") > 2)
         if large.isEmpty():
             return roots
 
-        seats = materialize(_labelled(lookup(self.seats, large, _GROUP, "left_semi"), roots))
+        seats = materialize(_labelled(lookup(self.seats, large, _GROUP, "left_semi", large), roots))
         commonest = materialize(
             seats.groupBy(*_GROUP, "label")
             .count()
             .groupBy(*_GROUP)
             .agg(F.max_by("label", "count").alias("commonest"))
         )
-        seats = lookup(seats, commonest, _GROUP)
+        seats = lookup(seats, commonest, _GROUP, key_counts=large)
         seats = seats.withColumn("is_settled", F.col("label") == F.col("commonest"))
-        return connected_components(roots.unionByName(self._merges(seats)))
+        tiles = self._tiles(seats, self._groups(seats, MAX_CHUNK_SETS))
+        return label_components(roots.unionByName(self._merges(tiles)))
 
-    def tiles(self, seats: DataFrame, reach: int | None = None) -> DataFrame:
-        """Deal each group's sets into chunks, and list each set in every tile of its chunk.
+    def links(self) -> DataFrame:
+        similarity = self.similarity
+        return tasks.map_groups(
+            lambda rows: Tile(rows, similarity).links(),
+            self._tiles(self.seats, self._groups(self.seats, MAX_CHUNK_SETS)),
+            _TILE,
+            "left bigint, right bigint, n_common bigint, n_union bigint",
+        )
 
-        Settled sets get chunks of their own, which are not paired with each other. With ``reach``,
-        only chunks that near to one another are paired.
-        """
-        settled, chunk, partner = F.col("is_settled"), F.col("chunk"), F.col("partner")
-        open_chunks, settled_chunks = F.col("open_chunks"), F.col("settled_chunks")
+    def _groups(self, seats: DataFrame, max_chunk_sets: int) -> DataFrame:
+        """The groups that have pairs to compare, and their numbers of open and settled chunks."""
+        settled = F.col("is_settled")
+        even_share = F.least(F.count_if(~settled) / CHUNKS_PER_GROUP, F.lit(max_chunk_sets))
+        load = F.least(F.col("size") / self.chunk_shingles, F.lit(1))
 
         def chunks(members: Column) -> Column:
-            return F.ceil(F.sum(F.when(members, self._weight()).otherwise(0)) / self.chunk_shingles)
+            by_sets = F.count_if(members) / F.greatest(even_share, F.lit(MIN_CHUNK_SETS))
+            return F.ceil(F.greatest(by_sets, F.sum(F.when(members, load))))
 
-        groups = materialize(
+        return materialize(
             seats.groupBy(*_GROUP)
             .agg(
                 chunks(~settled).alias("open_chunks"),
@@ -185,8 +191,17 @@ class _Corpus:
                 F.bool_and("is_guest").alias("only_guests"),
                 F.count("*").alias("count"),
             )
-            .where((open_chunks > 0) & ~F.col("only_guests") & (F.col("count") > 1))
+            .where((F.col("open_chunks") > 0) & ~F.col("only_guests") & (F.col("count") > 1))
         )
+
+    def _tiles(self, seats: DataFrame, groups: DataFrame, reach: int | None = None) -> DataFrame:
+        """Deal each group's sets into chunks, and list each set in every tile of its chunk.
+
+        Settled sets get chunks of their own, which are not paired with each other. With ``reach``,
+        only chunks that near to one another are paired.
+        """
+        settled, chunk, partner = F.col("is_settled"), F.col("chunk"), F.col("partner")
+        open_chunks, settled_chunks = F.col("open_chunks"), F.col("settled_chunks")
         draw = F.xxhash64("set_id")
         own = F.when(settled, open_chunks + F.pmod(draw, settled_chunks))
         lowest, highest = F.lit(0), open_chunks + F.when(settled, 0).otherwise(settled_chunks) - 1
@@ -202,18 +217,12 @@ class _Corpus:
             .select(*_TILE, "chunk", "set_id", "label", "is_guest", "shingles")
         )
 
-    def _merges(self, seats: DataFrame, reach: int | None = None) -> DataFrame:
+    def _merges(self, tiles: DataFrame) -> DataFrame:
         similarity = self.similarity
         return tasks.map_groups(
-            lambda rows: Tile(rows, similarity).merges(),
-            self.tiles(seats, reach),
-            _TILE,
-            "node bigint, root bigint",
+            lambda rows: Tile(rows, similarity).merges(), tiles, _TILE, "node bigint, root bigint"
         )
 
-    def _weight(self) -> Column:
-        return F.least(F.greatest("size", F.lit(MIN_SET_WEIGHT)), F.lit(self.chunk_shingles))
-
 
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     fields = "size bigint, digest binary, sample array<bigint>, spare bigint"
@@ -258,7 +267,7 @@ def _blocks(shingles: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("count") > 1)
     )
     from_frequent = Window.partitionBy("set_id").orderBy(F.desc("count"), "leader")
-    return connected_components(
+    return label_components(
         lookup(postings, shared, ["shingle"], key_counts=shared)
         .groupBy("set_id", "size", "count", "leader")
         .agg(F.count("*").alias("shingles"))
