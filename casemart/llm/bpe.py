@@ -18,7 +18,7 @@ from casemart.llm.piece_cache import PieceCache
 from casemart.llm.pretokenizer import piece_starts
 
 SLICE_BYTES = 4 << 20
-# Pieces are merged side by side, one pair per round, so a long one would hold up all the others.
+# Pieces are merged side by side, one pair per pass, so a long one would hold up all the others.
 LONG_PIECE_BYTES = 48
 _NO_RANK = 2**31 - 1
 
@@ -112,7 +112,7 @@ class Vocabulary:
         return pa.concat_arrays([together, singly]).take(np.argsort(order, kind="stable"))
 
     def _merge_together(self, pieces: pa.Array) -> pa.ListArray:
-        """In each round, merge the best pair of every piece that still has one.
+        """In each pass, merge the best pair of every piece that still has one.
 
         The tokens form a linked list over their first bytes. ``bids`` holds, at each token, the
         rank of merging it with the next, and below that its position as the tie-breaker.

@@ -64,7 +64,8 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 def attach(docs: DataFrame, results: DataFrame, name: str, default: Column) -> DataFrame:
     """Add the column ``name`` from ``results``, which has at most one row per ``document``.
 
-    Copies of a text differ in identity, so the join is even however many of them there are.
+    Copies of a text differ in identity, so the join is even however many of them there are. Should
+    one row itself be repeated very often, Spark's adaptive skew join splits it.
     """
     key = unused_name(docs, "document")
     found = results.select(F.col("document").alias(key), name)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from casemart import files
 from casemart.llm import storage, tasks, warc
+from casemart.llm.workspace import workspace
 from casemart.scratch import materialize
 
 SEGMENT_BYTES = 8 << 20
@@ -46,7 +47,7 @@ def audit_replicas(
     Catalogue rows with a null place are ignored, repeated ones count once, and other columns play
     no part. An empty catalogue has no faults.
     """
-    with tasks.workspace(catalogue.sparkSession) as keep:
+    with workspace(catalogue.sparkSession) as keep:
         trees = materialize(segment_trees(catalogue, replicas, segment_bytes))
         return keep(locate_faults(trees, replicas))
 

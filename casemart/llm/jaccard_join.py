@@ -22,6 +22,7 @@ from casemart.llm import tasks
 from casemart.llm.contraction import label_components
 from casemart.llm.documents import LAST_ID, held_once, identity, unused_name, valid_text
 from casemart.llm.shingles import Similarity, Tile
+from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup, narrow_to
 from casemart.scratch import materialize
 
@@ -48,7 +49,7 @@ def similarity_components(
     only components without any other. Texts that share an id are separate documents, and each
     repeated row is returned. An empty table gives an empty result. Other columns are ignored.
     """
-    with tasks.workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession) as keep:
         corpus = _Corpus.of(docs, similarity, chunk_shingles)
         labels = _labelled(corpus.sets.where("may_link"), corpus.connect())
         components = materialize(
@@ -82,7 +83,7 @@ def similar_pairs(
     The second table has ``doc_id`` and ``set_id``, which is null for texts without words. Odd rows
     are treated as in :func:`similarity_components`, which is far cheaper for large groups.
     """
-    with tasks.workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession) as keep:
         corpus = _Corpus.of(docs, similarity, chunk_shingles)
         members = lookup(corpus.rows, corpus.sets.select("digest", "set_id"), ["digest"], "left")
         return keep(corpus.links()), keep(members.select("doc_id", "set_id"))
@@ -125,7 +126,7 @@ class _Corpus:
             identity().alias("document"),
             valid_text().alias("text"),
         )
-        with tasks.workspace(docs.sparkSession) as keep:
+        with workspace(docs.sparkSession) as keep:
             profiles = materialize(_profiles(texts, similarity))
             rows = keep(profiles.drop("sample", "spare"))
             sets = keep(_sieved(materialize(_distinct_sets(profiles))))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm import tasks
 from casemart.llm.documents import IDENTITY_TYPE, attach, identity, text_bytes, without_spans
+from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup
 from casemart.scratch import materialize
 
@@ -45,7 +46,7 @@ def remove_repeated_units(
         F.col("doc_id").cast("bigint").alias("doc_id"),
     )
     texts = docs.select(place.alias("place"), text_bytes().alias("content"))
-    with tasks.workspace(docs.sparkSession) as keep:
+    with workspace(docs.sparkSession) as keep:
         units = tasks.map_batches(
             partial(_digest_units, SEPARATORS[unit], max(min_chars, 1)),
             texts,

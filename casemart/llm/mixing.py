@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casemart.llm.documents import identity, unused_name, word_count
-from casemart.llm.tasks import workspace
+from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup
 from casemart.operators.ranking import number_rows
 from casemart.scratch import materialize

@@ -36,7 +36,7 @@ class PieceCache:
     def _look_up(self, pieces: pa.Array) -> pa.ListArray:
         if self._pieces.nbytes + self._ids.nbytes > self._capacity_bytes:
             self._forget()
-        # Searching this way round builds the hash table over the smaller of the two arrays.
+        # Searching in this direction builds the hash table over the smaller of the two arrays.
         wanted_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         wanted = np.flatnonzero(wanted_as >= 0)
         slots = np.full(len(pieces), -1)

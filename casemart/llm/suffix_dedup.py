@@ -32,9 +32,11 @@ from casemart.llm.documents import (
     without_spans,
 )
 from casemart.llm.suffix_sort import rank_suffixes
+from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup
 from casemart.scratch import materialize
 
+# One sort takes this many fragments, each with up to three windows for four bytes of ``min_bytes``.
 FRAGMENTS_PER_SORT = 6_000
 # A stretch of a document. One without content is already known to be repeated.
 _STRETCH = f"document {IDENTITY_TYPE}, start int, end int, anchor bigint, content binary"
@@ -59,8 +61,8 @@ def remove_repeated_strings(
     texts = docs.select(
         identity().alias("document"), F.lit(0).alias("start"), text_bytes().alias("content")
     )
-    cutter = _Cutter(min_bytes, round=0)
-    with tasks.workspace(docs.sparkSession) as keep:
+    cutter = _Cutter(min_bytes, level=0)
+    with workspace(docs.sparkSession) as keep:
         stretches = materialize(_repeatable_fragments(texts, cutter))
         stretches = _split_crowded_anchors(stretches, cutter, fragments_per_sort)
         fragments = stretches.where(F.isnotnull("anchor"))
@@ -70,7 +72,6 @@ def remove_repeated_strings(
         )
         spans = keep(
             found.unionByName(stretches.where(F.isnull("anchor")))
-            .repartition("document")
             .groupBy("document")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
             .select("document", _maximal_runs(F.col("spans")).alias("removed"))
@@ -114,7 +115,7 @@ def _split_crowded_anchors(stretches: DataFrame, cutter: "_Cutter", limit: int)
             .repartition("anchor", salt)
             .sortWithinPartitions("anchor", "content")
         )
-        cutter = _Cutter(cutter.window_bytes, cutter.round + 1)
+        cutter = _Cutter(cutter.window_bytes, cutter.level + 1)
         stretches = materialize(tasks.map_batches(cutter.cut, shares, _STRETCH))
 
 
@@ -140,10 +141,10 @@ def _runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
 
 @dataclass(frozen=True)
 class _Cutter:
-    """The work inside tasks. Each ``round`` leaves an anchor a quarter of its room to move."""
+    """The work inside tasks. Each ``level`` leaves an anchor a quarter of its room to move."""
 
     window_bytes: int
-    round: int
+    level: int
 
     def list_anchors(self, batch: pa.RecordBatch) -> Iterator[tasks.Columns]:
         data, offsets = ragged.flat_bytes(batch["content"])
@@ -184,8 +185,8 @@ class _Cutter:
         )
 
     def _fragments(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Fragments]:
-        anchor_bytes = self.window_bytes - 3 * self.window_bytes // 4 ** (self.round + 1)
-        return cut_fragments(data, offsets, self.window_bytes, anchor_bytes, seed=self.round)
+        anchor_bytes = self.window_bytes - 3 * self.window_bytes // 4 ** (self.level + 1)
+        return cut_fragments(data, offsets, self.window_bytes, anchor_bytes, seed=self.level)
 
     def _lengths(self, fragments: Fragments) -> np.ndarray:
         return fragments.windows + self.window_bytes - 1

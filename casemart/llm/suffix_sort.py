@@ -86,7 +86,7 @@ class _Suffixes:
 def _multikey_quicksort(suffixes: _Suffixes, shallow_depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Rank suffixes by their first bytes, and list those that are tied at ``shallow_depth``.
 
-    Each round splits every group into the members whose key is below, at and above a pivot's. Only
+    Each pass splits every group into the members whose key is below, at and above a pivot's. Only
     the middle part moves on to the next key (Bentley and Sedgewick, 1997).
     """
     members = np.arange(len(suffixes))

@@ -1,11 +1,11 @@
-"""Running array code inside Spark tasks, within bounded memory and disk."""
+"""Running array code inside Spark tasks, within bounded memory."""
 
 import ctypes
 import io
 import platform
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
 from pathlib import Path
 from weakref import WeakSet
 
@@ -19,20 +19,12 @@ from pyspark.sql.types import StructType
 
 import casemart
 from casemart import files
-from casemart.scratch import shared_folder, temporary_scope
-from casemart.session import configured
+from casemart.scratch import shared_folder
 
 # Array code needs tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
 # Spark's own limit lets every task hold several copies of 64 MB, in and outside the JVM.
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
-WORKSPACE_SETTINGS = {
-    # Every step ends in a table in the shared folder, which makes its shuffle files redundant.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.parquet.compression.codec": "zstd",
-    # A writer holds one row group in memory.
-    "parquet.block.size": str(32 << 20),
-}
 
 # Equally long lists or arrays, by column name.
 Columns = Mapping[str, object]
@@ -40,13 +32,6 @@ Columns = Mapping[str, object]
 _supplied_contexts: WeakSet = WeakSet()
 
 
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A :func:`temporary_scope` whose steps free their shuffle files as soon as they finish."""
-    with configured(spark, WORKSPACE_SETTINGS), temporary_scope() as keep:
-        yield keep
-
-
 def map_values(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """Apply ``function`` to arrays of a column's values."""
     return _map_arrays(lambda array: [function(array)], values, returns)
@@ -143,7 +128,7 @@ def _supply_library(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder = files.TemporaryFolder(spark, f"{shared_folder(spark)}/casemart/temporary")
-        path = f"{folder.path}/casemart-modules.zip"
+        path = f"{folder.path}/casemart-{uuid.uuid4().hex}.zip"
         files.write_bytes(spark, path, content.getvalue())
         context.addPyFile(files.absolute(spark, path))
     _supplied_contexts.add(context)

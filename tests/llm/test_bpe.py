@@ -83,7 +83,7 @@ def test_odd_rows_round_trip_with_offsets(spark, ranks_file, tiktoken_encoding):
 def test_bytes_that_are_not_utf8_are_replaced(spark, ranks_file):
     docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF62' AS string) AS text")
     decoded = bpe.decode(F.col("token_ids"), ranks_file).cast("string")
-    assert bpe.encode_documents(docs, ranks_file).select(decoded).first()[0] == "a�b"
+    assert bpe.encode_documents(docs, ranks_file).select(decoded).first()[0] == "a\ufffdb"
 
 
 def test_empty_table(spark, ranks_file):

@@ -17,7 +17,7 @@ from casemart.llm.token_records import CorruptRecordError, frame, read_record, w
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm import corpus
 
-PARTS = [*" \n\r\t\xa0 　.,!'sré7東🙂<", "word", "'ll", "  ", "<|endoftext|>"]
+PARTS = [*" \n\r\t\xa0 \u3000.,!'sré7東🙂<", "word", "'ll", "  ", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
