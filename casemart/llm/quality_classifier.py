@@ -21,6 +21,7 @@ from casemart.llm.label_model import logistic
 from casemart.llm.quality_rules import RULES, Rule, fit_rules, quality_probability
 from casemart.llm.text_signals import text_signals
 from casemart.llm.words import Words, characters_where
+from casemart.llm.workspace import workspace
 from casemart.scratch import materialize
 
 FEATURE_BITS = 18
@@ -83,12 +84,13 @@ def train_scorer(
     and a rerun gives the same weights. Shards of it descend the gradient side by side, and their
     weights are averaged after each epoch (McDonald, Hall and Mann, 2010).
     """
-    label = quality_probability(text_signals(), fit_rules(docs, labellers), labellers)
+    model = fit_rules(docs, text_signals(), labellers)
+    label = quality_probability(text_signals(), model, labellers)
     features = tasks.map_texts(
         _feature_lists, F.col("text"), "features array<int>, strengths array<float>"
     )
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    with tasks.workspace(docs.sparkSession):
+    with workspace(docs.sparkSession):
         examples = materialize(
             _distinct_sample(docs, max_training_texts)
             .select("draw", label.alias("label"), features.alias("hashed"))

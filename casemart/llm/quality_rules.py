@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from casemart.llm.documents import unused_name
 from casemart.llm.label_model import LabelModel, fit_label_model
 from casemart.llm.text_signals import SIGNALS, text_signals
+from casemart.scratch import materialize
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -56,11 +57,10 @@ RULES = (
 )
 
 
-def fit_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> LabelModel:
-    """Estimate the rules' accuracies from their votes on all documents. No labels are needed."""
-    measured = docs.select(text_signals().alias("signals"))
+def fit_rules(rows: DataFrame, signals: Column, rules: Sequence[Rule] = RULES) -> LabelModel:
+    """Estimate the rules' accuracies from their votes on all rows. No labels are needed."""
     votes = [rule.vote(F.col("signals")).alias(rule.name) for rule in rules]
-    return fit_label_model(measured.select(*votes))
+    return fit_label_model(rows.select(signals.alias("signals")).select(*votes))
 
 
 def quality_probability(signals: Column, model: LabelModel, rules: Sequence[Rule]) -> Column:
@@ -74,26 +74,29 @@ def judge_quality(
     rules: Sequence[Rule] = RULES,
     min_probability: float = 0.5,
     model: LabelModel | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add the text signals, ``base_failed``, ``quality_probability`` and ``kept`` to every row.
 
     ``base_failed`` marks what no vote can save: fewer than 50 words, or more than half of them in
     repeated windows. Any other document is kept from ``min_probability`` on, ties included. The
     texts are read once to fit the model, unless one is given, and once to judge; they are never
-    shuffled.
+    shuffled. Without ``keep_text`` they are read only once, and the other columns are stored.
 
     Null and empty texts have zero counts and fail. Ids play no part, so they may be null or
     repeated, and each repeated row is counted and judged. An empty table gives an empty result.
     The new columns replace any of the same name.
     """
-    model = model or fit_rules(docs, rules)
     working = unused_name(docs, "signals")
-    signals = F.col(working)
+    measured, signals = docs.withColumn(working, text_signals()), F.col(working)
+    if not keep_text:
+        measured = materialize(measured.drop("text"))
+    model = model or fit_rules(measured, signals, rules)
+
     words = signals["n_words"]
     repetitive = 100 * signals["n_repeat_words"] > MAX_REPEAT_PERCENT * words
     return (
-        docs.withColumn(working, text_signals())
-        .withColumns({name: signals[name] for name in SIGNALS})
+        measured.withColumns({name: signals[name] for name in SIGNALS})
         .withColumn("base_failed", (words < MIN_WORDS) | repetitive)
         .withColumn("quality_probability", quality_probability(signals, model, rules))
         .withColumn(

@@ -121,7 +121,7 @@ def near_duplicate_components(
 
 def quality_verdicts(spark: SparkSession, source: Source) -> DataFrame:
     """Each document's basic signals, and whether the rules' weighed votes keep it."""
-    return judge_quality(read_table(spark, source, DOCUMENTS)).select(
+    return judge_quality(read_table(spark, source, DOCUMENTS), keep_text=False).select(
         "doc_id",
         "n_words",
         "word_chars",

@@ -56,7 +56,12 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def codes_of(keys: np.ndarray) -> np.ndarray:
+    """Number the distinct keys from 0, and give each key its number."""
+    return pa.array(keys).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def multiplicities(keys: np.ndarray) -> np.ndarray:
     """For each key, how many of the keys equal it."""
-    codes = pa.array(keys).dictionary_encode().indices.to_numpy()
+    codes = codes_of(keys)
     return np.bincount(codes)[codes]

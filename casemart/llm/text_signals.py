@@ -1,7 +1,5 @@
 """Counts that tell running prose from junk, taken over whole texts in one pass."""
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -61,24 +59,22 @@ def _word_signals(words: Words) -> dict[str, np.ndarray]:
 
 
 def _repetition_signals(words: Words) -> dict[str, np.ndarray]:
-    # Number the distinct (text, word) pairs, then extend them by a word at a time. Renumbering
-    # keeps the codes small, so equal codes mean equal windows and no hash is involved.
-    def extended(codes: np.ndarray, shift: int) -> np.ndarray:
-        longer = codes * len(words.vocabulary) + np.roll(words.ids, -shift)
-        return pa.array(longer).dictionary_encode().indices.to_numpy().astype(np.int64)
-
-    singles = extended(words.rows, 0)
-    windows = reduce(extended, range(1, REPEAT_WINDOW), singles)
-
+    singles = ragged.codes_of(words.rows * len(words.vocabulary) + words.ids)
     occurrences = np.bincount(singles)
     owners, top_word = np.empty_like(occurrences), np.zeros_like(words.counts)
     owners[singles] = words.rows
     np.maximum.at(top_word, owners, occurrences)
 
-    starts = np.flatnonzero(words.remaining() >= REPEAT_WINDOW)
-    repeated = starts[np.bincount(windows[starts])[windows[starts]] > 1]
-    covered = np.zeros(len(windows), bool)
-    covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
+    # Windows grow by a word at a time, and drop out once they are unique in their text. Renumbering
+    # keeps their codes small, so equal codes mean equal windows and no hash is involved.
+    starts = np.flatnonzero((words.remaining() >= REPEAT_WINDOW) & (occurrences[singles] > 1))
+    windows = singles[starts]
+    for shift in range(1, REPEAT_WINDOW):
+        windows = ragged.codes_of(windows * len(occurrences) + singles[starts + shift])
+        recurs = np.bincount(windows)[windows] > 1
+        starts, windows = starts[recurs], windows[recurs]
+    covered = np.zeros(len(singles), bool)
+    covered[starts[:, None] + np.arange(REPEAT_WINDOW)] = True
     return {
         "n_distinct_words": np.bincount(owners, minlength=len(top_word)),
         "n_echoes": ragged.row_sums(np.diff(singles, prepend=-1) == 0, words.offsets),
