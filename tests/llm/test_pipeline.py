@@ -3,6 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from casemart.llm.__main__ import main
 from casemart.llm.documents import DOCUMENTS
 from casemart.scratch import materialize
 from tests.comparison import rows_of
@@ -47,3 +48,9 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tokenizer_folder, name, ro
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
     if name != "byte_level_bpe":
         assert result.dtypes == list(DOCUMENTS.types.items())
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, folder):
+    corpus.numbered(spark, ["a\nb", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["without_repeated_lines", str(tmp_path), folder])
+    assert sorted(rows_of(spark.read.parquet(folder), "doc_id", "text")) == [(0, "a\nb"), (1, "")]
