@@ -6,6 +6,8 @@ the first stage, and has no words, lines or tokens in the others. Nulls in other
 through, ties and repeated rows are treated as each operator states, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from casemart.llm.quality_rules import judge_quality
 from casemart.llm.queries import RANKS_FILE, SOURCE_WEIGHTS, tokenizer_path
 from casemart.llm.shingles import Similarity
 from casemart.scratch import materialize, temporary_scope
+from casemart.session import build_session
 from casemart.sources.tables import read_table
 
 
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = materialize(stage(spark, docs, sf_dir))
         return keep(last_stage(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.dataset).write.parquet(options.output)
