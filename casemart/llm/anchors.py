@@ -33,14 +33,10 @@ def cut_fragments(
     data: np.ndarray, offsets: np.ndarray, window_bytes: int, anchor_bytes: int, seed: int = 0
 ) -> Iterator[Fragments]:
     """Block by block, fragments that hold each window of the texts exactly once."""
-    for first in range(0, len(data) - window_bytes + 1, BLOCK_WINDOWS):
-        block = data[first : first + BLOCK_WINDOWS + window_bytes - 1]
-        hashes = _rolling_hashes(block, anchor_bytes, _powers(BLOCK_WINDOWS + window_bytes, seed))
-        contenders = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        winners = _sliding_minimum(contenders, window_bytes - anchor_bytes + 1)
-
+    for first, hashes, winners in _contests(data, window_bytes, anchor_bytes, seed):
         # A run also ends with the last window that lies within its text.
-        bounds = offsets[slice(*np.searchsorted(offsets, [first, first + len(block) + 1]))] - first
+        beyond = first + len(winners) + window_bytes
+        bounds = offsets[slice(*np.searchsorted(offsets, [first, beyond]))] - first
         is_cut = np.concatenate([[True], winners[1:] != winners[:-1], [True]])
         is_cut[np.clip([bounds, bounds - window_bytes + 1], 0, len(winners))] = True
         cuts = np.flatnonzero(is_cut)
@@ -51,6 +47,33 @@ def cut_fragments(
         yield Fragments(starts, np.diff(cuts), anchors).where(starts + window_bytes <= text_ends)
 
 
+def anchor_starts(
+    symbols: np.ndarray, offsets: np.ndarray, window_length: int, anchor_length: int
+) -> np.ndarray:
+    """Where the anchors of all the texts' windows begin. A symbol is a byte or a 64-bit hash."""
+    text_ends = np.repeat(offsets[1:], np.diff(offsets))
+    fits = np.arange(len(symbols)) + window_length <= text_ends
+    is_start = np.zeros(len(symbols), bool)
+    for first, _, winners in _contests(symbols, window_length, anchor_length, seed=0):
+        is_start[first:][winners[fits[first : first + len(winners)]] & _POSITION_BITS] = True
+    return np.flatnonzero(is_start)
+
+
+def _contests(
+    symbols: np.ndarray, window_length: int, anchor_length: int, seed: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each block: where it begins, the hash of every possible anchor, and each window's choice.
+
+    The low bits of a choice are the anchor's position in the block.
+    """
+    powers = _powers(BLOCK_WINDOWS + window_length, seed)
+    for first in range(0, len(symbols) - window_length + 1, BLOCK_WINDOWS):
+        block = symbols[first : first + BLOCK_WINDOWS + window_length - 1]
+        hashes = _rolling_hashes(block, anchor_length, powers)
+        contenders = hashes & ~_POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
+        yield first, hashes, _sliding_minimum(contenders, window_length - anchor_length + 1)
+
+
 def _rolling_hashes(block: np.ndarray, width: int, powers: np.ndarray) -> np.ndarray:
     rising, falling = powers
     sums = np.zeros(len(block) + 1, np.uint64)

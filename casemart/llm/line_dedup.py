@@ -1,17 +1,17 @@
-"""Removing lines or paragraphs that the corpus already holds, such as boilerplate."""
+"""Removing lines, paragraphs and passages that the corpus already holds, such as boilerplate."""
 
 import re
-import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import tasks
 from casemart.llm.documents import IDENTITY_TYPE, attach, identity, text_bytes, without_spans
+from casemart.llm.spans import join_spans
+from casemart.llm.text_units import Units, passage_units, separated_units
 from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup
 from casemart.scratch import materialize
@@ -19,19 +19,30 @@ from casemart.scratch import materialize
 # What ends a unit. The separator is removed together with the unit before it.
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _PLACE_TYPE = f"struct<rank: double, document: {IDENTITY_TYPE}, doc_id: bigint>"
+_CUT_TYPE = "struct<start: int, end: int, kept_doc_id: bigint, kept_start: int>"
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", rank: Column | None = None, min_chars: int = 1
+    docs: DataFrame,
+    unit: str = "line",
+    rank: Column | None = None,
+    min_chars: int = 1,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every ``unit``, line or paragraph, that occurs earlier in the corpus out of ``text``.
 
-    Units compare by a 128-bit digest of their :func:`normalized` form. The occurrence that stays is
-    the first by numeric ``rank`` (lowest first, null last), then by corpus order, then by offset.
+    Units compare by a 128-bit digest of their normalised form. The occurrence that stays is the
+    first by numeric ``rank`` (lowest first, null last), then by corpus order, then by offset.
     Blank units, and those shorter than ``min_chars`` when normalised, always stay.
 
-    The new column ``removed`` lists the cuts: ``start`` and ``end`` are UTF-8 byte offsets into the
-    original text, and ``kept_doc_id`` and ``kept_start`` say where the unit is still to be found.
+    A passage that is pasted into a line makes no equal lines. With ``passage_words``, windows of
+    words are units as well (see :func:`passage_units`). Every repeated passage of that length or
+    more is then cut, but for fewer than a third of ``passage_words`` at either end. Repeats of up
+    to two thirds of that length are left alone.
+
+    The new column ``removed`` lists the cuts, with overlapping units as one: ``start`` and ``end``
+    are UTF-8 byte offsets into the original text, and ``kept_doc_id`` and ``kept_start`` say where
+    the cut's first unit has its earliest occurrence.
 
     Every row is returned, even if nothing of its text is left. Null and empty texts are unchanged.
     A null id comes last. Repeated rows are one document, ranked by the best of them, and do not
@@ -40,6 +51,11 @@ def remove_repeated_units(
     """
     if unit not in SEPARATORS:
         raise ValueError(f"The unit must be one of {', '.join(SEPARATORS)}, not {unit!r}.")
+    finders = [partial(separated_units, separator=SEPARATORS[unit], min_chars=max(min_chars, 1))]
+    if passage_words is not None:
+        if passage_words < 1:
+            raise ValueError("A passage must have at least one word.")
+        finders.append(partial(passage_units, passage_words=passage_words))
     place = F.struct(
         F.coalesce(F.lit(rank).cast("double"), F.lit(float("nan"))).alias("rank"),
         identity().alias("document"),
@@ -48,7 +64,7 @@ def remove_repeated_units(
     texts = docs.select(place.alias("place"), text_bytes().alias("content"))
     with workspace(docs.sparkSession) as keep:
         units = tasks.map_batches(
-            partial(_digest_units, SEPARATORS[unit], max(min_chars, 1)),
+            partial(_list_units, finders),
             texts,
             f"place {_PLACE_TYPE}, start int, end int, digest binary",
         )
@@ -61,13 +77,8 @@ def remove_repeated_units(
     )
 
 
-def normalized(unit: str) -> str:
-    """In Unicode form NFKC, case-folded, and with single spaces between its words."""
-    return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
-
-
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """For each ``document`` that loses units, the list of them."""
+    """For each ``document`` that loses units, the list of its cuts."""
     repeated = materialize(
         units.groupBy("digest")
         .agg(F.min(F.struct("place.*", "start")).alias("first"), F.count("*").alias("count"))
@@ -86,23 +97,16 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
         lookup(units, repeated, ["digest"], key_counts=repeated)
         .where(~is_first)
         .groupBy(F.col("place.document").alias("document"))
-        .agg(F.sort_array(F.collect_set(cut)).alias("removed"))
+        .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+        .select("document", join_spans(F.col("cuts"), _CUT_TYPE, min_overlap=1).alias("removed"))
     )
 
 
-def _digest_units(
-    separator: re.Pattern, min_chars: int, batch: pa.RecordBatch
+def _list_units(
+    finders: list[Callable[[pa.Array], Units]], batch: pa.RecordBatch
 ) -> Iterator[tasks.Columns]:
     for part in tasks.text_slices(batch["content"]):
-        rows, starts, ends, digests = [], [], [], []
-        for row, content in enumerate(batch["content"][part].to_pylist(), part.start):
-            bounds = [0, *(match.end() for match in separator.finditer(content)), len(content)]
-            for start, end in zip(bounds, bounds[1:]):
-                form = normalized(content[start:end].decode(errors="surrogateescape"))
-                if len(form) >= min_chars:
-                    rows.append(row)
-                    starts.append(start)
-                    ends.append(end)
-                    digests.append(xxhash.xxh3_128_digest(form.encode(errors="surrogateescape")))
-        places = batch["place"].take(pa.array(rows, pa.int32()))
-        yield {"place": places, "start": starts, "end": ends, "digest": digests}
+        for find in finders:
+            rows, starts, ends, digests = find(batch["content"][part])
+            places = batch["place"][part].take(rows)
+            yield {"place": places, "start": starts, "end": ends, "digest": digests}

@@ -30,6 +30,7 @@ from casemart.sources.tables import Source, read_table
 
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<double>"})
 SOURCE_WEIGHTS = (3, 1, 2)
+PASSAGE_WORDS = 50
 RANKS_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
@@ -85,14 +86,15 @@ def token_record_report(
 
 
 def without_repeated_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Each document's text less the lines that occur earlier, and where those were."""
-    cut = remove_repeated_units(read_table(spark, source, DOCUMENTS), unit="line")
+    """Each document's text less the lines and passages that occur earlier, and where those were."""
+    docs = read_table(spark, source, DOCUMENTS)
+    cut = remove_repeated_units(docs, unit="line", passage_words=PASSAGE_WORDS)
     no_bytes = F.lit(0).cast("bigint")
     lost = F.aggregate("removed", no_bytes, lambda total, span: total + span.end - span.start)
     return cut.select(
         "doc_id",
         "text",
-        F.size("removed").cast("bigint").alias("n_removed_lines"),
+        F.size("removed").cast("bigint").alias("n_removed_spans"),
         lost.alias("n_removed_bytes"),
         "removed",
     )

@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casemart.llm import ragged, tasks
@@ -31,6 +31,7 @@ from casemart.llm.documents import (
     text_bytes,
     without_spans,
 )
+from casemart.llm.spans import connected_runs, join_spans
 from casemart.llm.suffix_sort import rank_suffixes
 from casemart.llm.workspace import workspace
 from casemart.operators.joins import lookup
@@ -40,6 +41,7 @@ from casemart.scratch import materialize
 FRAGMENTS_PER_SORT = 6_000
 # A stretch of a document. One without content is already known to be repeated.
 _STRETCH = f"document {IDENTITY_TYPE}, start int, end int, anchor bigint, content binary"
+_SPAN = "struct<start: int, end: int>"
 
 
 def remove_repeated_strings(
@@ -74,7 +76,7 @@ def remove_repeated_strings(
             found.unionByName(stretches.where(F.isnull("anchor")))
             .groupBy("document")
             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-            .select("document", _maximal_runs(F.col("spans")).alias("removed"))
+            .select("document", join_spans(F.col("spans"), _SPAN).alias("removed"))
         )
     marked = attach(docs, spans, "removed", default=F.array())
     return marked.withColumn("kept_bytes", without_spans(text_bytes(), F.col("removed")))
@@ -119,26 +121,6 @@ def _split_crowded_anchors(stretches: DataFrame, cutter: "_Cutter", limit: int)
         stretches = materialize(tasks.map_batches(cutter.cut, shares, _STRETCH))
 
 
-def _maximal_runs(spans: Column) -> Column:
-    """Join sorted spans that overlap or touch."""
-    return tasks.map_values(_join_spans, spans, "array<struct<start: int, end: int>>")
-
-
-def _join_spans(span_lists: pa.ListArray) -> pa.ListArray:
-    spans, rows = span_lists.flatten(), span_lists.value_parent_indices().to_numpy()
-    starts, ends = spans.field("start").to_numpy(), spans.field("end").to_numpy()
-    firsts, run_ends = _runs(rows, starts, ends)
-    runs = pa.StructArray.from_arrays([starts[firsts], run_ends], ["start", "end"])
-    return ragged.list_rows(runs, np.searchsorted(rows[firsts], np.arange(len(span_lists) + 1)))
-
-
-def _runs(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of spans sorted by row and start, the first of each connected run, and where the run ends."""
-    reach = np.maximum.accumulate(rows << 32 | ends)
-    firsts = np.flatnonzero((rows << 32 | starts) > np.append(-1, reach)[:-1])
-    return firsts, np.maximum.reduceat(ends, firsts)
-
-
 @dataclass(frozen=True)
 class _Cutter:
     """The work inside tasks. Each ``level`` leaves an anchor a quarter of its room to move."""
@@ -227,7 +209,7 @@ class _Texts:
         """Stretches without content that cover these strings."""
         order = np.argsort(positions, kind="stable")
         positions, ends = positions[order], (positions + lengths)[order]
-        firsts, ends = _runs(self.rows_at(positions), positions, ends)
+        firsts, ends = connected_runs(self.rows_at(positions), positions, ends)
         nothing = pa.nulls(len(firsts))
         return self._located(positions[firsts], ends) | {"anchor": nothing, "content": nothing}
 

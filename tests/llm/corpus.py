@@ -44,6 +44,12 @@ def edited(text: str, seed: int, edits: int = 1) -> str:
     return " ".join(words)
 
 
+def pasted(text: str, passage: str, place: int) -> str:
+    """The text with a passage put in after its first ``place`` spaces."""
+    parts = text.split(" ")
+    return " ".join([*parts[:place], passage, *parts[place:]])
+
+
 def table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Documents from pairs of id and text, or triples with a source, over a few partitions."""
     full = [

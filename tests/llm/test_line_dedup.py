@@ -1,8 +1,12 @@
+import re
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from casemart.llm import queries
-from casemart.llm.line_dedup import normalized, remove_repeated_units
+from casemart.llm import anchors, queries
+from casemart.llm.line_dedup import remove_repeated_units
+from casemart.llm.text_units import normalized, passage_units, window_words
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
 
@@ -19,6 +23,48 @@ def brute_force(texts):
         yield text and "".join(kept)
 
 
+def repeated_runs(contents, length, trim=0):
+    """For each text, the bytes of every run of words that occurs earlier, less ``trim`` a side."""
+    seen = set()
+    for content in contents:
+        words = list(re.finditer(rb"\S+ ?", content))
+        forms, covered = [normalized(word[0].decode()) for word in words], set()
+        for first in range(len(words) - length + 1):
+            run = tuple(forms[first : first + length])
+            if run in seen:
+                last = words[first + length - 1 - trim]
+                covered.update(range(words[first + trim].start(), last.end()))
+            seen.add(run)
+        yield covered
+
+
+def repeated_lines(contents):
+    """For each text, the bytes of every line that occurs earlier."""
+    seen = set()
+    for content in contents:
+        covered = set()
+        for line in re.finditer(rb"[^\n]*\n?", content):
+            form = normalized(line[0].decode())
+            if form and form in seen:
+                covered.update(range(*line.span()))
+            seen.add(form)
+        yield covered
+
+
+def assert_passages_are_cut(texts, result, passage_words):
+    """Repeated lines and the middle of every repeated passage go, and nothing goes that is new."""
+    contents, width = [(text or "").encode() for text in texts], window_words(passage_words)
+    middles = repeated_runs(contents, passage_words, trim=passage_words - width)
+    bounds = zip(repeated_lines(contents), middles, repeated_runs(contents, width))
+    rows = sorted(result.collect(), key=lambda row: row.doc_id)
+    for row, content, (lines, middle, windows) in zip(rows, contents, bounds, strict=True):
+        cut = {at for span in row.removed for at in range(span.start, span.end)}
+        assert lines | middle <= cut <= lines | windows
+        assert len(cut) == sum(span.end - span.start for span in row.removed)
+        kept = bytes(byte for at, byte in enumerate(content) if at not in cut)
+        assert (row.text or "").encode() == kept
+
+
 def texts_of(result):
     return [row.text for row in result.orderBy(F.asc_nulls_last("doc_id")).collect()]
 
@@ -60,13 +106,43 @@ def test_empty_table_and_unknown_unit(spark):
     assert remove_repeated_units(corpus.table(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="line, paragraph"):
         remove_repeated_units(corpus.table(spark, []), "word")
+    with pytest.raises(ValueError, match="at least one word"):
+        remove_repeated_units(corpus.table(spark, []), passage_words=0)
+
 
+def test_a_passage_is_cut_wherever_it_is_pasted(spark, no_broadcast):
+    passage = corpus.prose(99, 50).replace("\n", " ")
+    variants = [passage, passage.upper(), passage.replace(" ", " \t ")]
+    texts = [corpus.pasted(corpus.prose(seed), variants[seed % 3], seed) for seed in range(60)]
+    texts += [*corpus.ODD_TEXTS, corpus.prose(100, 20_000), "again " * 500, corpus.prose(101)]
+    result = remove_repeated_units(corpus.numbered(spark, texts), passage_words=50).cache()
+    assert_passages_are_cut(texts, result, 50)
 
-def test_query_equals_brute_force(spark, small_dataset):
+    cuts = result.select("doc_id", F.inline("removed")).collect()
+    assert sorted(cut.doc_id for cut in cuts) == [*range(1, 60), 68]
+    assert all((cut.kept_doc_id, cut.kept_start) < (cut.doc_id, cut.start) for cut in cuts)
+
+
+def test_windows_depend_neither_on_blocks_nor_on_other_texts(monkeypatch):
+    contents = [b"", corpus.prose(0, 900).encode(), b"\xff\xfe " * 60, b" ", b"a b"]
+    alone = [passage_units(pa.array([content]), 50) for content in contents]
+    monkeypatch.setattr(anchors, "BLOCK_WINDOWS", 64)
+    together = passage_units(pa.array(contents), 50)
+    for field in ("starts", "ends", "digests"):
+        expected = [value for units in alone for value in getattr(units, field)]
+        assert list(getattr(together, field)) == expected
+    assert 900 / 16 < len(alone[1].digests) < 900 / 6
+
+
+def test_sample_lines_equal_brute_force(spark, small_dataset):
     docs = corpus.sample_texts(spark, small_dataset)
-    expected = [
-        (doc_id, kept, len(text.encode()) - len(kept.encode()))
-        for (doc_id, text), kept in zip(docs, brute_force(text for _, text in docs))
-    ]
-    result = queries.without_repeated_lines(spark, small_dataset)
-    assert_same_rows(result.select("doc_id", "text", "n_removed_bytes"), expected)
+    result = remove_repeated_units(corpus.table(spark, docs))
+    assert texts_of(result) == list(brute_force(text for _, text in docs))
+
+
+def test_query_cuts_lines_and_passages(spark, small_dataset):
+    docs = dict(corpus.sample_texts(spark, small_dataset))
+    result = queries.without_repeated_lines(spark, small_dataset).cache()
+    assert_passages_are_cut(docs.values(), result, queries.PASSAGE_WORDS)
+    for row in result.collect():
+        assert row.n_removed_bytes == len(docs[row.doc_id].encode()) - len(row.text.encode())

@@ -50,6 +50,16 @@ def test_stages_take_odd_rows_and_empty_tables(spark, tokenizer_folder, name, ro
         assert result.dtypes == list(DOCUMENTS.types.items())
 
 
+def test_a_passage_within_a_line_stays_in_one_document(spark):
+    passage = corpus.prose(9, 60).replace("\n", " ")
+    texts = [corpus.pasted(corpus.prose(seed), passage, 7 + seed) for seed in range(3)]
+    docs = corpus.numbered(spark, [*texts, corpus.prose(3)])
+    first, *later, clean = sorted(STAGES["substring_dedup"](spark, docs, "unused").collect())
+    assert (first.text, clean.text) == (texts[0], corpus.prose(3))
+    for row in later:
+        assert 120 <= len(row.text.split()) <= 145 and row.n_chars == len(row.text)
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path, folder):
     corpus.numbered(spark, ["a\nb", "b"]).write.parquet(str(tmp_path / "documents.parquet"))
     main(["without_repeated_lines", str(tmp_path), folder])
