@@ -17,7 +17,7 @@ from casemart.llm.jaccard_join import drop_near_duplicates
 from casemart.llm.line_dedup import remove_repeated_units
 from casemart.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from casemart.llm.quality_rules import judge_quality
-from casemart.llm.queries import RANKS_FILE, SOURCE_WEIGHTS, tokenizer_path
+from casemart.llm.queries import PASSAGE_WORDS, RANKS_FILE, SOURCE_WEIGHTS, tokenizer_path
 from casemart.llm.shingles import Similarity
 from casemart.scratch import materialize, temporary_scope
 from casemart.session import build_session
@@ -35,10 +35,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the lines that occur earlier, and drop the documents that this leaves wordless."""
+    """Cut out the lines and passages that occur earlier, and drop documents left wordless."""
     was_cut = F.size("removed") > 0
     return (
-        remove_repeated_units(docs, unit="line")
+        remove_repeated_units(docs, unit="line", passage_words=PASSAGE_WORDS)
         .where(~was_cut | F.col("text").rlike(WORD_PATTERN))
         .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
         .select(DOCUMENTS.columns)
