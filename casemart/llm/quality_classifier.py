@@ -26,6 +26,8 @@ from casemart.scratch import materialize
 
 FEATURE_BITS = 18
 MAX_TRAINING_TEXTS = 24_000
+# The margin for the error of the sketch from which the sample's share of the corpus is chosen.
+OVERSAMPLING = 1.25
 TEXTS_PER_SHARD = 3_000
 EPOCHS = 3
 STEPS_PER_EPOCH = 400
@@ -146,9 +148,14 @@ def _feature_lists(texts: pa.Array) -> pa.StructArray:
 
 
 def _distinct_sample(docs: DataFrame, size: int) -> DataFrame:
+    """A sketch of the number of distinct texts rules out most of them before any is shuffled."""
+    draw = F.col("draw")
     drawn = docs.select(valid_text().alias("text")).withColumn("draw", F.xxhash64("text"))
-    (highest,) = drawn.select("draw").distinct().sort("draw").limit(size).agg(F.max("draw")).first()
-    return drawn.where(F.col("draw") <= F.lit(highest)).dropDuplicates(["draw"])
+    (distinct,) = drawn.agg(F.approx_count_distinct(draw)).first()
+    share = OVERSAMPLING * size / max(distinct, 1)
+    few = materialize(drawn.where(draw / 2.0**64 + 0.5 <= share).dropDuplicates(["draw"]))
+    (highest,) = few.select(draw).sort(draw).limit(size).agg(F.max(draw)).first()
+    return few.where(draw <= F.lit(highest))
 
 
 def _descend(start: np.ndarray, epoch: int, shard: pa.RecordBatch) -> tasks.Columns:
