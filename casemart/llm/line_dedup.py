@@ -4,22 +4,24 @@ import re
 from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casemart.llm import tasks
+from casemart.llm import ragged, tasks
 from casemart.llm.documents import IDENTITY_TYPE, attach, identity, text_bytes, without_spans
 from casemart.llm.spans import join_spans
-from casemart.llm.text_units import Units, passage_units, separated_units
+from casemart.llm.text_units import Units, passage_units, separated_units, window_margins
 from casemart.llm.workspace import workspace
-from casemart.operators.joins import lookup
+from casemart.operators.joins import lookup, narrow_to
 from casemart.scratch import materialize
 
 # What ends a unit. The separator is removed together with the unit before it.
 SEPARATORS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
 _PLACE_TYPE = f"struct<rank: double, document: {IDENTITY_TYPE}, doc_id: bigint>"
 _CUT_TYPE = "struct<start: int, end: int, kept_doc_id: bigint, kept_start: int>"
+_MARGINS = "before array<bigint>, after array<bigint>, starts array<int>, ends array<int>"
 
 
 def remove_repeated_units(
@@ -36,9 +38,11 @@ def remove_repeated_units(
     Blank units, and those shorter than ``min_chars`` when normalised, always stay.
 
     A passage that is pasted into a line makes no equal lines. With ``passage_words``, windows of
-    words are units as well (see :func:`passage_units`). Every repeated passage of that length or
-    more is then cut, but for fewer than a third of ``passage_words`` at either end. Repeats of up
-    to two thirds of that length are left alone.
+    words are units as well (see :func:`passage_units`). They hit every repeated passage of that
+    length or more, and each cut is widened over the words that agree with the occurrence that
+    stays. So a passage goes whole, unless that occurrence is itself only a part of it; then fewer
+    than a third of ``passage_words`` may remain at an end. Repeats of up to two thirds of that
+    length are left alone.
 
     The new column ``removed`` lists the cuts, with overlapping units as one: ``start`` and ``end``
     are UTF-8 byte offsets into the original text, and ``kept_doc_id`` and ``kept_start`` say where
@@ -51,11 +55,9 @@ def remove_repeated_units(
     """
     if unit not in SEPARATORS:
         raise ValueError(f"The unit must be one of {', '.join(SEPARATORS)}, not {unit!r}.")
-    finders = [partial(separated_units, separator=SEPARATORS[unit], min_chars=max(min_chars, 1))]
-    if passage_words is not None:
-        if passage_words < 1:
-            raise ValueError("A passage must have at least one word.")
-        finders.append(partial(passage_units, passage_words=passage_words))
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage must have at least one word.")
+    separated = partial(separated_units, separator=SEPARATORS[unit], min_chars=max(min_chars, 1))
     place = F.struct(
         F.coalesce(F.lit(rank).cast("double"), F.lit(float("nan"))).alias("rank"),
         identity().alias("document"),
@@ -64,11 +66,14 @@ def remove_repeated_units(
     texts = docs.select(place.alias("place"), text_bytes().alias("content"))
     with workspace(docs.sparkSession) as keep:
         units = tasks.map_batches(
-            partial(_list_units, finders),
+            partial(_list_units, separated, passage_words),
             texts,
-            f"place {_PLACE_TYPE}, start int, end int, digest binary",
+            f"place {_PLACE_TYPE}, start int, end int, digest binary, is_window boolean",
         )
-        cuts = keep(_later_occurrences(materialize(units)))
+        cuts = _later_occurrences(units)
+        if passage_words is not None:
+            cuts = _widened(cuts, texts, passage_words)
+        cuts = keep(cuts.select("document", "removed"))
 
     marked = attach(docs, cuts, "removed", default=F.array())
     shortened = without_spans(text_bytes(), F.col("removed")).cast("string")
@@ -78,35 +83,116 @@ def remove_repeated_units(
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """For each ``document`` that loses units, the list of its cuts."""
-    repeated = materialize(
-        units.groupBy("digest")
-        .agg(F.min(F.struct("place.*", "start")).alias("first"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-    )
+    """For each ``document`` that loses units, its cuts as ``removed``, and its ``edges``.
+
+    These are the windows that begin or end a run of overlapping ones.
+    """
     is_first = (F.col("place.document") == F.col("first.document")) & (
         F.col("start") == F.col("first.start")
     )
-    cut = F.struct(
-        "start",
-        "end",
+    lost = F.sort_array(F.collect_set(F.struct("start", "end", "first", "is_window")))
+    cuts = F.transform(
+        "lost", lambda unit: _cut(unit.start, unit.end, unit.first.doc_id, unit.first.start)
+    )
+    with workspace(units.sparkSession) as keep:
+        units = materialize(units)
+        repeated = materialize(
+            units.groupBy("digest")
+            .agg(F.min(F.struct("place.*", "start")).alias("first"), F.count("*").alias("count"))
+            .where(F.col("count") > 1)
+        )
+        return keep(
+            lookup(units, repeated, ["digest"], key_counts=repeated)
+            .where(~is_first)
+            .groupBy(F.col("place.document").alias("document"))
+            .agg(lost.alias("lost"))
+            .withColumn("windows", F.filter("lost", lambda unit: unit.is_window))
+            .select(
+                "document",
+                join_spans(cuts, _CUT_TYPE, min_overlap=1).alias("removed"),
+                _edges(F.col("windows")).alias("edges"),
+            )
+        )
+
+
+def _edges(windows: Column) -> Column:
+    def is_edge(window: Column, index: Column) -> Column:
+        previous, following = F.get(windows, index - 1), F.get(windows, index + 1)
+        is_inner = (previous.end > window.start) & (following.start < window.end)
+        return ~is_inner.eqNullSafe(True)
+
+    return F.filter(windows, is_edge)
+
+
+def _widened(cuts: DataFrame, texts: DataFrame, passage_words: int) -> DataFrame:
+    """Add to the cuts the words beside their edges that also stand beside the first occurrence."""
+    edges = cuts.select("document", F.inline("edges")).select(
+        F.struct("document", "start").alias("window"),
+        F.struct("first.document", "first.start").alias("kept_window"),
         F.col("first.doc_id").alias("kept_doc_id"),
-        F.col("first.start").alias("kept_start"),
     )
-    return (
-        lookup(units, repeated, ["digest"], key_counts=repeated)
-        .where(~is_first)
-        .groupBy(F.col("place.document").alias("document"))
-        .agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
-        .select("document", join_spans(F.col("cuts"), _CUT_TYPE, min_overlap=1).alias("removed"))
+    windows = edges.select(F.inline(F.array("window", "kept_window")))
+    margins = materialize(_margins(windows, texts, passage_words))
+    compared = lookup(edges, margins.toDF("kept_window", "kept"), ["kept_window"]).join(
+        margins.toDF("window", "own"), "window"
+    )
+
+    own, kept = F.col("own"), F.col("kept")
+    before, after = _common_length(own.before, kept.before), _common_length(own.after, kept.after)
+    cut = _cut(own.starts[before], own.ends[after], F.col("kept_doc_id"), kept.starts[before])
+    wider = compared.groupBy("window.document").agg(F.collect_list(cut).alias("wider"))
+    both = F.sort_array(F.concat("removed", F.coalesce("wider", F.array())))
+    return cuts.join(wider, "document", "left").withColumn(
+        "removed", join_spans(both, _CUT_TYPE, min_overlap=1)
+    )
+
+
+def _margins(windows: DataFrame, texts: DataFrame, passage_words: int) -> DataFrame:
+    """Each distinct ``window`` with its ``margins``. Only texts that have one are split again."""
+    wanted = materialize(windows.groupBy("document").agg(F.collect_set("start").alias("starts")))
+    contents = narrow_to(texts.select("place.document", "content"), wanted.select("document"))
+    margins = tasks.map_batches(
+        partial(_list_margins, passage_words),
+        contents.join(wanted, "document"),
+        f"document {IDENTITY_TYPE}, start int, {_MARGINS}",
+    )
+    return margins.distinct().select(
+        F.struct("document", "start").alias("window"),
+        F.struct("before", "after", "starts", "ends").alias("margins"),
     )
 
 
+def _common_length(left: Column, right: Column) -> Column:
+    """The number of leading elements in which two lists agree."""
+    agreements = F.zip_with(left, right, lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+
+
+def _cut(start: Column, end: Column, kept_doc_id: Column, kept_start: Column) -> Column:
+    return F.struct(start, end, kept_doc_id, kept_start).cast(_CUT_TYPE)
+
+
 def _list_units(
-    finders: list[Callable[[pa.Array], Units]], batch: pa.RecordBatch
+    separated: Callable[[pa.Array], Units], passage_words: int | None, batch: pa.RecordBatch
 ) -> Iterator[tasks.Columns]:
     for part in tasks.text_slices(batch["content"]):
-        for find in finders:
-            rows, starts, ends, digests = find(batch["content"][part])
-            places = batch["place"][part].take(rows)
-            yield {"place": places, "start": starts, "end": ends, "digest": digests}
+        contents = batch["content"][part]
+        found = [(separated(contents), False)]
+        if passage_words is not None:
+            found.append((passage_units(contents, passage_words), True))
+        for units, is_window in found:
+            yield {
+                "place": batch["place"][part].take(units.rows),
+                "start": units.starts,
+                "end": units.ends,
+                "digest": units.digests,
+                "is_window": np.full(len(units.rows), is_window),
+            }
+
+
+def _list_margins(passage_words: int, batch: pa.RecordBatch) -> Iterator[tasks.Columns]:
+    for part in tasks.text_slices(batch["content"]):
+        starts, offsets = ragged.flat_values(batch["starts"][part])
+        rows = ragged.row_numbers(offsets)
+        margins = window_margins(batch["content"][part], rows, starts, passage_words)
+        yield {"document": batch["document"][part].take(rows), "start": starts, **margins._asdict()}

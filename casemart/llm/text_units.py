@@ -24,6 +24,18 @@ class Units(NamedTuple):
     digests: list[bytes]
 
 
+class Margins(NamedTuple):
+    """For each window, hashes of the words ``before`` and ``after`` it, the nearest first.
+
+    ``starts[n]`` and ``ends[n]`` are the window's byte offsets once it takes in ``n`` of them.
+    """
+
+    before: pa.ListArray
+    after: pa.ListArray
+    starts: pa.ListArray
+    ends: pa.ListArray
+
+
 def normalized(unit: str) -> str:
     """In Unicode form NFKC, case-folded, and with single spaces between its words."""
     return " ".join(_folded(unit).split())
@@ -57,11 +69,34 @@ def passage_units(contents: pa.Array, passage_words: int) -> Units:
 
     starts, ends = starts[firsts], ends[firsts + width - 1]
     rows = np.searchsorted(offsets, starts, side="right") - 1
-    # A window takes the space after it along, but leaves a line break.
-    ends += (ends < offsets[rows + 1]) & (data.take(ends, mode="clip") == ord(" "))
     return Units(rows, starts - offsets[rows], ends - offsets[rows], digests)
 
 
+def window_margins(
+    contents: pa.Array, rows: np.ndarray, window_starts: np.ndarray, passage_words: int
+) -> Margins:
+    """The words beside some of the :func:`passage_units`, as far as a passage can jut out."""
+    data, offsets = ragged.flat_bytes(contents)
+    starts, ends, hashes = _words(data, offsets)
+    word_offsets, width = np.searchsorted(starts, offsets), window_words(passage_words)
+    firsts = np.searchsorted(starts, offsets[rows] + window_starts)
+    lasts = firsts + width - 1
+    n_before = np.minimum(firsts - word_offsets[rows], passage_words - width)
+    n_after = np.minimum(word_offsets[rows + 1] - 1 - lasts, passage_words - width)
+
+    def walk(values: np.ndarray, origins: np.ndarray, step: int, counts: np.ndarray) -> pa.Array:
+        visited = step * ragged.ranges(step * origins, counts)
+        return ragged.list_rows(values[visited], ragged.offsets_of(counts))
+
+    text_starts = offsets[ragged.row_numbers(word_offsets)]
+    return Margins(
+        before=walk(hashes.view(np.int64), firsts - 1, -1, n_before),
+        after=walk(hashes.view(np.int64), lasts + 1, 1, n_after),
+        starts=walk(starts - text_starts, firsts, -1, n_before + 1),
+        ends=walk(ends - text_starts, lasts, 1, n_after + 1),
+    )
+
+
 def window_words(passage_words: int) -> int:
     """The length of the windows by which passages of this length are found."""
     return passage_words - max(passage_words // 3 - 1, 0)
@@ -72,7 +107,10 @@ def _folded(text: str) -> str:
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each word begins and ends, and a hash of its folded spelling."""
+    """Where each word begins and ends, and a hash of its folded spelling.
+
+    A word takes the space after it along, but leaves a line break.
+    """
     in_word = ~_IS_SPACE[data]
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = in_word[:-1] & in_word[1:]
@@ -85,4 +123,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     listing = b"\n".join(words.dictionary.to_numpy(zero_copy_only=False).tolist())
     folded = _folded(listing.decode(errors="surrogateescape")).encode(errors="surrogateescape")
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, folded.split(b"\n")), np.uint64)
-    return starts, ends, hashes[words.indices.to_numpy()]
+
+    is_blank = np.append(data == ord(" "), False)
+    is_blank[offsets] = False
+    return starts, ends + is_blank[ends], hashes[words.indices.to_numpy()]

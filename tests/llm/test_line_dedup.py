@@ -123,6 +123,26 @@ def test_a_passage_is_cut_wherever_it_is_pasted(spark, no_broadcast):
     assert all((cut.kept_doc_id, cut.kept_start) < (cut.doc_id, cut.start) for cut in cuts)
 
 
+def test_a_passage_goes_whole_and_takes_no_other_word_along(spark, no_broadcast):
+    def words(stem, count):
+        return "".join(f"{stem}é{number} " for number in range(count))
+
+    passages = [words(f"shared{length}", length) for length in (50, 51, 64, 200)]
+    texts = [words(f"lead{n}", 3 * n) + passage for n, passage in enumerate(passages)]
+    expected, sources = list(texts), []
+    for n in range(40):
+        before, after = words(f"before{n}", n % 20), words(f"after{n}", n // 2)
+        texts.append(before + passages[n % 4].upper() + after)
+        expected.append(before + after)
+        sources.append([(n % 4, texts[n % 4].encode().index(b"shared"))])
+
+    docs = corpus.numbered(spark, texts)
+    rows = remove_repeated_units(docs.union(docs), passage_words=50).orderBy("doc_id").collect()
+    assert rows[::2] == rows[1::2]
+    assert [row.text for row in rows[::2]] == expected
+    assert [[cut[2:] for cut in row.removed] for row in rows[8::2]] == sources
+
+
 def test_windows_depend_neither_on_blocks_nor_on_other_texts(monkeypatch):
     contents = [b"", corpus.prose(0, 900).encode(), b"\xff\xfe " * 60, b" ", b"a b"]
     alone = [passage_units(pa.array([content]), 50) for content in contents]

@@ -57,7 +57,8 @@ def test_a_passage_within_a_line_stays_in_one_document(spark):
     first, *later, clean = sorted(STAGES["substring_dedup"](spark, docs, "unused").collect())
     assert (first.text, clean.text) == (texts[0], corpus.prose(3))
     for row in later:
-        assert 120 <= len(row.text.split()) <= 145 and row.n_chars == len(row.text)
+        assert row.text.split() == corpus.prose(row.doc_id).split()
+        assert row.n_chars == len(row.text)
 
 
 def test_a_job_runs_from_the_command_line(spark, tmp_path, folder):
