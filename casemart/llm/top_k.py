@@ -20,6 +20,8 @@ from casemart.operators.columns import with_column_once
 from casemart.operators.ranking import number_rows, top_rows
 
 BLOCK_ROWS = 8192
+# Every shard returns a list for each query, so a smaller one would rule out too little.
+MIN_SHARD_ROWS = 256
 _FOUND = "query bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -53,11 +55,14 @@ def top_inner_products(
     measured = _usable(candidates).withColumn("length", F.sqrt(squares))
     by_length = number_rows(measured, [-F.col("length"), "vec_id"], "position")
     asked = number_rows(_usable(queries), ["vec_id"], "query")
+    blocks = -(-asked.count() // block_rows)
+    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shard_rows = rows_per_shard(by_length.count(), blocks, partitions, block_rows)
 
     # Only one bucket of vectors, and one length per shard, are ever collected.
     position = F.col("position") - 1
     longest = by_length.where(position < MAX_BUCKET_ROWS).select("vec_id", "vector").toArrow()
-    shard_lengths = by_length.where(position % block_rows == 0).select("length").toArrow()
+    shard_lengths = by_length.where(position % shard_rows == 0).select("length").toArrow()
     routed = tasks.map_batches(
         partial(_route, longest, np.sort(shard_lengths["length"].to_numpy()), k, skip_own_id),
         asked,
@@ -67,12 +72,11 @@ def top_inner_products(
     query_side = routed.withColumn("shard", _each_below(F.col("shards"))).withColumn(
         "block", F.floor((F.col("query") - 1) / block_rows)
     )
-    blocks = F.lit(-(-asked.count() // block_rows)).cast("bigint")
     candidate_side = by_length.select(
         "vec_id",
         "vector",
-        F.floor(position / block_rows).alias("shard"),
-        _each_below(blocks).alias("block"),
+        F.floor(position / shard_rows).alias("shard"),
+        _each_below(F.lit(blocks).cast("bigint")).alias("block"),
     )
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -88,6 +92,11 @@ def top_inner_products(
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
+def rows_per_shard(candidates: int, blocks: int, partitions: int, limit: int = BLOCK_ROWS) -> int:
+    """A size, ``limit`` at most, at which every partition gets a pair of block and shard."""
+    return min(max(-(-candidates * blocks // partitions), MIN_SHARD_ROWS), limit)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     typed = with_column_once(
         rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), "vector"),

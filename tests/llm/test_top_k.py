@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from casemart.llm import norm_buckets, plain_sql, queries
 from casemart.llm.norm_buckets import NO_SCORE, Search, Vectors
-from casemart.llm.top_k import quantize, top_inner_products
+from casemart.llm.top_k import quantize, rows_per_shard, top_inner_products
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.corpus import with_clashes
 
@@ -69,6 +69,14 @@ def test_many_blocks_and_shards(spark, kind):
     assert_same_rows(top_inner_products(*tables, k=3, block_rows=200), brute_force(asked, rows, 3))
 
 
+@pytest.mark.parametrize(
+    "candidates, blocks, expected",
+    [(0, 0, 256), (10_000, 1, 256), (200_000, 1, 1000), (200_000, 4, 4000), (10**9, 99, 8192)],
+)
+def test_shards_fill_the_partitions_within_bounds(candidates, blocks, expected):
+    assert rows_per_shard(candidates, blocks, partitions=200) == expected
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (1, [1, 2]), (2, [0, 0]), (3, []), (4, [-5]), (5, [2**40 + 1, 3, 9])]
     usable += [(-6, [2**20 + 1, -1])]
