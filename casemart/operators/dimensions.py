@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_parts
-from casemart.operators.joins import lookup
+from casemart.operators.joins import is_tiny, lookup
 from casemart.operators.ranking import number_rows
 from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, REPORT, Table
 from casemart.scratch import materialize
@@ -65,7 +65,11 @@ def new_members(dimension: Dimension, members: DataFrame, sightings: DataFrame)
     the natural key, so they never depend on how the input was partitioned.
     """
     order = ["first_seen", *dimension.natural_key]
-    numbered = number_rows(unseen_keys(dimension, members, sightings), order, "_number")
+    unseen = unseen_keys(dimension, members, sightings)
+    if not (is_tiny(members) or is_tiny(sightings)):
+        # A range sort would run the join twice. Stored, its rows often prove too few to need one.
+        unseen = materialize(unseen)
+    numbered = number_rows(unseen, order, "_number")
     key = _highest_key(dimension, members) + F.col("_number")
     derived = {dimension.key: key, **dimension.attributes()}
     return numbered.withColumns(derived).select(*dimension.table.columns)

@@ -14,6 +14,7 @@ from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, as_report
 from casemart.operators.dimensions import (
     DATES,
     LOCATIONS,
+    ROW_ORDER_COLUMNS,
     Dimension,
     build_facts,
     new_members,
@@ -21,7 +22,8 @@ from casemart.operators.dimensions import (
     with_is_new,
 )
 from casemart.plans.loading.staging import stage_feed
-from casemart.schemas import COUNTS, FACT_CASES, PLACE, TOTALS
+from casemart.schemas import COUNTS, FACT_CASES, PLACE, STAGED_FEED, TOTALS
+from casemart.scratch import computed_once
 from casemart.session import map_concurrently
 from casemart.sources.feeds import Staging, read_staging
 from casemart.sources.store import Batch
@@ -80,9 +82,11 @@ def run_etl(
     rules: CleaningRules = STANDARD_RULES,
     batch: Batch | None = None,
 ) -> Staging:
-    """Clean ``feed`` into ``staging``, then load ``warehouse`` from there."""
+    """Clean ``feed`` into ``staging``, then load ``warehouse`` from one reading of those files."""
     staged = stage_feed(spark, feed, staging, rules)
-    apply_once(as_reports(staged.rows), warehouse, batch, load_reports)
+    row_order = [name for name in ROW_ORDER_COLUMNS if name in staged.rows.columns]
+    with computed_once(staged.rows.select(*row_order, *STAGED_FEED.columns)) as rows:
+        apply_once(as_reports(rows), warehouse, batch, load_reports)
     return staged
 
 

@@ -6,12 +6,20 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from casemart import files
+from casemart.session import configured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _PART = "part"
+_DISK_CACHE = {
+    # Blocks on disk are compressed anyway. Encoding each column too costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The serializer holds on to its last hundred batches, so small ones keep a task's memory low.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
+}
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -47,6 +55,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let all actions of a ``with`` block share one computation of ``rows``.
+
+    The first action leaves them on the executors' own disks, column by column, and not in memory.
+    What is lost with an executor is computed again, so ``rows`` must be repeatable.
+    """
+    with configured(rows.sparkSession, _DISK_CACHE):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def split(rows: DataFrame, label: Column) -> dict[str, DataFrame]:
     """Cut ``rows`` into one temporary table per label in a single pass, sorted by label."""
     spark = rows.sparkSession
