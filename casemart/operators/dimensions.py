Stream facts through tasks in merge_restated_facts

Symptom: tasks of merge_restated_facts held their whole share of the facts, so they spill once that share grows.
Evidence: on 0.07 GB, which is too small to spill, a task held up to 101 MB to key the feed, 134 MB to rewrite the facts, 67 MB on each side of the final aggregation's shuffle and 84 MB to add names.
Fix: stop buffering facts. They stream past hashed locations and past only those feed keys that can match, are written without a sort, and are aggregated in a number of tasks that grows with the groups; hot keys are still summed first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1154 -> 915 s, shuffle 2.71 -> 1.52 GB, spill 0.55 -> 0.15 GB, read 2.29 -> 2.45 GB, longest task 28 -> 14 s, peak JVM execution memory of a task 876 -> 772 MB; at 6 GB of input CPU 5958 -> 4662 s, shuffle 30.91 -> 28.32 GB, spill 11.53 -> 6.45 GB, read 11.10 -> 18.45 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 1745 -> 973 MB; with hot keys, at 1 GB of input CPU 1113 -> 899 s, shuffle 2.71 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 3.31 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 872 -> 705 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casemart.functions.dates import calendar_parts
-from casemart.operators.joins import is_tiny, lookup
+from casemart.operators.joins import hashed_for, is_tiny, lookup
 from casemart.operators.ranking import number_rows
 from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, PLACE, REPORT, Table
 from casemart.scratch import materialize
@@ -101,7 +101,7 @@ def build_facts(
     """One fact per report, repeats included. The sightings, if at hand, reveal the hot keys."""
     measures = [name for name in FACT_CASES.columns if name not in (LOCATIONS.key, DATES.key)]
     reports = reports.select(*LOCATIONS.natural_key, *DATES.natural_key, *measures)
-    located = with_key(reports, LOCATIONS, locations, sighted_locations)
+    located = with_key(reports, LOCATIONS, hashed_for(reports, locations), sighted_locations)
     return with_key(located, DATES, dates, sighted_dates).select(*FACT_CASES.columns)
 
 

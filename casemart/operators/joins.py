@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # File sizes can hide millions of tightly packed keys, so all but the smallest tables are counted.
 MAX_BROADCAST_ROWS = 1_000_000
 UNCOUNTED_BYTES = 1_000_000
+# A hash join cannot spill, so a task's share of the hashed table is kept to some tens of megabytes.
+MAX_HASHED_ROWS = 250_000
+# As in Spark's own planner, a table is hashed only if the other side is this many times larger.
+HASH_JOIN_FACTOR = 3
 # The share of rows inspected to find hot keys. It affects only balance, never the result.
 PROBE_FRACTION = 0.01
 # A key is hot if it would fill more than this share of an average shuffle partition.
@@ -53,6 +57,32 @@ def lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hashed_for(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Mark a ``table`` with one row per key, so that a shuffled join streams ``rows`` past it.
+
+    Each task then holds its share of the table, instead of sorting its share of both sides. A table
+    that can be broadcast is left as it is, and so is one that is too large to be hashed safely.
+    """
+    spark, size = table.sparkSession, _estimated_bytes(table)
+    if size <= _broadcast_limit(spark) or HASH_JOIN_FACTOR * size > _estimated_bytes(rows):
+        return table
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if size <= UNCOUNTED_BYTES * tasks or table.count() <= MAX_HASHED_ROWS * tasks:
+        return table.hint("shuffle_hash")
+    return table
+
+
+def up_to_highest(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Drop the ``keys`` that cannot match, since in some column they lie above all of ``rows``.
+
+    The bounds are collected, because as literals they reach the scan of the keys.
+    """
+    highest = rows.agg(*map(F.max, keys.columns)).first()
+    for name, bound in zip(keys.columns, highest, strict=True):
+        keys = keys.where(F.col(name) <= F.lit(bound))
+    return keys
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop the rows without one of the ``keys`` where they lie, if the keys can be broadcast.
 

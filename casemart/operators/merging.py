@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from casemart.functions.measures import sum_each
-from casemart.operators.joins import lookup
+from casemart.operators.joins import hashed_for, lookup, up_to_highest
+from casemart.scratch import materialize
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,7 +25,9 @@ def replace_by(keys: Sequence[str]) -> Combine:
     """Let the incoming rows of a key take the place of all its stored rows."""
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        untouched = lookup(stored, incoming.select(*keys).distinct(), keys, "left_anti")
+        # Stored, the keys have a known size, by which the join can do without sorting.
+        contested = materialize(up_to_highest(incoming.select(*keys), stored).distinct())
+        untouched = lookup(stored, hashed_for(stored, contested), keys, "left_anti")
         return untouched.unionByName(incoming)
 
     return combine

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from casemart.functions.measures import sum_counts
 from casemart.operators.cleaning import STANDARD_RULES, CleaningRules, kept_reports
+from casemart.operators.grouping import aggregate_small_groups
+from casemart.operators.joins import hashed_for, up_to_highest
 from casemart.operators.merging import replace_by
 from casemart.plans.loading.loader import prepare_facts
 from casemart.schemas import FACT_CASES, PLACE, TOTALS
 from casemart.scratch import materialize
+from casemart.session import configured
 from casemart.sources.feeds import read_feed
 from casemart.sources.tables import Source
 from casemart.sources.warehouse import begin, copy_warehouse, open_star
 
 _KEYS = ["location_id", "date_id"]
+# With a file open for each block of days, up to a year of them, a task need not sort its facts.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 
 def restate(
@@ -25,7 +30,8 @@ def restate(
     """
     change = begin(spark, warehouse)
     facts = materialize(prepare_facts(change, kept_reports(read_feed(spark, feed), rules)))
-    change.merge(FACT_CASES, facts, replace_by(_KEYS))
+    with configured(spark, _UNSORTED_WRITE):
+        change.merge(FACT_CASES, facts, replace_by(_KEYS))
     change.commit()
     return facts
 
@@ -40,21 +46,23 @@ def merge_restated_facts(spark: SparkSession, dataset: str, copy: str | None = N
     restated = restate(spark, dataset, copy)
     star = open_star(spark, copy)
 
+    # A day without old facts was inserted, so the feed's keys matter only where it may have some.
+    contested = up_to_highest(restated.select(*_KEYS), before)
     tagged = (
         star.facts.withColumn("origin", F.lit("stored"))
         .unionByName(_keys_of(before, "before"), allowMissingColumns=True)
-        .unionByName(_keys_of(restated, "feed"), allowMissingColumns=True)
+        .unionByName(_keys_of(contested, "feed"), allowMissingColumns=True)
     )
     origin = F.col("origin")
     outcome = (
-        F.when(~F.bool_or(origin == "feed"), "kept")
-        .when(F.bool_or(origin == "before"), "replaced")
-        .otherwise("inserted")
+        F.when(~F.bool_or(origin == "before"), "inserted")
+        .when(F.bool_or(origin == "feed"), "replaced")
+        .otherwise("kept")
     )
-    days = tagged.groupBy(*_KEYS).agg(
-        outcome.alias("outcome"), F.count_if(origin == "stored").alias("fact_rows"), *sum_counts()
-    )
-    named = star.with_dates(days).join(star.locations, "location_id")
+    figures = [outcome.alias("outcome"), F.count_if(origin == "stored").alias("fact_rows")]
+    all_keys = before.unionByName(restated).select(*_KEYS)
+    days = aggregate_small_groups(tagged, all_keys, [*figures, *sum_counts()])
+    named = star.with_dates(days).join(hashed_for(star.facts, star.locations), "location_id")
     return named.select(*PLACE, "full_date", "outcome", "fact_rows", *TOTALS)
 
 

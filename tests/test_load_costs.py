@@ -1,17 +1,19 @@
 """How often loads compute their rows, and what their tasks hold. All feeds here are made up."""
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from casemart.operators import dimensions
-from casemart.plans.loading import loader
+from casemart.operators import dimensions, grouping, joins
+from casemart.plans.loading import loader, restatement
 from casemart.schemas import DIM_LOCATION
+from casemart.sources import store
 from casemart.sources.warehouse import open_star
-from tests.comparison import assert_same_rows
-from tests.datasets import frame
+from tests.comparison import assert_same_rows, rows_of
+from tests.datasets import date_member, frame, write
 
 FEED = (
     "row_id bigint, observation_date string, province_state string, country_region string, "
@@ -37,6 +39,10 @@ def cached_datasets(spark) -> set[int]:
     return set(spark.sparkContext._jsc.getPersistentRDDs())
 
 
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def parsed_rows(spark, monkeypatch):
     """Counts the rows that are read back from the staging files."""
@@ -82,3 +88,107 @@ def test_unseen_members_of_a_large_dimension_are_sought_once(spark, no_broadcast
     added = dimensions.new_members(dimensions.LOCATIONS, members, sightings)
     assert_same_rows(added, [(8, "South", ""), (9, "East", ""), (10, "West", "")])
     assert tally.value == 3
+
+
+@pytest.fixture
+def restated_dataset(tmp_path) -> str:
+    """Repeated facts, some without a member, and a feed whose new members get those very keys."""
+    days = [date_member(key, date(2020, 6, key)) for key in (1, 2)]
+    keys = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 3), (9, 1)]
+    facts = [(*key, float(n), 0.0, 0.0, 0) for key in keys for n in range(5000)]
+    reports = [(1, "North", "Alpha"), (3, "North", "Alpha"), (4, "North", "Alpha")]
+    reports += [(1, None, None), (2, None, None)]
+    feed = [
+        (n, f"6/{day}/2020", *place, float(n), 1.0, None, None, None)
+        for n, (day, *place) in enumerate(reports * 4000)
+    ]
+    members = [(1, "North", "Alpha")]
+    return write(tmp_path, case_feed=feed, dim_location=members, dim_date=days, fact_cases=facts)
+
+
+def test_restating_sorts_no_facts_and_reaches_those_that_lacked_a_member(
+    spark, no_broadcast, restated_dataset, monkeypatch
+):
+    plans, open_files = [], []
+    materialize, write_by_label = restatement.materialize, store.write_by_label
+
+    def note_keying(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    def note_rewrite(rows, *arguments):
+        plans.append(plan_of(rows))
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return write_by_label(rows, *arguments)
+
+    monkeypatch.setattr(restatement, "materialize", note_keying)
+    monkeypatch.setattr(store, "write_by_label", note_rewrite)
+    merged = restatement.merge_restated_facts(spark, restated_dataset)
+
+    assert_same_rows(
+        merged.select("country_region", F.day("full_date"), "outcome", "fact_rows", "total_deaths"),
+        [
+            ("Alpha", 1, "replaced", 4000, 4000),
+            ("Alpha", 2, "kept", 5000, 0),
+            ("Alpha", 3, "replaced", 4000, 4000),
+            ("Alpha", 4, "inserted", 4000, 4000),
+            ("", 1, "replaced", 4000, 4000),
+            ("", 2, "inserted", 4000, 4000),
+            ("", 3, "kept", 5000, 0),
+        ],
+    )
+    keying, rewrite = plans
+    assert "ShuffledHashJoin [province_state" in keying
+    assert "ShuffledHashJoin [location_id" in rewrite and "Sort" not in rewrite
+    assert "ShuffledHashJoin [location_id" in plan_of(merged)
+    assert open_files[0] > 1
+
+
+def test_only_keys_that_cannot_match_are_dropped(spark):
+    keys = frame(spark, "a bigint, b bigint", [(1, 5), (1, 5), (-3, 0), (3, 1), (1, 6), (None, 1)])
+    rows = frame(spark, "a bigint, b bigint", [(2, 1), (1, 5), (None, None)])
+    assert_same_rows(joins.up_to_highest(keys, rows), [(1, 5), (1, 5), (-3, 0)])
+    assert joins.up_to_highest(keys, rows.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("rows", "keys", "join"),
+    [
+        (10**9, 10, "BroadcastHashJoin"),
+        (10**9, 10**6, "ShuffledHashJoin"),
+        (10**9, 10**7, "SortMergeJoin"),
+        (10**6, 10**6, "SortMergeJoin"),
+    ],
+)
+def test_a_table_is_hashed_only_while_each_task_gets_little(spark, configure, rows, keys, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", 1000)
+    many, table = spark.range(rows), spark.range(keys)
+    assert join in plan_of(many.join(joins.hashed_for(many, table), "id"))
+
+
+def test_small_groups_get_more_tasks_as_they_grow_and_large_ones_are_summed_first(spark):
+    def plan(size: int, group: int) -> str:
+        keys = spark.range(size).selectExpr(f"id DIV {group} AS key")
+        return plan_of(grouping.aggregate_small_groups(keys, keys, [F.count("*")]))
+
+    for size in (2 * 10**6, 10**7):
+        [tasks] = re.findall(r"Exchange hashpartitioning\(key#\w+, (\d+)\)", plan(size, 1))
+        assert size / int(tasks) == pytest.approx(grouping.GROUPS_PER_TASK, rel=0.2)
+    assert re.search(r"Exchange.*\n.*partial_count", plan(10**7, 10))
+
+
+def test_hot_keys_are_summed_first_and_null_keys_stay_groups(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(grouping, "GROUPS_PER_TASK", 4000)
+    rows = spark.range(40_000).selectExpr(
+        "if(id % 5 = 0, -1, nullif(id DIV 2, 3)) AS a", "if(id % 7 = 1, NULL, 0) AS b", "id"
+    )
+    grouped = grouping.aggregate_small_groups(rows, rows.select("a", "b"), [F.sum("id")])
+    plan = plan_of(grouped)
+    assert "REPARTITION_BY_NUM" in plan and re.search(r"Exchange.*\n.*partial_sum", plan)
+    assert_same_rows(grouped, rows_of(rows.groupBy("a", "b").sum("id")))
+
+
+def test_a_modest_group_is_not_taken_for_a_hot_key(spark):
+    keys = spark.range(10**7).selectExpr("if(id < 1000000, id DIV 1000, id) AS key")
+    plan = plan_of(grouping.aggregate_small_groups(keys, keys, [F.count("*")]))
+    assert "REPARTITION_BY_NUM" in plan and "Union" not in plan
