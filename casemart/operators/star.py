Read staging and facts once in feed_to_reports

Symptom: each step of feed_to_reports read the stored staging CSV or the stored facts again for itself.
Evidence: on 0.05 GB it read 26,336,187 rows for a feed of 3,798,122, with three scans of the CSV (360 MB each) and three of the facts.
Fix: the steps share one reading of each. The totals comparison uses the rows that the load parsed from the CSV, and one pass sums the stored facts by location and by day for the comparison and all reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 826 -> 818 s, shuffle 0.22 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 12.22 -> 8.29 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4119 -> 3529 s, shuffle 7.99 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 73.40 -> 49.74 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 370 -> 126 MB; with hot keys, at 1 GB of input CPU 844 -> 792 s, shuffle 0.33 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 11.92 -> 8.02 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from casemart.functions.dates import week_start
 from casemart.functions.measures import sum_counts, sum_each
 from casemart.operators.joins import lookup, narrow_to
-from casemart.schemas import DIM_DATE, DIM_LOCATION, FACT_CASES, TOTALS, Table
+from casemart.schemas import COUNTS, DIM_DATE, DIM_LOCATION, FACT_CASES, TOTALS, Table
+from casemart.scratch import checkpoint
 
 
 class Star:
@@ -75,6 +76,20 @@ class Star:
 
         return Star(read)
 
+    def summed_by_each(self, *keys: str) -> list["Star"]:
+        """For each key, a star whose facts are just that key and its counts, all from one pass.
+
+        Their totals by that key and overall are those of this star. Their ``fact_rows`` are not.
+        """
+        entries = self.facts.select(F.posexplode(F.array(*keys)).alias("index", "key"), *COUNTS)
+        sums = checkpoint(entries.groupBy("index", "key").agg(*sum_each(*COUNTS)))
+
+        def summed(index: int, key: str) -> Star:
+            facts = sums.where(F.col("index") == index).select(F.col("key").alias(key), *COUNTS)
+            return Star.of(self.locations, self.dates, facts)
+
+        return [summed(index, key) for index, key in enumerate(keys)]
+
     def chosen_country(self, country: str | None) -> Column:
         """The given name as a value, or without one the first country of the list."""
         if country is None:

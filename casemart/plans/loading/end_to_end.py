@@ -11,7 +11,7 @@ from casemart.plans.quality.reconciliation import reconcile_totals
 from casemart.plans.reports.charts import has_enough_cases
 from casemart.plans.reports.dashboards import write_reports
 from casemart.schemas import COUNTS, TOTALS
-from casemart.scratch import checkpoint, new_folder
+from casemart.scratch import checkpoint, new_folder, temporary_scope
 from casemart.sources.tables import Source
 from casemart.sources.warehouse import new_warehouse, open_star
 
@@ -24,18 +24,19 @@ def feed_to_reports(spark: SparkSession, feed: Source, output: str | None = None
     """
     output = output or new_folder(spark, "run")
     warehouse = new_warehouse(spark, f"{output}/warehouse")
-    staged = run_etl(spark, feed, f"{output}/staging", warehouse)
-    star = open_star(spark, warehouse)
-
-    check = reconcile_totals(spark, star, staged.rows).first()
+    # The stored staging and the stored facts are each read once, for all steps that need them.
+    with temporary_scope():
+        staged = run_etl(spark, feed, f"{output}/staging", warehouse)
+        by_location, by_date = open_star(spark, warehouse).summed_by_each("location_id", "date_id")
+        check = reconcile_totals(spark, by_date, staged.parsed_rows).first()
     if not check.is_match:
         raise CasemartError(
             f"Staging holds {check.source_total} confirmed cases, "
             f"but the warehouse holds {check.warehouse_total}."
         )
 
-    league = checkpoint(star.country_totals())
-    write_reports(star, league, f"{output}/reports")
+    league = checkpoint(by_location.country_totals())
+    write_reports(by_date, league, f"{output}/reports")
 
     return _with_positions(league).select(
         "*",

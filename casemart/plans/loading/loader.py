@@ -82,12 +82,15 @@ def run_etl(
     rules: CleaningRules = STANDARD_RULES,
     batch: Batch | None = None,
 ) -> Staging:
-    """Clean ``feed`` into ``staging``, then load ``warehouse`` from one reading of those files."""
+    """Clean ``feed`` into ``staging``, then load ``warehouse`` from one reading of those files.
+
+    Within a ``temporary_scope``, the ``parsed_rows`` of the result go on sharing that reading.
+    """
     staged = stage_feed(spark, feed, staging, rules)
     row_order = [name for name in ROW_ORDER_COLUMNS if name in staged.rows.columns]
     with computed_once(staged.rows.select(*row_order, *STAGED_FEED.columns)) as rows:
         apply_once(as_reports(rows), warehouse, batch, load_reports)
-    return staged
+    return staged._replace(parsed_rows=rows)
 
 
 def etl_initial_load(

@@ -60,14 +60,14 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
     """Let all actions of a ``with`` block share one computation of ``rows``.
 
     The first action leaves them on the executors' own disks, column by column, and not in memory.
-    What is lost with an executor is computed again, so ``rows`` must be repeatable.
+    What is lost with an executor is computed again, so ``rows`` must be repeatable. They are
+    released at the end of the block, or at that of a :func:`temporary_scope` around it.
     """
     with configured(rows.sparkSession, _DISK_CACHE):
         rows.persist(StorageLevel.DISK_ONLY)
-    try:
+    with ExitStack() as block:
+        (_cleanup.get() or block).callback(rows.unpersist)
         yield rows
-    finally:
-        rows.unpersist()
 
 
 def split(rows: DataFrame, label: Column) -> dict[str, DataFrame]:

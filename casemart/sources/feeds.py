@@ -44,6 +44,8 @@ class Staging(NamedTuple):
     valid_rows: int
     # How many raw rows cleaning dropped, by reason.
     dropped_rows: Mapping[str, int] = {}
+    # After a load, ``rows`` with just the columns that it read.
+    parsed_rows: DataFrame | None = None
 
 
 def read_feed(spark: SparkSession, feed: Source, *needed: str) -> DataFrame:

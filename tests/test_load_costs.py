@@ -8,12 +8,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from casemart.operators import dimensions, grouping, joins
-from casemart.plans.loading import loader, restatement
-from casemart.schemas import DIM_LOCATION
+from casemart.operators.star import Star
+from casemart.plans.loading import end_to_end, loader, restatement
+from casemart.plans.reports.dashboards import batch_reports
+from casemart.schemas import DIM_LOCATION, TOTALS
 from casemart.sources import store
 from casemart.sources.warehouse import open_star
 from tests.comparison import assert_same_rows, rows_of
-from tests.datasets import date_member, frame, write
+from tests.datasets import date_member, frame, star_of, write
 
 FEED = (
     "row_id bigint, observation_date string, province_state string, country_region string, "
@@ -192,3 +194,36 @@ def test_a_modest_group_is_not_taken_for_a_hot_key(spark):
     keys = spark.range(10**7).selectExpr("if(id < 1000000, id DIV 1000, id) AS key")
     plan = plan_of(grouping.aggregate_small_groups(keys, keys, [F.count("*")]))
     assert "REPARTITION_BY_NUM" in plan and "Union" not in plan
+
+
+def test_the_whole_chain_reads_staging_and_facts_once(spark, tmp_path, parsed_rows, monkeypatch):
+    read_facts, before = spark.sparkContext.accumulator(0), cached_datasets(spark)
+
+    def open_and_tally(*arguments):
+        star = open_star(*arguments)
+        return Star.of(star.locations, star.dates, tallied(star.facts, read_facts))
+
+    monkeypatch.setattr(end_to_end, "open_star", open_and_tally)
+    league = end_to_end.feed_to_reports(spark, frame(spark, FEED, ODD_ROWS), str(tmp_path))
+    assert_same_rows(
+        league.select("country_region", *TOTALS, "confirmed_position", "is_match"),
+        [("Alpha", 10, 0, 4, 1, True), ("", 7, 1, 0, 2, True)],
+    )
+    assert (parsed_rows.value, read_facts.value) == (4, 4)
+    assert cached_datasets(spark) <= before
+
+    batch_reports(spark, f"{tmp_path}/warehouse", f"{tmp_path}/expected")
+    for report in (tmp_path / "expected").iterdir():
+        published = spark.read.parquet(f"{tmp_path}/reports/{report.name}")
+        assert_same_rows(published, rows_of(spark.read.parquet(str(report))))
+
+
+def test_summed_stars_keep_repeated_facts_and_those_without_a_member(spark):
+    keys = [(1, 0), (1, 0), (0, 1), (None, 0), (1, None), (None, None), (9, 9)]
+    facts = [(*key, 2.0**n, 1.0, -1.0, 0) for n, key in enumerate(keys)]
+    members = [(0, "North", "Alpha"), (1, "North", "Beta"), (1, "South", "Beta")]
+    star = star_of(spark, members, [date(2020, 6, 1), date(2020, 6, 2)], facts)
+    by_location, by_date = star.summed_by_each("location_id", "date_id")
+    assert_same_rows(by_location.country_totals(), rows_of(star.country_totals()))
+    assert_same_rows(by_date.date_totals(), rows_of(star.date_totals()))
+    assert rows_of(by_date.totals_by(), *TOTALS) == [(127, 7, -7)]
